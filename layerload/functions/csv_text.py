@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # A field is wholly quoted with inner quotes doubled, or holds no comma, quote or line break. The possessive
 # quantifiers keep matching linear in time and flat on the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\r\n]*+)'
+_PLAIN_FIELD = r'[^,"\r\n]++'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _NEXT_FIELD = rf"\G({_FIELD}),"
 
@@ -24,19 +25,26 @@ def is_well_formed(record: Column) -> Column:
     return record.rlike(_RECORD)
 
 
-def split_record(record: Column) -> Column:
-    """A record's fields as written, quotes included; null if its quoting is broken."""
-    plain = ~(record.contains('"') | has_line_break(record))
-    quoted_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(plain, F.split(record, ",")).when(is_well_formed(record), quoted_fields)
-
-
-def unquote(field: Column) -> Column:
-    """The value of a field from ``split_record``. A bare empty field is null."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
+def split_record(record: Column, fields: int) -> Column:
+    """The values of a record, with null for a bare empty field; null as a whole unless it has that many ``fields``.
+
+    The usual record has neither quotes nor empty fields and needs only a plain split.
+    """
+
+    def consists_of(field: str) -> Column:
+        return record.rlike(rf"\A{field}(?:,{field}){{{fields - 1}}}+\z")
+
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(consists_of(_PLAIN_FIELD), F.split(record, ",")).when(
+        consists_of(_FIELD), F.transform(as_written, _unquoted)
+    )
+
+
 def quote(text: Column) -> Column:
     """Write text as one quoted field."""
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))

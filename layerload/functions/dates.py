@@ -21,22 +21,36 @@ _FIELDS = {
 }
 
 
-def _pattern(date_format: str) -> str:
-    tokens = [match.group() for match in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]", date_format)]
+def _tokens(date_format: str) -> list[str]:
+    tokens = [match.group() for match in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", date_format)]
     fields = [token for token in tokens if token.isascii() and token.isalpha()]
     if sorted(field[0] for field in fields) != ["M", "d", "y"] or not set(fields) <= set(_FIELDS):
         raise ValueError(f"a date format needs one each of yyyy, M or MM, and d or dd: {date_format!r}")
-    return r"\A *+" + "".join(_FIELDS.get(token) or re.escape(token) for token in tokens) + r" *+\z"
+    return tokens
+
+
+def _year_month_day(text: Column, tokens: Sequence[str], pattern: str) -> Column:
+    """Rearrange text that fits a format. Cutting at a uniform separator is much faster than a replacement."""
+    if len(tokens) != 5 or tokens[1] != tokens[3]:
+        return F.regexp_replace(text, pattern, "${y}-${M}-${d}")
+    order, separator = [token[0] for token in tokens[::2]], tokens[1]
+    if order == ["y", "M", "d"] and separator == "-":
+        return text
+    trimmed = F.trim(text)
+    middle = F.substring_index(F.substring_index(trimmed, separator, 2), separator, -1)
+    parts = (F.substring_index(trimmed, separator, 1), middle, F.substring_index(trimmed, separator, -1))
+    return F.concat_ws("-", *(parts[order.index(field)] for field in "yMd"))
 
 
 def date_in_format(text: Column, date_format: str) -> Column:
     """The day that text spells in one format, ignoring outer spaces; null unless all of it fits and the day exists.
 
-    The text is rearranged and cast rather than given to ``try_to_date``, which throws and catches an exception
-    for every value that does not fit, and with several formats most values do not fit most of them.
+    The format is not handed to Spark's parser, which throws and catches an exception for every value that does not
+    fit. With several formats, most values do not fit most of them.
     """
-    pattern = _pattern(date_format)
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "${y}-${M}-${d}").try_cast("date"))
+    tokens = _tokens(date_format)
+    pattern = r"\A *+" + "".join(_FIELDS.get(token) or re.escape(token) for token in tokens) + r" *+\z"
+    return F.when(text.rlike(pattern), F.try_to_date(_year_month_day(text, tokens, pattern)))
 
 
 def parse_date(text: Column, formats: Sequence[str] = DEFAULT_FORMATS) -> Column:

@@ -39,6 +39,13 @@ WAREHOUSE_TABLES = {
     BATCH: PAYMENT,
     FACT: PAYMENT,
 }
+MONTHLY_WAREHOUSE_TABLES = {**WAREHOUSE_TABLES, FACT: MONTHLY_PAYMENT}
+
+
+def bucketed_warehouse_tables(buckets: int) -> dict[str, TableSpec]:
+    """The warehouse with all payment tables in equal buckets: rows are shuffled as they land and never again."""
+    return {**WAREHOUSE_TABLES, **dict.fromkeys((LANDING_PAYMENT, BATCH, FACT), PAYMENT.stored_in_buckets(buckets))}
+
 
 # The log of exports of the payment table, and the rows of those exports.
 EXTRACT_RUN = TableSpec(

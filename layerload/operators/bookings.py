@@ -9,20 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerload.functions.dates import DEFAULT_FORMATS, parse_date
+from layerload.functions.evaluation import once
 from layerload.functions.values import converted_amount, converted_currency, null_if_missing
-from layerload.model import BOOKING, BOOKING_RECORD
+from layerload.model import BOOKING
 from layerload.operators.joins import lookup_join
+from layerload.operators.sizing import across_cores
 from layerload.schema import quoted
 
 
 @dataclass(frozen=True)
 class BookingRules:
-    """How bookings are cleaned. ``rates`` says what one unit of a currency is worth in ``currency``."""
+    """How bookings are cleaned.
+
+    ``rates`` says what one unit of a currency is worth in ``currency``, ``missing`` lists the texts that stand for
+    no value, and ``dropped`` the input columns that the records do without.
+    """
 
     date_formats: Sequence[str] = DEFAULT_FORMATS
     rates: Mapping[str, float] = field(default_factory=lambda: {"EUR": 0.8})
     currency: str = "GBP"
     missing: Collection[str] = ("", "NA")
+    dropped: Sequence[str] = ("address",)
 
 
 DEFAULT_RULES = BookingRules()
@@ -57,9 +64,8 @@ def with_converted_costs(bookings: DataFrame, rules: BookingRules = DEFAULT_RULE
 
 def clean_bookings(bookings: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """Bookings with real nulls, converted costs and ``booking_date`` as a day; ``date_text`` keeps its text."""
-    cleaned = with_converted_costs(with_nulls(bookings.select(*BOOKING.names), rules), rules)
-    # As a generated column the day is parsed once; a plain one is parsed again by every filter that mentions it.
-    day = F.explode(F.array(parse_date(F.col("date_text"), rules.date_formats)))
+    cleaned = with_converted_costs(with_nulls(across_cores(bookings), rules), rules)
+    day = once(parse_date(F.col("date_text"), rules.date_formats))
     return cleaned.withColumn("date_text", F.col("booking_date")).withColumn("booking_date", day)
 
 
@@ -69,25 +75,32 @@ def has_unreadable_date() -> Column:
 
 
 def _client_details(inputs: BookingInputs, rules: BookingRules) -> DataFrame:
-    clients = with_nulls(inputs.clients.select("client_id", "age", "name", "type"), rules)
-    return clients.withColumnsRenamed({"name": "client_name", "type": "client_type"})
+    return with_nulls(inputs.clients, rules).withColumnsRenamed({"name": "client_name", "type": "client_type"})
 
 
 def _hotel_details(inputs: BookingInputs, rules: BookingRules) -> DataFrame:
-    return with_nulls(inputs.hotels.select("hotel_id", F.col("name").alias("hotel_name")), rules)
+    return with_nulls(inputs.hotels, rules).withColumnsRenamed({"name": "hotel_name"})
+
+
+def _prepared(inputs: BookingInputs, rules: BookingRules) -> list[DataFrame]:
+    """Cleaned bookings, clients and hotels without the dropped columns. Spark would ignore a misspelt name."""
+    frames = [clean_bookings(inputs.bookings, rules), _client_details(inputs, rules), _hotel_details(inputs, rules)]
+    unknown = set(rules.dropped).difference(*(frame.columns for frame in frames))
+    if unknown:
+        raise ValueError(f"no input has the columns that are to be dropped: {sorted(unknown)}")
+    return [frame.drop(*rules.dropped) for frame in frames]
 
 
 def booking_records(inputs: BookingInputs, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """Pair each cleaned booking with every client and hotel row of its ids, and flag it as ``readable`` or not.
 
     A null id matches a null id, unmatched bookings drop out and repeated ids multiply. ``booking_date`` is
-    ``yyyy-MM-dd`` text or, where it was not readable, the text as it came.
+    ``yyyy-MM-dd`` text or, where it was not readable, the text as it came. Further input columns are carried along.
     """
-    with_client = lookup_join(clean_bookings(inputs.bookings, rules), _client_details(inputs, rules), ["client_id"])
-    paired = lookup_join(with_client, _hotel_details(inputs, rules), ["hotel_id"])
+    bookings, clients, hotels = _prepared(inputs, rules)
     as_text = F.coalesce(F.col("booking_date").cast("string"), F.col("date_text"))
-    flagged = paired.withColumns({"readable": ~has_unreadable_date(), "booking_date": as_text})
-    return flagged.select(*BOOKING_RECORD.names, "readable")
+    flagged = bookings.withColumns({"readable": ~has_unreadable_date(), "booking_date": as_text}).drop("date_text")
+    return lookup_join(lookup_join(flagged, clients, ["client_id"]), hotels, ["hotel_id"])
 
 
 def weighted_bookings(
@@ -122,7 +135,8 @@ def enrich_one_to_one(inputs: BookingInputs, rules: BookingRules = DEFAULT_RULES
     A side is ``unknown`` if the id is null or not listed, a ``conflict`` if its listed rows disagree, and otherwise
     ``matched``. Only a matched side contributes details.
     """
-    cleaned = clean_bookings(inputs.bookings, rules).drop("date_text")
-    with_client = _with_single_match(cleaned, _client_details(inputs, rules), "client_id", "client_match")
-    with_hotel = _with_single_match(with_client, _hotel_details(inputs, rules), "hotel_id", "hotel_match")
-    return with_hotel.select(*BOOKING_RECORD.names, "client_match", "hotel_match")
+    bookings, clients, hotels = _prepared(inputs, rules)
+    with_client = _with_single_match(bookings.drop("date_text"), clients, "client_id", "client_match")
+    with_hotel = _with_single_match(with_client, hotels, "hotel_id", "hotel_match")
+    verdicts = ["client_match", "hotel_match"]
+    return with_hotel.select(*(quoted(name) for name in with_hotel.columns if name not in verdicts), *verdicts)

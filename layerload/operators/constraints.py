@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from layerload.errors import ConstraintError
@@ -54,10 +54,14 @@ def key_violations(frame: DataFrame, key: Sequence[str]) -> dict[str, int]:
     """
     keyless = reduce(operator.or_, (F.col(name).isNull() for name in key))
     copies = F.col("copies")
-    offenders = frame.groupBy(*key).agg(F.count("*").alias("copies")).where(keyless | (copies > 1))
-    missing, repeated = offenders.agg(F.sum(F.when(keyless, copies)), F.count_if(~keyless)).collect()[0]
-    label = ", ".join(key)
-    return {rule: count for rule, count in ((f"{label}: {MISSING}", missing), (f"{label}: repeated", repeated)) if count}
+    label, found = ", ".join(key), Observation()
+    keys = frame.groupBy(*key).agg(F.count("*").alias("copies"))
+    keys.where(keyless | (copies > 1)).observe(
+        found,
+        F.sum(F.when(keyless, copies)).alias(f"{label}: {MISSING}"),
+        F.count_if(~keyless & (copies > 1)).alias(f"{label}: repeated"),
+    ).write.format("noop").mode("append").save()
+    return {rule: count for rule, count in found.get.items() if count}
 
 
 def require_key(frame: DataFrame, key: Sequence[str], subject: str) -> None:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerload.functions.dates import DAY_FIRST, DEFAULT_FORMATS, MONTH_FIRST, date_in_format, fitting_format, parse_date
-from layerload.operators.joins import lookup_join, measured
+from layerload.functions.evaluation import once
+from layerload.operators.joins import lookup_join
+from layerload.operators.sizing import measured
 
 
 def _distinct_texts(frame: DataFrame, column: str) -> DataFrame:
@@ -108,8 +110,8 @@ def guess_dates(frame: DataFrame, column: str, min_support: float = 0.02) -> Dat
 
     texts = measured(
         _distinct_texts(frame, column)
-        .withColumn("pieces", F.explode(F.array(_pieces(F.col("date_text")))))
-        .withColumn("parts", F.explode(F.array(F.transform(F.col("pieces"), _meanings))))
+        .withColumn("pieces", once(_pieces(F.col("date_text"))))
+        .withColumn("parts", once(F.transform(F.col("pieces"), _meanings)))
         .withColumns({f"part{position}": F.col("parts")[2 * position] for position in range(3)})
         .select(
             "date_text",

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerload.operators.joins import lookup_join, measured
+from layerload.operators.joins import lookup_join
+from layerload.operators.sizing import measured
 
 
 def group_members(frame: DataFrame, same: Sequence[str], id_column: str) -> DataFrame:

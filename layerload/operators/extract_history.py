@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,13 +51,24 @@ def late_rows(rows: DataFrame, log: DataFrame, key: Sequence[str], time: str) ->
     return counted.select(*key, "first_extract_id", time, "missed_extracts", "days_late")
 
 
+def _out_of_order(log: DataFrame) -> list[int]:
+    """The extracts that were loaded before an older one or after a newer one. The log has one row per export."""
+    runs = sorted(log.select("extract_id", "loaded_at").collect())
+    times = [run.loaded_at for run in runs]
+    latest_so_far = accumulate(times, max)
+    earliest_to_come = reversed(list(accumulate(reversed(times), min)))
+    return [run.extract_id for run, late, early in zip(runs, latest_so_far, earliest_to_come) if early < late]
+
+
 def stale_overwrites(rows: DataFrame, log: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that come up for loading after a different row of a newer extract, and would overwrite it.
 
-    For each row, a running maximum in load order finds the newest version that was loaded strictly before it.
+    Only extracts that were loaded out of order are read. For each of their rows, a running maximum in load order
+    finds the newest version that was loaded strictly before it.
     """
     names = _value_names(rows, key)
-    versions = rows.distinct().join(log.select("extract_id", "loaded_at"), "extract_id")
+    suspects = rows.where(F.col("extract_id").isin(_out_of_order(log)))
+    versions = suspects.distinct().join(log.select("extract_id", "loaded_at"), "extract_id")
     in_load_order = Window.partitionBy(*key).orderBy("loaded_at")
     ranked = versions.withColumn("turn", F.dense_rank().over(in_load_order))
     loaded_before = Window.partitionBy(*key).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
@@ -78,30 +90,18 @@ def repeated_window_changes(rows: DataFrame, log: DataFrame, key: Sequence[str])
     names = _value_names(rows, key)
     same_window = Window.partitionBy("window_start", "window_end").orderBy("extract_id")
     pairs = log.select("extract_id", F.lag("extract_id").over(same_window).alias("previous_extract_id")).dropna()
-    members = pairs.select(
-        F.col("extract_id").alias("later_id"), F.explode(F.array("extract_id", "previous_extract_id")).alias("extract_id")
-    )
-    is_later = F.col("extract_id") == F.col("later_id")
-    # Two rows are equal if no column has two values, a null counting as one. Unlike a comparison of whole rows,
-    # this needs only fixed-width aggregates, which Spark hashes rather than sorts.
-    uniform = [F.min(n).eqNullSafe(F.max(n)) & F.count(n).isin(0, F.count("*")) for n in names]
+    both_ids = F.array("extract_id", "previous_extract_id")
+    members = pairs.select(F.col("extract_id").alias("later_id"), F.explode(both_ids).alias("extract_id"))
+    is_later, values = F.col("extract_id") == F.col("later_id"), F.struct(*names)
     keys = (
         rows.join(members, "extract_id")
-        .groupBy("later_id", *key)
-        .agg(
-            F.bool_or(is_later).alias("in_later"),
-            F.bool_or(~is_later).alias("in_earlier"),
-            F.least(F.lit(True), *uniform).alias("equal"),
-        )
+        .groupBy(*key, "later_id")
+        .agg(F.max(F.when(~is_later, values)).alias("old"), F.max(F.when(is_later, values)).alias("new"))
     )
-    in_both = F.col("in_later") & F.col("in_earlier")
-    kinds = {
-        "added": ~F.col("in_earlier"),
-        "removed": ~F.col("in_later"),
-        "changed": in_both & ~F.col("equal"),
-        "unchanged": in_both & F.col("equal"),
-    }
-    counts = keys.groupBy(F.col("later_id").alias("extract_id")).agg(*(F.count_if(c).alias(n) for n, c in kinds.items()))
+    old, new = F.col("old"), F.col("new")
+    kinds = {"added": old.isNull(), "removed": new.isNull(), "changed": old != new, "unchanged": old == new}
+    comparisons = keys.groupBy(F.col("later_id").alias("extract_id"))
+    counts = comparisons.agg(*(F.count_if(kind).alias(name) for name, kind in kinds.items()))
     return pairs.join(counts, "extract_id", "left").fillna(0, list(kinds))
 
 

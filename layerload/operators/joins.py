@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -9,22 +10,29 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerload.operators.sizing import fits_broadcast
 from layerload.operators.sketches import frequent_values
-from layerload.schema import quoted
-from layerload.session import materialize
+from layerload.schema import TableSpec, quoted
 
 _SALT = "_salt"
 
+# The hot keys share this many salts per shuffle partition, by weight. With only one, the salts would collide.
+_SALTS_PER_TASK = 16
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
+def possible_matches(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """A superset of the stored rows that share a key with ``incoming``, to keep history out of a join's shuffle.
 
-def measured(frame: DataFrame) -> DataFrame:
-    """Store a frame that is probably far smaller than its estimate, so that a join can go by its true size."""
-    return frame if fits_broadcast(frame) else materialize(frame)
+    Keys within the broadcast limit filter the history exactly, while it is scanned. For more keys than that, the
+    range of an integer key is pushed down to the Parquet statistics.
+    """
+    keys = incoming.select(*spec.key)
+    if fits_broadcast(keys):
+        return stored.join(keys, list(spec.key), "left_semi")
+    if spec.integer_key is None:
+        return stored
+    low, high = keys.agg(F.min(spec.integer_key), F.max(spec.integer_key)).collect()[0]
+    return stored.where(F.col(spec.integer_key).between(F.lit(low), F.lit(high)))
 
 
 def lookup_join(
@@ -69,18 +77,21 @@ def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_lookup
     sides = {"rows": rows, "lookup": lookup} if spread_lookup else {"rows": rows}
     hashes = {label: frame.select(key_hash) for label, frame in sides.items()}
     found = frequent_values(hashes, min_share=max(0.001, 0.5 / partitions)).collect()
-    heavier_side = {hot.key_value: hot.key_column for hot in sorted(found, key=lambda hot: hot.estimated_rows)}
+    # A key that is hot on both sides is spread on its heavier one.
+    hot_keys = {hot.key_value: hot for hot in sorted(found, key=lambda hot: hot.estimated_rows)}.values()
+    hot_rows = sum(hot.estimated_rows for hot in hot_keys)
+    salts = {hot.key_value: math.ceil(_SALTS_PER_TASK * partitions * hot.estimated_rows / hot_rows) for hot in hot_keys}
+    salt_count = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in salts.items())})")[key_hash]
 
     def with_salt(label: str, frame: DataFrame) -> DataFrame:
-        spread = [value for value, owner in heavier_side.items() if owner == label]
-        replicated = [value for value, owner in heavier_side.items() if owner != label]
+        spread = [hot.key_value for hot in hot_keys if hot.key_column == label]
+        replicated = [hot.key_value for hot in hot_keys if hot.key_column != label]
         # Unlike a random number, this is the same when a lost task runs again. The partition id separates copies.
-        own = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, frame.columns)), F.lit(partitions))
-        first = F.when(key_hash.isin(spread), own).otherwise(0)
-        salted = frame.withColumn(_SALT, first)
+        own = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, frame.columns)), salt_count)
+        salted = frame.withColumn(_SALT, F.when(key_hash.isin(spread), own).otherwise(0) if spread else F.lit(0))
         if not replicated:
             return salted
-        last = F.when(key_hash.isin(replicated), partitions - 1).otherwise(F.col(_SALT))
+        last = F.when(key_hash.isin(replicated), salt_count - 1).otherwise(F.col(_SALT))
         return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
 
     return with_salt("rows", rows), with_salt("lookup", lookup)

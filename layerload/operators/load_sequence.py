@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerload.functions.evaluation import once
 from layerload.functions.rows import count_differences, first_changed_column
 from layerload.operators.merge import MergeRule, packed, value_names
 
@@ -35,7 +36,8 @@ def batch_versions(loads: DataFrame, batch: DataFrame, key: Sequence[str]) -> Da
         return F.concat(earlier, F.array(F.struct(landed["load_no"].alias("load_no"), row.alias("row"))))
 
     start = F.array(F.struct(F.lit(0).alias("load_no"), F.col("stored").alias("row")))
-    versions = F.slice(F.aggregate("arrivals", start, after_load), 2, F.size("arrivals"))
+    merged = F.slice(F.aggregate("arrivals", start, after_load), 2, F.size("arrivals"))
+    versions = F.when(F.isnull("stored") & (F.size("arrivals") == 1), F.col("arrivals")).otherwise(merged)
     return arrivals.join(packed(batch, key, "stored"), list(key), "left").select(*key, versions.alias("versions"))
 
 
@@ -71,7 +73,7 @@ def half_updated_rows(landing: DataFrame, batch: DataFrame, fact: DataFrame, key
         _side_by_side(landing, batch, fact, key, "left")
         .where((F.col("batch") != landed) | (F.col("fact") != landed))
         .withColumn("synced", first_changed_column(F.col("batch"), landed, names))
-        .withColumn("result", F.explode(F.array(first_changed_column(F.col("fact"), F.col("synced"), names))))
+        .withColumn("result", once(first_changed_column(F.col("fact"), F.col("synced"), names)))
     )
     return loaded.where(result != landed).select(
         *key,

@@ -21,6 +21,7 @@ from layerload.functions.rows import (
     whole_row,
 )
 from layerload.functions.times import TimeWindow
+from layerload.operators.sizing import fits_broadcast
 
 INSERT, UPDATE, DELETE, NONE = "insert", "update", "delete", "none"
 
@@ -72,9 +73,18 @@ def packed(frame: DataFrame, key: Sequence[str], alias: str, names: Sequence[str
 def align(
     target: DataFrame, source: DataFrame, key: Sequence[str], how: str = "full", reads: Sequence[str] | None = None
 ) -> DataFrame:
-    """Pair the two sides by key: ``old`` holds the target's values and ``new`` the source's, or null if absent."""
-    incoming = value_names(target, key) if reads is None else reads
-    return packed(target, key, "old").join(packed(source, key, "new", incoming), list(key), how)
+    """Pair the two sides by key: ``old`` holds the target's values and ``new`` the source's, or null if absent.
+
+    Spark cannot broadcast in a full outer join. So that a small source does not cost a shuffle of a large target,
+    that case is done as a left join plus the source rows that found no partner.
+    """
+    key = list(key)
+    old = packed(target, key, "old")
+    new = packed(source, key, "new", value_names(target, key) if reads is None else reads)
+    if how == "full" and not fits_broadcast(old) and fits_broadcast(new):
+        unmatched = new.join(old.join(new, key, "left_semi"), key, "left_anti")
+        return old.join(new, key, "left").unionByName(unmatched, allowMissingColumns=True)
+    return old.join(new, key, how)
 
 
 def resolve(

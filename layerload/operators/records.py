@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerload.functions.conversion import converted
-from layerload.functions.csv_text import split_record, unquote
+from layerload.functions.csv_text import split_record
+from layerload.functions.evaluation import all_once, once
 from layerload.operators.constraints import FAULTS, conform, fault_summary
 from layerload.schema import TableSpec, quoted
 
@@ -20,25 +21,19 @@ MALFORMED = "*:malformed"
 LOADED, INVALID, REPEATED_KEY = "loaded", "invalid", "repeated_key"
 
 
-def _computed_once(frame: DataFrame) -> DataFrame:
-    """Keep later filters above this point. Pushed further down, they would each repeat the parsing."""
-    return frame.select(F.inline(F.array(F.struct("*"))))
-
-
 def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add one text column per name and ``well_formed``. A malformed record has null in every field."""
     fields = F.col("_fields")
-    well_formed = fields.isNotNull() & (F.size(fields) == len(names))
-    values = [F.when(well_formed, unquote(fields[position])).alias(name) for position, name in enumerate(names)]
-    split = records.withColumn("_fields", F.explode(F.array(split_record(F.col("csv_text")))))
-    return split.select(*records.columns, well_formed.alias("well_formed"), *values)
+    values = [F.get(fields, position).alias(name) for position, name in enumerate(names)]
+    split = records.withColumn("_fields", once(split_record(F.col("csv_text"), len(names))))
+    return split.select(*records.columns, fields.isNotNull().alias("well_formed"), *values)
 
 
 def judge_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the typed columns and ``reason``, which is null for a valid record and otherwise lists its faults."""
     conformed = conform(split_fields(records, spec.names), spec, keep=[*records.columns, "well_formed"])
     summary = F.when(F.col("well_formed"), fault_summary(spec)).otherwise(MALFORMED)
-    judged = _computed_once(conformed.withColumn("reason", summary).drop(FAULTS, "well_formed"))
+    judged = all_once(conformed.withColumn("reason", summary).drop(FAULTS, "well_formed"))
     return judged.withColumn("reason", F.when(F.col("reason") != "", F.col("reason")))
 
 
@@ -55,7 +50,7 @@ def repeated_keys(records: DataFrame, spec: TableSpec) -> DataFrame:
     matter, and records without a readable key are ignored.
     """
     key = [converted(F.col(c.name), "string", c).alias(c.name) for c in spec.columns if c.name in spec.key]
-    keyed = _computed_once(split_fields(records, spec.names).select("delivery_no", "record_id", "csv_text", *key))
+    keyed = all_once(split_fields(records, spec.names).select("delivery_no", "record_id", "csv_text", *key))
     groups = keyed.dropna(subset=list(spec.key)).groupBy("delivery_no", *spec.key)
     return groups.agg(
         F.count("*").alias("records"),

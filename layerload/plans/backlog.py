@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from layerload.functions.times import TimeWindow, month_starts, monthly_windows_of
 from layerload.model import BATCH, FACT, LANDING_PAYMENT
+from layerload.operators.joins import possible_matches
 from layerload.operators.load_sequence import UPSERT_VERSIONS, batch_versions, final_batch, reload_effects
 from layerload.operators.merge import UPSERT_WHOLE_ROWS
 from layerload.plans.deliveries import Delivery, inspect_deliveries
@@ -99,10 +100,10 @@ def stage_deliveries(warehouse: Warehouse, records: DataFrame, job: str = "deliv
     for delivery in deliveries:
         delivery.report(LANDING_PAYMENT)
     sound = {delivery.number: delivery.segment for delivery in deliveries if delivery.accepted}
-    schema = warehouse.spec(LANDING_PAYMENT).ddl
+    spec = warehouse.spec(LANDING_PAYMENT)
 
     def rows_of(numbers: Sequence[int]) -> DataFrame:
-        parts = (warehouse.read_segments([sound[n]], schema).withColumn("load", F.lit(n)) for n in numbers)
+        parts = (warehouse.read_segments([sound[n]], spec).withColumn("load", F.lit(n)) for n in numbers)
         return reduce(DataFrame.union, parts)
 
     if sound:
@@ -116,8 +117,9 @@ def reload_until_stable(warehouse: Warehouse) -> DataFrame:
 
     That end is known in advance, as both tables then hold landing's rows whole, so each table is written once.
     """
-    landing = warehouse.read(LANDING_PAYMENT)
-    report = reload_effects(landing, warehouse.read(BATCH), warehouse.read(FACT), warehouse.spec(FACT).key)
+    landing, spec = warehouse.read(LANDING_PAYMENT), warehouse.spec(FACT)
+    fact = possible_matches(warehouse.read(FACT), landing, spec)
+    report = reload_effects(landing, warehouse.read(BATCH), fact, spec.key)
     with warehouse.atomically():
         merge_tables(warehouse, FACT, LANDING_PAYMENT, UPSERT_WHOLE_ROWS)
         replace_table(warehouse, BATCH, landing, check_key=False)

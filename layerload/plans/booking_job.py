@@ -14,7 +14,7 @@ from layerload.model import BOOKING, BOOKING_RECORD, BOOKING_RECORDS, CLIENT, HO
 from layerload.operators.bookings import DEFAULT_RULES, BookingInputs, BookingRules, booking_records
 from layerload.plans.table_writes import recreate_table
 from layerload.schema import TableSpec
-from layerload.session import concurrently, empty_frame
+from layerload.session import concurrently
 from layerload.sources.csv_files import read_inferred, write_csv
 from layerload.sources.database import Database
 from layerload.sources.extracts import Extract, ExtractArea
@@ -54,25 +54,24 @@ class BookingJob:
         spark = self.extracts.spark
         given = ((inputs.bookings, BOOKING), (inputs.clients, CLIENT), (inputs.hotels, HOTEL))
         frames = concurrently(spark, *(partial(self._read, path, expected) for path, expected in given))
-        counted = Observation()
-        records = booking_records(BookingInputs(*frames), self.rules)
-        records = records.observe(counted, F.count_if(~F.col("readable")).alias("unreadable"))
+        records, counted = booking_records(BookingInputs(*frames), self.rules), Observation()
+        observed = records.observe(counted, F.count_if(~F.col("readable")).alias("unreadable"))
         folder = self.extracts.new_folder(PROCESSED)
-        written = write_csv(records, folder, partition_by=["readable"])
+        written = write_csv(observed, folder, partition_by=["readable"])
         unreadable = counted.get["unreadable"]
 
-        side_output = self._publish(UNREADABLE, Extract(f"{folder}/readable=false", unreadable))
+        def publish(name: str, extract: Extract) -> Extract:
+            if not extract.records:
+                write_csv(records.drop("readable").limit(0), extract.folder)
+            return self.extracts.publish(name, extract)
+
+        side_output = publish(UNREADABLE, Extract(f"{folder}/readable=false", unreadable))
         if unreadable:
             problem = f"{unreadable} booking records have unreadable dates; see {side_output.folder}"
             if strict:
                 raise UnreadableDatesError(problem)
             logger.warning(problem)
-        return self._publish(PROCESSED, Extract(f"{folder}/readable=true", written - unreadable))
-
-    def _publish(self, name: str, extract: Extract) -> Extract:
-        if not extract.records:
-            write_csv(empty_frame(self.extracts.spark, BOOKING_RECORD.ddl), extract.folder)
-        return self.extracts.publish(name, extract)
+        return publish(PROCESSED, Extract(f"{folder}/readable=true", written - unreadable))
 
     def load(self, target: Warehouse | Database, table: str = BOOKING_RECORDS) -> int:
         """Replace a table's schema and rows with the processed extract, all or nothing; returns the row count."""

@@ -10,14 +10,15 @@ import logging
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerload.functions.values import exact_total
 from layerload.operators.records import first_valid_records, judge_records, refused_records
-from layerload.plans.table_writes import known_keys
+from layerload.plans.table_writes import known_keys, refuse_violations
 from layerload.schema import ColumnSpec, TableSpec
 from layerload.sources import files
+from layerload.sources.csv_records import read_records
 from layerload.sources.warehouse import Segment, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -35,22 +36,24 @@ class Delivery:
     amount_total: Decimal
     known_keys: int = 0
 
+    @property
+    def faults(self) -> dict[str, int]:
+        counts = {
+            "invalid records": self.invalid_records,
+            "repeated keys": self.repeated_keys,
+            "keys already stored": self.known_keys,
+        }
+        return {fault: count for fault, count in counts.items() if count}
+
     @property
     def accepted(self) -> bool:
-        return not (self.invalid_records or self.repeated_keys or self.known_keys)
+        return not self.faults
 
     def report(self, table: str) -> None:
         if self.accepted:
             logger.info("delivery %s for %s is sound: %s records", self.number, table, self.records)
         else:
-            logger.warning(
-                "delivery %s for %s is rejected: %s invalid records, %s repeated keys, %s keys already stored",
-                self.number,
-                table,
-                self.invalid_records,
-                self.repeated_keys,
-                self.known_keys,
-            )
+            logger.warning("delivery %s for %s is rejected: %s", self.number, table, self.faults)
 
 
 @dataclass(frozen=True)
@@ -62,6 +65,10 @@ class Receipt:
     table_amount: Decimal | None = None
 
 
+def _total_of(amount: str | None) -> Column:
+    return exact_total(F.col(amount)) if amount else F.lit(0)
+
+
 def inspect_deliveries(
     warehouse: Warehouse, table: str, records: DataFrame, amount: str | None = None
 ) -> list[Delivery]:
@@ -74,7 +81,7 @@ def inspect_deliveries(
     per_key = written.groupBy("delivery_no", *spec.key).agg(
         F.count("*").alias("records"),
         F.count("reason").alias("invalid"),
-        F.sum(amount or F.lit(0)).alias("amount"),
+        _total_of(amount).alias("amount"),
     )
     repeated = (F.col("records") - F.col("invalid") > 1) & bool(spec.key)
     verdicts = per_key.groupBy("delivery_no").agg(
@@ -103,11 +110,13 @@ def land_deliveries(warehouse: Warehouse, table: str, records: DataFrame) -> lis
     return receipts
 
 
-def append_deliveries(warehouse: Warehouse, table: str, records: DataFrame, amount: str) -> list[Receipt]:
+def append_deliveries(
+    warehouse: Warehouse, table: str, records: DataFrame, amount: str | None = None
+) -> list[Receipt]:
     """Add each sound delivery in turn to the table, unless the table has one of its keys already."""
     rows, total, receipts = 0, Decimal(0), []
     if warehouse.segments(table):
-        rows, total = warehouse.read(table).agg(F.count("*"), exact_total(F.col(amount))).collect()[0]
+        rows, total = warehouse.read(table).agg(F.count("*"), _total_of(amount)).collect()[0]
     for delivery in inspect_deliveries(warehouse, table, records, amount):
         if delivery.accepted:
             delivery = replace(delivery, known_keys=known_keys(warehouse, table, [delivery.segment]))
@@ -119,6 +128,19 @@ def append_deliveries(warehouse: Warehouse, table: str, records: DataFrame, amou
     return receipts
 
 
+def load_file(warehouse: Warehouse, table: str, path: str, append: bool = False) -> Receipt:
+    """Load one headed CSV file, or folder of parts, as a single delivery. A rejection raises ``ConstraintError``."""
+    records = read_records(warehouse.spark, path, multiline=warehouse.spec(table).has_text)
+    load = append_deliveries if append else land_deliveries
+    receipts = load(warehouse, table, records.withColumn("delivery_no", F.lit(1)))
+    if not receipts:
+        if not append:
+            warehouse.publish(table, [])
+        return Receipt(Delivery(1, Segment(path), 0, 0, 0, Decimal(0)), _row_count(warehouse, table))
+    refuse_violations(f"{path} for {table}", receipts[0].delivery.faults)
+    return receipts[0]
+
+
 _ORIGIN = (ColumnSpec("record_id", "bigint", required=True), ColumnSpec("delivery_no", "int", required=True))
 
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from layerload.functions.rows import differing_columns
 from layerload.functions.times import month_of
 from layerload.operators.constraints import require_key
-from layerload.operators.joins import fits_broadcast
+from layerload.operators.joins import possible_matches
 from layerload.operators.merge import DELETE, INSERT, UPDATE, MergeRule, resolve
 from layerload.plans.table_writes import as_declared, missing_values, refuse_violations, write_segments
-from layerload.schema import TableSpec
+from layerload.schema import ColumnSpec
 from layerload.session import materialize, temporary_folder
 from layerload.sources.warehouse import Segment, Warehouse
 
-AUDIT_SCHEMA = "action string, changed_columns array<string>"
+_AUDIT_COLUMNS = (ColumnSpec("action", "string"), ColumnSpec("changed_columns", "array<string>"))
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def merge_tables(warehouse: Warehouse, table: str, source_table: str, rule: Merg
 
 def read_audited(warehouse: Warehouse, table: str) -> DataFrame:
     """A table as an audited merge stored it, with what that merge did to each row."""
-    return warehouse.read_segments(warehouse.segments(table), f"{warehouse.spec(table).ddl}, {AUDIT_SCHEMA}")
+    return warehouse.read_segments(warehouse.segments(table), warehouse.spec(table).with_columns(*_AUDIT_COLUMNS))
 
 
 def _rewrite_table(warehouse: Warehouse, table: str, source: DataFrame, rule: MergeRule, audit: bool) -> Merged:
@@ -91,7 +91,8 @@ def _rewrite_table(warehouse: Warehouse, table: str, source: DataFrame, rule: Me
         spec,
         action_counts() | checks | {"rows": F.count_if(kept)},
         keep=kept,
-        extra=["action", "changed_columns"] if audit else [],
+        extra=[column.name for column in _AUDIT_COLUMNS if audit],
+        in_buckets=[segment.bucketed for segment in warehouse.segments(table)] == [True],
     )
     refuse_violations(table, {name: seen[name] for name in checks})
     warehouse.publish(table, segments if seen["rows"] else [])
@@ -106,7 +107,7 @@ def _rewrite_changed_months(warehouse: Warehouse, table: str, source: DataFrame,
     spec = warehouse.spec(table)
     key = list(spec.key)
     stored = warehouse.read(table)
-    candidates = stored if rule.delete else _possible_matches(stored, source, spec)
+    candidates = stored if rule.delete else possible_matches(stored, source, spec)
     months = {
         side: F.collect_set(month_of(F.col(side)[spec.monthly_by]).cast("string")) for side in ("old", "result")
     }
@@ -126,19 +127,3 @@ def _rewrite_changed_months(warehouse: Warehouse, table: str, source: DataFrame,
     refuse_violations(table, missing)
     warehouse.publish(table, [s for s in warehouse.segments(table) if s.month not in touched] + segments)
     return Merged(seen["inserted"], seen["updated"], seen["deleted"], segments)
-
-
-def _possible_matches(stored: DataFrame, source: DataFrame, spec: TableSpec) -> DataFrame:
-    """Keep as much history as possible out of the shuffle.
-
-    The keys of a source within the broadcast limit filter it exactly, while it is scanned. For a larger source,
-    the range of an integer key is pushed down to the Parquet statistics.
-    """
-    keys = source.select(*spec.key)
-    if fits_broadcast(keys):
-        return stored.join(keys, list(spec.key), "left_semi")
-    leading = spec.integer_key
-    if leading is None:
-        return stored
-    low, high = keys.agg(F.min(leading), F.max(leading)).collect()[0]
-    return stored.where(F.col(leading).between(F.lit(low), F.lit(high)))

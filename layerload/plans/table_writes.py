@@ -16,8 +16,10 @@ from layerload.errors import ConstraintError, LayerloadError
 from layerload.functions.conversion import MISSING
 from layerload.functions.times import month_of
 from layerload.operators.constraints import FAULTS, conform, require_key
+from layerload.operators.joins import possible_matches
 from layerload.schema import TableSpec, quoted
 from layerload.sources import files
+from layerload.sources.buckets import write_buckets
 from layerload.sources.warehouse import MONTH_COLUMN, Segment, Warehouse
 
 
@@ -33,31 +35,34 @@ def write_segments(
     rows: DataFrame,
     folder: str,
     spec: TableSpec,
-    metrics: Mapping[str, Column] | None = None,
+    metrics: Mapping[str, Column],
     keep: Column | None = None,
     extra: Sequence[str] = (),
+    in_buckets: bool = False,
 ) -> tuple[list[Segment], dict]:
     """Write the declared and ``extra`` columns of the rows that meet ``keep``, in the table's layout.
 
-    ``metrics`` are aggregates over all of ``rows``. They are gathered in the final stage, where Spark counts each
-    task once however often it is retried.
+    ``in_buckets`` says that the rows are partitioned like the table's buckets already. ``metrics`` are aggregates
+    over all of ``rows``. They are gathered in the final stage, where a task counts once however often it is retried.
     """
-    layout = [MONTH_COLUMN] if spec.monthly_by else []
-    if spec.monthly_by:
-        # A rebalance gathers each month into few files, yet splits a large month over many tasks.
-        rows = rows.withColumn(MONTH_COLUMN, month_of(F.col(spec.monthly_by))).hint("rebalance", MONTH_COLUMN)
+    if spec.buckets and not in_buckets:
+        rows = rows.repartition(spec.buckets, *spec.key)
     observation = Observation()
-    if metrics:
-        rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
-    if keep is not None:
-        rows = rows.where(keep)
-    rows.select(*map(quoted, spec.names), *extra, *layout).write.partitionBy(*layout).parquet(folder)
+    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    stored = (observed if keep is None else observed.where(keep)).select(*map(quoted, spec.names), *extra)
+    return _write_in_layout(stored, folder, spec), observation.get
+
 
-    segments = [Segment(folder)]
+def _write_in_layout(rows: DataFrame, folder: str, spec: TableSpec) -> list[Segment]:
+    if spec.buckets:
+        write_buckets(rows, folder, spec.key, spec.buckets)
+        return [Segment(folder, bucketed=True)]
     if spec.monthly_by:
+        rows.withColumn(MONTH_COLUMN, month_of(F.col(spec.monthly_by))).write.partitionBy(MONTH_COLUMN).parquet(folder)
         months = files.partition_folders(rows.sparkSession, folder, MONTH_COLUMN)
-        segments = [Segment(path, month) for month, path in months.items()]
-    return segments, observation.get if metrics else {}
+        return [Segment(path, month) for month, path in months.items()]
+    rows.write.parquet(folder)
+    return [Segment(folder)]
 
 
 def missing_values(spec: TableSpec, where: Column | bool = True) -> dict[str, Column]:
@@ -80,10 +85,15 @@ def as_declared(frame: DataFrame, spec: TableSpec) -> DataFrame:
     return frame.select(*map(quoted, spec.names))
 
 
+def _needs_conversion(frame: DataFrame, spec: TableSpec) -> bool:
+    given = dict(frame.dtypes)
+    return any(given.get(column.name) != column.declared_type for column in spec.columns)
+
+
 def _write_checked(warehouse: Warehouse, table: str, frame: DataFrame, convert: bool, check_key: bool) -> Written:
     spec, folder = warehouse.spec(table), warehouse.new_folder(table)
     metrics = {"rows": F.count("*")}
-    if convert:
+    if convert and _needs_conversion(frame, spec):
         for name in spec.names:
             fault = F.col(FAULTS)[name]
             metrics |= {f"{name} faults": F.count(fault), f"{name} fault": F.min(fault)}
@@ -96,7 +106,7 @@ def _write_checked(warehouse: Warehouse, table: str, frame: DataFrame, convert:
     if not seen["rows"]:
         return Written([], 0)
     if check_key and spec.key:
-        require_key(warehouse.read_segments(segments, spec.ddl), spec.key, table)
+        require_key(warehouse.read_segments(segments, spec), spec.key, table)
     return Written(segments, seen["rows"])
 
 
@@ -134,7 +144,7 @@ def known_keys(warehouse: Warehouse, table: str, segments: Sequence[Segment]) ->
     spec = warehouse.spec(table)
     if not (spec.key and segments and warehouse.segments(table)):
         return 0
-    return warehouse.read(table).join(warehouse.read_segments(segments, spec.ddl), list(spec.key), "left_semi").count()
+    return warehouse.read(table).join(warehouse.read_segments(segments, spec), list(spec.key), "left_semi").count()
 
 
 def append_rows(warehouse: Warehouse, table: str, frame: DataFrame) -> Written:
@@ -145,8 +155,8 @@ def append_rows(warehouse: Warehouse, table: str, frame: DataFrame) -> Written:
     return written
 
 
-def _append_new_keys(warehouse: Warehouse, table: str, frame: DataFrame) -> Written:
-    written = _write_checked(warehouse, table, frame, convert=True, check_key=True)
+def _append_new_keys(warehouse: Warehouse, table: str, frame: DataFrame, check_key: bool = True) -> Written:
+    written = _write_checked(warehouse, table, frame, convert=True, check_key=check_key)
     warehouse.publish(table, warehouse.segments(table) + written.segments)
     return written
 
@@ -157,6 +167,20 @@ def insert_new(warehouse: Warehouse, table: str, source: DataFrame) -> Written:
     return _append_new_keys(warehouse, table, source.join(warehouse.read(table), key, "left_anti"))
 
 
+def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame) -> Written:
+    """Add one copy of each row that a table stored by month lacks, where rows with equal keys are copies.
+
+    A copy lies in the same month as its original, so only the months of ``rows`` are searched.
+    """
+    spec = warehouse.spec(table)
+    unseen = rows.select(*spec.names).distinct()
+    if warehouse.segments(table):
+        months = rows.select(month_of(F.col(spec.monthly_by)).cast("string")).distinct().collect()
+        stored = warehouse.read(table, {month for (month,) in months})
+        unseen = unseen.join(possible_matches(stored, rows, spec), list(spec.key), "left_anti")
+    return _append_new_keys(warehouse, table, unseen, check_key=False)
+
+
 def append_above_last_key(warehouse: Warehouse, table: str, source: DataFrame) -> Written:
     """Add the source rows whose key exceeds the highest one stored. No join is needed, and the source does the
     filtering."""
@@ -174,6 +198,14 @@ def truncate_table(warehouse: Warehouse, table: str) -> None:
 
 
 def compact_table(warehouse: Warehouse, table: str) -> Written:
-    """Rewrite a table that has grown by many small appends into files of a good size."""
-    rows = warehouse.read(table)
-    return replace_table(warehouse, table, rows if warehouse.spec(table).monthly_by else rows.hint("rebalance"), False)
+    """Rewrite a table that has gathered many small files, in files of a good size that are ordered by month and key.
+
+    The order makes Parquet's statistics selective, so that later merges can skip most of the table.
+    """
+    spec, rows = warehouse.spec(table), warehouse.read(table)
+    order = [*([month_of(F.col(spec.monthly_by))] if spec.monthly_by else []), *spec.key]
+    if not spec.key:
+        rows = rows.hint("rebalance")
+    elif not spec.buckets:
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return replace_table(warehouse, table, rows, check_key=False)

@@ -81,7 +81,7 @@ class WarehouseLoad:
         self.source = source
         self.warehouse = warehouse
         self.window = window
-        self.extracts = ExtractArea(warehouse.spark, f"{warehouse.root}/extracts")
+        self.extracts = ExtractArea.of(warehouse)
         self._mark = f"run {run_id or window}"
         self._specs = specs
         self._actor_extract = extract_name(database, schema, "actor")

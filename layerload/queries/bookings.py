@@ -12,6 +12,7 @@ from layerload.model import BOOKING_RECORD, BOOKING_RECORDS
 from layerload.operators import booking_reports, date_reading
 from layerload.operators.bookings import DEFAULT_RULES, BookingRules, enrich_one_to_one, with_nulls
 from layerload.operators.profiling import profile_columns
+from layerload.operators.sizing import across_cores
 from layerload.plans.booking_job import BookingFiles, BookingJob
 from layerload.queries.workspace import booking_inputs, empty_warehouse, scratch_extracts, table
 from layerload.session import concurrently
@@ -23,8 +24,9 @@ _INPUTS = ("booking", "booking_client", "hotel")
 
 def _as_files(extracts: ExtractArea, data_dir: str) -> BookingFiles:
     """The job takes its inputs as CSV files, so export the three tables as they are."""
-    exports = (partial(extracts.export, name, table(extracts.spark, data_dir, name)) for name in _INPUTS)
-    return BookingFiles(*(extract.folder for extract in concurrently(extracts.spark, *exports)))
+    spark = extracts.spark
+    exports = (partial(extracts.export, name, across_cores(table(spark, data_dir, name))) for name in _INPUTS)
+    return BookingFiles(*(extract.folder for extract in concurrently(spark, *exports)))
 
 
 def booking_transform(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerload.functions.dates import parse_date
+from layerload.functions.evaluation import once
 from layerload.functions.times import month_of
 from layerload.functions.values import finite, null_if_missing
 from layerload.model import PAYMENT
@@ -64,7 +65,7 @@ def learn_booking_cost(spark: SparkSession, data_dir: str, test_from: date = dat
         "client_id",
         "hotel_id",
         "room_type",
-        F.explode(F.array(parse_date(day))).alias("booking_date"),
+        once(parse_date(day)).alias("booking_date"),
         null_if_missing(F.col("booking_cost"), "double", ()).alias("cost_gbp"),
     )
     model = CostModel.fit(bookings.where(day < test_from), "cost_gbp", scratch_folder(spark))

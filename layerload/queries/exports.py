@@ -19,13 +19,19 @@ from layerload.queries.workspace import (
     empty_warehouse,
     payments_in,
     scratch_extracts,
+    scratch_warehouse,
     table,
 )
 from layerload.schema import TableSpec
 from layerload.session import small_frame
 from layerload.sources.csv_records import read_records
 from layerload.sources.extracts import Extract, extract_name
-from layerload.sources.sql import preview, run_query
+from layerload.sources.sql import preview, query_warehouse, run_query
+
+BATCH_AHEAD_OF_FACT = """
+SELECT b.staff_id, count(*) AS batch_rows, count_if(f.payment_id IS NULL) AS rows_not_in_fact
+FROM {stage}.payment_tmp b LEFT JOIN {stage}.payment f ON f.payment_id = b.payment_id
+GROUP BY b.staff_id"""
 
 
 def _name(table_name: str) -> str:
@@ -91,3 +97,8 @@ def preview_payment_query(
 ) -> DataFrame:
     """Run a query over ``payment``, name its columns by position, and show its five lowest rows."""
     return preview(run_query(spark, query, {"payment": table(spark, data_dir, "payment")}, names))
+
+
+def query_stage_sql(spark: SparkSession, data_dir: str, query: str = BATCH_AHEAD_OF_FACT) -> DataFrame:
+    """Run SQL over the warehouse's layers; by default, count per cashier the batch rows that the fact lacks."""
+    return query_warehouse(scratch_warehouse(spark, data_dir), query)

@@ -36,3 +36,8 @@ FROM (SELECT * FROM payment WHERE {IN_MAY})"""
 ALL_DOCUMENTS = "SELECT * FROM documents"
 
 FIRST_PAYMENTS = "SELECT payment_id, customer_id FROM payment ORDER BY payment_id LIMIT 5"
+
+BATCH_ROWS_PER_CASHIER = """
+SELECT staff_id, count(*) AS batch_rows,
+       count(*) FILTER (payment_id NOT IN (SELECT payment_id FROM stage_payment)) AS rows_not_in_fact
+FROM stage_payment_tmp GROUP BY staff_id"""

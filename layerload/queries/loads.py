@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 from layerload.errors import ConstraintError
 from layerload.functions.times import TimeWindow
 from layerload.functions.values import exact_total
-from layerload.model import BATCH, DIMENSION, FACT, LANDING_ACTOR, LANDING_PAYMENT, WAREHOUSE_TABLES
+from layerload.model import (
+    BATCH,
+    DIMENSION,
+    FACT,
+    LANDING_ACTOR,
+    LANDING_PAYMENT,
+    PAYMENT,
+    WAREHOUSE_TABLES,
+    bucketed_warehouse_tables,
+)
 from layerload.operators.merge import SYNC, UPSERT
+from layerload.operators.reconcile import version_changes
 from layerload.plans import backlog
 from layerload.plans.inventory import describe_tables, row_counts
 from layerload.plans.table_merges import merge_tables
-from layerload.plans.table_writes import refresh_table, replace_table, truncate_table
+from layerload.plans.table_writes import compact_table, refresh_table, replace_table, truncate_table
 from layerload.plans.warehouse_load import DIMENSION_STEPS, FACT_STEPS, WarehouseLoad
 from layerload.queries.workspace import MARCH, STAGE_SNAPSHOTS, payments_in, scratch_warehouse, table
 from layerload.sources.parquet_folder import ParquetFolder
@@ -56,6 +66,29 @@ def payment_source_to_stage(spark: SparkSession, data_dir: str, window: TimeWind
     return warehouse.read(FACT)
 
 
+def payment_load_in_buckets(
+    spark: SparkSession, data_dir: str, window: TimeWindow = MARCH, buckets: int | None = None
+) -> DataFrame:
+    """Move batch and fact into key buckets once, then load a window with no shuffle in either merge.
+
+    Returns the fact. Without a number of ``buckets``, there is one per shuffle partition.
+    """
+    specs = bucketed_warehouse_tables(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    warehouse = scratch_warehouse(spark, data_dir, specs=specs)
+    for name in (BATCH, FACT):
+        compact_table(warehouse, name)
+    WarehouseLoad(ParquetFolder(spark, data_dir), warehouse, window, specs=specs).run(FACT_STEPS).raise_for_failure()
+    return warehouse.read(FACT)
+
+
+def trace_payment_load(spark: SparkSession, data_dir: str, window: TimeWindow = MARCH) -> DataFrame:
+    """Load a window, then compare the fact with its version from before: every row that the load added or changed."""
+    warehouse = _stage_only(spark, data_dir, BATCH, FACT)
+    version_before = warehouse.version
+    WarehouseLoad(ParquetFolder(spark, data_dir), warehouse, window).run(FACT_STEPS).raise_for_failure()
+    return version_changes(warehouse.at(version_before).read(FACT), warehouse.read(FACT), PAYMENT.key)
+
+
 def run_warehouse(spark: SparkSession, data_dir: str, window: TimeWindow = MARCH) -> DataFrame:
     """Run the whole load and report what changed in each table. Refused data stops it with stage untouched."""
     load = WarehouseLoad(ParquetFolder(spark, data_dir), _stage_only(spark, data_dir, *STAGE_SNAPSHOTS), window)

@@ -1,6 +1,6 @@
 """What the queries in ``loads`` return, in DuckDB SQL."""
 
-from layerload.queries.sql_parts import AFTER_MARCH_LOAD, MARCH_PAYMENTS, PAYMENT_LIST, STEP_BY_STEP
+from layerload.queries.sql_parts import AFTER_MARCH_LOAD, MARCH_PAYMENTS, PAYMENT_LIST, STEP_BY_STEP, differing
 
 PROVISIONED_COLUMNS = """
 WITH declared(kind, column_name, column_no, declared_type, required, is_key) AS (VALUES
@@ -39,6 +39,13 @@ DIMENSION_AFTER_LOAD = f"WITH {_ACTOR_LOAD} SELECT * FROM {_unless_refused('stag
 
 FACT_AFTER_LOAD = f"WITH {AFTER_MARCH_LOAD} SELECT * FROM fact"
 
+FACT_CHANGES_OF_LOAD = f"""
+WITH {AFTER_MARCH_LOAD}
+SELECT *, 'insert' AS action, []::VARCHAR[] AS changed_columns FROM fact ANTI JOIN stage_payment USING (payment_id)
+UNION ALL
+SELECT f.*, 'update', {differing("f", "s")}
+FROM fact f JOIN stage_payment s ON s.payment_id = f.payment_id WHERE f <> s"""
+
 BATCH_AND_FACT_AFTER_LOAD = f"""
 WITH {AFTER_MARCH_LOAD}
 SELECT 'payment_tmp' AS table_name, * FROM batch UNION ALL SELECT 'payment', * FROM fact"""

@@ -62,7 +62,7 @@ def upsert_payment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_payment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month and fold the batch into it, rewriting only the months that change."""
     warehouse = scratch_warehouse(spark, data_dir, specs={BATCH: PAYMENT, FACT: MONTHLY_PAYMENT})
-    table_writes.compact_table(warehouse, FACT)
+    table_writes.replace_table(warehouse, FACT, warehouse.read(FACT), check_key=False)
     merge_tables(warehouse, FACT, BATCH, UPSERT)
     return warehouse.read_with_month(FACT).withColumnRenamed(MONTH_COLUMN, "payment_month")
 
@@ -104,7 +104,7 @@ def merge_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
     added = table_writes.insert_new(warehouse, FACT, table(spark, data_dir, "payment")).segments
     kept = [segment for segment in warehouse.segments(FACT) if segment not in added]
-    old, new = (warehouse.read_segments(segments, PAYMENT.ddl) for segments in (kept, added))
+    old, new = (warehouse.read_segments(segments, PAYMENT) for segments in (kept, added))
     return old.withColumn("inserted", F.lit(False)).union(new.withColumn("inserted", F.lit(True)))
 
 

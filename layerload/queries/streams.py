@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerload.model import BOOKING_RECORDS, DIMENSION, FACT, PAYMENT
+from layerload.model import BOOKING_RECORDS, DIMENSION, FACT
 from layerload.queries.workspace import booking_inputs, empty_warehouse, scratch_warehouse, table
 from layerload.sources.parquet_folder import ParquetFolder
 from layerload.streaming import payments
@@ -35,9 +35,8 @@ def stream_payment_csv_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each version of a payment once, however often the extracts repeat it."""
     warehouse = empty_warehouse(spark)
-    folder = f"{warehouse.root}/feeds/payment_versions"
-    payments.pass_on_new_versions(_stream(spark, data_dir, "payment_extract"), warehouse, folder).awaitTermination()
-    return spark.read.schema(PAYMENT.ddl).parquet(folder)
+    payments.pass_on_new_versions(_stream(spark, data_dir, "payment_extract"), warehouse).awaitTermination()
+    return warehouse.read(payments.VERSIONS)
 
 
 def stream_daily_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,4 +55,5 @@ def payments_in(spark: SparkSession, data_dir: str, window: TimeWindow) -> DataF
 
 
 def booking_inputs(spark: SparkSession, data_dir: str) -> BookingInputs:
-    return BookingInputs(*(table(spark, data_dir, name) for name in ("booking", "booking_client", "hotel")))
+    bookings, clients, hotels = (table(spark, data_dir, name) for name in ("booking", "booking_client", "hotel"))
+    return BookingInputs(bookings, clients, hotels)

@@ -20,6 +20,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Quote text, such as a path, for a Spark SQL statement."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class ColumnSpec:
     """One column. ``declared_type`` is a Spark SQL type in lower case, or ``varchar(n)``."""
@@ -46,13 +51,15 @@ class ColumnSpec:
 class TableSpec:
     """A table's columns in order and its primary key, if it has one.
 
-    ``monthly_by`` names a required date or time column. Such a table is stored in one folder per calendar
-    month, and a merge rewrites only the months that it changes.
+    A large table should have one of two layouts. With ``monthly_by``, a required date or time column, it is stored
+    in one folder per calendar month, and a merge rewrites only the months that it changes. With ``buckets``, it is
+    hashed by key into that many files, and tables with equal ``buckets`` are merged without any shuffle.
     """
 
     columns: tuple[ColumnSpec, ...]
     key: tuple[str, ...] = ()
     monthly_by: str | None = None
+    buckets: int | None = None
 
     def __post_init__(self):
         if len(set(self.names)) != len(self.columns):
@@ -60,6 +67,8 @@ class TableSpec:
         for name in filter(None, (*self.key, self.monthly_by)):
             if name not in self.required:
                 raise ValueError(f"{name} must be a required column of the table")
+        if self.buckets and (self.monthly_by or not self.key):
+            raise ValueError("a table in buckets needs a key and cannot be stored by month as well")
 
     @property
     def names(self) -> list[str]:
@@ -99,6 +108,9 @@ class TableSpec:
     def stored_monthly(self, by: str) -> TableSpec:
         return replace(self, monthly_by=by)
 
+    def stored_in_buckets(self, buckets: int) -> TableSpec:
+        return replace(self, buckets=buckets)
+
     @classmethod
     def of(cls, schema: StructType) -> TableSpec:
         """Declare a table with a DataFrame's own columns and no constraints."""
@@ -110,4 +122,4 @@ class TableSpec:
     @classmethod
     def from_dict(cls, stored: dict) -> TableSpec:
         columns = tuple(ColumnSpec(**column) for column in stored["columns"])
-        return cls(columns, tuple(stored["key"]), stored["monthly_by"])
+        return cls(columns, tuple(stored["key"]), stored["monthly_by"], stored["buckets"])

@@ -29,9 +29,13 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# The reader turns ``""`` into null unless it is given some other null marker. This one is made of noncharacters,
-# which Unicode keeps out of interchanged text.
-_UNUSED_MARKER = "﷐﷑null﷑﷐"
+_READING = {
+    "mode": "FAILFAST",
+    # Without some other null marker, "" is read as null. Unicode keeps noncharacters out of interchanged text.
+    "nullValue": "\ufdd0\ufdd1null\ufdd1\ufdd0",
+    # Left unset, this role falls to the NUL character, which then vanishes from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_csv(frame: DataFrame, folder: str, partition_by: Sequence[str] = (), fixed_fraction: bool = False) -> int:
@@ -45,7 +49,7 @@ def write_csv(frame: DataFrame, folder: str, partition_by: Sequence[str] = (), f
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(**_DIALECT, multiLine=multiline, nullValue=_UNUSED_MARKER, mode="FAILFAST")
+    return spark.read.options(**_DIALECT, **_READING, multiLine=multiline)
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:

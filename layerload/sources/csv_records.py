@@ -75,9 +75,10 @@ def _joined_lines(text: DataFrame, max_record_bytes: int) -> DataFrame:
     # The first line of each runaway block stays with the group, so that the group is known to be incomplete.
     pieces = placed.where(~stands_alone & (~F.col("runaway") | (F.col("position") == 1)))
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))["value"]
+    whole = F.when(~F.bool_or("runaway"), F.array_join(in_order, "\n"))
     joined = (
-        pieces.groupBy(*folders, "file", F.shiftright("odd_before", 1).alias("record"))
-        .agg(F.when(~F.bool_or("runaway"), F.array_join(in_order, "\n")).alias("text"))
+        pieces.groupBy("file", F.shiftright("odd_before", 1).alias("record"))
+        .agg(whole.alias("text"), *(F.first(name).alias(name) for name in folders))
         .select(*folders, "text")
     )
 

@@ -10,6 +10,7 @@ from layerload.errors import UnknownTableError
 from layerload.sources import files
 from layerload.sources.csv_files import write_csv
 from layerload.sources.ledger import Ledger, new_folder_name
+from layerload.sources.warehouse import Warehouse
 
 
 def extract_name(database: str, schema: str, table: str) -> str:
@@ -35,6 +36,11 @@ class ExtractArea:
         self.spark = spark
         self.root = files.qualified(spark, root)
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> ExtractArea:
+        """The area in which a warehouse's jobs hand over their files."""
+        return cls(warehouse.spark, f"{warehouse.root}/extracts")
+
     def _home(self, name: str) -> str:
         if "/" in name:
             raise ValueError(f"an extract's name cannot hold a slash: {name!r}")

@@ -20,6 +20,7 @@ from layerload.errors import UnknownTableError
 from layerload.schema import TableSpec
 from layerload.session import empty_frame
 from layerload.sources import files
+from layerload.sources.buckets import read_buckets
 from layerload.sources.ledger import Ledger, new_folder_name
 
 MONTH_COLUMN = "stored_month"
@@ -29,10 +30,11 @@ _TABLE_NAME = re.compile(r"[A-Za-z]\w*\.[A-Za-z]\w*")
 
 @dataclass(frozen=True)
 class Segment:
-    """A folder of Parquet files. ``month`` is the first day of the one month it holds, if it holds just one."""
+    """A folder of Parquet files, which may hold just one ``month`` (its first day) or be ``bucketed`` by key."""
 
     folder: str
     month: str | None = None
+    bucketed: bool = False
 
 
 class Warehouse:
@@ -62,6 +64,14 @@ class Warehouse:
         """A handle for reading the tables as they stood at an earlier ``version``."""
         return Warehouse(self.spark, self.root, version)
 
+    def restore(self, version: int) -> None:
+        """Undo everything after ``version``: tables and jobs' progress become as they were. No rows are copied.
+
+        A stream's checkpoint is not wound back, so it does not read the undone batches again.
+        """
+        with self.atomically():
+            self._state = self.at(version)._state
+
     @contextmanager
     def atomically(self) -> Iterator[None]:
         """Publish every change made in the block together when it ends, or none of them if it raises."""
@@ -124,11 +134,15 @@ class Warehouse:
     def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
         """A table's rows; of a table stored by month, optionally only those of some ``months``."""
         chosen = [segment for segment in self.segments(table) if months is None or segment.month in months]
-        return self.read_segments(chosen, self.spec(table).ddl)
-
-    def read_segments(self, segments: Iterable[Segment], schema: str) -> DataFrame:
-        folders = [segment.folder for segment in segments]
-        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_frame(self.spark, schema)
+        return self.read_segments(chosen, self.spec(table))
+
+    def read_segments(self, segments: Collection[Segment], spec: TableSpec) -> DataFrame:
+        """The rows of some folders, published or not."""
+        frames = [read_buckets(self.spark, s.folder, spec.ddl, spec.key, spec.buckets) for s in segments if s.bucketed]
+        plain = [segment.folder for segment in segments if not segment.bucketed]
+        if plain:
+            frames.append(self.spark.read.schema(spec.ddl).parquet(*plain))
+        return reduce(DataFrame.union, frames) if frames else empty_frame(self.spark, spec.ddl)
 
     def read_with_month(self, table: str) -> DataFrame:
         """A monthly table's rows, each with the ``stored_month`` of the folder that it lies in."""

@@ -32,8 +32,7 @@ def refresh_from_dumps(
         for dump in inspect_deliveries(warehouse, table, batch):
             dump.report(table)
             if not dump.accepted:
-                faults = {"invalid_records": dump.invalid_records, "repeated_keys": dump.repeated_keys}
-                status["rejected"][str(dump.number)] = faults
+                status["rejected"][str(dump.number)] = dump.faults
             elif status["shown"] is None or dump.number > status["shown"]:
                 warehouse.publish(table, [dump.segment])
                 status["shown"] = dump.number

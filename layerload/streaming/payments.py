@@ -1,12 +1,17 @@
 """Streams of payments. No job uses a watermark: a correction may come at any time, and none is dropped as late.
 
+What a job must remember therefore never expires. It is kept in tables stored by month rather than in a state store,
+which would have to hold the whole history on the executors; a batch reads and rewrites only what it touches.
+
 Rows compete by the extract or delivery that they came from, never by arrival, so the results do not depend on the
-order or grouping in which rows arrive. Tables that these jobs create are stored by month, so that a small batch
-rewrites little.
+order or grouping in which rows arrive.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,30 +19,31 @@ from pyspark.sql.streaming import StreamingQuery
 from layerload.functions.rows import Rank, newer_row
 from layerload.functions.times import month_of
 from layerload.functions.values import exact_total
-from layerload.model import FACT, MONTHLY_PAYMENT, PAYMENT, RAW_RECORDS
+from layerload.model import FACT, MONTHLY_PAYMENT, PAYMENT, PAYMENT_EXTRACT, RAW_RECORDS
 from layerload.operators.merge import MergeRule, newest_per_key
 from layerload.operators.records import judge_records
 from layerload.plans.table_merges import merge_into
-from layerload.plans.table_writes import append_rows, replace_table
+from layerload.plans.table_writes import append_rows, append_unseen, replace_table
 from layerload.schema import ColumnSpec, TableSpec
 from layerload.session import materialize, temporary_folder
 from layerload.sources.warehouse import Warehouse
-from layerload.streaming.runner import apply_once_per_batch, start
+from layerload.streaming.runner import apply_once_per_batch
 
 VERSIONED_PAYMENT = MONTHLY_PAYMENT.with_columns(ColumnSpec("extract_id", "bigint"))
 DELIVERED_PAYMENT = MONTHLY_PAYMENT.with_columns(ColumnSpec("delivery_no", "int"), ColumnSpec("record_id", "bigint"))
 
 QUARANTINE = "landing.payment_quarantine"
+VERSIONS = "stage.payment_versions"
 DAILY_TOTALS = "reports.daily_payment_totals"
 COUNTED_PAYMENTS = "reports.counted_payments"
 RECEIPTS = "reports.extract_receipts"
+RECEIVED_PAYMENTS = "reports.received_payments"
 
 _QUARANTINE = TableSpec((*RAW_RECORDS.columns, ColumnSpec("reason", "string")))
-_COUNTED_PAYMENTS = TableSpec(
-    tuple(c for c in VERSIONED_PAYMENT.columns if c.name in ("payment_id", "amount", "payment_date", "extract_id")),
-    key=PAYMENT.key,
-    monthly_by="payment_date",
-)
+_VERSIONS = replace(MONTHLY_PAYMENT, key=tuple(PAYMENT.names))
+_CONTRIBUTION = ("extract_id", "payment_id", "amount", "payment_date")
+_COUNTED_PAYMENTS = replace(MONTHLY_PAYMENT, columns=tuple(c for c in PAYMENT_EXTRACT.columns if c.name in _CONTRIBUTION))
+_RECEIVED_PAYMENTS = replace(_COUNTED_PAYMENTS, key=("payment_id", "extract_id"))
 _DAILY_TOTALS = TableSpec(
     (
         ColumnSpec("payment_day", "date", required=True),
@@ -127,21 +133,25 @@ def maintain_daily_totals(extract_rows: DataFrame, warehouse: Warehouse, every:
 
 
 def pass_on_new_versions(
-    extract_rows: DataFrame, warehouse: Warehouse, folder: str, job: str = "payment_versions", every: str | None = None
+    extract_rows: DataFrame, warehouse: Warehouse, table: str = VERSIONS, every: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct version of a payment to the Parquet ``folder`` the first time that it is seen.
-
-    A repeat may come at any distance, so every version stays in the state store.
-    """
-    versions = extract_rows.select(*PAYMENT.names).dropDuplicates()
-    return start(versions.writeStream.format("parquet").option("path", folder), warehouse, job, every)
-
-
-def _receipts(totals: DataFrame, log: DataFrame) -> DataFrame:
-    logged = log.select("extract_id", F.lit(True).alias("logged"))
-    return totals.join(logged, "extract_id", "full").fillna(
-        {"logged": False, "rows_received": 0, "payments": 0, "amount_total": 0}
+    """Append each distinct version of a payment the first time that it is seen. Written files never change."""
+    warehouse.provision({table: _VERSIONS})
+    return apply_once_per_batch(extract_rows, warehouse, table, partial(append_unseen, warehouse, table), every)
+
+
+def _store_receipts(warehouse: Warehouse, log: DataFrame, *increments: DataFrame) -> None:
+    parts = [warehouse.read(RECEIPTS), log.select("extract_id", F.lit(True).alias("logged")), *increments]
+    lines = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    receipts = lines.groupBy("extract_id").agg(
+        (F.count_if("logged") > 0).alias("logged"),
+        F.coalesce(F.sum("rows_received"), F.lit(0)).alias("rows_received"),
+        F.coalesce(F.sum("payments"), F.lit(0)).alias("payments"),
+        exact_total(F.col("amount_total")).alias("amount_total"),
+        F.min("first_payment").alias("first_payment"),
+        F.max("last_payment").alias("last_payment"),
     )
+    replace_table(warehouse, RECEIPTS, receipts, check_key=False)
 
 
 def maintain_receipts(
@@ -149,29 +159,23 @@ def maintain_receipts(
 ) -> StreamingQuery:
     """Keep ``reports.extract_receipts`` current: one row for every extract that is logged or has sent rows.
 
-    More ``rows_received`` than ``payments`` shows a resumed transfer, and none at all an empty extract.
+    More ``rows_received`` than ``payments`` shows a resumed transfer, and none at all an empty extract. A companion
+    table remembers which payments each extract has sent.
     """
-    if RECEIPTS not in warehouse.tables:
-        with warehouse.atomically():
-            warehouse.provision({RECEIPTS: _RECEIPTS})
-            nothing_yet = warehouse.read(RECEIPTS).drop("logged")
-            replace_table(warehouse, RECEIPTS, _receipts(nothing_yet, log), check_key=False)
-
-    rows = extract_rows.select("extract_id", "payment_id", "amount", "payment_date")
-    first_seen = F.col("first_seen")
-    events = rows.withColumn("first_seen", F.lit(False)).union(
-        rows.dropDuplicates(["extract_id", "payment_id"]).withColumn("first_seen", F.lit(True))
-    )
-    totals = events.groupBy("extract_id").agg(
-        F.count_if(~first_seen).alias("rows_received"),
-        F.count_if(first_seen).alias("payments"),
-        exact_total(F.when(first_seen, F.col("amount"))).alias("amount_total"),
-        F.min("payment_date").alias("first_payment"),
-        F.max("payment_date").alias("last_payment"),
-    )
+    with warehouse.atomically():
+        if warehouse.provision({RECEIPTS: _RECEIPTS, RECEIVED_PAYMENTS: _RECEIVED_PAYMENTS}):
+            _store_receipts(warehouse, log)
 
-    def store(all_totals: DataFrame, _: int) -> None:
-        replace_table(warehouse, RECEIPTS, _receipts(all_totals, log), check_key=False)
-
-    # Every batch carries the complete totals, so storing one twice after a stop does no harm.
-    return start(totals.writeStream.outputMode("complete").foreachBatch(store), warehouse, RECEIPTS, every)
+    def apply(batch: DataFrame) -> None:
+        received = batch.groupBy("extract_id").agg(F.count("*").alias("rows_received"))
+        unseen = append_unseen(warehouse, RECEIVED_PAYMENTS, batch).segments
+        new_payments = warehouse.read_segments(unseen, _RECEIVED_PAYMENTS).groupBy("extract_id")
+        counted = new_payments.agg(
+            F.count("*").alias("payments"),
+            exact_total(F.col("amount")).alias("amount_total"),
+            F.min("payment_date").alias("first_payment"),
+            F.max("payment_date").alias("last_payment"),
+        )
+        _store_receipts(warehouse, log, received, counted)
+
+    return apply_once_per_batch(extract_rows, warehouse, RECEIPTS, apply, every)

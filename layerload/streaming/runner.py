@@ -1,42 +1,22 @@
-"""Starting streaming queries against a warehouse."""
+"""Applying a stream to a warehouse exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from layerload.sources.warehouse import Warehouse
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, every: str | None) -> StreamingQuery:
-    """Start a query whose checkpoint lives with the warehouse.
-
-    With ``every``, such as ``"5 minutes"``, it keeps running; without, it takes what has arrived and stops. State
-    goes to RocksDB unless the session names a provider, since state that never expires would outgrow the heap.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{warehouse.root}/_streams/{job}").trigger(**trigger)
-    settings = warehouse.spark.conf
-    if settings.get(_STATE_PROVIDER, None):
-        return writer.start()
-    settings.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        settings.unset(_STATE_PROVIDER)
-
 
 def apply_once_per_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, apply: Callable[[DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
     """Call ``apply`` for each micro-batch, publishing its changes together with the batch's number.
 
-    After a stop, Spark presents the last batch again. If it was published already, it is skipped.
+    After a stop, Spark presents the last batch again; if it was published already, it is skipped. With ``every``,
+    such as ``"5 minutes"``, the query keeps running. Without, it takes what has arrived and ends.
     """
     mark = f"stream {job}"
 
@@ -47,4 +27,6 @@ def apply_once_per_batch(
                 apply(batch)
                 warehouse.set_mark(mark, batch_id)
 
-    return start(stream.writeStream.foreachBatch(handle), warehouse, job, every)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{job}").start()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -101,7 +102,37 @@ def assert_same_rows(actual, expected) -> None:
             assert math.isclose(value, other, rel_tol=1e-11, abs_tol=1e-9) or repr(value) == repr(other), part
 
 
-def assert_matches_sql(result, sql: str, data_dir) -> None:
+def assert_matches_sql(result, sql: str, data_dir) -> int:
+    """Compare names and rows, and return how many rows there were."""
     names, expected = run_sql(sql, data_dir)
     assert result.columns == names
     assert_same_rows(result.collect(), expected)
+    return len(expected)
+
+
+def plan_of(result) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def merged_by_hand(target: list[tuple], source: list[tuple], delete: bool) -> list[tuple]:
+    """A one-column merge on rows whose first value is the key."""
+    stored = {row[0]: row for row in target}
+    result = {} if delete else dict(stored)
+    for new in source:
+        row = list(stored.get(new[0], new))
+        for position, value in enumerate(new):
+            if row[position] != value:
+                row[position] = value
+                break
+        result[new[0]] = tuple(row)
+    return ordered(result.values())
+
+
+def loaded_by_hand(batch: list[tuple], fact: list[tuple], loads: list[list[tuple]]) -> tuple[list, list]:
+    """Batch and fact after each of the loads has gone through both merges."""
+    for landing in loads:
+        batch = merged_by_hand(batch, landing, delete=True)
+        fact = merged_by_hand(fact, batch, delete=False)
+    return ordered(batch), ordered(fact)
