@@ -14,7 +14,7 @@ from layerload import model
 from layerload.errors import LayerloadError
 from layerload.functions.times import TimeWindow
 from layerload.plans import transfers
-from layerload.plans.backlog import backfill_months
+from layerload.plans.backlog import backfill_months, replay_extracts, stage_deliveries
 from layerload.plans.booking_job import BookingFiles, BookingJob
 from layerload.plans.deliveries import load_file
 from layerload.plans.inventory import row_counts
@@ -22,11 +22,13 @@ from layerload.plans.table_writes import compact_table
 from layerload.plans.warehouse_load import ALL_STEPS, WarehouseLoad
 from layerload.queries import audits, bookings, databases, estimates, exports, landing, loads, merges, streams
 from layerload.session import build_session
+from layerload.sources.csv_records import read_deliveries
 from layerload.sources.database import Database
 from layerload.sources.extracts import ExtractArea
 from layerload.sources.parquet_folder import ParquetFolder, Source
 from layerload.sources.sql import query_warehouse
 from layerload.sources.warehouse import Warehouse
+from layerload.streaming.jobs import JOBS, start_job
 
 logger = logging.getLogger(__name__)
 
@@ -84,6 +86,28 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     print("loaded:", ", ".join(f"{month:%Y-%m}" for month in months) or "nothing")
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the archived extracts of a folder that are not loaded yet, in their logged order."""
+    warehouse, archive = Warehouse(spark, args.warehouse), ParquetFolder(spark, args.data_dir)
+    warehouse.provision(model.WAREHOUSE_TABLES)
+    extract_ids = replay_extracts(warehouse, archive.table("payment_extract"), archive.table("extract_run"))
+    print("loaded:", ", ".join(map(str, extract_ids)) or "nothing")
+
+
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the payment files in a folder's delivery_no=N sub-folders through landing into stage."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.provision(model.WAREHOUSE_TABLES)
+    for delivery in stage_deliveries(warehouse, read_deliveries(spark, args.folder, model.PAYMENT)):
+        print(f"delivery {delivery.number}: {delivery.records} records, {delivery.faults or 'accepted'}")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current as files arrive in a folder of Parquet tables."""
+    source, warehouse = ParquetFolder(spark, args.data_dir), Warehouse(spark, args.warehouse)
+    start_job(args.job, source, warehouse, args.every).awaitTermination()
+
+
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a headed CSV file into a table, all or nothing."""
     receipt = load_file(Warehouse(spark, args.warehouse), args.table, args.csv, args.append)
@@ -177,6 +201,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("last", type=_month, help="YYYY-MM")
     backfill.add_argument("--job", default="backfill", help="give a new name to load finished months again")
 
+    stream = command(_stream, "warehouse", "data_dir")
+    stream.add_argument("job", choices=JOBS)
+    stream.add_argument("--every", help="such as '5 minutes'; omit to take what has arrived and stop")
+
+    command(_replay, "warehouse", "data_dir")
+    command(_deliveries, "warehouse", "folder")
     command(_land, "warehouse", "table", "csv").add_argument("--append", action="store_true", help="keep the old rows")
     command(_export, "warehouse", "table").add_argument("--where", default="true", help="a Spark SQL condition")
 

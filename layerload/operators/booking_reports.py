@@ -19,10 +19,9 @@ def _total_cost() -> Column:
 
 def hotel_month_revenue(inputs: BookingInputs, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """Records, distinct clients and finite costs per hotel, month and currency. Currencies are never added up."""
-    group = ["hotel_id", "booking_month", "currency"]
-    records = weighted_bookings(inputs, rules=rules).withColumn("booking_month", month_of(F.col("booking_date")))
+    records = weighted_bookings(inputs, ["client_id", "hotel_id", "booking_date", "booking_cost", "currency"], rules)
     costed = F.sum(F.when(finite(F.col("booking_cost")).isNotNull(), F.col("copies")))
-    return records.groupBy(*group).agg(
+    return records.groupBy("hotel_id", month_of(F.col("booking_date")).alias("booking_month"), "currency").agg(
         F.sum("copies").alias("records"),
         F.count_distinct("client_id").alias("distinct_clients"),
         _total_cost().alias("total_cost"),
@@ -36,7 +35,8 @@ def segment_totals(inputs: BookingInputs, rules: BookingRules = DEFAULT_RULES) -
     ``level`` tells a subtotal from a group whose value really is null. The subtotals are rolled up from the finest
     groups, so every booking is aggregated once.
     """
-    records = weighted_bookings(inputs, ["client_type"], rules).where(F.col("currency") == rules.currency)
+    columns = ["client_type", "room_type", "booking_cost", "currency"]
+    records = weighted_bookings(inputs, columns, rules).where(F.col("currency") == rules.currency)
     cells = records.groupBy("client_type", "room_type").agg(F.sum("copies").alias("n"), _total_cost().alias("cost"))
     sums = [F.coalesce(F.sum("n"), F.lit(0)).alias("records"), F.sum("cost").alias("total")]
     level = (
@@ -52,7 +52,8 @@ def segment_totals(inputs: BookingInputs, rules: BookingRules = DEFAULT_RULES) -
 
 def record_nulls(inputs: BookingInputs, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """How many booking records lack each of the columns that every record is meant to have."""
-    return null_report(weighted_bookings(inputs, rules=rules), BOOKING_RECORD_EXPECTED, weight=F.col("copies"))
+    records = weighted_bookings(inputs, BOOKING_RECORD_EXPECTED, rules)
+    return null_report(records, BOOKING_RECORD_EXPECTED, weight=F.col("copies"))
 
 
 def currency_audit(bookings: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
@@ -72,7 +73,8 @@ def currency_audit(bookings: DataFrame, rules: BookingRules = DEFAULT_RULES) ->
 def unmatched_bookings(inputs: BookingInputs) -> DataFrame:
     """The bookings, unchanged, that the ingestion loses, with ``client_missing`` and ``hotel_missing``."""
     flagged = inputs.bookings
-    for listing, key, flag in ((inputs.clients, "client_id", "client_missing"), (inputs.hotels, "hotel_id", "hotel_missing")):
+    for side, listing in (("client", inputs.clients), ("hotel", inputs.hotels)):
+        key, flag = f"{side}_id", f"{side}_missing"
         listed = listing.select(key).distinct().withColumn(flag, F.lit(False))
         flagged = lookup_join(flagged, listed, [key], "left").fillna({flag: True})
     return flagged.where(F.col("client_missing") | F.col("hotel_missing"))

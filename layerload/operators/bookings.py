@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerload.functions.dates import DEFAULT_FORMATS, parse_date
 from layerload.functions.evaluation import once
 from layerload.functions.values import converted_amount, converted_currency, null_if_missing
-from layerload.model import BOOKING
 from layerload.operators.joins import lookup_join
 from layerload.operators.sizing import across_cores
 from layerload.schema import quoted
@@ -62,16 +61,17 @@ def with_converted_costs(bookings: DataFrame, rules: BookingRules = DEFAULT_RULE
     )
 
 
-def clean_bookings(bookings: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
-    """Bookings with real nulls, converted costs and ``booking_date`` as a day; ``date_text`` keeps its text."""
-    cleaned = with_converted_costs(with_nulls(across_cores(bookings), rules), rules)
-    day = once(parse_date(F.col("date_text"), rules.date_formats))
-    return cleaned.withColumn("date_text", F.col("booking_date")).withColumn("booking_date", day)
+def _cleaned(inputs: BookingInputs, rules: BookingRules) -> DataFrame:
+    return with_converted_costs(with_nulls(across_cores(inputs.bookings), rules), rules)
 
 
-def has_unreadable_date() -> Column:
-    """True for a cleaned booking whose date is given but fits no format."""
-    return F.col("date_text").isNotNull() & F.col("booking_date").isNull()
+def with_booking_day(bookings: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``booking_day``, and ``readable``, which is false only for a date that is given but fits no format.
+
+    This is the costly part of the cleaning, so it comes after the joins, whose search for hot keys would repeat it.
+    """
+    parsed = bookings.withColumn("booking_day", once(parse_date(F.col("booking_date"), rules.date_formats)))
+    return parsed.withColumn("readable", F.isnull("booking_date") | F.isnotnull("booking_day"))
 
 
 def _client_details(inputs: BookingInputs, rules: BookingRules) -> DataFrame:
@@ -84,7 +84,7 @@ def _hotel_details(inputs: BookingInputs, rules: BookingRules) -> DataFrame:
 
 def _prepared(inputs: BookingInputs, rules: BookingRules) -> list[DataFrame]:
     """Cleaned bookings, clients and hotels without the dropped columns. Spark would ignore a misspelt name."""
-    frames = [clean_bookings(inputs.bookings, rules), _client_details(inputs, rules), _hotel_details(inputs, rules)]
+    frames = [_cleaned(inputs, rules), _client_details(inputs, rules), _hotel_details(inputs, rules)]
     unknown = set(rules.dropped).difference(*(frame.columns for frame in frames))
     if unknown:
         raise ValueError(f"no input has the columns that are to be dropped: {sorted(unknown)}")
@@ -98,35 +98,45 @@ def booking_records(inputs: BookingInputs, rules: BookingRules = DEFAULT_RULES)
     ``yyyy-MM-dd`` text or, where it was not readable, the text as it came. Further input columns are carried along.
     """
     bookings, clients, hotels = _prepared(inputs, rules)
-    as_text = F.coalesce(F.col("booking_date").cast("string"), F.col("date_text"))
-    flagged = bookings.withColumns({"readable": ~has_unreadable_date(), "booking_date": as_text}).drop("date_text")
-    return lookup_join(lookup_join(flagged, clients, ["client_id"]), hotels, ["hotel_id"])
+    paired = lookup_join(lookup_join(bookings, clients, ["client_id"]), hotels, ["hotel_id"])
+    as_text = F.coalesce(F.col("booking_day").cast("string"), "booking_date")
+    return with_booking_day(paired, rules).withColumn("booking_date", as_text).drop("booking_day")
+
+
+def _with_day_as_date(bookings: DataFrame, rules: BookingRules) -> DataFrame:
+    return with_booking_day(bookings, rules).withColumn("booking_date", F.col("booking_day")).drop("booking_day")
 
 
-def weighted_bookings(
-    inputs: BookingInputs, client_columns: Sequence[str] = (), rules: BookingRules = DEFAULT_RULES
-) -> DataFrame:
-    """The readable booking records in compact form: ``copies`` says how many records each row stands for.
+def weighted_bookings(inputs: BookingInputs, columns: Sequence[str], rules: BookingRules = DEFAULT_RULES) -> DataFrame:
+    """Some ``columns`` of the readable booking records, with ``copies`` saying how many records a row stands for.
 
     Reports use this, so that an id listed a thousand times costs a multiplication rather than a thousand rows.
     """
-    clients = _client_details(inputs, rules).groupBy("client_id", *client_columns).agg(F.count("*").alias("clients"))
-    hotels = inputs.hotels.groupBy("hotel_id").agg(F.count("*").alias("hotels"))
-    with_client = lookup_join(clean_bookings(inputs.bookings, rules), clients, ["client_id"])
-    paired = lookup_join(with_client.where(~has_unreadable_date()), hotels, ["hotel_id"])
-    return paired.select(*BOOKING.names, *client_columns, (F.col("clients") * F.col("hotels")).alias("copies"))
+
+    def wanted(frame: DataFrame, *needed: str) -> list[str]:
+        return [name for name in frame.columns if name in needed or name in columns]
+
+    def counted(details: DataFrame, key: str, alias: str) -> DataFrame:
+        return details.groupBy(*wanted(details, key)).agg(F.count("*").alias(alias))
+
+    bookings = _cleaned(inputs, rules)
+    paired = bookings.select(*wanted(bookings, "client_id", "hotel_id", "booking_date"))
+    paired = lookup_join(paired, counted(_client_details(inputs, rules), "client_id", "clients"), ["client_id"])
+    paired = lookup_join(paired, counted(_hotel_details(inputs, rules), "hotel_id", "hotels"), ["hotel_id"])
+    records = _with_day_as_date(paired, rules).where("readable")
+    return records.select(*columns, (F.col("clients") * F.col("hotels")).alias("copies"))
 
 
-def _with_single_match(bookings: DataFrame, details: DataFrame, key: str, verdict: str) -> DataFrame:
-    """Add the details that all listed rows of a booking's id agree on, and the verdict on that match."""
+def _with_single_match(bookings: DataFrame, details: DataFrame, key: str, status: str) -> DataFrame:
+    """Add the details that all listed rows of a booking's id agree on, and the ``status`` of that match."""
     row = F.struct(*(name for name in details.columns if name != key))
     extremes = details.dropna(subset=[key]).groupBy(key).agg(F.min(row).alias("lowest"), F.max(row).alias("highest"))
     agree = F.col("lowest") == F.col("highest")
     settled = extremes.select(
-        key, F.when(agree, F.col("lowest")).alias("row"), F.when(agree, "matched").otherwise("conflict").alias(verdict)
+        key, F.when(agree, F.col("lowest")).alias("row"), F.when(agree, "matched").otherwise("conflict").alias(status)
     )
-    joined = lookup_join(bookings, settled.select(key, "row.*", verdict), [key], "left", nulls_match=False)
-    return joined.fillna({verdict: "unknown"})
+    joined = lookup_join(bookings, settled.select(key, "row.*", status), [key], "left", nulls_match=False)
+    return joined.fillna({status: "unknown"})
 
 
 def enrich_one_to_one(inputs: BookingInputs, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
@@ -136,7 +146,8 @@ def enrich_one_to_one(inputs: BookingInputs, rules: BookingRules = DEFAULT_RULES
     ``matched``. Only a matched side contributes details.
     """
     bookings, clients, hotels = _prepared(inputs, rules)
-    with_client = _with_single_match(bookings.drop("date_text"), clients, "client_id", "client_match")
+    with_client = _with_single_match(bookings, clients, "client_id", "client_match")
     with_hotel = _with_single_match(with_client, hotels, "hotel_id", "hotel_match")
-    verdicts = ["client_match", "hotel_match"]
-    return with_hotel.select(*(quoted(name) for name in with_hotel.columns if name not in verdicts), *verdicts)
+    statuses = ["client_match", "hotel_match"]
+    details = [quoted(name) for name in with_hotel.columns if name not in statuses]
+    return _with_day_as_date(with_hotel, rules).select(*details, *statuses)

@@ -7,7 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerload.functions.dates import DAY_FIRST, DEFAULT_FORMATS, MONTH_FIRST, date_in_format, fitting_format, parse_date
+from layerload.functions.dates import (
+    DAY_FIRST,
+    DEFAULT_FORMATS,
+    MONTH_FIRST,
+    date_in_format,
+    fitting_format,
+    parse_date,
+)
 from layerload.functions.evaluation import once
 from layerload.operators.joins import lookup_join
 from layerload.operators.sizing import measured
@@ -19,7 +26,7 @@ def _distinct_texts(frame: DataFrame, column: str) -> DataFrame:
 
 
 def date_spellings(frame: DataFrame, column: str, formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
-    """Every distinct date text: the day and format that it is read as, whether it is ``ambiguous``, and its ``rows``."""
+    """Every distinct date text with its day and format, whether it is ``ambiguous``, and its ``rows``."""
     text = F.col("date_text")
     two_readings = date_in_format(text, MONTH_FIRST) != date_in_format(text, DAY_FIRST)
     return _distinct_texts(frame, column).select(
@@ -127,8 +134,8 @@ def guess_dates(frame: DataFrame, column: str, min_support: float = 0.02) -> Dat
     evidence = decisive.groupBy("layout").agg(F.array(*tallies).alias("votes"), F.sum("rows").alias("all_votes"))
 
     def candidate(day: Column, n: Column) -> Column:
-        tally = F.coalesce(votes[n], F.lit(0))
-        return F.struct(tally.alias("votes"), (-n).alias("priority"), day.alias("day"), F.col("formats")[n].alias("format"))
+        tally = F.coalesce(votes[n], F.lit(0)).alias("votes")
+        return F.struct(tally, (-n).alias("priority"), day.alias("day"), F.col("formats")[n].alias("format"))
 
     def plausible(option: Column) -> Column:
         return option["day"].isNotNull() & (option["votes"] >= F.coalesce(F.col("all_votes"), F.lit(0)) * min_support)

@@ -40,10 +40,11 @@ def late_rows(rows: DataFrame, log: DataFrame, key: Sequence[str], time: str) ->
     ``days_late`` counts calendar days from the row's time to the export that first had it.
     """
     logged = rows.join(log.select("extract_id", "exported_at"), "extract_id")
+    age_in_days = F.datediff(F.col("exported_at").cast("date"), F.col(time).cast("date"))
     first = logged.groupBy(*key).agg(
         F.min("extract_id").alias("first_extract_id"),
         F.min_by(time, "extract_id").alias(time),
-        F.min_by(F.datediff(F.col("exported_at").cast("date"), F.col(time).cast("date")), "extract_id").alias("days_late"),
+        F.min_by(age_in_days, "extract_id").alias("days_late"),
     )
     earlier = (F.col("run.extract_id") < F.col("first_extract_id")) & (F.col(time) <= F.col("run.exported_at"))
     missed = first.join(_runs_by_month(log), _run_covers(F.col(time)) & earlier)
@@ -130,6 +131,7 @@ def known_as_of(rows: DataFrame, log: DataFrame, key: Sequence[str], time: str,
     """
     used = log.where(F.col("exported_at") <= time_literal(moment))
     values = [F.max_by(name, "extract_id").alias(name) for name in _value_names(rows, key)]
-    newest = rows.join(used, "extract_id", "left_semi").groupBy(*key).agg(*values, F.max("extract_id").alias("extract_id"))
+    known = rows.join(used, "extract_id", "left_semi")
+    newest = known.groupBy(*key).agg(*values, F.max("extract_id").alias("extract_id"))
     superseded = _run_covers(F.col(time)) & (F.col("run.extract_id") > F.col("extract_id"))
     return newest.join(_runs_by_month(used), superseded, "left_anti")

@@ -73,6 +73,5 @@ def with_inferred_types(
         for line in infer_types(texts, open_names, markers=markers, non_finite=True).collect():
             fallback = expected.get(line.column_name, line.inferred_type)
             types[line.column_name] = line.inferred_type if line.present_values else fallback
-    return texts.select(
-        *(null_if_missing(F.col(quoted(name)), "string", markers).try_cast(to).alias(name) for name, to in types.items())
-    )
+    present = {name: null_if_missing(F.col(quoted(name)), "string", markers) for name in types}
+    return texts.select(*(present[name].try_cast(types[name]).alias(name) for name in types))

@@ -118,5 +118,6 @@ def reload_effects(landing: DataFrame, batch: DataFrame, fact: DataFrame, key: S
     effective = steps.where(before != after).groupBy("round_no")
     counted = effective.agg(*(F.count_if(effect).alias(name) for name, effect in effects.items()))
     # A repetition that changes nothing is followed by no change either, so the effective ones count 1, 2, ...
-    quiet = F.struct((F.count("*") + 1).cast("int").alias("round_no"), *(F.lit(0).cast("bigint").alias(n) for n in effects))
+    zeros = [F.lit(0).cast("bigint").alias(name) for name in effects]
+    quiet = F.struct((F.count("*") + 1).cast("int").alias("round_no"), *zeros)
     return counted.agg(F.array_append(F.collect_list(F.struct("*")), quiet).alias("lines")).select(F.inline("lines"))

@@ -1,4 +1,4 @@
-"""Judging raw CSV records against a table's declaration.
+"""Validating raw CSV records against a table's declaration.
 
 The input has one row per record with its text in ``csv_text``. Other columns, such as ``record_id`` and
 ``delivery_no``, are carried along. Fields bind to the table's columns by position.
@@ -29,18 +29,18 @@ def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
     return split.select(*records.columns, fields.isNotNull().alias("well_formed"), *values)
 
 
-def judge_records(records: DataFrame, spec: TableSpec) -> DataFrame:
+def validate_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the typed columns and ``reason``, which is null for a valid record and otherwise lists its faults."""
     conformed = conform(split_fields(records, spec.names), spec, keep=[*records.columns, "well_formed"])
     summary = F.when(F.col("well_formed"), fault_summary(spec)).otherwise(MALFORMED)
-    judged = all_once(conformed.withColumn("reason", summary).drop(FAULTS, "well_formed"))
-    return judged.withColumn("reason", F.when(F.col("reason") != "", F.col("reason")))
+    validated = all_once(conformed.withColumn("reason", summary).drop(FAULTS, "well_formed"))
+    return validated.withColumn("reason", F.when(F.col("reason") != "", F.col("reason")))
 
 
 def field_faults(records: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per faulty field, with ``column_name`` and ``fault``. A record that does not split has column ``*``."""
     faults = F.explode(F.str_to_map("reason", F.lit(";"), F.lit(":"))).alias("column_name", "fault")
-    return judge_records(records, spec).select(*records.columns, faults)
+    return validate_records(records, spec).select(*records.columns, faults)
 
 
 def repeated_keys(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -61,7 +61,7 @@ def repeated_keys(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def first_valid_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """For each delivery and key, the typed values of the valid record with the lowest ``record_id``."""
-    valid = judge_records(records, spec).where(F.col("reason").isNull())
+    valid = validate_records(records, spec).where(F.col("reason").isNull())
     values = [F.min_by(quoted(name), "record_id").alias(name) for name in spec.value_names]
     first = valid.groupBy("delivery_no", *spec.key).agg(F.min("record_id").alias("record_id"), *values)
     return first.select("record_id", "delivery_no", *map(quoted, spec.names))
@@ -73,9 +73,9 @@ def refused_records(records: DataFrame, loaded: DataFrame, spec: TableSpec) -> D
     They are found by the unique ``record_id``, so a key with very many copies does not skew the join, and only
     the refused records are parsed again.
     """
-    judged = judge_records(records.join(loaded.select("record_id"), "record_id", "left_anti"), spec)
+    validated = validate_records(records.join(loaded.select("record_id"), "record_id", "left_anti"), spec)
     valid = F.col("reason").isNull()
-    return judged.select(
+    return validated.select(
         "record_id",
         "delivery_no",
         F.when(valid, REPEATED_KEY).otherwise(INVALID).alias("status"),

@@ -1,7 +1,7 @@
 """Landing raw CSV deliveries: all or nothing, or with a quarantine.
 
 ``records`` has ``delivery_no`` and ``csv_text``, whether it comes from files or from an archive table. However many
-deliveries are waiting, they are parsed in one job and judged in a second. Accepting one only publishes its folder.
+deliveries are waiting, they are parsed in one job and checked in a second. Accepting one only publishes its folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerload.functions.values import exact_total
-from layerload.operators.records import first_valid_records, judge_records, refused_records
+from layerload.operators.records import first_valid_records, validate_records, refused_records
 from layerload.plans.table_writes import known_keys, refuse_violations
 from layerload.schema import ColumnSpec, TableSpec
 from layerload.sources import files
@@ -74,8 +74,8 @@ def inspect_deliveries(
 ) -> list[Delivery]:
     """Convert and check every delivery for a table, in ascending order. ``amount`` names a column to total."""
     spec, folder = warehouse.spec(table), warehouse.new_folder(table)
-    judged = judge_records(records.select("delivery_no", "csv_text"), spec).drop("csv_text")
-    judged.write.partitionBy("delivery_no").parquet(folder)
+    validated = validate_records(records.select("delivery_no", "csv_text"), spec).drop("csv_text")
+    validated.write.partitionBy("delivery_no").parquet(folder)
 
     written = warehouse.spark.read.schema(f"{spec.ddl}, reason string, delivery_no int").parquet(folder)
     per_key = written.groupBy("delivery_no", *spec.key).agg(
@@ -84,12 +84,12 @@ def inspect_deliveries(
         _total_of(amount).alias("amount"),
     )
     repeated = (F.col("records") - F.col("invalid") > 1) & bool(spec.key)
-    verdicts = per_key.groupBy("delivery_no").agg(
+    per_delivery = per_key.groupBy("delivery_no").agg(
         F.sum("records"), F.sum("invalid"), F.count_if(repeated), exact_total(F.col("amount"))
     )
     return [
         Delivery(number, Segment(f"{folder}/delivery_no={number}"), *findings)
-        for number, *findings in sorted(verdicts.collect())
+        for number, *findings in sorted(per_delivery.collect())
     ]
 
 
@@ -151,8 +151,8 @@ def loaded_spec(spec: TableSpec) -> TableSpec:
 
 def quarantine_spec(spec: TableSpec) -> TableSpec:
     """A table of refused records: why, their raw text and, where a record was valid in itself, its values."""
-    verdict = tuple(ColumnSpec(name, "string") for name in ("status", "reason", "csv_text"))
-    return TableSpec(_ORIGIN + verdict + tuple(replace(column, required=False) for column in spec.columns))
+    refusal = tuple(ColumnSpec(name, "string") for name in ("status", "reason", "csv_text"))
+    return TableSpec(_ORIGIN + refusal + tuple(replace(column, required=False) for column in spec.columns))
 
 
 def land_with_quarantine(

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -25,9 +25,9 @@ from layerload.plans.table_merges import Merged, action_counts, merge_tables
 from layerload.plans.table_writes import load_table, refresh_table
 from layerload.schema import TableSpec
 from layerload.sources.csv_files import read_fields
-from layerload.sources.extracts import ExtractArea, extract_name
+from layerload.sources.extracts import Extract, ExtractArea, extract_name
 from layerload.sources.parquet_folder import Source
-from layerload.sources.warehouse import Warehouse
+from layerload.sources.warehouse import Segment, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +45,13 @@ DIMENSION_STEPS = ("provision", "export_actor", "land_actor", "refresh_dimension
 FACT_STEPS = ("provision", "export_payment", "land_payment", "sync_batch", "upsert_fact")
 
 _MERGE_STEPS = {BATCH: "sync_batch", FACT: "upsert_fact"}
-_LATEST_RUN = "latest run"
+
+# The table that a step fills, and the step that reads it next.
+_HANDOVERS = {
+    "land_actor": (LANDING_ACTOR, "refresh_dimension"),
+    "land_payment": (LANDING_PAYMENT, "sync_batch"),
+    "sync_batch": (BATCH, "upsert_fact"),
+}
 
 
 @dataclass(frozen=True)
@@ -98,21 +104,26 @@ class WarehouseLoad:
         return self._export(self._payment_extract, in_window, LANDING_PAYMENT)
 
     def _export(self, name: str, rows: DataFrame, table: str) -> dict:
-        return {"records": self.extracts.export(name, rows.select(*self._specs[table].names)).records}
+        return asdict(self.extracts.export(name, rows.select(*self._specs[table].names)))
 
     def land_actor(self) -> dict:
-        return self._land(self._actor_extract, LANDING_ACTOR)
+        return self._land(self._extract("export_actor", self._actor_extract), LANDING_ACTOR)
 
     def land_payment(self) -> dict:
-        return self._land(self._payment_extract, LANDING_PAYMENT)
+        return self._land(self._extract("export_payment", self._payment_extract), LANDING_PAYMENT)
+
+    def _extract(self, step: str, name: str) -> Extract:
+        """The extract that this run exported, even if a later one has replaced it; failing that, the current one."""
+        receipt = self._progress()["receipts"].get(step)
+        return Extract(**receipt) if receipt else self.extracts.current(name)
 
-    def _land(self, name: str, table: str) -> dict:
-        extract, spec = self.extracts.current(name), self.warehouse.spec(table)
+    def _land(self, extract: Extract, table: str) -> dict:
+        spec = self.warehouse.spec(table)
         fields = read_fields(self.warehouse.spark, extract.folder, spec.names, multiline=spec.has_text)
         with self.warehouse.atomically():
             rows = load_table(self.warehouse, table, fields).rows
             if rows != extract.records:
-                raise LayerloadError(f"{name} was exported with {extract.records} records but now has {rows}")
+                raise LayerloadError(f"{extract.folder} was written with {extract.records} records but now has {rows}")
         return {"rows": rows}
 
     def refresh_dimension(self) -> dict:
@@ -125,11 +136,7 @@ class WarehouseLoad:
         return merge_tables(self.warehouse, FACT, BATCH, UPSERT).counts
 
     def _progress(self) -> dict:
-        """This run's record. An unfinished run starts over if another has since taken over its extracts and landing."""
-        progress = self.warehouse.mark(self._mark)
-        if progress and (ALL_STEPS[-1] in progress["receipts"] or self.warehouse.mark(_LATEST_RUN) == self._mark):
-            return progress
-        return {"start_version": self.warehouse.version, "receipts": {}}
+        return self.warehouse.mark(self._mark, {"start_version": self.warehouse.version, "receipts": {}, "handed": {}})
 
     def _perform(self, step: str) -> None:
         self.warehouse.refresh()
@@ -137,9 +144,14 @@ class WarehouseLoad:
         if step in progress["receipts"]:
             return
         with self.warehouse.atomically():
+            # While this run was stopped, another job may have put its own rows into the table that the step reads.
+            for table, segments in progress["handed"].pop(step, {}).items():
+                self.warehouse.publish(table, (Segment(**segment) for segment in segments))
             progress["receipts"][step] = getattr(self, step)()
+            if step in _HANDOVERS:
+                table, reader = _HANDOVERS[step]
+                progress["handed"][reader] = {table: [asdict(s) for s in self.warehouse.segments(table)]}
             self.warehouse.set_mark(self._mark, progress)
-            self.warehouse.set_mark(_LATEST_RUN, self._mark)
         logger.info("%s finished: %s", step, progress["receipts"][step])
 
     def run(self, steps: Sequence[str] = ALL_STEPS, retries: int = 1) -> Outcome:

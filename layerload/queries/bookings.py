@@ -100,4 +100,5 @@ def guess_booking_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_dates_by_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each ambiguous booking date in the order of day and month that its hotel uses elsewhere."""
     bookings = table(spark, data_dir, "booking").select("client_id", "hotel_id", "booking_date")
-    return date_reading.resolve_by_habit(bookings.withColumnRenamed("booking_date", "date_text"), "date_text", "hotel_id")
+    resolved = date_reading.resolve_by_habit(bookings, "booking_date", "hotel_id")
+    return resolved.withColumnRenamed("booking_date", "date_text")

@@ -69,9 +69,9 @@ def learn_booking_cost(spark: SparkSession, data_dir: str, test_from: date = dat
         null_if_missing(F.col("booking_cost"), "double", ()).alias("cost_gbp"),
     )
     model = CostModel.fit(bookings.where(day < test_from), "cost_gbp", scratch_folder(spark))
-    role = F.when(cost.isNull(), "fill").otherwise("test")
+    role = F.when(cost.isNull(), "fill").otherwise("test").alias("role")
     wanted = bookings.where(day.isNotNull() & (cost.isNull() | (day >= test_from)))
-    return model.predict(wanted.select("client_id", "hotel_id", "room_type", day, role.alias("role"), cost), "predicted_gbp")
+    return model.predict(wanted.select("client_id", "hotel_id", "room_type", day, role, cost), "predicted_gbp")
 
 
 def learn_daily_volume(

@@ -46,7 +46,8 @@ def _written_records(spark: SparkSession, extract: Extract, spec: TableSpec) ->
 
 def export_actor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all actors, and return the records as written."""
-    return _written_records(spark, scratch_extracts(spark).export(_name("actor"), table(spark, data_dir, "actor")), ACTOR)
+    extract = scratch_extracts(spark).export(_name("actor"), table(spark, data_dir, "actor"))
+    return _written_records(spark, extract, ACTOR)
 
 
 def export_payment_window_csv(spark: SparkSession, data_dir: str, condition: Column | str | None = None) -> DataFrame:
@@ -76,8 +77,8 @@ def export_booking_records(spark: SparkSession, data_dir: str, condition: Column
 
 def copy_payments_via_csv(spark: SparkSession, data_dir: str, window: TimeWindow = MAY) -> DataFrame:
     """Copy one window of payments into ``payment2`` through a CSV whose types are inferred, and return that table."""
-    warehouse = empty_warehouse(spark)
-    copied = transfers.through_untyped_csv(scratch_extracts(spark), _name("payment"), payments_in(spark, data_dir, window))
+    warehouse, payments = empty_warehouse(spark), payments_in(spark, data_dir, window)
+    copied = transfers.through_untyped_csv(scratch_extracts(spark), _name("payment"), payments)
     recreate_table(warehouse, "public.payment2", copied)
     return warehouse.read("public.payment2")
 

@@ -2,33 +2,33 @@
 
 from layerload.queries.sql_parts import (
     ACTOR_TYPES,
-    JUDGED_ACTORS,
-    JUDGED_PAYMENTS,
+    VALIDATED_ACTORS,
+    VALIDATED_PAYMENTS,
     PAYMENT_LIST,
     PAYMENT_TYPES,
     STEP_BY_STEP,
 )
 
-LANDED_ACTORS = f"WITH {JUDGED_ACTORS} SELECT * FROM newest_sound"
-LANDED_PAYMENTS = f"WITH {JUDGED_PAYMENTS} SELECT * FROM newest_sound"
+LANDED_ACTORS = f"WITH {VALIDATED_ACTORS} SELECT * FROM newest_sound"
+LANDED_PAYMENTS = f"WITH {VALIDATED_PAYMENTS} SELECT * FROM newest_sound"
 
-ACTOR_FAULTS = f"WITH {JUDGED_ACTORS} SELECT * FROM faults"
-PAYMENT_FAULTS = f"WITH {JUDGED_PAYMENTS} SELECT * FROM faults"
+ACTOR_FAULTS = f"WITH {VALIDATED_ACTORS} SELECT * FROM faults"
+PAYMENT_FAULTS = f"WITH {VALIDATED_PAYMENTS} SELECT * FROM faults"
 
 LOAD_RECEIPTS = f"""
-WITH {JUDGED_PAYMENTS}
+WITH {VALIDATED_PAYMENTS}
 SELECT delivery_no, records, sound AS accepted, CASE WHEN sound THEN 0::BIGINT END AS rows_before,
-       coalesce((SELECT arg_max(e.records, e.delivery_no) FROM verdicts e
+       coalesce((SELECT arg_max(e.records, e.delivery_no) FROM findings e
                  WHERE e.sound AND e.delivery_no <= v.delivery_no), 0) AS rows_after
-FROM verdicts v"""
+FROM findings v"""
 
 APPEND_RECEIPTS = f"""
-WITH RECURSIVE {JUDGED_PAYMENTS},
+WITH RECURSIVE {VALIDATED_PAYMENTS},
 turns AS (
     SELECT delivery_no, sound, row_number() OVER (ORDER BY delivery_no) AS step,
-           (SELECT coalesce(list(DISTINCT other.delivery_no), []) FROM judged own JOIN judged other USING (payment_id)
+           (SELECT coalesce(list(DISTINCT other.delivery_no), []) FROM validated own JOIN validated other USING (payment_id)
             WHERE own.delivery_no = v.delivery_no AND other.delivery_no < v.delivery_no AND v.sound) AS shares_keys_with
-    FROM verdicts v),
+    FROM findings v),
 attempts(step, delivery_no, taken) AS (
     SELECT 0::BIGINT, NULL::INT, []::INT[]
     UNION ALL
@@ -38,46 +38,46 @@ attempts(step, delivery_no, taken) AS (
     FROM attempts a JOIN turns t ON t.step = a.step + 1)
 SELECT a.delivery_no, list_contains(taken, a.delivery_no) AS accepted, count(j.record_id) AS total_rows,
        coalesce(sum(amount), 0)::DECIMAL(20,2) AS amount_total
-FROM attempts a LEFT JOIN judged j ON list_contains(taken, j.delivery_no)
+FROM attempts a LEFT JOIN validated j ON list_contains(taken, j.delivery_no)
 WHERE step > 0 GROUP BY ALL"""
 
 FACT_AFTER_DELIVERIES = f"""
-WITH RECURSIVE {JUDGED_PAYMENTS},
-turns AS (SELECT delivery_no, row_number() OVER (ORDER BY delivery_no) AS step FROM verdicts WHERE sound),
+WITH RECURSIVE {VALIDATED_PAYMENTS},
+turns AS (SELECT delivery_no, row_number() OVER (ORDER BY delivery_no) AS step FROM findings WHERE sound),
 last_step AS (SELECT count(*) AS n FROM turns),
-loads AS (SELECT step, {PAYMENT_LIST} FROM judged JOIN turns USING (delivery_no)),
+loads AS (SELECT step, {PAYMENT_LIST} FROM validated JOIN turns USING (delivery_no)),
 {STEP_BY_STEP}
 SELECT * FROM final_fact"""
 
 
-def _with_status(judged: str, names: list[str]) -> str:
+def _with_status(validated: str, names: list[str]) -> str:
     return f"""
-WITH {judged}
+WITH {validated}
 SELECT record_id, delivery_no,
        CASE WHEN NOT valid THEN 'invalid'
-            WHEN record_id = min(record_id) OVER (PARTITION BY delivery_no, valid, judged.{names[0]}) THEN 'loaded'
+            WHEN record_id = min(record_id) OVER (PARTITION BY delivery_no, valid, validated.{names[0]}) THEN 'loaded'
             ELSE 'repeated_key' END AS status,
        {", ".join(f"CASE WHEN valid THEN {name} END AS {name}" for name in names)}
-FROM judged"""
+FROM validated"""
 
 
-ACTOR_RECORDS_WITH_STATUS = _with_status(JUDGED_ACTORS, list(ACTOR_TYPES))
-PAYMENT_RECORDS_WITH_STATUS = _with_status(JUDGED_PAYMENTS, list(PAYMENT_TYPES))
+ACTOR_RECORDS_WITH_STATUS = _with_status(VALIDATED_ACTORS, list(ACTOR_TYPES))
+PAYMENT_RECORDS_WITH_STATUS = _with_status(VALIDATED_PAYMENTS, list(PAYMENT_TYPES))
 
 REPEATED_PAYMENT_KEYS = f"""
-WITH {JUDGED_PAYMENTS}
+WITH {VALIDATED_PAYMENTS}
 SELECT delivery_no, payment_id, count(*) AS records, count(DISTINCT csv_text) AS distinct_texts,
        min(record_id) AS first_record_id
-FROM judged WHERE well_formed AND payment_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+FROM validated WHERE well_formed AND payment_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
 
 _FIELD_TEXTS = " UNION ALL ".join(
-    f"SELECT delivery_no, '{name}' AS column_name, trim(coalesce({name}_text, ''), ' ') AS text FROM judged "
+    f"SELECT delivery_no, '{name}' AS column_name, trim(coalesce({name}_text, ''), ' ') AS text FROM validated "
     "WHERE well_formed"
     for name in PAYMENT_TYPES
 )
 
 INFERRED_TYPES = rf"""
-WITH {JUDGED_PAYMENTS},
+WITH {VALIDATED_PAYMENTS},
 texts AS (
     SELECT *, text IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan') AS missing FROM ({_FIELD_TEXTS}))
 SELECT delivery_no, column_name,

@@ -23,6 +23,7 @@ from layerload.model import (
 )
 from layerload.operators.merge import SYNC, UPSERT
 from layerload.operators.reconcile import version_changes
+from layerload.operators.sizing import estimated_bytes
 from layerload.plans import backlog
 from layerload.plans.inventory import describe_tables, row_counts
 from layerload.plans.table_merges import merge_tables
@@ -52,7 +53,7 @@ def refresh_actor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_source_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take all actors through a CSV extract and landing, and return the dimension. A refused load leaves it as it was."""
+    """Take all actors through a CSV extract and landing, and return the dimension, unchanged if they are refused."""
     warehouse = _stage_only(spark, data_dir, DIMENSION)
     outcome = WarehouseLoad(ParquetFolder(spark, data_dir), warehouse, MARCH).run(DIMENSION_STEPS)
     outcome.raise_for_failure(tolerate=(ConstraintError,))
@@ -71,9 +72,10 @@ def payment_load_in_buckets(
 ) -> DataFrame:
     """Move batch and fact into key buckets once, then load a window with no shuffle in either merge.
 
-    Returns the fact. Without a number of ``buckets``, there is one per shuffle partition.
+    Returns the fact. Without a number of ``buckets``, there is one per 128 MB of it, and at least one per core.
     """
-    specs = bucketed_warehouse_tables(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
+    by_size = estimated_bytes(table(spark, data_dir, "stage_payment")) // (128 << 20)
+    specs = bucketed_warehouse_tables(buckets or max(by_size, spark.sparkContext.defaultParallelism))
     warehouse = scratch_warehouse(spark, data_dir, specs=specs)
     for name in (BATCH, FACT):
         compact_table(warehouse, name)
@@ -115,8 +117,8 @@ def resume_payment_load(spark: SparkSession, data_dir: str, window: TimeWindow =
     restarted().run(FACT_STEPS).raise_for_failure()
 
     warehouse = Warehouse(spark, root)
-    parts = (warehouse.read(name).select(F.lit(name.partition(".")[2]).alias("table_name"), "*") for name in (BATCH, FACT))
-    return reduce(DataFrame.union, parts)
+    batch = warehouse.read(BATCH).select(F.lit("payment_tmp").alias("table_name"), "*")
+    return batch.union(warehouse.read(FACT).select(F.lit("payment"), "*"))
 
 
 def _with_landed(spark: SparkSession, data_dir: str, window: TimeWindow) -> Warehouse:

@@ -110,33 +110,36 @@ def _value_and_fault(name: str, declared: str, required: bool) -> str:
     else:
         syntax = _INTEGER + (r"(\.[0-9]+)?" if declared.startswith("DECIMAL") else "")
         fits = f"regexp_full_match({trimmed}, '{syntax}')"
-        exact = rf"try_cast(regexp_replace({trimmed}, '^([+-]?)0*([0-9]+(\.[0-9]{{1,3}})?)[0-9]*$', '\1\2') AS DECIMAL(38,3))"
+        three_decimals = rf"regexp_replace({trimmed}, '^([+-]?)0*([0-9]+(\.[0-9]{{1,3}})?)[0-9]*$', '\1\2')"
+        exact = f"try_cast({three_decimals} AS DECIMAL(38,3))"
         value = f"CASE WHEN {fits} THEN try_cast(round({exact}, 2) AS {declared}) END"
         misfit = f"CASE WHEN {fits} THEN 'out_of_range' ELSE 'bad_syntax' END"
     missing = "'missing'" if required else "NULL"
-    return f"{value} AS {name}, CASE WHEN {text} IS NULL THEN {missing} WHEN {value} IS NULL THEN {misfit} END AS {name}_fault"
+    fault = f"CASE WHEN {text} IS NULL THEN {missing} WHEN {value} IS NULL THEN {misfit} END"
+    return f"{value} AS {name}, {fault} AS {name}_fault"
 
 
-def _judged(archive: str, types: dict[str, str], optional=()) -> str:
-    """``judged`` records, their ``faults``, each delivery's ``verdicts``, and the records of the ``newest_sound`` one."""
+def _validated(archive: str, types: dict[str, str], optional=()) -> str:
+    """``validated`` records, their ``faults``, each delivery's ``findings``, and the ``newest_sound`` delivery."""
     key = next(iter(types))
     checks = ", ".join(_value_and_fault(name, declared, name not in optional) for name, declared in types.items())
     faults = " UNION ALL ".join(
-        f"SELECT record_id, '{name}', delivery_no, {name}_fault FROM judged WHERE well_formed AND {name}_fault IS NOT NULL"
+        f"SELECT record_id, '{name}', delivery_no, {name}_fault FROM validated "
+        f"WHERE well_formed AND {name}_fault IS NOT NULL"
         for name in types
     )
     return f"""
-judged AS (
+validated AS (
     SELECT *, well_formed AND coalesce({", ".join(f"{name}_fault" for name in types)}) IS NULL AS valid
     FROM (SELECT *, {checks} FROM ({_split(archive, list(types))}))),
 faults AS (
-    SELECT record_id, '*' AS column_name, delivery_no, 'malformed' AS fault FROM judged WHERE NOT well_formed
+    SELECT record_id, '*' AS column_name, delivery_no, 'malformed' AS fault FROM validated WHERE NOT well_formed
     UNION ALL {faults}),
-verdicts AS (
+findings AS (
     SELECT delivery_no, count(*) AS records, bool_and(valid) AND count(DISTINCT {key}) = count(*) AS sound
-    FROM judged GROUP BY delivery_no),
+    FROM validated GROUP BY delivery_no),
 newest_sound AS (
-    SELECT {", ".join(types)} FROM judged WHERE delivery_no = (SELECT max(delivery_no) FROM verdicts WHERE sound))"""
+    SELECT {", ".join(types)} FROM validated WHERE delivery_no = (SELECT max(delivery_no) FROM findings WHERE sound))"""
 
 
 ACTOR_TYPES = {"actor_id": "BIGINT", "first_name": "name", "last_name": "name", "last_update": "TIMESTAMP"}
@@ -148,8 +151,8 @@ PAYMENT_TYPES = {
     "amount": "DECIMAL(5,2)",
     "payment_date": "TIMESTAMP",
 }
-JUDGED_ACTORS = _judged("actor_csv", ACTOR_TYPES, optional=("last_update",))
-JUDGED_PAYMENTS = _judged("payment_csv", PAYMENT_TYPES)
+VALIDATED_ACTORS = _validated("actor_csv", ACTOR_TYPES, optional=("last_update",))
+VALIDATED_PAYMENTS = _validated("payment_csv", PAYMENT_TYPES)
 
 _DATE_SHAPES = {
     "yyyy-MM-dd": ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),

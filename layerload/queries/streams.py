@@ -2,68 +2,52 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
-from layerload.model import BOOKING_RECORDS, DIMENSION, FACT
-from layerload.queries.workspace import booking_inputs, empty_warehouse, scratch_warehouse, table
+from layerload.model import BOOKING_RECORDS, DIMENSION, FACT, MONTHLY_WAREHOUSE_TABLES
+from layerload.queries.workspace import empty_warehouse, scratch_warehouse
 from layerload.sources.parquet_folder import ParquetFolder
-from layerload.streaming import payments
-from layerload.streaming.bookings import ingest_bookings
-from layerload.streaming.dimension import refresh_from_dumps
+from layerload.sources.warehouse import Warehouse
+from layerload.streaming.jobs import start_job
+from layerload.streaming.payments import DAILY_TOTALS, RECEIPTS, VERSIONS
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return ParquetFolder(spark, data_dir).stream(name)
+def _caught_up(job: str, data_dir: str, warehouse: Warehouse) -> Warehouse:
+    start_job(job, ParquetFolder(warehouse.spark, data_dir), warehouse).awaitTermination()
+    return warehouse
 
 
 def stream_payment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact current from streaming extract rows; an older extract never overwrites a newer one."""
-    warehouse = scratch_warehouse(spark, data_dir, specs={FACT: payments.VERSIONED_PAYMENT})
-    payments.upsert_extracts(_stream(spark, data_dir, "payment_extract"), warehouse).awaitTermination()
-    return warehouse.read(FACT)
+    warehouse = scratch_warehouse(spark, data_dir, specs=MONTHLY_WAREHOUSE_TABLES)
+    return _caught_up("payments", data_dir, warehouse).read(FACT)
 
 
 def stream_payment_csv_to_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse streaming CSV records, quarantine the bad ones, and keep each payment's latest delivery."""
-    warehouse = empty_warehouse(spark)
-    payments.upsert_csv_records(_stream(spark, data_dir, "payment_csv"), warehouse).awaitTermination()
-    return warehouse.read(FACT).drop("record_id")
+    return _caught_up("payment_records", data_dir, empty_warehouse(spark)).read(FACT).drop("record_id")
 
 
 def stream_payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each version of a payment once, however often the extracts repeat it."""
-    warehouse = empty_warehouse(spark)
-    payments.pass_on_new_versions(_stream(spark, data_dir, "payment_extract"), warehouse).awaitTermination()
-    return warehouse.read(payments.VERSIONS)
+    return _caught_up("payment_versions", data_dir, empty_warehouse(spark)).read(VERSIONS)
 
 
 def stream_daily_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain daily totals from streaming extract rows, following corrections and moved dates."""
-    warehouse = empty_warehouse(spark)
-    payments.maintain_daily_totals(_stream(spark, data_dir, "payment_extract"), warehouse).awaitTermination()
-    return warehouse.read(payments.DAILY_TOTALS)
+    return _caught_up("daily_totals", data_dir, empty_warehouse(spark)).read(DAILY_TOTALS)
 
 
 def stream_extract_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a receipt for each extract as its rows stream in."""
-    warehouse = empty_warehouse(spark)
-    rows, log = _stream(spark, data_dir, "payment_extract"), table(spark, data_dir, "extract_run")
-    payments.maintain_receipts(rows, log, warehouse).awaitTermination()
-    return warehouse.read(payments.RECEIPTS)
+    return _caught_up("receipts", data_dir, empty_warehouse(spark)).read(RECEIPTS)
 
 
 def stream_actor_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the dimension at the newest sound dump as dumps stream in."""
-    warehouse = scratch_warehouse(spark, data_dir)
-    refresh_from_dumps(_stream(spark, data_dir, "actor_csv"), warehouse).awaitTermination()
-    return warehouse.read(DIMENSION)
+    return _caught_up("actors", data_dir, scratch_warehouse(spark, data_dir)).read(DIMENSION)
 
 
 def stream_booking_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and enrich bookings as they stream in, appending them to the booking table."""
-    warehouse = empty_warehouse(spark)
-    inputs = replace(booking_inputs(spark, data_dir), bookings=_stream(spark, data_dir, "booking"))
-    ingest_bookings(inputs, warehouse).awaitTermination()
-    return warehouse.read(BOOKING_RECORDS)
+    return _caught_up("bookings", data_dir, empty_warehouse(spark)).read(BOOKING_RECORDS)

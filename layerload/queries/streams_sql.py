@@ -1,6 +1,6 @@
 """What the queries in ``streams`` return, in DuckDB SQL."""
 
-from layerload.queries.sql_parts import JUDGED_ACTORS, JUDGED_PAYMENTS, PAYMENT_LIST
+from layerload.queries.sql_parts import VALIDATED_ACTORS, VALIDATED_PAYMENTS, PAYMENT_LIST
 
 _NEWEST_ROWS = f"""(
     SELECT {PAYMENT_LIST}, extract_id FROM payment_extract
@@ -11,8 +11,8 @@ SELECT * FROM {_NEWEST_ROWS}
 UNION ALL SELECT *, NULL FROM stage_payment ANTI JOIN payment_extract USING (payment_id)"""
 
 LATEST_DELIVERED_PAYMENTS = f"""
-WITH {JUDGED_PAYMENTS}
-SELECT {PAYMENT_LIST}, delivery_no FROM judged WHERE valid
+WITH {VALIDATED_PAYMENTS}
+SELECT {PAYMENT_LIST}, delivery_no FROM validated WHERE valid
 QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY delivery_no DESC, record_id) = 1"""
 
 DISTINCT_VERSIONS = f"SELECT DISTINCT {PAYMENT_LIST} FROM payment_extract"
@@ -29,5 +29,5 @@ FROM (SELECT *, count(*) AS copies FROM payment_extract GROUP BY ALL) FULL JOIN
 GROUP BY extract_id"""
 
 NEWEST_SOUND_DUMP = f"""
-WITH {JUDGED_ACTORS}
+WITH {VALIDATED_ACTORS}
 SELECT * FROM newest_sound UNION ALL SELECT * FROM stage_actor WHERE NOT EXISTS (FROM newest_sound)"""

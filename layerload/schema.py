@@ -105,6 +105,9 @@ class TableSpec:
     def with_columns(self, *extra: ColumnSpec) -> TableSpec:
         return replace(self, columns=self.columns + extra)
 
+    def without_columns(self, *names: str) -> TableSpec:
+        return replace(self, columns=tuple(column for column in self.columns if column.name not in names))
+
     def stored_monthly(self, by: str) -> TableSpec:
         return replace(self, monthly_by=by)
 

@@ -19,8 +19,10 @@ from layerload.schema import TableSpec, quoted
 from layerload.sources import files
 from layerload.sources.csv_records import read_records
 
-# Spark reads a file whose fields may span lines in a single task. Larger files take the splittable route.
-MAX_UNSPLIT_BYTES = 2 << 30
+# Spark reads a file whose fields may span lines in a single task. Exports therefore come in parts of bounded length,
+# and a larger file from elsewhere takes the slower but splittable route.
+_RECORDS_PER_FILE = 1_000_000
+MAX_UNSPLIT_BYTES = 1 << 30
 
 _DIALECT = {
     "header": True,
@@ -44,7 +46,7 @@ def write_csv(frame: DataFrame, folder: str, partition_by: Sequence[str] = (), f
     as_text = frame.withColumns({name: time_text(F.col(quoted(name)), fixed_fraction) for name in times})
     written = Observation()
     writer = as_text.observe(written, F.count("*").alias("records")).write.options(**_DIALECT, lineSep="\n")
-    writer.partitionBy(*partition_by).csv(folder)
+    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).partitionBy(*partition_by).csv(folder)
     return written.get["records"]
 
 

@@ -19,7 +19,9 @@ MAX_RECORD_BYTES = 64 << 20
 _BLANK = r"\A[\x00-\x20]*+\z"
 
 
-def read_records(spark: SparkSession, path: str, multiline: bool, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, multiline: bool, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
     """Read headed files into ``csv_text``, plus a column for every ``name=value`` level of folders.
 
     ``multiline`` is needed if a valid record can hold a line break, that is, if the table has text columns.

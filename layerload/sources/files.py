@@ -36,9 +36,9 @@ def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str
     return {name.partition("=")[2]: f"{folder}/{name}" for name in child_names(spark, folder, f"{column}=*")}
 
 
-def exists(spark: SparkSession, location: str) -> bool:
+def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = hadoop_path(spark, location)
-    return file_system.exists(path)
+    file_system.mkdirs(path)
 
 
 def read_text(spark: SparkSession, location: str) -> str:

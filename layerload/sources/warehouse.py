@@ -114,12 +114,24 @@ class Warehouse:
         """
         existing = existing or {}
         created = [table for table in specs if table not in self._state["tables"]]
+        layers_before = self.layers
         with self.atomically():
             for table in created:
                 adopted = [Segment(files.qualified(self.spark, existing[table]))] if table in existing else []
                 self.publish(table, adopted, specs[table])
+            for layer in set(self.layers).difference(layers_before):
+                files.make_folder(self.spark, f"{self.root}/{layer}")
         return created
 
+    def add_columns(self, table: str, *columns: ColumnSpec) -> None:
+        """Declare those of some optional columns that a table lacks. Stored rows have null in them."""
+        if any(column.required for column in columns):
+            raise ValueError("a column that stored rows lack cannot be required")
+        spec = self.spec(table)
+        absent = [column for column in columns if column.name not in spec.names]
+        if absent:
+            self.publish(table, self.segments(table), spec.with_columns(*absent))
+
     def _entry(self, table: str) -> dict:
         if table not in self._state["tables"]:
             raise UnknownTableError(f"{self.root} has no table {table}; it has {self.tables}")

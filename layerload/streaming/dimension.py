@@ -22,7 +22,7 @@ def refresh_from_dumps(
 ) -> StreamingQuery:
     """Replace the table whenever a sound dump arrives whose ``delivery_no`` is the highest so far.
 
-    A dump is judged on the records of one micro-batch, so it must arrive whole: do not cap the files per batch if a
+    A dump is validated on the records of one micro-batch, so it must arrive whole: do not cap the files per batch if a
     dump has several. An older dump that arrives late is checked but never shown.
     """
     warehouse.provision({table: spec})

@@ -21,7 +21,7 @@ from layerload.functions.times import month_of
 from layerload.functions.values import exact_total
 from layerload.model import FACT, MONTHLY_PAYMENT, PAYMENT, PAYMENT_EXTRACT, RAW_RECORDS
 from layerload.operators.merge import MergeRule, newest_per_key
-from layerload.operators.records import judge_records
+from layerload.operators.records import validate_records
 from layerload.plans.table_merges import merge_into
 from layerload.plans.table_writes import append_rows, append_unseen, replace_table
 from layerload.schema import ColumnSpec, TableSpec
@@ -29,9 +29,6 @@ from layerload.session import materialize, temporary_folder
 from layerload.sources.warehouse import Warehouse
 from layerload.streaming.runner import apply_once_per_batch
 
-VERSIONED_PAYMENT = MONTHLY_PAYMENT.with_columns(ColumnSpec("extract_id", "bigint"))
-DELIVERED_PAYMENT = MONTHLY_PAYMENT.with_columns(ColumnSpec("delivery_no", "int"), ColumnSpec("record_id", "bigint"))
-
 QUARANTINE = "landing.payment_quarantine"
 VERSIONS = "stage.payment_versions"
 DAILY_TOTALS = "reports.daily_payment_totals"
@@ -41,9 +38,9 @@ RECEIVED_PAYMENTS = "reports.received_payments"
 
 _QUARANTINE = TableSpec((*RAW_RECORDS.columns, ColumnSpec("reason", "string")))
 _VERSIONS = replace(MONTHLY_PAYMENT, key=tuple(PAYMENT.names))
-_CONTRIBUTION = ("extract_id", "payment_id", "amount", "payment_date")
-_COUNTED_PAYMENTS = replace(MONTHLY_PAYMENT, columns=tuple(c for c in PAYMENT_EXTRACT.columns if c.name in _CONTRIBUTION))
-_RECEIVED_PAYMENTS = replace(_COUNTED_PAYMENTS, key=("payment_id", "extract_id"))
+_CONTRIBUTIONS = PAYMENT_EXTRACT.without_columns("customer_id", "staff_id", "rental_id").stored_monthly("payment_date")
+_COUNTED_PAYMENTS = replace(_CONTRIBUTIONS, key=("payment_id",))
+_RECEIVED_PAYMENTS = replace(_CONTRIBUTIONS, key=("payment_id", "extract_id"))
 _DAILY_TOTALS = TableSpec(
     (
         ColumnSpec("payment_day", "date", required=True),
@@ -86,27 +83,30 @@ def upsert_extracts(
     extract_rows: DataFrame, warehouse: Warehouse, table: str = FACT, every: str | None = None
 ) -> StreamingQuery:
     """Keep each payment at its row of the highest ``extract_id``, which the table stores with it."""
-    warehouse.provision({table: VERSIONED_PAYMENT})
-    return apply_once_per_batch(
-        extract_rows, warehouse, table, lambda batch: _keep_newest(warehouse, table, batch, _by_extract), every
-    )
+    with warehouse.atomically():
+        warehouse.provision({table: MONTHLY_PAYMENT})
+        warehouse.add_columns(table, ColumnSpec("extract_id", "bigint"))
+    apply = partial(_keep_newest, warehouse, table, rank=_by_extract)
+    return apply_once_per_batch(extract_rows, warehouse, f"{table}.from_extracts", apply, every)
 
 
 def upsert_csv_records(
     records: DataFrame, warehouse: Warehouse, table: str = FACT, quarantine: str = QUARANTINE, every: str | None = None
 ) -> StreamingQuery:
     """Keep each payment at its valid record of the latest delivery, and set invalid records aside with a reason."""
-    warehouse.provision({table: DELIVERED_PAYMENT, quarantine: _QUARANTINE})
+    with warehouse.atomically():
+        warehouse.provision({table: MONTHLY_PAYMENT, quarantine: _QUARANTINE})
+        warehouse.add_columns(table, ColumnSpec("delivery_no", "int"), ColumnSpec("record_id", "bigint"))
     valid = F.col("reason").isNull()
 
     def apply(batch: DataFrame) -> None:
-        parsed = judge_records(batch, PAYMENT).withColumn("csv_text", F.when(~valid, F.col("csv_text")))
+        parsed = validate_records(batch, PAYMENT).withColumn("csv_text", F.when(~valid, F.col("csv_text")))
         with temporary_folder(warehouse.spark) as scratch:
-            judged = materialize(parsed, f"{scratch}/judged")
-            append_rows(warehouse, quarantine, judged.where(~valid))
-            _keep_newest(warehouse, table, judged.where(valid), _by_delivery)
+            validated = materialize(parsed, f"{scratch}/validated")
+            append_rows(warehouse, quarantine, validated.where(~valid))
+            _keep_newest(warehouse, table, validated.where(valid), _by_delivery)
 
-    return apply_once_per_batch(records, warehouse, table, apply, every)
+    return apply_once_per_batch(records, warehouse, f"{table}.from_records", apply, every)
 
 
 def maintain_daily_totals(extract_rows: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -45,7 +45,7 @@ def payment_version(seed: int, share: float) -> list[tuple]:
 
 
 def _extract_rows() -> list[tuple]:
-    rows = [(extract_id, *row) for extract_id in (-1, 2, 3, 4, 5, 8, 99) for row in payment_version(100 + extract_id, 0.6)]
+    rows = [(number, *row) for number in (-1, 2, 3, 4, 5, 8, 99) for row in payment_version(100 + number, 0.6)]
     return rows + rows[::7] + [rows[0]] * 400
 
 
@@ -92,7 +92,8 @@ _PAYMENT_DELIVERIES = {
     1: [
         *("", "   ", ",,,,,", "1,2,3", "1,2,3,4,5.00,2007-03-01,", '1,2,3,4,"5.00,2007-03-01'),
         "payment_id,customer_id,staff_id,rental_id,amount,payment_date",
-        *_with_field(0, ["7", "07", "+7", " 7 ", '"7"', ' "7"', '7"', "", '""', "7.0", "７", "7\t", '"7\n"', "-", "1e3"]),
+        *_with_field(0, ["7", "07", "+7", " 7 ", '"7"', ' "7"', '7"', "", '""']),
+        *_with_field(0, ["7.0", "７", "7\t", '"7\n"', "-", "1e3"]),
         *_with_field(0, [str(HIGHEST), str(HIGHEST + 1), str(LOWEST), str(LOWEST - 1), "0" * 50 + "8", "9" * 50]),
         *_with_field(1, ["32767", "32768", "-32768", "-32769", "NULL", " "]),
         *_with_field(4, ["999.994", "999.995", "-999.995", "1.005", "-1.005", "1.00" + "4" * 50, "5.", ".5", '"1,5"']),
@@ -118,7 +119,8 @@ _ACTOR_DELIVERIES = {
     ],
     3: [
         *("1,,Last,", "2,First,,", ",First,Last,", '3,First,Last,""', "4,First,Last, ", "5,Fi\"rst,Last,", '6,"a"b,c,'),
-        *("7," + "x" * 46 + ",Last,", "8," + "x" * 45 + "\t,Last,", '9,"Unclosed,Last,', "10,a,b,", "010,c,d,", "10,a,b,"),
+        *("7," + "x" * 46 + ",Last,", "8," + "x" * 45 + "\t,Last,", '9,"Unclosed,Last,'),
+        *("10,a,b,", "010,c,d,", "10,a,b,"),
         "actor_id,first_name,last_name,last_update",
     ],
     4: ["1,Same,Key,", "+1,Same,Key,"],

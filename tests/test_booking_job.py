@@ -62,7 +62,8 @@ def test_unreadable_dates_go_aside_or_stop_a_strict_run(spark, extracts, files):
 def test_formats_and_rates_are_settings(extracts, bare_warehouse, files):
     rules = BookingRules(date_formats=("d/M/yyyy",), rates={"GBP": 1.25, "eur": 1}, currency="EUR")
     BookingJob(extracts, rules).run(files(BOOKINGS + "1,5/6/2021,twin,1,8,GBP\n"), bare_warehouse)
-    table = bare_warehouse.read(BOOKING_RECORDS).where("client_id = 1").select("booking_date", "booking_cost", "currency")
+    first_client = bare_warehouse.read(BOOKING_RECORDS).where("client_id = 1")
+    table = first_client.select("booking_date", "booking_cost", "currency")
     assert rows_of(table) == [("2020-02-01", 100.0, "EUR"), ("2020-02-13", 100.0, "EUR"), ("2021-06-05", 10.0, "EUR")]
 
 

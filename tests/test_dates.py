@@ -17,7 +17,8 @@ DAYS = [date(2019, 12, 1) + timedelta(days=11 * n) for n in range(100)]
 
 
 def guessed(spark, texts) -> dict:
-    return {row.date_text: row for row in guess_dates(frame(spark, [(text,) for text in texts], TEXT), "text").collect()}
+    guesses = guess_dates(frame(spark, [(text,) for text in texts], TEXT), "text")
+    return {row.date_text: row for row in guesses.collect()}
 
 
 def test_formats_may_have_any_separators(spark):

@@ -69,7 +69,8 @@ def test_source_columns_match_by_name(spark):
 
 
 def test_a_key_may_have_several_columns_anywhere_in_the_row(spark):
-    spec = TableSpec((ColumnSpec("v", "int"), ColumnSpec("a", "int", True), ColumnSpec("b", "string", True)), ("b", "a"))
+    columns = (ColumnSpec("v", "int"), ColumnSpec("a", "int", True), ColumnSpec("b", "string", True))
+    spec = TableSpec(columns, key=("b", "a"))
     result = merged(spark, [(1, 1, "x"), (2, 1, "y")], [(None, 1, "x"), (3, 2, "x")], UPSERT, spec)
     assert result == [(None, 1, "x"), (2, 1, "y"), (3, 2, "x")]
 

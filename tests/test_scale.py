@@ -41,7 +41,8 @@ def test_no_plan_pairs_all_rows_runs_python_or_forces_a_broadcast(spark, sample_
 
 
 def test_a_window_reaches_the_scan(spark, sample_dir):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(payment_date", plan_of(merges.plan_payment_sync(spark, sample_dir)))
+    plan = plan_of(merges.plan_payment_sync(spark, sample_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(payment_date", plan)
 
 
 def test_a_report_reads_only_the_columns_it_needs(spark, sample_dir):

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from layerload.model import BOOKING_RECORDS, DIMENSION, FACT, SOURCE_TABLES
+from layerload.model import BOOKING_RECORDS, DIMENSION, FACT, MONTHLY_WAREHOUSE_TABLES, SOURCE_TABLES, WAREHOUSE_TABLES
 from layerload.queries import bookings_sql, landing_sql, streams_sql
 from layerload.queries.workspace import booking_inputs, empty_warehouse, scratch_warehouse, table
 from layerload.sources.ledger import Ledger
@@ -63,8 +63,9 @@ def run_with_stops(spark, deliver, monkeypatch):
     return run
 
 
-def test_upsert(spark, awkward_dir, run_with_stops):
-    start = scratch_warehouse(spark, awkward_dir, specs={FACT: payments.VERSIONED_PAYMENT})
+@pytest.mark.parametrize("specs", [WAREHOUSE_TABLES, MONTHLY_WAREHOUSE_TABLES], ids=["flat", "monthly"])
+def test_upsert_into_an_existing_fact(spark, awkward_dir, run_with_stops, specs):
+    start = scratch_warehouse(spark, awkward_dir, specs=specs)
     warehouse = run_with_stops("payment_extract", payments.upsert_extracts, start)
     assert_matches_sql(warehouse.read(FACT), streams_sql.FACT_WITH_NEWEST_ROWS, awkward_dir)
 
@@ -100,13 +101,13 @@ def test_a_day_that_loses_its_last_payment_has_no_row(bare_warehouse, deliver):
 
 def test_receipts(spark, awkward_dir, run_with_stops):
     log = table(spark, awkward_dir, "extract_run")
-    warehouse = run_with_stops("payment_extract", lambda stream, target: payments.maintain_receipts(stream, log, target))
+    warehouse = run_with_stops("payment_extract", lambda rows, target: payments.maintain_receipts(rows, log, target))
     assert_matches_sql(warehouse.read(payments.RECEIPTS), streams_sql.EXTRACT_RECEIPTS, awkward_dir)
 
 
 def test_bookings(spark, awkward_dir, run_with_stops):
     inputs = booking_inputs(spark, awkward_dir)
-    warehouse = run_with_stops("booking", lambda stream, target: ingest_bookings(replace(inputs, bookings=stream), target))
+    warehouse = run_with_stops("booking", lambda rows, target: ingest_bookings(replace(inputs, bookings=rows), target))
     assert_matches_sql(warehouse.read(BOOKING_RECORDS), bookings_sql.BOOKING_TABLE, awkward_dir)
     set_aside = {row.booking_date for row in warehouse.read(UNREADABLE_RECORDS).collect()}
     assert {"soon", "29/2/2021"} <= set_aside

@@ -64,8 +64,9 @@ def test_rows_that_break_the_declaration_change_nothing(any_layout, payments):
 def test_a_write_that_fails_midway_keeps_the_old_rows(warehouse, payments):
     replace_table(warehouse, FACT, payments(payment(1)))
     failing = F.when(F.col("payment_id") == 9, F.raise_error("lost")).otherwise(F.col("rental_id"))
+    rows = payments(*map(payment, range(10))).repartition(4).withColumn("rental_id", failing)
     with pytest.raises(Exception, match="lost"):
-        replace_table(warehouse, FACT, payments(*map(payment, range(10))).repartition(4).withColumn("rental_id", failing))
+        replace_table(warehouse, FACT, rows)
     assert rows_of(warehouse.read(FACT)) == [payment(1)]
 
 
@@ -127,7 +128,8 @@ def test_every_layout_merges_alike(request, any_layout, payments, broadcasts):
         assert rows_of(any_layout.read(FACT)) == expected
         old, new = ({row[0]: row for row in rows} for rows in (before, expected))
         updated = sum(old[key] != new[key] for key in old.keys() & new)
-        assert merged.counts == {"inserted": len(new.keys() - old), "updated": updated, "deleted": len(old.keys() - new)}
+        inserted, deleted = len(new.keys() - old), len(old.keys() - new)
+        assert merged.counts == {"inserted": inserted, "updated": updated, "deleted": deleted}
 
 
 def test_only_the_months_that_change_are_rewritten(by_month, payments):
