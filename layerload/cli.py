@@ -62,9 +62,7 @@ def _month(text: str) -> date:
 
 def _provision(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the landing and stage tables that are absent."""
-    specs = model.MONTHLY_WAREHOUSE_TABLES if args.monthly else model.WAREHOUSE_TABLES
-    if args.buckets:
-        specs = model.bucketed_warehouse_tables(args.buckets)
+    specs = model.warehouse_tables(monthly=not args.flat, buckets=args.buckets)
     print("created:", ", ".join(Warehouse(spark, args.warehouse).provision(specs)) or "nothing")
 
 
@@ -185,9 +183,9 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(name, help=_SOURCE_HELP if name == "source" else None)
         return subparser
 
-    layout = command(_provision, "warehouse").add_mutually_exclusive_group()
-    layout.add_argument("--monthly", action="store_true", help="store the fact by month")
-    layout.add_argument("--buckets", type=int, help="store the payment tables in this many key buckets")
+    provision = command(_provision, "warehouse")
+    provision.add_argument("--flat", action="store_true", help="do not store the fact by month")
+    provision.add_argument("--buckets", type=int, help="store the payment tables in this many key buckets")
 
     load = command(_load, "warehouse", "source")
     window = load.add_mutually_exclusive_group(required=True)

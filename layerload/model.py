@@ -32,20 +32,18 @@ DIMENSION = "stage.actor"
 BATCH = "stage.payment_tmp"
 FACT = "stage.payment"
 
-WAREHOUSE_TABLES = {
-    LANDING_ACTOR: ACTOR,
-    LANDING_PAYMENT: PAYMENT,
-    DIMENSION: ACTOR,
-    BATCH: PAYMENT,
-    FACT: PAYMENT,
-}
-MONTHLY_WAREHOUSE_TABLES = {**WAREHOUSE_TABLES, FACT: MONTHLY_PAYMENT}
 
+def warehouse_tables(monthly: bool = True, buckets: int | None = None) -> dict[str, TableSpec]:
+    """The five tables, with the fact stored by month unless it is small enough to be rewritten by every merge.
+
+    With ``buckets``, all payment tables are hashed alike, so rows are shuffled as they land and the history never is.
+    """
+    payment = PAYMENT.stored_in_buckets(buckets)
+    fact = MONTHLY_PAYMENT.stored_in_buckets(buckets) if monthly else payment
+    return {LANDING_ACTOR: ACTOR, LANDING_PAYMENT: payment, DIMENSION: ACTOR, BATCH: payment, FACT: fact}
 
-def bucketed_warehouse_tables(buckets: int) -> dict[str, TableSpec]:
-    """The warehouse with all payment tables in equal buckets: rows are shuffled as they land and never again."""
-    return {**WAREHOUSE_TABLES, **dict.fromkeys((LANDING_PAYMENT, BATCH, FACT), PAYMENT.stored_in_buckets(buckets))}
 
+WAREHOUSE_TABLES = warehouse_tables()
 
 # The log of exports of the payment table, and the rows of those exports.
 EXTRACT_RUN = TableSpec(

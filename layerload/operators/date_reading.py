@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerload.functions.conversion import parse_text
 from layerload.functions.dates import (
     DAY_FIRST,
     DEFAULT_FORMATS,
@@ -79,7 +80,7 @@ def _pieces(text: Column) -> Column:
 
 def _meanings(part: Column) -> Column:
     """What a part would be as a year, month and day; null for a role that it cannot have."""
-    number, digits = part.try_cast("int"), F.length(part)
+    number, digits = parse_text(part, "int"), F.length(part)
     short = F.when(digits <= 2, number)
     named = F.nullif(F.array_position(F.lit(list(_MONTHS)), F.lower(F.substring(part, 1, 3))), F.lit(0))
     two_digit_year = F.pmod(number - _FIRST_TWO_DIGIT_YEAR, F.lit(100)) + _FIRST_TWO_DIGIT_YEAR
@@ -109,7 +110,7 @@ def guess_dates(frame: DataFrame, column: str, min_support: float = 0.02) -> Dat
 
     def day_in(order: str) -> Column:
         year, month, day = (parts[order.index(role)][role].cast("string") for role in "yMd")
-        return F.concat(F.lpad(year, 4, "0"), F.lit("-"), month, F.lit("-"), day).try_cast("date")
+        return F.try_to_date(F.concat(F.lpad(year, 4, "0"), F.lit("-"), month, F.lit("-"), day))
 
     def format_of(order: str) -> Column:
         letters = ["yy" if role == "y" else role for role in order]

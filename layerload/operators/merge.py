@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerload.functions.evaluation import once
 from layerload.functions.rows import (
     Combine,
     Rank,
@@ -71,24 +72,35 @@ def packed(frame: DataFrame, key: Sequence[str], alias: str, names: Sequence[str
 
 
 def align(
-    target: DataFrame, source: DataFrame, key: Sequence[str], how: str = "full", reads: Sequence[str] | None = None
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    how: str = "full",
+    reads: Sequence[str] | None = None,
+    in_buckets: bool = False,
 ) -> DataFrame:
     """Pair the two sides by key: ``old`` holds the target's values and ``new`` the source's, or null if absent.
 
     Spark cannot broadcast in a full outer join. So that a small source does not cost a shuffle of a large target,
-    that case is done as a left join plus the source rows that found no partner.
+    that case is done as a left join plus the source rows that found no partner. A target that is ``in_buckets``
+    is not shuffled anyway.
     """
     key = list(key)
     old = packed(target, key, "old")
     new = packed(source, key, "new", value_names(target, key) if reads is None else reads)
-    if how == "full" and not fits_broadcast(old) and fits_broadcast(new):
+    if how == "full" and not in_buckets and not fits_broadcast(old) and fits_broadcast(new):
         unmatched = new.join(old.join(new, key, "left_semi"), key, "left_anti")
         return old.join(new, key, "left").unionByName(unmatched, allowMissingColumns=True)
     return old.join(new, key, how)
 
 
 def resolve(
-    target: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule, changes_only: bool = False
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    rule: MergeRule,
+    changes_only: bool = False,
+    in_buckets: bool = False,
 ) -> DataFrame:
     """Decide every key: ``old``, ``new``, the ``result`` (null if deleted) and the ``action``.
 
@@ -100,8 +112,10 @@ def resolve(
     unmatched = F.when(rule.delete(old), None).otherwise(old) if rule.delete else old
     outcome = F.when(new.isNull(), unmatched).otherwise(rule.combine(old, new, value_names(target, key)))
     action = F.when(old.isNull(), INSERT).when(result.isNull(), DELETE).when(result == old, NONE).otherwise(UPDATE)
-    decided = align(target, source, key, how, rule.reads).withColumn("result", outcome).withColumn("action", action)
-    return decided.where(F.col("action") != NONE) if changes_only else decided
+    paired = align(target, source, key, how, rule.reads, in_buckets)
+    if changes_only:
+        return paired.withColumn("result", once(outcome)).withColumn("action", action).where(F.col("action") != NONE)
+    return paired.withColumn("result", outcome).withColumn("action", action)
 
 
 def merge(target: DataFrame, source: DataFrame, key: Sequence[str], rule: MergeRule) -> DataFrame:

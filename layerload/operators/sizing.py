@@ -1,9 +1,11 @@
-"""Decisions that depend on how large a frame is. All go by the optimizer's estimate, which costs no job."""
+"""Decisions that depend on how large a frame is. None of them runs a job to find out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from layerload.schema import INTEGER_TYPES
 from layerload.session import materialize
 
 # Spark does not cut files into splits below the first size. Parsing pays off in parallel from the second.
@@ -16,10 +18,20 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether a frame is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(frame) <= limit
+    return estimated_bytes(frame) <= _broadcast_limit(frame)
+
+
+def broadcast_if_few(keys: DataFrame, counted_rows: int) -> DataFrame:
+    """Broadcast integer keys whose exact number, which the optimizer does not know, keeps them within the limit."""
+    fixed_width = all(stored in INTEGER_TYPES for _, stored in keys.dtypes)
+    size = counted_rows * 8 * (len(keys.columns) + 1)
+    return F.broadcast(keys) if fixed_width and size <= _broadcast_limit(keys) else keys
 
 
 def measured(frame: DataFrame) -> DataFrame:

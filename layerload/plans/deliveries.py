@@ -98,8 +98,10 @@ def _row_count(warehouse: Warehouse, table: str) -> int:
 
 
 def land_deliveries(warehouse: Warehouse, table: str, records: DataFrame) -> list[Receipt]:
-    """Let each sound delivery in turn replace the table. One bad record or repeated key rejects a whole delivery,
-    and the table keeps its rows."""
+    """Let each sound delivery in turn replace the table.
+
+    One bad record or repeated key rejects a whole delivery, and the table then keeps its rows.
+    """
     rows, receipts = _row_count(warehouse, table), []
     for delivery in inspect_deliveries(warehouse, table, records):
         delivery.report(table)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,27 +13,30 @@ from layerload.functions.rows import differing_columns
 from layerload.functions.times import month_of
 from layerload.operators.constraints import require_key
 from layerload.operators.joins import possible_matches
-from layerload.operators.merge import DELETE, INSERT, UPDATE, MergeRule, resolve
+from layerload.operators.merge import DELETE, INSERT, UPDATE, MergeRule, packed, resolve
+from layerload.operators.sizing import broadcast_if_few
 from layerload.plans.table_writes import as_declared, missing_values, refuse_violations, write_segments
 from layerload.schema import ColumnSpec
 from layerload.session import materialize, temporary_folder
 from layerload.sources.warehouse import Segment, Warehouse
 
+# A month that keeps gaining rows is rewritten once it is spread over this many folders.
+_MAX_FOLDERS_PER_MONTH = 16
+
 _AUDIT_COLUMNS = (ColumnSpec("action", "string"), ColumnSpec("changed_columns", "array<string>"))
 
 
 @dataclass(frozen=True)
 class Merged:
-    """What a merge did: how many keys it changed, and the folders that it wrote."""
+    """What a merge did: how many keys it inserted, updated and deleted."""
 
     inserted: int = 0
     updated: int = 0
     deleted: int = 0
-    segments: list[Segment] = field(default_factory=list)
 
     @property
     def counts(self) -> dict[str, int]:
-        return {"inserted": self.inserted, "updated": self.updated, "deleted": self.deleted}
+        return asdict(self)
 
 
 def action_counts() -> dict[str, Column]:
@@ -75,10 +80,14 @@ def read_audited(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read_segments(warehouse.segments(table), warehouse.spec(table).with_columns(*_AUDIT_COLUMNS))
 
 
+def _in_buckets(segments: Sequence[Segment]) -> bool:
+    return bool(segments) and all(segment.bucketed for segment in segments)
+
+
 def _rewrite_table(warehouse: Warehouse, table: str, source: DataFrame, rule: MergeRule, audit: bool) -> Merged:
     """One join and one write for the whole table."""
-    spec = warehouse.spec(table)
-    decided = resolve(warehouse.read(table), source, spec.key, rule)
+    spec, in_buckets = warehouse.spec(table), _in_buckets(warehouse.segments(table))
+    decided = resolve(warehouse.read(table), source, spec.key, rule, in_buckets=in_buckets)
     extra = []
     if audit:
         changed = differing_columns(F.col("old"), F.col("result"), spec.value_names)
@@ -92,38 +101,50 @@ def _rewrite_table(warehouse: Warehouse, table: str, source: DataFrame, rule: Me
         action_counts() | checks | {"rows": F.count_if(kept)},
         keep=kept,
         extra=[column.name for column in _AUDIT_COLUMNS if audit],
-        in_buckets=[segment.bucketed for segment in warehouse.segments(table)] == [True],
+        in_buckets=in_buckets,
     )
     refuse_violations(table, {name: seen[name] for name in checks})
     warehouse.publish(table, segments if seen["rows"] else [])
-    return Merged(seen["inserted"], seen["updated"], seen["deleted"], segments)
+    return Merged(seen["inserted"], seen["updated"], seen["deleted"])
 
 
 def _rewrite_changed_months(warehouse: Warehouse, table: str, source: DataFrame, rule: MergeRule) -> Merged:
-    """Find the changed rows first, then rewrite the months that they leave or enter, and no others.
+    """Find the changed rows first, then rewrite only the months that hold their old versions.
 
-    Keys are matched across all months, because a corrected date can move a row to any of them.
+    A month that merely gains rows gets another folder. Keys are matched across all months, because a corrected
+    date can have moved a row from any of them.
     """
-    spec = warehouse.spec(table)
-    key = list(spec.key)
-    stored = warehouse.read(table)
+    spec, segments, stored = warehouse.spec(table), warehouse.segments(table), warehouse.read(table)
     candidates = stored if rule.delete else possible_matches(stored, source, spec)
-    months = {
-        side: F.collect_set(month_of(F.col(side)[spec.monthly_by]).cast("string")) for side in ("old", "result")
-    }
+    months = {side: F.collect_set(month_of(F.col(side)[spec.monthly_by]).cast("string")) for side in ("old", "result")}
     observation = Observation()
-    decided = resolve(candidates, source, key, rule, changes_only=True).observe(
+    decided = resolve(candidates, source, spec.key, rule, changes_only=True).observe(
         observation, *(metric.alias(name) for name, metric in (action_counts() | months).items())
     )
     with temporary_folder(warehouse.spark) as scratch:
-        changes = materialize(decided.select(*key, "result.*", "action"), f"{scratch}/changes")
+        changes = materialize(decided.select(*spec.key, "result", "action"), f"{scratch}/changes")
         seen = observation.get
-        touched = {*seen["old"], *seen["result"]}
-        if not (seen["inserted"] or seen["updated"] or seen["deleted"]):
-            return Merged()
-        unchanged = warehouse.read(table, touched).join(changes, key, "left_anti")
-        rows = unchanged.unionByName(changes.where(F.col("action") != DELETE).drop("action"))
-        segments, missing = write_segments(rows, warehouse.new_folder(table), spec, missing_values(spec))
+        merged = Merged(seen["inserted"], seen["updated"], seen["deleted"])
+        if merged == Merged():
+            return merged
+        folders = Counter(segment.month for segment in segments)
+        outdated = {*seen["old"], *(month for month in seen["result"] if folders[month] >= _MAX_FOLDERS_PER_MONTH)}
+        replaced = [segment for segment in segments if segment.month in outdated]
+        in_buckets = _in_buckets(replaced)
+        rows = _with_changes(warehouse.read_segments(replaced, spec), changes, list(spec.key), merged, in_buckets)
+        folder = warehouse.new_folder(table)
+        written, missing = write_segments(rows, folder, spec, missing_values(spec), in_buckets=in_buckets)
     refuse_violations(table, missing)
-    warehouse.publish(table, [s for s in warehouse.segments(table) if s.month not in touched] + segments)
-    return Merged(seen["inserted"], seen["updated"], seen["deleted"], segments)
+    warehouse.publish(table, [segment for segment in segments if segment.month not in outdated] + written)
+    return merged
+
+
+def _with_changes(rows: DataFrame, changes: DataFrame, key: list[str], merged: Merged, in_buckets: bool) -> DataFrame:
+    action = F.col("action")
+    if in_buckets:
+        # One join keeps each bucket in one task, and so in one file per month.
+        paired = packed(rows, key, "old").join(changes, key, "full").where(~action.eqNullSafe(DELETE))
+        return paired.select(*key, F.coalesce("result", "old").alias("row")).select(*key, "row.*")
+    outdated_keys = broadcast_if_few(changes.where(action != INSERT).select(*key), merged.updated + merged.deleted)
+    new_rows = changes.where(action != DELETE).select(*key, "result.*")
+    return rows.join(outdated_keys, key, "left_anti").unionByName(new_rows)

@@ -54,15 +54,15 @@ def write_segments(
 
 
 def _write_in_layout(rows: DataFrame, folder: str, spec: TableSpec) -> list[Segment]:
-    if spec.buckets:
-        write_buckets(rows, folder, spec.key, spec.buckets)
-        return [Segment(folder, bucketed=True)]
+    spark, bucketed, writer = rows.sparkSession, bool(spec.buckets), rows.write
     if spec.monthly_by:
-        rows.withColumn(MONTH_COLUMN, month_of(F.col(spec.monthly_by))).write.partitionBy(MONTH_COLUMN).parquet(folder)
-        months = files.partition_folders(rows.sparkSession, folder, MONTH_COLUMN)
-        return [Segment(path, month) for month, path in months.items()]
-    rows.write.parquet(folder)
-    return [Segment(folder)]
+        writer = rows.withColumn(MONTH_COLUMN, month_of(F.col(spec.monthly_by))).write.partitionBy(MONTH_COLUMN)
+    if bucketed:
+        write_buckets(spark, writer, folder, spec)
+    else:
+        writer.parquet(folder)
+    months = files.partition_folders(spark, folder, MONTH_COLUMN) if spec.monthly_by else {None: folder}
+    return [Segment(path, month, bucketed) for month, path in months.items()]
 
 
 def missing_values(spec: TableSpec, where: Column | bool = True) -> dict[str, Column]:
@@ -182,8 +182,7 @@ def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame) -> Written:
 
 
 def append_above_last_key(warehouse: Warehouse, table: str, source: DataFrame) -> Written:
-    """Add the source rows whose key exceeds the highest one stored. No join is needed, and the source does the
-    filtering."""
+    """Add the source rows whose key exceeds the highest one stored. That takes no join, only a pushed-down filter."""
     (key,) = warehouse.spec(table).key
     last = warehouse.read(table).agg(F.max(key)).collect()[0][0]
     return _append_new_keys(warehouse, table, source if last is None else source.where(F.col(key) > last))

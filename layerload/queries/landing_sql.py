@@ -26,7 +26,8 @@ APPEND_RECEIPTS = f"""
 WITH RECURSIVE {VALIDATED_PAYMENTS},
 turns AS (
     SELECT delivery_no, sound, row_number() OVER (ORDER BY delivery_no) AS step,
-           (SELECT coalesce(list(DISTINCT other.delivery_no), []) FROM validated own JOIN validated other USING (payment_id)
+           (SELECT coalesce(list(DISTINCT other.delivery_no), [])
+            FROM validated own JOIN validated other USING (payment_id)
             WHERE own.delivery_no = v.delivery_no AND other.delivery_no < v.delivery_no AND v.sound) AS shares_keys_with
     FROM findings v),
 attempts(step, delivery_no, taken) AS (

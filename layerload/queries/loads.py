@@ -11,16 +11,7 @@ from pyspark.sql import functions as F
 from layerload.errors import ConstraintError
 from layerload.functions.times import TimeWindow
 from layerload.functions.values import exact_total
-from layerload.model import (
-    BATCH,
-    DIMENSION,
-    FACT,
-    LANDING_ACTOR,
-    LANDING_PAYMENT,
-    PAYMENT,
-    WAREHOUSE_TABLES,
-    bucketed_warehouse_tables,
-)
+from layerload.model import BATCH, DIMENSION, FACT, LANDING_ACTOR, LANDING_PAYMENT, PAYMENT, warehouse_tables
 from layerload.operators.merge import SYNC, UPSERT
 from layerload.operators.reconcile import version_changes
 from layerload.operators.sizing import estimated_bytes
@@ -29,19 +20,19 @@ from layerload.plans.inventory import describe_tables, row_counts
 from layerload.plans.table_merges import merge_tables
 from layerload.plans.table_writes import compact_table, refresh_table, replace_table, truncate_table
 from layerload.plans.warehouse_load import DIMENSION_STEPS, FACT_STEPS, WarehouseLoad
-from layerload.queries.workspace import MARCH, STAGE_SNAPSHOTS, payments_in, scratch_warehouse, table
+from layerload.queries.workspace import MARCH, ONE_OFF_TABLES, STAGE_SNAPSHOTS, payments_in, scratch_warehouse, table
 from layerload.sources.parquet_folder import ParquetFolder
 from layerload.sources.warehouse import Warehouse
 
 
 def _stage_only(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    return scratch_warehouse(spark, data_dir, specs={name: WAREHOUSE_TABLES[name] for name in tables})
+    return scratch_warehouse(spark, data_dir, specs={name: ONE_OFF_TABLES[name] for name in tables})
 
 
 def provision_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a warehouse that has only its dimension and fact, and list every column of the five tables."""
     warehouse = _stage_only(spark, data_dir, DIMENSION, FACT)
-    warehouse.provision(WAREHOUSE_TABLES)
+    warehouse.provision(warehouse_tables())
     return describe_tables(warehouse)
 
 
@@ -70,12 +61,12 @@ def payment_source_to_stage(spark: SparkSession, data_dir: str, window: TimeWind
 def payment_load_in_buckets(
     spark: SparkSession, data_dir: str, window: TimeWindow = MARCH, buckets: int | None = None
 ) -> DataFrame:
-    """Move batch and fact into key buckets once, then load a window with no shuffle in either merge.
+    """Arrange batch and fact in key buckets once, then load a window without shuffling the history.
 
     Returns the fact. Without a number of ``buckets``, there is one per 128 MB of it, and at least one per core.
     """
     by_size = estimated_bytes(table(spark, data_dir, "stage_payment")) // (128 << 20)
-    specs = bucketed_warehouse_tables(buckets or max(by_size, spark.sparkContext.defaultParallelism))
+    specs = warehouse_tables(buckets=buckets or max(by_size, spark.sparkContext.defaultParallelism))
     warehouse = scratch_warehouse(spark, data_dir, specs=specs)
     for name in (BATCH, FACT):
         compact_table(warehouse, name)

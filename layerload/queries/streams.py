@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from layerload.model import BOOKING_RECORDS, DIMENSION, FACT, MONTHLY_WAREHOUSE_TABLES
+from layerload.model import BOOKING_RECORDS, DIMENSION, FACT, WAREHOUSE_TABLES
 from layerload.queries.workspace import empty_warehouse, scratch_warehouse
 from layerload.sources.parquet_folder import ParquetFolder
 from layerload.sources.warehouse import Warehouse
@@ -19,7 +19,7 @@ def _caught_up(job: str, data_dir: str, warehouse: Warehouse) -> Warehouse:
 
 def stream_payment_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the fact current from streaming extract rows; an older extract never overwrites a newer one."""
-    warehouse = scratch_warehouse(spark, data_dir, specs=MONTHLY_WAREHOUSE_TABLES)
+    warehouse = scratch_warehouse(spark, data_dir, specs=WAREHOUSE_TABLES)
     return _caught_up("payments", data_dir, warehouse).read(FACT)
 
 

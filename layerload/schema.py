@@ -51,9 +51,9 @@ class ColumnSpec:
 class TableSpec:
     """A table's columns in order and its primary key, if it has one.
 
-    A large table should have one of two layouts. With ``monthly_by``, a required date or time column, it is stored
-    in one folder per calendar month, and a merge rewrites only the months that it changes. With ``buckets``, it is
-    hashed by key into that many files, and tables with equal ``buckets`` are merged without any shuffle.
+    A large table should have either or both of two layouts. With ``monthly_by``, a required date or time column,
+    it is stored in one folder per calendar month, and a merge rewrites only the months that it changes. With
+    ``buckets``, each folder is hashed by key into that many files, and a merge does not shuffle the table.
     """
 
     columns: tuple[ColumnSpec, ...]
@@ -67,8 +67,8 @@ class TableSpec:
         for name in filter(None, (*self.key, self.monthly_by)):
             if name not in self.required:
                 raise ValueError(f"{name} must be a required column of the table")
-        if self.buckets and (self.monthly_by or not self.key):
-            raise ValueError("a table in buckets needs a key and cannot be stored by month as well")
+        if self.buckets and not self.key:
+            raise ValueError("a table in buckets needs a key")
 
     @property
     def names(self) -> list[str]:
@@ -111,7 +111,7 @@ class TableSpec:
     def stored_monthly(self, by: str) -> TableSpec:
         return replace(self, monthly_by=by)
 
-    def stored_in_buckets(self, buckets: int) -> TableSpec:
+    def stored_in_buckets(self, buckets: int | None) -> TableSpec:
         return replace(self, buckets=buckets)
 
     @classmethod

@@ -1,18 +1,19 @@
 """Folders of Parquet files that are hashed by key, so that joins and groupings on the key need no shuffle.
 
-Spark knows about buckets only through its catalog. Both functions register the folder as an external table for a
+Spark knows about buckets only through its catalog. Both functions register the files as an external table for a
 moment; dropping that entry leaves the files alone.
 """
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from layerload.schema import quoted, text_literal
+from layerload.schema import TableSpec, quoted, text_literal
 
 
 @contextmanager
@@ -24,14 +25,17 @@ def _passing_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_buckets(rows: DataFrame, folder: str, key: Sequence[str], buckets: int) -> None:
-    """Write to a new folder. Every task makes a file per bucket that it sees, so partition ``rows`` by key first."""
-    with _passing_name(rows.sparkSession) as name:
-        rows.write.bucketBy(buckets, *key).sortBy(*key).saveAsTable(name, format="parquet", path=folder)
+def write_buckets(spark: SparkSession, writer: DataFrameWriter, folder: str, spec: TableSpec) -> None:
+    """Write to a new folder. Every task makes a file per bucket that it sees, so partition the rows by key first."""
+    with _passing_name(spark) as name:
+        writer.bucketBy(spec.buckets, *spec.key).sortBy(*spec.key).saveAsTable(name, format="parquet", path=folder)
 
 
-def read_buckets(spark: SparkSession, folder: str, schema: str, key: Sequence[str], buckets: int) -> DataFrame:
+def read_buckets(spark: SparkSession, folders: Sequence[str], spec: TableSpec) -> DataFrame:
+    """Read folders in one scan that has a task per bucket."""
+    parent = os.path.commonprefix(folders).rpartition("/")[0]
+    pattern = f"{parent}/{{{','.join(folder.removeprefix(f'{parent}/') for folder in folders)}}}"
+    layout = f"CLUSTERED BY ({', '.join(map(quoted, spec.key))}) INTO {spec.buckets} BUCKETS"
     with _passing_name(spark) as name:
-        layout = f"CLUSTERED BY ({', '.join(map(quoted, key))}) INTO {buckets} BUCKETS"
-        spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {text_literal(folder)}")
+        spark.sql(f"CREATE TABLE {name} ({spec.ddl}) USING parquet {layout} LOCATION {text_literal(pattern)}")
         return spark.table(name)

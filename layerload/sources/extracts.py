@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from layerload.errors import UnknownTableError
 from layerload.sources import files
 from layerload.sources.csv_files import write_csv
-from layerload.sources.ledger import Ledger, new_folder_name
+from layerload.sources.ledger import Ledger, new_folder_name, unused_under
 from layerload.sources.warehouse import Warehouse
 
 
@@ -80,4 +80,4 @@ class ExtractArea:
         """Superseded and failed exports, for the storage's retention job."""
         used = {self.current(name).folder for name in self.names()}
         homes = [f"{self.root}/{home}" for home in files.child_names(self.spark, self.root, "*.csv")]
-        return [folder for home in homes for folder in files.folders_outside(self.spark, home, used)]
+        return [folder for home in homes for folder in unused_under(self.spark, home, used)]

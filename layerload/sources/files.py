@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -68,19 +67,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def folders_outside(spark: SparkSession, parent: str, used: Collection[str]) -> list[str]:
-    """The version folders under ``parent``, or partitions of them, that are not among ``used``."""
-    partly_used = {folder.rpartition("/")[0] for folder in used}
-    candidates = []
-    for name in child_names(spark, parent, "v[0-9]*"):
-        folder = f"{parent}/{name}"
-        if folder in partly_used:
-            candidates += [f"{folder}/{part}" for part in child_names(spark, folder, "*=*")]
-        else:
-            candidates.append(folder)
-    return [folder for folder in candidates if folder not in used]
-
-
 def has_file_above(spark: SparkSession, location: str, size: int) -> bool:
     """Whether any file at or below a location is larger than ``size`` bytes. No file is opened."""
     file_system, path = hadoop_path(spark, location)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -15,12 +16,27 @@ from pyspark.sql import SparkSession
 from layerload.errors import ConcurrentWriteError
 from layerload.sources import files
 
+_FOLDER_NAMES = "v????????T??????-????????????"
+
 
 def new_folder_name() -> str:
     """A unique folder name that sorts by time of creation."""
     return f"v{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
+def unused_under(spark: SparkSession, parent: str, used: Collection[str]) -> list[str]:
+    """The folders in ``parent`` that ``new_folder_name`` named, or partitions of them, that are not ``used``."""
+    partly_used = {folder.rpartition("/")[0] for folder in used}
+    candidates = []
+    for name in files.child_names(spark, parent, _FOLDER_NAMES):
+        folder = f"{parent}/{name}"
+        if folder in partly_used:
+            candidates += [f"{folder}/{part}" for part in files.child_names(spark, folder, "*=*")]
+        else:
+            candidates.append(folder)
+    return [folder for folder in candidates if folder not in used]
+
+
 class Ledger:
     """Numbered JSON entries under ``root/_ledger``. The highest number is in force; 0 means none yet."""
 

@@ -15,13 +15,15 @@ from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from layerload.errors import UnknownTableError
+from layerload.functions.times import month_of
 from layerload.schema import TableSpec
 from layerload.session import empty_frame
 from layerload.sources import files
 from layerload.sources.buckets import read_buckets
-from layerload.sources.ledger import Ledger, new_folder_name
+from layerload.sources.ledger import Ledger, new_folder_name, unused_under
 
 MONTH_COLUMN = "stored_month"
 
@@ -145,13 +147,19 @@ class Warehouse:
 
     def read(self, table: str, months: Collection[str] | None = None) -> DataFrame:
         """A table's rows; of a table stored by month, optionally only those of some ``months``."""
-        chosen = [segment for segment in self.segments(table) if months is None or segment.month in months]
-        return self.read_segments(chosen, self.spec(table))
+        spec, segments = self.spec(table), self.segments(table)
+        if months is None:
+            return self.read_segments(segments, spec)
+        rows = self.read_segments([segment for segment in segments if segment.month in (None, *months)], spec)
+        if all(segment.month for segment in segments):
+            return rows
+        return rows.where(month_of(F.col(spec.monthly_by)).cast("string").isin(*months))
 
     def read_segments(self, segments: Collection[Segment], spec: TableSpec) -> DataFrame:
         """The rows of some folders, published or not."""
-        frames = [read_buckets(self.spark, s.folder, spec.ddl, spec.key, spec.buckets) for s in segments if s.bucketed]
+        bucketed = [segment.folder for segment in segments if segment.bucketed]
         plain = [segment.folder for segment in segments if not segment.bucketed]
+        frames = [read_buckets(self.spark, bucketed, spec)] if bucketed else []
         if plain:
             frames.append(self.spark.read.schema(spec.ddl).parquet(*plain))
         return reduce(DataFrame.union, frames) if frames else empty_frame(self.spark, spec.ddl)
@@ -205,5 +213,5 @@ class Warehouse:
         return [
             folder
             for table in self.tables
-            for folder in files.folders_outside(self.spark, self._table_folder(table), used)
+            for folder in unused_under(self.spark, self._table_folder(table), used)
         ]

@@ -19,7 +19,7 @@ TEXTS = [
     *("", " ", "  padded  ", "\t", "NA", "NULL", "null", "NaN", "\\N", "007", "1e3", "#comment", "plain"),
     *("a,b", '"', '""', 'say "hi"', '"quoted"', "\\", 'end\\"', '",\n"'),
     *("two\nlines", "\n", "\n\n  \n", "cr\rinside", "ends\r", "both\r\nends", "\r\n"),
-    *("Zoë", "Zoë", "名前", "🎬" * 45, "﻿mark", "line separator", "x" * 45),
+    *("Zoë", "Zoe\u0308", "名前", "🎬" * 45, "\ufeffmark", "line\u2028separator", "x" * 45),
 ]
 
 TIMES = [

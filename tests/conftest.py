@@ -14,6 +14,9 @@ from layerload.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.helpers import settings, write_parquet
 
+# JVM options for many tiny jobs, which never run long enough to repay the optimizing compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 hypothesis_settings.register_profile(
     "spark", deadline=None, max_examples=4, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
@@ -32,8 +35,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home}/derby.log -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.stream.error.file={home}/derby.log",
         },
     )
     session.sparkContext.setLogLevel("OFF")

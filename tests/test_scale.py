@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from layerload.model import BATCH, FACT, PAYMENT, bucketed_warehouse_tables
+from layerload.model import BATCH, FACT, PAYMENT, warehouse_tables
 from layerload.operators.joins import lookup_join, possible_matches
 from layerload.operators.merge import UPSERT, merge
 from layerload.operators.sizing import across_cores, estimated_bytes
@@ -71,12 +71,13 @@ def test_a_large_batch_costs_one_join_and_limits_the_history_by_key_range(spark,
 
 
 def test_tables_in_buckets_merge_without_a_shuffle(spark, sample_dir, no_broadcast):
-    warehouse = scratch_warehouse(spark, sample_dir, specs=bucketed_warehouse_tables(5))
+    warehouse = scratch_warehouse(spark, sample_dir, specs=warehouse_tables(buckets=5))
     for name in (BATCH, FACT):
         compact_table(warehouse, name)
     assert not operators(merge(warehouse.read(FACT), warehouse.read(BATCH), PAYMENT.key, UPSERT))["Exchange"]
     merge_tables(warehouse, FACT, BATCH, UPSERT)
-    assert len(warehouse.read(FACT).inputFiles()) == 5
+    files_per_month = Counter(Path(name).parent for name in warehouse.read(FACT).inputFiles())
+    assert set(files_per_month.values()) == {5}
 
 
 def skewed(spark, rows: int, hot):

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from layerload.model import BOOKING_RECORDS, DIMENSION, FACT, MONTHLY_WAREHOUSE_TABLES, SOURCE_TABLES, WAREHOUSE_TABLES
+from layerload.model import BOOKING_RECORDS, DIMENSION, FACT, SOURCE_TABLES, warehouse_tables
 from layerload.queries import bookings_sql, landing_sql, streams_sql
 from layerload.queries.workspace import booking_inputs, empty_warehouse, scratch_warehouse, table
 from layerload.sources.ledger import Ledger
@@ -63,7 +63,7 @@ def run_with_stops(spark, deliver, monkeypatch):
     return run
 
 
-@pytest.mark.parametrize("specs", [WAREHOUSE_TABLES, MONTHLY_WAREHOUSE_TABLES], ids=["flat", "monthly"])
+@pytest.mark.parametrize("specs", [warehouse_tables(monthly=False), warehouse_tables()], ids=["flat", "monthly"])
 def test_upsert_into_an_existing_fact(spark, awkward_dir, run_with_stops, specs):
     start = scratch_warehouse(spark, awkward_dir, specs=specs)
     warehouse = run_with_stops("payment_extract", payments.upsert_extracts, start)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from layerload.errors import ConstraintError
 from layerload.model import ACTOR, BATCH, DIMENSION, FACT, MONTHLY_PAYMENT, PAYMENT
 from layerload.operators.merge import SYNC, UPSERT, UPSERT_WHOLE_ROWS
+from layerload.plans import table_merges
 from layerload.plans.table_merges import merge_into, merge_tables
 from layerload.plans.table_writes import (
     append_above_last_key,
     append_rows,
+    append_unseen,
     compact_table,
     insert_new,
     load_table,
@@ -22,7 +24,12 @@ from layerload.plans.table_writes import (
 from tests.awkward_tables import payment_version
 from tests.helpers import at, frame, merged_by_hand, payment, rows_of, write_parquet
 
-LAYOUTS = {"flat": PAYMENT, "monthly": MONTHLY_PAYMENT, "bucketed": PAYMENT.stored_in_buckets(3)}
+LAYOUTS = {
+    "flat": PAYMENT,
+    "monthly": MONTHLY_PAYMENT,
+    "bucketed": PAYMENT.stored_in_buckets(3),
+    "monthly-bucketed": MONTHLY_PAYMENT.stored_in_buckets(3),
+}
 
 
 @pytest.fixture(params=LAYOUTS)
@@ -107,6 +114,14 @@ def test_appends_leave_stored_files_alone(any_layout, payments):
     assert rows_of(any_layout.read(FACT)) == [payment(1), payment(5), payment(9)]
 
 
+def test_unseen_rows_are_also_looked_for_in_adopted_files(bare_warehouse, payments, tmp_path):
+    stored = [payment(1), payment(2, time="2007-01-01")]
+    write_parquet(tmp_path / "history.parquet", stored, PAYMENT)
+    bare_warehouse.provision({FACT: MONTHLY_PAYMENT}, existing={FACT: str(tmp_path / "history.parquet")})
+    assert append_unseen(bare_warehouse, FACT, payments(payment(1), payment(3), payment(3))).rows == 1
+    assert rows_of(bare_warehouse.read(FACT, ["2007-03-01"])) == [payment(1), payment(3)]
+
+
 def test_a_truncated_table_keeps_its_schema_and_a_recreated_one_does_not(warehouse, payments):
     replace_table(warehouse, FACT, payments(payment(1)))
     truncate_table(warehouse, FACT)
@@ -147,3 +162,14 @@ def test_only_the_months_that_change_are_rewritten(by_month, payments):
     version = by_month.version
     merge_into(by_month, FACT, payments(january, moved), UPSERT_WHOLE_ROWS)
     assert by_month.version == version
+
+
+def test_a_month_that_only_gains_rows_is_rewritten_once_it_is_fragmented(by_month, payments, monkeypatch):
+    monkeypatch.setattr(table_merges, "_MAX_FOLDERS_PER_MONTH", 2)
+    folders = []
+    for payment_id in range(3):
+        merge_into(by_month, FACT, payments(payment(payment_id)), UPSERT)
+        folders.append(by_month.segments(FACT))
+    assert [len(each) for each in folders] == [1, 2, 1]
+    assert folders[1][0] == folders[0][0]
+    assert rows_of(by_month.read(FACT)) == [payment(0), payment(1), payment(2)]

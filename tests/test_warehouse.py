@@ -96,7 +96,10 @@ def test_only_superseded_folders_are_listed_as_unused(spark, bare_warehouse):
     replace_table(bare_warehouse, FACT, frame(spark, [payment(1, time="2007-01-05"), payment(2)], PAYMENT))
     _, old_march = bare_warehouse.segments(FACT)
     merge_into(bare_warehouse, FACT, frame(spark, [payment(3)], PAYMENT), UPSERT)
-    assert bare_warehouse.unused_folders() == [old_march.folder]
+    assert bare_warehouse.unused_folders() == []
+    added_to_march = bare_warehouse.segments(FACT)[-1]
+    merge_into(bare_warehouse, FACT, frame(spark, [payment(2, amount="9.00")], PAYMENT), UPSERT)
+    assert sorted(bare_warehouse.unused_folders()) == sorted([old_march.folder, added_to_march.folder])
     assert bare_warehouse.unused_folders(keep_versions=2) == []
     assert Path(old_march.folder.removeprefix("file:")).exists()
 
