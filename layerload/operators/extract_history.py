@@ -7,7 +7,7 @@ rows together than there are extracts, and extracts are never joined to each oth
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from itertools import accumulate
 
@@ -16,21 +16,33 @@ from pyspark.sql import functions as F
 
 from layerload.functions.rows import differing_columns
 from layerload.functions.times import month_of, time_literal
+from layerload.operators.joins import lookup_join
 
 
 def _value_names(rows: DataFrame, key: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if name not in (*key, "extract_id")]
 
 
-def _runs_by_month(log: DataFrame) -> DataFrame:
-    """Each run once per month that its window touches, so that times find their windows by an equi-join."""
+def _rows_of(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of some logged exports. Unlike a join, a list of ids lets the scan skip the other extracts' files."""
+    return rows.where(F.col("extract_id").isin([run.extract_id for run in runs.select("extract_id").collect()]))
+
+
+def _count_runs(rows: DataFrame, log: DataFrame, time: str, matters: Callable[[Column], Column]) -> DataFrame:
+    """Add ``runs``: how many runs have a window that holds the row's time, of those for which ``matters`` is true.
+
+    Each run is listed under the months that its window touches, so that a time finds its runs by an equi-join.
+    """
     start, end = F.col("window_start"), F.col("window_end")
     months = F.sequence(month_of(start), month_of(end), F.make_ym_interval(months=F.lit(1)))
-    return log.where(start <= end).select(F.struct("*").alias("run"), F.explode(months).alias("run_month"))
+    listed = log.where(start <= end).select(F.struct("*").alias("run"), F.explode(months).alias("month"))
+    by_month = listed.groupBy("month").agg(F.collect_list("run").alias("runs"))
 
+    def counts(run: Column) -> Column:
+        return matters(run) & F.col(time).between(run["window_start"], run["window_end"])
 
-def _run_covers(time: Column) -> Column:
-    return (month_of(time) == F.col("run_month")) & time.between(F.col("run.window_start"), F.col("run.window_end"))
+    joined = lookup_join(rows.withColumn("month", month_of(F.col(time))), by_month, ["month"], "left")
+    return joined.withColumn("runs", F.coalesce(F.array_size(F.filter("runs", counts)), F.lit(0))).drop("month")
 
 
 def late_rows(rows: DataFrame, log: DataFrame, key: Sequence[str], time: str) -> DataFrame:
@@ -39,17 +51,20 @@ def late_rows(rows: DataFrame, log: DataFrame, key: Sequence[str], time: str) ->
     An earlier run missed a row if its window holds the row's time and that time had come when it ran.
     ``days_late`` counts calendar days from the row's time to the export that first had it.
     """
-    logged = rows.join(log.select("extract_id", "exported_at"), "extract_id")
-    age_in_days = F.datediff(F.col("exported_at").cast("date"), F.col(time).cast("date"))
-    first = logged.groupBy(*key).agg(
-        F.min("extract_id").alias("first_extract_id"),
-        F.min_by(time, "extract_id").alias(time),
-        F.min_by(age_in_days, "extract_id").alias("days_late"),
+
+    def missed_it(run: Column) -> Column:
+        return (run["extract_id"] < F.col("extract_id")) & (F.col(time) <= run["exported_at"])
+
+    keys = _rows_of(rows, log).groupBy(*key)
+    first = keys.agg(F.min("extract_id").alias("extract_id"), F.min_by(time, "extract_id").alias(time))
+    late = _count_runs(first, log, time, missed_it).where(F.col("runs") > 0)
+    return lookup_join(late, log.select("extract_id", "exported_at"), ["extract_id"]).select(
+        *key,
+        F.col("extract_id").alias("first_extract_id"),
+        time,
+        F.col("runs").cast("bigint").alias("missed_extracts"),
+        F.datediff(F.col("exported_at").cast("date"), F.col(time).cast("date")).alias("days_late"),
     )
-    earlier = (F.col("run.extract_id") < F.col("first_extract_id")) & (F.col(time) <= F.col("run.exported_at"))
-    missed = first.join(_runs_by_month(log), _run_covers(F.col(time)) & earlier)
-    counted = missed.groupBy(*first.columns).agg(F.count("*").alias("missed_extracts"))
-    return counted.select(*key, "first_extract_id", time, "missed_extracts", "days_late")
 
 
 def _out_of_order(log: DataFrame) -> list[int]:
@@ -69,7 +84,7 @@ def stale_overwrites(rows: DataFrame, log: DataFrame, key: Sequence[str]) -> Dat
     """
     names = _value_names(rows, key)
     suspects = rows.where(F.col("extract_id").isin(_out_of_order(log)))
-    versions = suspects.distinct().join(log.select("extract_id", "loaded_at"), "extract_id")
+    versions = lookup_join(suspects.distinct(), log.select("extract_id", "loaded_at"), ["extract_id"])
     in_load_order = Window.partitionBy(*key).orderBy("loaded_at")
     ranked = versions.withColumn("turn", F.dense_rank().over(in_load_order))
     loaded_before = Window.partitionBy(*key).orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
@@ -95,7 +110,7 @@ def repeated_window_changes(rows: DataFrame, log: DataFrame, key: Sequence[str])
     members = pairs.select(F.col("extract_id").alias("later_id"), F.explode(both_ids).alias("extract_id"))
     is_later, values = F.col("extract_id") == F.col("later_id"), F.struct(*names)
     keys = (
-        rows.join(members, "extract_id")
+        lookup_join(_rows_of(rows, members), members, ["extract_id"])
         .groupBy(*key, "later_id")
         .agg(F.max(F.when(~is_later, values)).alias("old"), F.max(F.when(is_later, values)).alias("new"))
     )
@@ -131,7 +146,6 @@ def known_as_of(rows: DataFrame, log: DataFrame, key: Sequence[str], time: str,
     """
     used = log.where(F.col("exported_at") <= time_literal(moment))
     values = [F.max_by(name, "extract_id").alias(name) for name in _value_names(rows, key)]
-    known = rows.join(used, "extract_id", "left_semi")
-    newest = known.groupBy(*key).agg(*values, F.max("extract_id").alias("extract_id"))
-    superseded = _run_covers(F.col(time)) & (F.col("run.extract_id") > F.col("extract_id"))
-    return newest.join(_runs_by_month(used), superseded, "left_anti")
+    newest = _rows_of(rows, used).groupBy(*key).agg(*values, F.max("extract_id").alias("extract_id"))
+    with_later_runs = _count_runs(newest, used, time, lambda run: run["extract_id"] > F.col("extract_id"))
+    return with_later_runs.where(F.col("runs") == 0).drop("runs")

@@ -17,15 +17,25 @@ from layerload.functions.rows import count_differences, first_changed_column
 from layerload.operators.merge import MergeRule, packed, value_names
 
 
-def batch_versions(loads: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For every loaded key, ``versions``: the batch table's ``row`` after each ``load_no`` that brought the key.
+def gathered_arrivals(loads: DataFrame, key: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Each key's ``arrivals`` in order: a ``load_no``, counting from 1, and the ``row`` of the named columns.
 
-    ``loads`` has the batch table's columns and ``load_no``, counting from 1. Exact copies within a load count once
-    and collapse before the shuffle, so a key never has more entries than there are loads.
+    Copies within a load count once and collapse before the shuffle, so a key has no more entries than there are loads.
     """
-    names = value_names(batch, key)
     arrival = F.struct("load_no", F.struct(*names).alias("row"))
-    arrivals = loads.groupBy(*key).agg(F.sort_array(F.collect_set(arrival)).alias("arrivals"))
+    return loads.groupBy(*key).agg(F.sort_array(F.collect_set(arrival)).alias("arrivals"))
+
+
+def repeated_arrivals(rows: DataFrame, key: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The same without a shuffle, for one row per key that comes unchanged in each of its ``load_nos``."""
+    copies = F.array_repeat(F.struct(*names), F.size("load_nos"))
+    listed = rows.select(*key, F.sort_array("load_nos").alias("load_no"), copies.alias("row"))
+    return listed.select(*key, F.arrays_zip("load_no", "row").alias("arrivals"))
+
+
+def batch_versions(arrivals: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For every key with ``arrivals``, its ``versions``: the batch table's ``row`` after each of those loads."""
+    names = value_names(batch, key)
 
     def after_load(earlier: Column, landed: Column) -> Column:
         last = F.element_at(earlier, -1)
@@ -83,30 +93,51 @@ def half_updated_rows(landing: DataFrame, batch: DataFrame, fact: DataFrame, key
     )
 
 
+def _agreement_patterns(landing: DataFrame, batch: DataFrame, fact: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Count the ``keys`` by which of their three rows agree in which columns, for that is all a merge looks at.
+
+    Values become 0 for landing's, 1 for another that the batch has, and 2 for any other.
+    """
+    names = value_names(fact, key)
+    landed, in_batch, in_fact = F.col("landed"), F.col("batch"), F.col("fact")
+
+    def coded(row: Column, *known: Column) -> Column:
+        def code(name: str) -> Column:
+            matches = (F.when(row[name].eqNullSafe(other[name]), number) for number, other in enumerate(known))
+            return F.coalesce(*matches, F.lit(len(known))).alias(name)
+
+        return F.when(row.isNotNull(), F.struct(*map(code, names)))
+
+    patterns = _side_by_side(landing, batch, fact, key, "full").groupBy(
+        coded(landed).alias("landed"),
+        coded(in_batch, landed).alias("batch"),
+        coded(in_fact, landed, in_batch).alias("fact"),
+    )
+    return patterns.agg(F.count("*").alias("keys"))
+
+
 def reload_effects(landing: DataFrame, batch: DataFrame, fact: DataFrame, key: Sequence[str]) -> DataFrame:
     """What each repetition of one load changes, up to and including the first that changes nothing.
 
-    After n repetitions both tables agree with landing in their first n value columns, so there are at most as
-    many effective repetitions as such columns. All of them are evaluated on a single join.
+    After n repetitions both tables agree with landing in their first n value columns, so there are at most as many
+    effective repetitions as such columns. One join sorts the keys into a few patterns, and the merges are repeated
+    on those.
     """
     names = value_names(fact, key)
-    landed, in_batch, in_fact = F.col("landed"), F.col("batch"), F.col("fact")
 
     def repeat(states: Column, _: Column) -> Column:
         before = F.element_at(states, -1)
-        synced = F.array(first_changed_column(before["batch"], landed, names))
+        synced = F.array(first_changed_column(before["batch"], F.col("landed"), names))
 
         def with_fact(row: Column) -> Column:
             return F.struct(row.alias("batch"), first_changed_column(before["fact"], row, names).alias("fact"))
 
         return F.concat(states, F.transform(synced, with_fact))
 
-    unsettled = _side_by_side(landing, batch, fact, key, "full").where(
-        ~(in_batch.eqNullSafe(landed) & in_fact.eqNullSafe(landed))
-    )
-    start = F.array(F.struct(in_batch, F.when(landed.isNotNull(), in_fact).alias("fact")))
-    states = unsettled.select(F.aggregate(F.lit(names), start, repeat).alias("states"))
-    steps = states.select("states", F.explode(F.sequence(F.lit(1), F.lit(len(names)))).alias("round_no"))
+    start = F.array(F.struct("batch", F.when(F.isnotnull("landed"), F.col("fact")).alias("fact")))
+    patterns = _agreement_patterns(landing, batch, fact, key)
+    states = patterns.select("keys", F.aggregate(F.lit(names), start, repeat).alias("states"))
+    steps = states.withColumn("round_no", F.explode(F.sequence(F.lit(1), F.lit(len(names)))))
     before, after = F.col("states")[F.col("round_no") - 1], F.col("states")[F.col("round_no")]
     effects = {
         "batch_inserted": before["batch"].isNull() & after["batch"].isNotNull(),
@@ -115,9 +146,9 @@ def reload_effects(landing: DataFrame, batch: DataFrame, fact: DataFrame, key: S
         "fact_inserted": before["fact"].isNull() & after["fact"].isNotNull(),
         "fact_updated": before["fact"] != after["fact"],
     }
-    effective = steps.where(before != after).groupBy("round_no")
-    counted = effective.agg(*(F.count_if(effect).alias(name) for name, effect in effects.items()))
+    totals = [F.sum(F.when(effect, F.col("keys")).otherwise(0)).alias(name) for name, effect in effects.items()]
+    effective = steps.where(before != after).groupBy("round_no").agg(*totals)
     # A repetition that changes nothing is followed by no change either, so the effective ones count 1, 2, ...
     zeros = [F.lit(0).cast("bigint").alias(name) for name in effects]
     quiet = F.struct((F.count("*") + 1).cast("int").alias("round_no"), *zeros)
-    return counted.agg(F.array_append(F.collect_list(F.struct("*")), quiet).alias("lines")).select(F.inline("lines"))
+    return effective.agg(F.array_append(F.collect_list(F.struct("*")), quiet).alias("lines")).select(F.inline("lines"))

@@ -6,18 +6,27 @@ loads. A group is published together with the list of its loads, so a restart ap
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerload.functions.times import TimeWindow, month_starts, monthly_windows_of
 from layerload.model import BATCH, FACT, LANDING_PAYMENT
+from layerload.operators.constraints import require_key
 from layerload.operators.joins import possible_matches
-from layerload.operators.load_sequence import UPSERT_VERSIONS, batch_versions, final_batch, reload_effects
+from layerload.operators.load_sequence import (
+    UPSERT_VERSIONS,
+    batch_versions,
+    final_batch,
+    gathered_arrivals,
+    reload_effects,
+    repeated_arrivals,
+)
 from layerload.operators.merge import UPSERT_WHOLE_ROWS
 from layerload.plans.deliveries import Delivery, inspect_deliveries
 from layerload.plans.table_merges import merge_into, merge_tables
@@ -31,20 +40,19 @@ def apply_loads(
     warehouse: Warehouse,
     job: str,
     loads: Sequence,
-    rows_of: Callable[[Sequence], DataFrame],
+    arrivals_of: Callable[[list], DataFrame],
     loads_per_pass: int = LOADS_PER_PASS,
 ) -> list:
     """Run those of ``loads`` that ``job`` has not run yet, in order, and return them.
 
-    ``rows_of`` gives the rows of some loads, each with its ``load``. A load without rows empties the batch table.
+    ``arrivals_of`` gives each key's arrivals in a list of loads. A load without rows empties the batch table.
     ``loads_per_pass`` bounds both the versions held per key and the work that a stop can cost.
     """
     done = warehouse.mark(job, [])
     pending = [load for load in loads if str(load) not in done]
     key = warehouse.spec(FACT).key
     for group in map(list, batched(pending, loads_per_pass)):
-        numbered = rows_of(group).withColumn("load_no", F.array_position(F.lit(group), F.col("load")).cast("int"))
-        versions = batch_versions(numbered.where(F.col("load_no") > 0), warehouse.read(BATCH), key).persist()
+        versions = batch_versions(arrivals_of(group), warehouse.read(BATCH), key).persist()
         try:
             with warehouse.atomically():
                 merge_into(warehouse, FACT, versions, UPSERT_VERSIONS, check_source=False)
@@ -56,6 +64,11 @@ def apply_loads(
     return pending
 
 
+def _load_no(loads: list, load: Column) -> Column:
+    """A load's place in a list, counting from 1; 0 if it is not listed."""
+    return F.array_position(F.lit(loads), load).cast("int")
+
+
 def backfill_months(
     warehouse: Warehouse,
     payments: DataFrame,
@@ -68,14 +81,17 @@ def backfill_months(
 
     A payment on the bound of two windows is part of both loads.
     """
+    spec, time = warehouse.spec(BATCH), F.col("payment_date")
 
-    def rows_of(months: Sequence[date]) -> DataFrame:
-        start, end = (TimeWindow.month(month.year, month.month) for month in (months[0], months[-1]))
-        time = F.col("payment_date")
-        in_range = payments.where(TimeWindow(start.start, end.end).contains(time))
-        return in_range.withColumn("load", F.explode(monthly_windows_of(time)))
+    def arrivals_of(months: list[date]) -> DataFrame:
+        windows = (TimeWindow.month(month.year, month.month).contains(time) for month in months)
+        wanted = payments.where(reduce(operator.or_, windows))
+        require_key(wanted, spec.key, "the source of the backfill")
+        own, previous = (F.coalesce(_load_no(months, F.get(monthly_windows_of(time), n)), F.lit(0)) for n in (0, 1))
+        load_nos = F.array_remove(F.array(own, previous), 0)
+        return repeated_arrivals(wanted.withColumn("load_nos", load_nos), spec.key, spec.value_names)
 
-    return apply_loads(warehouse, job, month_starts(first, last), rows_of, loads_per_pass)
+    return apply_loads(warehouse, job, month_starts(first, last), arrivals_of, loads_per_pass)
 
 
 def replay_extracts(
@@ -85,12 +101,14 @@ def replay_extracts(
 
     Nothing compares versions, so an old extract that comes up late overwrites newer values.
     """
-    order = [extract_id for _, extract_id in sorted(log.select("loaded_at", "extract_id").collect())]
+    spec, extract_id = warehouse.spec(BATCH), F.col("extract_id")
+    order = [run.extract_id for run in sorted(log.select("loaded_at", "extract_id").collect())]
 
-    def rows_of(extract_ids: Sequence[int]) -> DataFrame:
-        return rows.where(F.col("extract_id").isin(extract_ids)).withColumnRenamed("extract_id", "load")
+    def arrivals_of(extract_ids: list[int]) -> DataFrame:
+        numbered = rows.where(extract_id.isin(extract_ids)).withColumn("load_no", _load_no(extract_ids, extract_id))
+        return gathered_arrivals(numbered, spec.key, spec.value_names)
 
-    return apply_loads(warehouse, job, order, rows_of, loads_per_pass)
+    return apply_loads(warehouse, job, order, arrivals_of, loads_per_pass)
 
 
 def stage_deliveries(warehouse: Warehouse, records: DataFrame, job: str = "deliveries") -> list[Delivery]:
@@ -102,13 +120,16 @@ def stage_deliveries(warehouse: Warehouse, records: DataFrame, job: str = "deliv
     sound = {delivery.number: delivery.segment for delivery in deliveries if delivery.accepted}
     spec = warehouse.spec(LANDING_PAYMENT)
 
-    def rows_of(numbers: Sequence[int]) -> DataFrame:
-        parts = (warehouse.read_segments([sound[n]], spec).withColumn("load", F.lit(n)) for n in numbers)
-        return reduce(DataFrame.union, parts)
+    def arrivals_of(numbers: list[int]) -> DataFrame:
+        parts = (
+            warehouse.read_segments([sound[number]], spec).withColumn("load_no", F.lit(load_no))
+            for load_no, number in enumerate(numbers, start=1)
+        )
+        return gathered_arrivals(reduce(DataFrame.union, parts), spec.key, spec.value_names)
 
     if sound:
         warehouse.publish(LANDING_PAYMENT, [sound[max(sound)]])
-        apply_loads(warehouse, job, list(sound), rows_of)
+        apply_loads(warehouse, job, list(sound), arrivals_of)
     return deliveries
 
 

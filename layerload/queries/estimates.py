@@ -59,7 +59,10 @@ def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_booking_cost(spark: SparkSession, data_dir: str, test_from: date = date(2022, 7, 1)) -> DataFrame:
-    """Learn costs in pounds from earlier bookings, and predict later ones (``test``) and missing ones (``fill``)."""
+    """Learn costs in pounds from earlier bookings, and predict later ones (``test``) and missing ones (``fill``).
+
+    Zero, negative and infinite costs are not prices, so they serve neither for learning nor for testing.
+    """
     day, cost = F.col("booking_date"), F.col("cost_gbp")
     bookings = _bookings_in_pounds(spark, data_dir).select(
         "client_id",
@@ -70,7 +73,8 @@ def learn_booking_cost(spark: SparkSession, data_dir: str, test_from: date = dat
     )
     model = CostModel.fit(bookings.where(day < test_from), "cost_gbp", scratch_folder(spark))
     role = F.when(cost.isNull(), "fill").otherwise("test").alias("role")
-    wanted = bookings.where(day.isNotNull() & (cost.isNull() | (day >= test_from)))
+    held_out = (day >= test_from) & (finite(cost) > 0)
+    wanted = bookings.where(held_out | (day.isNotNull() & cost.isNull()))
     return model.predict(wanted.select("client_id", "hotel_id", "room_type", day, role, cost), "predicted_gbp")
 
 

@@ -59,10 +59,11 @@ def export_payment_window_csv(spark: SparkSession, data_dir: str, condition: Col
 
 
 def export_payment_all_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the payment history as one extract per month, and return control totals read from the files."""
-    extracts, name = scratch_extracts(spark), _name("payment_by_month")
-    transfers.export_by_month(extracts, name, table(spark, data_dir, "payment"), "payment_date")
-    return transfers.monthly_control_totals(extracts, name, PAYMENT, "payment_date", "amount")
+    """Export the payment history as one extract per month, and return each extract's control totals."""
+    extracts, payments = scratch_extracts(spark), table(spark, data_dir, "payment")
+    months = transfers.export_by_month(extracts, _name("payment_by_month"), payments, "payment_date", "amount")
+    schema = "window_start date, records bigint, shared_records bigint, amount_total decimal(20,2)"
+    return small_frame(spark, map(vars, months), schema)
 
 
 def export_booking_records(spark: SparkSession, data_dir: str, condition: Column | str = "client_id > 5") -> DataFrame:

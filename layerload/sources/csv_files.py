@@ -6,6 +6,7 @@ own defaults differ on each of these points and would change values.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
@@ -33,8 +34,8 @@ _DIALECT = {
 }
 _READING = {
     "mode": "FAILFAST",
-    # Without some other null marker, "" is read as null. Unicode keeps noncharacters out of interchanged text.
-    "nullValue": "\ufdd0\ufdd1null\ufdd1\ufdd0",
+    # Without some other null marker, "" is read as null. No text can be expected to equal a random one.
+    "nullValue": f"null-{uuid.uuid4().hex}",
     # Left unset, this role falls to the NUL character, which then vanishes from quoted text.
     "charToEscapeQuoteEscaping": '"',
 }

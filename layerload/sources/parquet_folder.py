@@ -35,7 +35,8 @@ class ParquetFolder:
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """Read a declared table as a stream that picks up every new file once."""
-        reader = self.spark.readStream.schema(self._specs[name].ddl)
+        # By default a file is ignored if it is a week older than the newest, as one that is moved in late can be.
+        reader = self.spark.readStream.schema(self._specs[name].ddl).option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A file stream insists that a plain path is a folder; a pattern may match a single file as well.

@@ -26,6 +26,7 @@ hypothesis_settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
+    for_database = f"-Duser.timezone=UTC -Dderby.stream.error.file={home}/derby.log"
     session = build_session(
         "local[*]",
         {
@@ -35,7 +36,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.stream.error.file={home}/derby.log",
+            "spark.driver.extraJavaOptions": f"{_QUICK_START} {for_database}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -122,11 +122,13 @@ def test_a_declared_read_fails_on_a_bad_record(spark, csv_file, record):
 
 def test_each_monthly_extract_can_be_loaded_alone(spark, extracts, warehouse):
     rows = [payment(1, time="2007-01-01"), payment(2, time="2007-02-01"), payment(3, time="2007-04-01")]
-    folders = export_by_month(extracts, "history", frame(spark, rows, PAYMENT), "payment_date")
-    assert [month.month for month in folders] == [1, 2, 4]
-    load_file(warehouse, LANDING_PAYMENT, folders[at("2007-01-01").date()])
-    assert rows_of(warehouse.read(LANDING_PAYMENT)) == rows[:2]
-    assert len(export_by_month(extracts, "history", frame(spark, rows[:1], PAYMENT), "payment_date")) == 1
+    months = export_by_month(extracts, "history", frame(spark, rows, PAYMENT), "payment_date", "amount")
+    assert [month.window_start.month for month in months] == [1, 2, 4]
+    for month, expected in zip(months, (rows[:2], rows[1:2], rows[2:])):
+        assert load_file(warehouse, LANDING_PAYMENT, month.folder).table_rows == month.records == month.amount_total
+        assert rows_of(warehouse.read(LANDING_PAYMENT)) == expected
+    export_by_month(extracts, "history", frame(spark, rows[:1], PAYMENT), "payment_date", "amount")
+    assert read_records(spark, extracts.current("history").folder, multiline=False).count() == 1
 
 
 def test_types_are_inferred_from_every_value(spark, csv_file):

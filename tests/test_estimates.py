@@ -115,7 +115,7 @@ def test_a_full_key_summary_is_small_and_serves_later_batches(spark, tmp_path):
 def test_booking_costs_are_predicted_for_exactly_the_wanted_rows(spark, folder):
     wanted = f"""SELECT client_id, hotel_id, room_type, day, if(cost IS NULL, 'fill', 'test'), cost
                  FROM (SELECT *, {BOOKING_DAY} AS day, {IN_POUNDS} AS cost FROM {CONVERTIBLE})
-                 WHERE day >= DATE '2022-07-01' OR day NOTNULL AND cost IS NULL"""
+                 WHERE day >= DATE '2022-07-01' AND cost > 0 AND isfinite(cost) OR day NOTNULL AND cost IS NULL"""
     result = estimates.learn_booking_cost(spark, folder).collect()
     assert_same_rows([row[:-1] for row in result], exact(wanted, folder))
     assert all(0 < row.predicted_gbp < math.inf for row in result)

@@ -1,6 +1,8 @@
 """Streams end with the same tables however their rows arrive and however often they are stopped."""
 
+import os
 import random
+import time
 from dataclasses import replace
 from datetime import date
 
@@ -22,11 +24,14 @@ from tests.helpers import assert_matches_sql, ordered, payment, rows_of, run_sql
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Adds a file of rows to a table, and returns that table as a stream."""
+    """Adds a file of rows to a table, each dated a month before the last, and returns that table as a stream."""
 
     def add(name, rows):
         folder = tmp_path / f"{name}.parquet"
-        write_parquet(folder / f"{len(list(folder.glob('*')))}.parquet", rows, SOURCE_TABLES[name])
+        number = len(list(folder.glob("*")))
+        write_parquet(folder / f"{number}.parquet", rows, SOURCE_TABLES[name])
+        written_at = time.time() - number * 30 * 86400
+        os.utime(folder / f"{number}.parquet", (written_at, written_at))
         return ParquetFolder(spark, str(tmp_path)).stream(name)
 
     return add

@@ -97,9 +97,9 @@ def test_only_superseded_folders_are_listed_as_unused(spark, bare_warehouse):
     _, old_march = bare_warehouse.segments(FACT)
     merge_into(bare_warehouse, FACT, frame(spark, [payment(3)], PAYMENT), UPSERT)
     assert bare_warehouse.unused_folders() == []
-    added_to_march = bare_warehouse.segments(FACT)[-1]
+    added_to_march = bare_warehouse.segments(FACT)[-1].folder.rpartition("/")[0]
     merge_into(bare_warehouse, FACT, frame(spark, [payment(2, amount="9.00")], PAYMENT), UPSERT)
-    assert sorted(bare_warehouse.unused_folders()) == sorted([old_march.folder, added_to_march.folder])
+    assert sorted(bare_warehouse.unused_folders()) == sorted([old_march.folder, added_to_march])
     assert bare_warehouse.unused_folders(keep_versions=2) == []
     assert Path(old_march.folder.removeprefix("file:")).exists()
 
