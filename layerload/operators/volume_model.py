@@ -55,9 +55,9 @@ def _solve(last_day: date, sums: Mapping[int, Row]) -> VolumeModel:
     return VolumeModel(last_day, level, slope, tuple(factors))
 
 
-def _fit_once(days: DataFrame, last_day: date) -> VolumeModel:
-    x, y = F.datediff("day", F.lit(last_day)).cast("double"), F.col("rows")
-    weight = F.pow(2.0, x / _HALF_LIFE_DAYS)
+def _fit_once(days: DataFrame, last_day: date, y: Column, trust: Column | float = 1.0) -> VolumeModel:
+    x = F.datediff("day", F.lit(last_day)).cast("double")
+    weight = F.pow(2.0, x / _HALF_LIFE_DAYS) * trust
     terms = {"n": weight, "x": weight * x, "xx": weight * x * x, "y": weight * y, "xy": weight * x * y}
     sums = days.groupBy(F.weekday("day").alias("weekday")).agg(
         F.count("*").alias("days"), *(F.sum(term).alias(name) for name, term in terms.items())
@@ -73,10 +73,15 @@ def fit_volume(daily: DataFrame, last_day: date) -> VolumeModel:
     """Learn from ``daily`` counts (``day``, ``rows``) from their first day through ``last_day``; gaps count as 0."""
     known = daily.where(F.col("day") <= last_day)
     days = _on_every_day(known.agg(F.explode(F.sequence(F.min("day"), F.lit(last_day))).alias("day")), known)
-    expected, rows = _fit_once(days, last_day).expected(F.col("day")), F.col("rows")
+    rows = F.col("rows")
+    # One huge day would bend the first fit so far that ordinary days looked abnormal, so it is held down there.
+    busy_day = known.agg(F.percentile_approx(rows, 0.9)).collect()[0][0] or 0
+    expected = _fit_once(days, last_day, F.least(rows, F.lit(2 * busy_day))).expected(F.col("day"))
     # Small counts are far off by chance alone, so a day must also be outside their natural scatter.
     abnormal = F.abs(rows - expected) > F.greatest(expected * SHORT_SHARE, 4 * F.sqrt(expected + 1))
-    return _fit_once(days.withColumn("rows", F.when(abnormal, expected).otherwise(rows)), last_day)
+    # An abnormal day keeps a trace of weight at its expected count, in case its weekday has no other days.
+    trust = F.when(abnormal, 0.001).otherwise(1.0)
+    return _fit_once(days, last_day, F.when(abnormal, expected).otherwise(rows), trust)
 
 
 def volume_check(frame: DataFrame, time: str, first_day: date, last_day: date) -> DataFrame:

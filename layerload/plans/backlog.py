@@ -31,6 +31,7 @@ from layerload.operators.merge import UPSERT_WHOLE_ROWS
 from layerload.plans.deliveries import Delivery, inspect_deliveries
 from layerload.plans.table_merges import merge_into, merge_tables
 from layerload.plans.table_writes import replace_table
+from layerload.session import materialize, temporary_folder
 from layerload.sources.warehouse import Warehouse
 
 LOADS_PER_PASS = 24
@@ -52,15 +53,12 @@ def apply_loads(
     pending = [load for load in loads if str(load) not in done]
     key = warehouse.spec(FACT).key
     for group in map(list, batched(pending, loads_per_pass)):
-        versions = batch_versions(arrivals_of(group), warehouse.read(BATCH), key).persist()
-        try:
-            with warehouse.atomically():
-                merge_into(warehouse, FACT, versions, UPSERT_VERSIONS, check_source=False)
-                replace_table(warehouse, BATCH, final_batch(versions, key, len(group)), check_key=False)
-                done += map(str, group)
-                warehouse.set_mark(job, done)
-        finally:
-            versions.unpersist()
+        with temporary_folder(warehouse.spark) as scratch, warehouse.atomically():
+            versions = materialize(batch_versions(arrivals_of(group), warehouse.read(BATCH), key), f"{scratch}/rows")
+            merge_into(warehouse, FACT, versions, UPSERT_VERSIONS, check_source=False)
+            replace_table(warehouse, BATCH, final_batch(versions, key, len(group)), check_key=False)
+            done += map(str, group)
+            warehouse.set_mark(job, done)
     return pending
 
 

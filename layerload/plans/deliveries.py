@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerload.functions.values import exact_total
-from layerload.operators.records import first_valid_records, validate_records, refused_records
+from layerload.operators.records import first_valid_records, refused_records, validate_records
 from layerload.plans.table_writes import known_keys, refuse_violations
 from layerload.schema import ColumnSpec, TableSpec
 from layerload.sources import files

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from layerload.errors import LayerloadError
 from layerload.sources.warehouse import Warehouse
 
 
@@ -22,7 +23,10 @@ def apply_once_per_batch(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         warehouse.refresh()
-        if batch_id > warehouse.mark(mark, -1):
+        published = warehouse.mark(mark, -1)
+        if batch_id < published:
+            raise LayerloadError(f"{job} is at batch {published} but was given {batch_id}; its checkpoint is lost")
+        if batch_id > published:
             with warehouse.atomically():
                 apply(batch)
                 warehouse.set_mark(mark, batch_id)

@@ -14,9 +14,6 @@ from layerload.sources.warehouse import Warehouse
 from tests import awkward_tables
 from tests.helpers import settings, write_parquet
 
-# JVM options for many tiny jobs, which never run long enough to repay the optimizing compiler.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
-
 hypothesis_settings.register_profile(
     "spark", deadline=None, max_examples=4, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
 )
@@ -31,12 +28,15 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"{_QUICK_START} {for_database}",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {for_database}",
         },
     )
     session.sparkContext.setLogLevel("OFF")

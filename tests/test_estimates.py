@@ -165,11 +165,12 @@ def test_the_volume_model_beats_the_mean_of_the_weekday(spark, larger_sample_dir
     assert error < sum(abs(means[row.payment_day.weekday()] - row.actual_rows) for row in result)
 
 
-def test_an_outage_is_flagged_and_neither_it_nor_later_rows_move_the_forecast(spark):
+def test_an_outage_is_flagged_and_no_outage_burst_or_later_row_moves_the_forecast(spark):
     chance, outages = random.Random(2), {date(2007, 4, 24), date(2007, 5, 8)}
     days = [MAY[-1] - timedelta(days=n) for n in range(120)]
     usual = {day: (160 - n // 2) * (2 if day.weekday() == 5 else 1) for n, day in enumerate(days)}
     counts = {day: 3 if day in outages else usual[day] + chance.randint(-3, 3) for day in days}
+    counts[date(2007, 4, 30)] = 9000
     payments = frame(spark, [payment(1, time=str(day)) for day in days for _ in range(counts[day])], PAYMENT)
 
     checked = rows_of(volume_check(payments, "payment_date", MAY[0], MAY[-1]))

@@ -104,6 +104,13 @@ def test_a_day_that_loses_its_last_payment_has_no_row(bare_warehouse, deliver):
     assert rows_of(bare_warehouse.read(payments.DAILY_TOTALS)) == [(date(2007, 2, 1), 1, 3)]
 
 
+def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_rows(bare_warehouse, deliver):
+    bare_warehouse.set_mark(f"stream {payments.VERSIONS}", 5)
+    stream = deliver("payment_extract", [(1, *payment(1))])
+    with pytest.raises(StreamingQueryException, match="checkpoint is lost"):
+        payments.pass_on_new_versions(stream, bare_warehouse).awaitTermination()
+
+
 def test_receipts(spark, awkward_dir, run_with_stops):
     log = table(spark, awkward_dir, "extract_run")
     warehouse = run_with_stops("payment_extract", lambda rows, target: payments.maintain_receipts(rows, log, target))
