@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from layerload.operators.sizing import fits_broadcast
 from layerload.operators.sketches import frequent_values
 from layerload.schema import TableSpec, quoted
+from layerload.session import concurrently
 
 _SALT = "_salt"
+_HEAVY_KEYS_PER_SIDE = 1000
 
 # The hot keys share this many salts per shuffle partition, by weight. With only one, the salts would collide.
 _SALTS_PER_TASK = 16
@@ -68,24 +70,33 @@ def lookup_join(
     return rows.alias("l").join(lookup.alias("r"), reduce(operator.and_, conditions), how).select(*output)
 
 
+def _heavy_keys(row_keys: DataFrame, lookup_keys: DataFrame) -> dict[int, tuple[int, int]]:
+    """The keys that weigh most on either side, with their rows on both; 1 where too few to be noticed."""
+    frequent = frequent_values({"rows": row_keys}, min_share=1 / _HEAVY_KEYS_PER_SIDE)
+    counted = lookup_keys.toDF("key").groupBy("key").count().where(F.col("count") > 1)
+    repeated = counted.orderBy(F.desc("count"), "key").limit(_HEAVY_KEYS_PER_SIDE)
+    in_rows, in_lookup = concurrently(row_keys.sparkSession, frequent.drop("key_column").collect, repeated.collect)
+    left, right = dict(in_rows), dict(in_lookup)
+    return {key: (left.get(key, 1), right.get(key, 1)) for key in sorted(left | right)}
+
+
 def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_lookup: bool) -> tuple[DataFrame, DataFrame]:
-    """Add a salt to both sides under which every matching pair of rows meets exactly once."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Add a salt to both sides under which every matching pair of rows meets exactly once.
+
+    A key is weighed by the pairs that it makes, since a modest share of both sides can still flood one task.
+    """
     common_types = rows.select(*map(quoted, on)).union(lookup.select(*map(quoted, on))).dtypes
     key_hash = F.xxhash64(*(F.col(quoted(name)).cast(to) for name, to in common_types))
-
-    sides = {"rows": rows, "lookup": lookup} if spread_lookup else {"rows": rows}
-    hashes = {label: frame.select(key_hash) for label, frame in sides.items()}
-    found = frequent_values(hashes, min_share=max(0.001, 0.5 / partitions)).collect()
-    # A key that is hot on both sides is spread on its heavier one.
-    hot_keys = {hot.key_value: hot for hot in sorted(found, key=lambda hot: hot.estimated_rows)}.values()
-    hot_rows = sum(hot.estimated_rows for hot in hot_keys)
-    salts = {hot.key_value: math.ceil(_SALTS_PER_TASK * partitions * hot.estimated_rows / hot_rows) for hot in hot_keys}
-    salt_count = F.expr(f"map({', '.join(f'{value}L, {count}' for value, count in salts.items())})")[key_hash]
-
-    def with_salt(label: str, frame: DataFrame) -> DataFrame:
-        spread = [hot.key_value for hot in hot_keys if hot.key_column == label]
-        replicated = [hot.key_value for hot in hot_keys if hot.key_column != label]
+    heavy = _heavy_keys(rows.select(key_hash), lookup.select(key_hash))
+    all_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_pairs = sum(map(math.prod, heavy.values()))
+    shares = {key: all_salts * math.prod(sides) // all_pairs for key, sides in heavy.items()}
+    salts = {key: share for key, share in shares.items() if share > 1}
+    salt_count = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")[key_hash]
+    by_lookup = [key for key in salts if spread_lookup and heavy[key][1] > heavy[key][0]]
+    by_rows = [key for key in salts if key not in by_lookup]
+
+    def with_salt(frame: DataFrame, spread: list[int], replicated: list[int]) -> DataFrame:
         # Unlike a random number, this is the same when a lost task runs again. The partition id separates copies.
         own = F.pmod(F.hash(F.spark_partition_id(), *map(quoted, frame.columns)), salt_count)
         salted = frame.withColumn(_SALT, F.when(key_hash.isin(spread), own).otherwise(0) if spread else F.lit(0))
@@ -94,4 +105,4 @@ def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_lookup
         last = F.when(key_hash.isin(replicated), salt_count - 1).otherwise(F.col(_SALT))
         return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
 
-    return with_salt("rows", rows), with_salt("lookup", lookup)
+    return with_salt(rows, by_rows, by_lookup), with_salt(lookup, by_lookup, by_rows)

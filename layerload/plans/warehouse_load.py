@@ -100,7 +100,7 @@ class WarehouseLoad:
         return self._export(self._actor_extract, self.source.table("actor"), LANDING_ACTOR)
 
     def export_payment(self) -> dict:
-        in_window = self.source.table("payment").where(self.window.contains(F.col("payment_date")))
+        in_window = self.source.rows_in("payment", "payment_date", self.window)
         return self._export(self._payment_extract, in_window, LANDING_PAYMENT)
 
     def _export(self, name: str, rows: DataFrame, table: str) -> dict:

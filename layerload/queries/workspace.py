@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from layerload.functions.times import TimeWindow
 from layerload.model import BATCH, DIMENSION, FACT, warehouse_tables
@@ -54,7 +53,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def payments_in(spark: SparkSession, data_dir: str, window: TimeWindow) -> DataFrame:
-    return table(spark, data_dir, "payment").where(window.contains(F.col("payment_date")))
+    return ParquetFolder(spark, data_dir).rows_in("payment", "payment_date", window)
 
 
 def booking_inputs(spark: SparkSession, data_dir: str) -> BookingInputs:

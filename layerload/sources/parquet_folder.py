@@ -6,7 +6,9 @@ from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from layerload.functions.times import TimeWindow
 from layerload.model import SOURCE_TABLES
 from layerload.schema import TableSpec
 
@@ -16,6 +18,8 @@ class Source(Protocol):
 
     def table(self, name: str) -> DataFrame: ...
 
+    def rows_in(self, name: str, time: str, window: TimeWindow) -> DataFrame: ...
+
 
 class ParquetFolder:
     """Tables stored as ``folder/<name>.parquet``, each a single file or a folder of part files."""
@@ -33,6 +37,10 @@ class ParquetFolder:
         reader = self.spark.read.schema(self._specs[name].ddl) if name in self._specs else self.spark.read
         return reader.parquet(self.path(name))
 
+    def rows_in(self, name: str, time: str, window: TimeWindow) -> DataFrame:
+        """The rows of a table whose column ``time`` lies in a window."""
+        return self.table(name).where(window.contains(F.col(time)))
+
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """Read a declared table as a stream that picks up every new file once."""
         # By default a file is ignored if it is a week older than the newest, as one that is moved in late can be.

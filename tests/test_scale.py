@@ -100,6 +100,13 @@ def test_a_hot_key_on_either_side_is_spread_over_the_tasks(spark, no_broadcast,
         assert largest_share(lookup_join(small, large, ["key"])) < 0.2
 
 
+def test_a_key_that_is_rare_on_both_sides_but_makes_many_pairs_is_spread(spark, no_broadcast):
+    rows = spark.range(60_000).selectExpr("id", "if(id % 200 = 0, NULL, id) AS key")
+    lookup = spark.range(60_000).selectExpr("if(id % 300 = 0, NULL, id) AS key")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(lookup_join(rows, lookup, ["key"])) < 0.2
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("nulls_match", [True, False])
 def test_salting_changes_no_result(spark, no_broadcast, how, nulls_match):
