@@ -71,7 +71,10 @@ def lookup_join(
 
 
 def _heavy_keys(row_keys: DataFrame, lookup_keys: DataFrame) -> dict[int, tuple[int, int]]:
-    """The keys that weigh most on either side, with their rows on both; 1 where too few to be noticed."""
+    """The keys that weigh most on either side, with their rows on both; 1 where too few to be noticed.
+
+    This only decides what is salted. All other keys are joined as they are, so the result does not depend on it.
+    """
     frequent = frequent_values({"rows": row_keys}, min_share=1 / _HEAVY_KEYS_PER_SIDE)
     counted = lookup_keys.toDF("key").groupBy("key").count().where(F.col("count") > 1)
     repeated = counted.orderBy(F.desc("count"), "key").limit(_HEAVY_KEYS_PER_SIDE)

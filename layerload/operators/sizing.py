@@ -1,4 +1,4 @@
-"""Decisions that depend on how large a frame is. None of them runs a job to find out."""
+"""Decisions that depend on how large a frame is."""
 
 from __future__ import annotations
 

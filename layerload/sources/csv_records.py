@@ -119,7 +119,10 @@ def write_deliveries(
 
 
 def read_deliveries(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
-    """The records of all ``delivery_no=N`` folders: ``delivery_no`` and ``csv_text``."""
+    """The records of all ``delivery_no=N`` folders: ``delivery_no`` and ``csv_text``.
+
+    A delivery without any record does not appear, so it cannot empty a table.
+    """
     records = read_records(spark, folder, multiline=spec.has_text)
     if "delivery_no" not in records.columns:
         if records.inputFiles():

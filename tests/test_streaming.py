@@ -104,6 +104,22 @@ def test_a_day_that_loses_its_last_payment_has_no_row(bare_warehouse, deliver):
     assert rows_of(bare_warehouse.read(payments.DAILY_TOTALS)) == [(date(2007, 2, 1), 1, 3)]
 
 
+def test_a_running_stream_takes_files_one_by_one_as_they_arrive(spark, bare_warehouse, deliver, tmp_path):
+    for payment_id in (1, 2):
+        deliver("payment_extract", [(1, *payment(payment_id))])
+    stream = ParquetFolder(spark, str(tmp_path)).stream("payment_extract", max_files_per_batch=1)
+    query = payments.pass_on_new_versions(stream, bare_warehouse, every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_parquet(tmp_path / "late.parquet", [(2, *payment(2)), (2, *payment(3))], SOURCE_TABLES["payment_extract"])
+        os.link(tmp_path / "late.parquet", tmp_path / "payment_extract.parquet" / "late.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(bare_warehouse.read(payments.VERSIONS)) == [payment(1), payment(2), payment(3)]
+    assert len(bare_warehouse.segments(payments.VERSIONS)) == 3
+
+
 def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_rows(bare_warehouse, deliver):
     bare_warehouse.set_mark(f"stream {payments.VERSIONS}", 5)
     stream = deliver("payment_extract", [(1, *payment(1))])
