@@ -38,6 +38,11 @@ def _family(stored_type: str) -> str:
     return stored_type.partition("(")[0]
 
 
+def syntax_of(stored_type: str) -> str | None:
+    """The pattern that text of a type must fit, if the type has one."""
+    return _SYNTAX.get(_family(stored_type))
+
+
 def _fits(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A *+(?:{pattern}) *+\z")
 
@@ -47,17 +52,20 @@ def is_number(text: Column, non_finite: bool = False) -> Column:
     return _fits(text, _SYNTAX["double"] if non_finite else _NUMBER)
 
 
-def parse_text(text: Column, stored_type: str) -> Column:
+def parse_text(text: Column, stored_type: str, known_to_fit: Column | None = None) -> Column:
     """Read text as a type, ignoring outer spaces; null if it is not such a value.
 
-    Decimals are rounded half away from zero before their range is checked, and a bare date is midnight.
+    Decimals are rounded half away from zero before their range is checked, and a bare date is midnight. The syntax
+    check is skipped in rows where the text is ``known_to_fit``.
     """
-    pattern = _SYNTAX.get(_family(stored_type))
-    value = text.try_cast(stored_type)
-    return F.when(_fits(text, pattern), value) if pattern else value
+    pattern, value = syntax_of(stored_type), text.try_cast(stored_type)
+    if pattern is None:
+        return value
+    fits = _fits(text, pattern)
+    return F.when(fits if known_to_fit is None else known_to_fit | fits, value)
 
 
-def converted(value: Column, from_type: str, column: ColumnSpec) -> Column:
+def converted(value: Column, from_type: str, column: ColumnSpec, known_to_fit: Column | None = None) -> Column:
     """A value under its column's declaration; null if it does not fit.
 
     Text may exceed its declared length by spaces alone, which are cut.
@@ -67,7 +75,9 @@ def converted(value: Column, from_type: str, column: ColumnSpec) -> Column:
         return F.when(F.length(F.rtrim(text)) <= column.max_length, F.substring(text, 1, column.max_length))
     if from_type == column.stored_type:
         return value
-    return parse_text(value, column.stored_type) if from_type == "string" else value.try_cast(column.stored_type)
+    if from_type == "string":
+        return parse_text(value, column.stored_type, known_to_fit)
+    return value.try_cast(column.stored_type)
 
 
 def conversion_fault(value: Column, result: Column, from_type: str, column: ColumnSpec) -> Column:

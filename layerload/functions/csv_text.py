@@ -6,6 +6,8 @@ tell a bare empty field (null) from ``""`` (empty text).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,19 +32,19 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def split_record(record: Column, fields: int) -> Column:
-    """The values of a record, with null for a bare empty field; null as a whole unless it has that many ``fields``.
+def is_plain(record: Column, syntax: Sequence[str | None]) -> Column:
+    """Whether a record is one bare, non-empty field per entry of ``syntax``, each fitting its pattern if it has one."""
+    return record.rlike(r"\A" + ",".join(f"(?:{pattern or _PLAIN_FIELD})" for pattern in syntax) + r"\z")
 
-    The usual record has neither quotes nor empty fields and needs only a plain split.
-    """
 
-    def consists_of(field: str) -> Column:
-        return record.rlike(rf"\A{field}(?:,{field}){{{fields - 1}}}+\z")
+def split_record(record: Column, fields: int, plain: Column) -> Column:
+    """The values of a record, with null for a bare empty field; null as a whole unless it has that many ``fields``.
 
+    The usual record is ``plain``, as told by ``is_plain``, and needs no more than a split at its commas.
+    """
+    has_all_fields = record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields - 1}}}+\z")
     as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return F.when(consists_of(_PLAIN_FIELD), F.split(record, ",")).when(
-        consists_of(_FIELD), F.transform(as_written, _unquoted)
-    )
+    return F.when(plain, F.split(record, ",")).when(has_all_fields, F.transform(as_written, _unquoted))
 
 
 def quote(text: Column) -> Column:

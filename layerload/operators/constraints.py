@@ -16,16 +16,18 @@ from layerload.schema import TableSpec, quoted
 FAULTS = "faults"
 
 
-def conform(frame: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+def conform(
+    frame: DataFrame, spec: TableSpec, keep: Sequence[str] = (), known_to_fit: Column | None = None
+) -> DataFrame:
     """Convert columns, matched by name, to their declared types.
 
     Returns the ``keep`` columns, the converted columns (null where a value does not fit) and ``faults``, a struct
-    that names each column's fault or holds null for it.
+    that names each column's fault or holds null for it. ``known_to_fit`` marks rows whose syntax is checked already.
     """
     types = dict(frame.dtypes)
     given = {column.name: F.col(quoted(column.name)) for column in spec.columns}
     slots = {column.name: f"_converted_{number}" for number, column in enumerate(spec.columns)}
-    results = [converted(given[c.name], types[c.name], c).alias(slots[c.name]) for c in spec.columns]
+    results = [converted(given[c.name], types[c.name], c, known_to_fit).alias(slots[c.name]) for c in spec.columns]
     faults = [
         conversion_fault(given[c.name], F.col(slots[c.name]), types[c.name], c).alias(c.name) for c in spec.columns
     ]

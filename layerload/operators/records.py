@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerload.functions.conversion import converted
-from layerload.functions.csv_text import split_record
+from layerload.functions.conversion import converted, syntax_of
+from layerload.functions.csv_text import is_plain, split_record
 from layerload.functions.evaluation import all_once, once
 from layerload.operators.constraints import FAULTS, conform, fault_summary
 from layerload.schema import TableSpec, quoted
@@ -21,17 +21,23 @@ MALFORMED = "*:malformed"
 LOADED, INVALID, REPEATED_KEY = "loaded", "invalid", "repeated_key"
 
 
-def split_fields(records: DataFrame, names: Sequence[str]) -> DataFrame:
+def split_fields(records: DataFrame, names: Sequence[str], plain: Column | None = None) -> DataFrame:
     """Add one text column per name and ``well_formed``. A malformed record has null in every field."""
-    fields = F.col("_fields")
+    text, fields = F.col("csv_text"), F.col("_fields")
+    plain = is_plain(text, [None] * len(names)) if plain is None else plain
     values = [F.get(fields, position).alias(name) for position, name in enumerate(names)]
-    split = records.withColumn("_fields", once(split_record(F.col("csv_text"), len(names))))
+    split = records.withColumn("_fields", once(split_record(text, len(names), plain)))
     return split.select(*records.columns, fields.isNotNull().alias("well_formed"), *values)
 
 
 def validate_records(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the typed columns and ``reason``, which is null for a valid record and otherwise lists its faults."""
-    conformed = conform(split_fields(records, spec.names), spec, keep=[*records.columns, "well_formed"])
+    """Add the typed columns and ``reason``, which is null for a valid record and otherwise lists its faults.
+
+    One pattern settles the quoting and syntax of the usual record. Only the others are examined field by field.
+    """
+    flagged = records.withColumn("_plain", is_plain(F.col("csv_text"), list(map(syntax_of, spec.types.values()))))
+    plain = F.col("_plain")
+    conformed = conform(split_fields(flagged, spec.names, plain), spec, [*records.columns, "well_formed"], plain)
     summary = F.when(F.col("well_formed"), fault_summary(spec)).otherwise(MALFORMED)
     validated = all_once(conformed.withColumn("reason", summary).drop(FAULTS, "well_formed"))
     return validated.withColumn("reason", F.when(F.col("reason") != "", F.col("reason")))
