@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from layerload.schema import quoted
 from layerload.session import materialize, temporary_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -78,4 +79,4 @@ def with_total_before(
     stripes = totals.withColumn(before, F.sum(before).over(Window.partitionBy(*group).orderBy(stripe)) - F.col(before))
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = frame.withColumn(name, F.sum(amount).over(so_far) - amount)
-    return within.join(stripes, keys).withColumn(name, F.col(name) + F.col(before)).drop(before)
+    return within.join(stripes, keys).withColumn(name, F.col(name) + F.col(before)).select(*map(quoted, within.columns))
