@@ -21,9 +21,9 @@ from layerload.operators.joins import lookup_join
 from layerload.operators.sizing import measured
 
 
-def _distinct_texts(frame: DataFrame, column: str) -> DataFrame:
+def _distinct_texts(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Dates repeat a great deal, so each spelling is counted first and examined once."""
-    return frame.dropna(subset=[column]).groupBy(F.col(column).alias("date_text")).agg(F.count("*").alias("rows"))
+    return frame.dropna(subset=[column]).groupBy(*by, F.col(column).alias("date_text")).agg(F.count("*").alias("rows"))
 
 
 def date_spellings(frame: DataFrame, column: str, formats: Sequence[str] = DEFAULT_FORMATS) -> DataFrame:
@@ -59,7 +59,7 @@ def resolve_by_habit(frame: DataFrame, column: str, group: str) -> DataFrame:
 
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 _PART = rf"([0-9]{{4}}|[0-9]{{1,2}}|(?:{'|'.join(_MONTHS)})[a-z]{{0,6}})(?:st|nd|rd|th)?"
-_SEPARATOR = r"([-/.,] ?| )"
+_SEPARATOR = r"([-/.,年月] ?| of | |(?<=[0-9])(?=[a-z])|(?<=[a-z])(?=[0-9]))"
 _SEPARATED = rf"(?i)(?<![0-9a-z]){_PART}{_SEPARATOR}{_PART}{_SEPARATOR}{_PART}(?![0-9:])"
 _COMPACT_YEAR_FIRST = r"(?<![0-9])((?:19|20)[0-9]{2})()(0[1-9]|1[0-2])()([0-9]{2})(?![0-9])"
 _COMPACT_YEAR_LAST = r"(?<![0-9])([0-9]{2})()([0-9]{2})()((?:19|20)[0-9]{2})(?![0-9])"
@@ -96,17 +96,9 @@ def _spelled(parts: Sequence[Column]) -> Column:
     return F.concat(parts[0], F.col("pieces")[1], parts[1], F.col("pieces")[3], parts[2])
 
 
-def guess_dates(frame: DataFrame, column: str, min_support: float = 0.02) -> DataFrame:
-    """Read every distinct date text without being given formats.
-
-    Texts with the same layout, such as two short numbers and a year between slashes, pool their evidence: a row
-    that is a real day in only one order votes for that order. A text takes the order with the most votes among
-    those that fit it, and ``confidence`` is the share of those votes that leads to the same day. An order with less
-    than ``min_support`` of its layout's votes is taken for a typing error and not used. Month names, two-digit
-    years, dates without separators and words around a date are understood.
-    """
+def _readings(texts: DataFrame) -> DataFrame:
+    """Add each text's ``layout``, and the ``days`` and ``formats`` that it has in each of the orders."""
     parts = [F.col(f"part{position}") for position in range(3)]
-    days, votes = F.col("days"), F.col("votes")
 
     def day_in(order: str) -> Column:
         year, month, day = (parts[order.index(role)][role].cast("string") for role in "yMd")
@@ -116,44 +108,59 @@ def guess_dates(frame: DataFrame, column: str, min_support: float = 0.02) -> Dat
         letters = ["yy" if role == "y" else role for role in order]
         return _spelled([F.replace(part["shape"], F.lit("#"), F.lit(each)) for part, each in zip(parts, letters)])
 
-    texts = measured(
-        _distinct_texts(frame, column)
-        .withColumn("pieces", once(_pieces(F.col("date_text"))))
+    return (
+        texts.withColumn("pieces", once(_pieces(F.col("date_text"))))
         .withColumn("parts", once(F.transform(F.col("pieces"), _meanings)))
         .withColumns({f"part{position}": F.col("parts")[2 * position] for position in range(3)})
         .select(
-            "date_text",
-            "rows",
+            *texts.columns,
             _spelled([part["shape"] for part in parts]).alias("layout"),
             F.array(*map(day_in, _ORDERS)).alias("days"),
             F.array(*map(format_of, _ORDERS)).alias("formats"),
         )
     )
 
-    decisive = texts.where(F.size(F.array_compact(days)) == 1)
+
+def _with_votes(texts: DataFrame, voters: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Add, for each order, how many rows of a text's group are a real day in that order alone."""
+    days = F.col("days")
     tallies = [F.sum(F.when(days[n].isNotNull(), F.col("rows")).otherwise(0)) for n in range(len(_ORDERS))]
-    evidence = decisive.groupBy("layout").agg(F.array(*tallies).alias("votes"), F.sum("rows").alias("all_votes"))
+    votes = voters.where(F.size(F.array_compact(days)) == 1).groupBy(*by).agg(F.array(*tallies).alias(name))
+    voted = lookup_join(texts, measured(votes), by, "left", nulls_match=False)
+    return voted.withColumn(name, F.coalesce(name, F.lit([0] * len(_ORDERS))))
+
 
-    def candidate(day: Column, n: Column) -> Column:
-        tally = F.coalesce(votes[n], F.lit(0)).alias("votes")
-        return F.struct(tally, (-n).alias("priority"), day.alias("day"), F.col("formats")[n].alias("format"))
+def guess_dates(frame: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """Read every distinct date text of each writer, told apart by the columns ``by``, without being given formats.
 
-    def plausible(option: Column) -> Column:
-        return option["day"].isNotNull() & (option["votes"] >= F.coalesce(F.col("all_votes"), F.lit(0)) * min_support)
+    Texts with the same layout, such as two short numbers and a year between slashes, pool their evidence: a row
+    that is a real day in only one order votes for that order. Of the orders that fit a text, it takes the one with the
+    most votes from its own writer or, where those do not decide, from all. ``confidence`` is the share of the votes
+    that leads to the same day, so a date that only a rare order can read gets its day with a low confidence. Month
+    names, two-digit years, dates without separators and words around a date are understood.
+    """
+    texts = measured(_readings(_distinct_texts(frame, column, by)))
+    voted = _with_votes(_with_votes(texts, texts, ["layout"], "all_votes"), texts, [*by, "layout"], "own_votes")
 
-    def weight(options: Column) -> Column:
-        return F.aggregate(options, F.lit(0.0), lambda total, option: total + option["votes"] + 1)
+    def option(day: Column, n: Column) -> Column:
+        votes = (F.col(name)[n].alias(name) for name in ("own_votes", "all_votes"))
+        return F.struct(*votes, (-n).alias("priority"), day.alias("day"), F.col("formats")[n].alias("format"))
+
+    def total(votes: Column) -> Column:
+        return F.aggregate(votes, F.lit(0.0), lambda so_far, tally: so_far + tally)
 
     options, best = F.col("options"), F.array_max("options")
-    agreeing = F.filter(options, lambda option: option["day"] == best["day"])
-    return (
-        lookup_join(texts, evidence, ["layout"], "left", nulls_match=False)
-        .withColumn("options", F.filter(F.transform(days, candidate), plausible))
-        .select(
-            "date_text",
-            best["format"].alias("guessed_format"),
-            best["day"].alias("parsed_date"),
-            F.try_divide(weight(agreeing), weight(options)).alias("confidence"),
-            "rows",
-        )
+    agreeing = F.filter(options, lambda each: each["day"] == best["day"])
+    own_share, common_share = (
+        (total(agreeing[name]) + F.size(agreeing)) / (total(F.col(name)) + F.size(options))
+        for name in ("own_votes", "all_votes")
+    )
+    fitting = F.filter(F.transform("days", option), lambda each: each["day"].isNotNull())
+    return voted.withColumn("options", fitting).select(
+        *by,
+        "date_text",
+        best["format"].alias("guessed_format"),
+        best["day"].alias("parsed_date"),
+        F.when(best["own_votes"] > 0, own_share).when(best.isNotNull(), common_share).alias("confidence"),
+        "rows",
     )

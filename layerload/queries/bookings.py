@@ -91,9 +91,12 @@ def normalize_booking_dates(spark: SparkSession, data_dir: str, formats: Sequenc
     return spellings.withColumnRenamed("rows", "bookings")
 
 
-def guess_booking_date_format(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read each date text by a format guessed from the data, with the confidence of the guess."""
-    guesses = date_reading.guess_dates(with_nulls(table(spark, data_dir, "booking")), "booking_date")
+def guess_booking_date_format(spark: SparkSession, data_dir: str, name: str = "booking") -> DataFrame:
+    """Read each hotel's date texts by formats guessed from the data, with the confidence of each guess.
+
+    ``name`` may be any table with hotels and booking dates, such as ``partner_booking``.
+    """
+    guesses = date_reading.guess_dates(with_nulls(table(spark, data_dir, name)), "booking_date", by=["hotel_id"])
     return guesses.withColumnRenamed("rows", "bookings")
 
 

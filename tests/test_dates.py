@@ -1,5 +1,6 @@
 """Reading date text by given formats and by guessing."""
 
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
@@ -56,16 +57,29 @@ def test_a_guess_states_its_format_and_confidence(spark):
     guesses = guessed(spark, texts + ["2020-01-25"] * 99 + ["2020-25-01", None])
     found = {text: tuple(guess)[1:4] for text, guess in guesses.items()}
     assert found["1/2/2020"] == ("d/M/yyyy", date(2020, 2, 1), 0.75)
-    assert found["1/25/2020"] == ("M/d/yyyy", date(2020, 1, 25), 1.0)
+    assert found["1/25/2020"] == ("M/d/yyyy", date(2020, 1, 25), 25 / 99)
     assert found["2/2/2020"] == ("d/M/yyyy", date(2020, 2, 2), 1.0)
     assert found["1.2.2020"] == ("M.d.yyyy", date(2020, 1, 2), 0.5)
-    assert found["soon"] == found["30/2/2020"] == found["2020-25-01"] == (None, None, None)
+    assert found["2020-25-01"] == ("yyyy-d-M", date(2020, 1, 25), 2 / 101)
+    assert found["soon"] == found["30/2/2020"] == (None, None, None)
+
+
+def test_each_hotel_is_read_by_its_own_habit_or_else_by_the_common_one(spark):
+    truth = {(1, f"{day:%d/%m/%Y}"): day for day in DAYS} | {(2, f"{day:%m/%d/%Y}"): day for day in DAYS[:20]}
+    truth |= {(hotel, "03/04/2021"): date(2021, 4, 3) for hotel in (3, None)}
+    dates = frame(spark, truth, TableSpec((ColumnSpec("hotel", "int"), *TEXT.columns)))
+    assert {row[:2]: row.parsed_date for row in guess_dates(dates, "text", by=["hotel"]).collect()} == truth
+
+
+def test_nearly_all_dates_of_partner_sites_are_read(spark, larger_sample_dir):
+    guesses = guess_booking_date_format(spark, larger_sample_dir, "partner_booking").collect()
+    assert sum(row.bookings for row in guesses if row.parsed_date) > 0.97 * sum(row.bookings for row in guesses)
 
 
 def test_guessing_agrees_with_the_known_formats_wherever_those_leave_no_doubt(spark, larger_sample_dir):
-    guesses = {row.date_text: row for row in guess_booking_date_format(spark, larger_sample_dir).collect()}
-    known = normalize_booking_dates(spark, larger_sample_dir).collect()
-    assert {row.date_text: row.bookings for row in known} == {text: row.bookings for text, row in guesses.items()}
-    clear = [row for row in known if row.parsed_date and not row.ambiguous]
-    assert clear
-    assert all(guesses[row.date_text].parsed_date == row.parsed_date for row in clear)
+    known = {row.date_text: row for row in normalize_booking_dates(spark, larger_sample_dir).collect()}
+    clear, bookings = {text for text, row in known.items() if row.parsed_date and not row.ambiguous}, Counter()
+    for guess in guess_booking_date_format(spark, larger_sample_dir).collect():
+        bookings[guess.date_text] += guess.bookings
+        assert guess.date_text not in clear or guess.parsed_date == known[guess.date_text].parsed_date
+    assert clear and bookings == {text: row.bookings for text, row in known.items()}
