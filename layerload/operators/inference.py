@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from layerload.functions.conversion import is_number, parse_text
 from layerload.functions.values import null_if_missing
 from layerload.schema import INTEGER_TYPES, quoted
+from layerload.session import materialize
 
 # The spellings of a missing value that are usual in undeclared CSV files.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
@@ -28,17 +29,13 @@ def _width(text: Column, markers: Collection[str], non_finite: bool) -> Column:
 
 
 def infer_types(
-    texts: DataFrame,
-    names: Sequence[str],
-    by: Sequence[str] = (),
-    markers: Collection[str] = MISSING_MARKERS,
-    non_finite: bool = False,
+    texts: DataFrame, names: Sequence[str], by: Sequence[str] = (), markers: Collection[str] = MISSING_MARKERS
 ) -> DataFrame:
     """One row per group and named column: ``inferred_type``, ``present_values`` and ``missing_values``.
 
-    Outer spaces are ignored. With ``non_finite``, spelled-out infinities count as numbers.
+    Outer spaces are ignored, and spelled-out infinities are text.
     """
-    widths = [_width(F.col(quoted(name)), markers, non_finite).alias(f"_{n}") for n, name in enumerate(names)]
+    widths = [_width(F.col(quoted(name)), markers, non_finite=False).alias(f"_{n}") for n, name in enumerate(names)]
     lines = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -63,15 +60,23 @@ def with_inferred_types(
 ) -> DataFrame:
     """Cast text columns to their inferred types, with null for the ``markers``.
 
+    The text is evaluated once: it is stored as Parquet, and the types are gathered during that write.
+
     ``expected`` types settle what the values cannot. A column expected as ``string`` stays text even if it looks
     numeric, as a name like ``007`` does, and a column without any value takes its expected type.
     """
-    expected = expected or {}
-    types = dict.fromkeys(texts.columns, "string")
-    open_names = [name for name in texts.columns if expected.get(name) != "string"]
-    if open_names:
-        for line in infer_types(texts, open_names, markers=markers, non_finite=True).collect():
-            fallback = expected.get(line.column_name, line.inferred_type)
-            types[line.column_name] = line.inferred_type if line.present_values else fallback
-    present = {name: null_if_missing(F.col(quoted(name)), "string", markers) for name in types}
-    return texts.select(*(present[name].try_cast(types[name]).alias(name) for name in types))
+    expected, observation = expected or {}, Observation()
+    widths = {
+        f"_width{number}": _width(F.col(quoted(name)), markers, non_finite=True)
+        for number, name in enumerate(texts.columns)
+        if expected.get(name) != "string"
+    }
+    measured = texts.withColumns(widths).observe(observation, F.count("*"), *(F.max(n).alias(n) for n in widths))
+    stored, widest = materialize(measured.drop(*widths)), observation.get
+
+    def typed(number: int, name: str) -> Column:
+        width = widest.get(f"_width{number}")
+        stored_type = expected.get(name, _WITHOUT_VALUES) if width is None else _WIDENING[width]
+        return null_if_missing(F.col(quoted(name)), "string", markers).try_cast(stored_type).alias(name)
+
+    return stored.select(*(typed(number, name) for number, name in enumerate(texts.columns)))
