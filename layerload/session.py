@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +40,18 @@ def is_single_process(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='layerload-')}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_single_process(spark):
         raise LayerloadError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="layerload-"))
-    return spark.sparkContext.getCheckpointDir()
+    return _local_folder()
 
 
 def scratch_folder(spark: SparkSession) -> str:
