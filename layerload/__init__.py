@@ -3,7 +3,7 @@
 from layerload.functions.times import TimeWindow
 from layerload.plans.booking_job import BookingFiles, BookingJob
 from layerload.plans.table_merges import merge_into
-from layerload.plans.warehouse_load import WarehouseLoad
+from layerload.plans.warehouse_load import SourceTable, WarehouseLoad
 from layerload.schema import ColumnSpec, TableSpec
 from layerload.session import build_session
 from layerload.sources.database import Database
@@ -11,7 +11,7 @@ from layerload.sources.extracts import ExtractArea
 from layerload.sources.parquet_folder import ParquetFolder
 from layerload.sources.warehouse import Warehouse
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "BookingFiles",
@@ -20,6 +20,7 @@ __all__ = [
     "Database",
     "ExtractArea",
     "ParquetFolder",
+    "SourceTable",
     "TableSpec",
     "TimeWindow",
     "Warehouse",

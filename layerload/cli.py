@@ -19,7 +19,7 @@ from layerload.plans.booking_job import BookingFiles, BookingJob
 from layerload.plans.deliveries import load_file
 from layerload.plans.inventory import row_counts
 from layerload.plans.table_writes import compact_table
-from layerload.plans.warehouse_load import ALL_STEPS, WarehouseLoad
+from layerload.plans.warehouse_load import ACTORS, RETRY_WAIT_SECONDS, WarehouseLoad, payments_of
 from layerload.queries import audits, bookings, databases, estimates, exports, landing, loads, merges, streams
 from layerload.session import build_session
 from layerload.sources.csv_records import read_deliveries
@@ -69,7 +69,8 @@ def _provision(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export, land and stage the actors and one window of payments."""
     window = TimeWindow.month(args.month.year, args.month.month) if args.month else TimeWindow(*args.between)
-    load = WarehouseLoad(_source(spark, args.source), Warehouse(spark, args.warehouse), window, args.run_id)
+    source, warehouse = _source(spark, args.source), Warehouse(spark, args.warehouse)
+    load = WarehouseLoad(source, warehouse, [ACTORS, payments_of(window)], args.run_id or str(window), args.retry_wait)
     outcome = load.run(args.steps)
     if load.warehouse.tables:
         load.report().show(truncate=False)
@@ -103,7 +104,7 @@ def _deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current as files arrive in a folder of Parquet tables."""
     source, warehouse = ParquetFolder(spark, args.data_dir), Warehouse(spark, args.warehouse)
-    start_job(args.job, source, warehouse, args.every).awaitTermination()
+    start_job(args.job, source, warehouse, args.every, args.files_per_batch).awaitTermination()
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -120,6 +121,13 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"exported {counts.exported_rows} of {counts.source_rows} rows to {extracts.current(args.table).folder}")
 
 
+def _dump(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Dump a table of the configured database to CSV files that other tools can read by a fixed name."""
+    extracts, conditions = ExtractArea(spark, args.folder), {args.table: args.where}
+    dump = transfers.extract_tables(extracts, _database(spark), conditions, args.database, args.schema)[args.table]
+    print(f"dumped {dump.records} rows to {dump.folder}")
+
+
 def _bookings(spark: SparkSession, args: argparse.Namespace) -> None:
     """Transform the booking files and replace the booking table."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -160,15 +168,17 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"rewrote {compact_table(Warehouse(spark, args.warehouse), args.table).rows} rows")
 
 
-def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Undo everything after a version."""
-    Warehouse(spark, args.warehouse).restore(args.version)
+def _extracts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the folder that holds each extract's current files."""
+    extracts = ExtractArea.of(Warehouse(spark, args.warehouse))
+    for name in extracts.names():
+        print(f"{name}\t{extracts.current(name).folder}")
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that a retention job may remove."""
     warehouse = Warehouse(spark, args.warehouse)
-    for folder in warehouse.unused_folders(args.keep_versions) + ExtractArea.of(warehouse).unused_folders():
+    for folder in warehouse.unused_folders() + ExtractArea.of(warehouse).unused_folders():
         print(folder)
 
 
@@ -191,7 +201,8 @@ def _parser() -> argparse.ArgumentParser:
     window = load.add_mutually_exclusive_group(required=True)
     window.add_argument("--month", type=_month, metavar="YYYY-MM")
     window.add_argument("--between", type=datetime.fromisoformat, nargs=2, metavar=("START", "END"))
-    load.add_argument("--steps", nargs="+", choices=ALL_STEPS, default=ALL_STEPS, metavar="STEP", help="%(choices)s")
+    load.add_argument("--steps", nargs="+", metavar="STEP", help="only these, such as export_actor or upsert_payment")
+    load.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, help="seconds before a step's retry")
     load.add_argument("--run-id", help="defaults to the window; give a new one to load a window again")
 
     backfill = command(_backfill, "warehouse", "source")
@@ -202,6 +213,12 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream, "warehouse", "data_dir")
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("--every", help="such as '5 minutes'; omit to take what has arrived and stop")
+    stream.add_argument("--files-per-batch", type=int, help="work a backlog off in micro-batches of this many files")
+
+    dump = command(_dump, "folder", "table")
+    dump.add_argument("--where", help="a condition in the database's own SQL")
+    dump.add_argument("--database", default="rentals", help="the first part of the extract's name")
+    dump.add_argument("--schema", default="public", help="the second part of the extract's name")
 
     command(_replay, "warehouse", "data_dir")
     command(_deliveries, "warehouse", "folder")
@@ -222,8 +239,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_status, "warehouse")
     command(_compact, "warehouse", "table")
-    command(_restore, "warehouse").add_argument("version", type=int)
-    command(_unused, "warehouse").add_argument("--keep-versions", type=int, default=1)
+    command(_extracts, "warehouse")
+    command(_unused, "warehouse")
     return parser
 
 

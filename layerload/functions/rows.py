@@ -29,6 +29,11 @@ def differing_columns(old: Column, new: Column, names: Sequence[str]) -> Column:
     return F.array_remove(F.array(*(F.when(old[n].eqNullSafe(new[n]), "").otherwise(n) for n in names)), "")
 
 
+def changed_columns(old: Column, new: Column, names: Sequence[str]) -> Column:
+    """The same, but none if either version is absent."""
+    return F.when(old != new, differing_columns(old, new, names)).otherwise(F.array())
+
+
 def first_difference(old: Column, new: Column, names: Sequence[str]) -> Column:
     """The name of the first column that differs; null if none does."""
     return F.coalesce(*_names_if_different(old, new, names))

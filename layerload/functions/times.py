@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +51,14 @@ def month_of(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def in_months(time: Column, months: Iterable[str]) -> Column:
+    """Whether a time lies in one of the months with these first days, as ranges that Parquet's statistics can use."""
+    starts = {12 * day.year + day.month - 1 for day in map(date.fromisoformat, months)}
+    ends = {number + 1 for number in starts}
+    bounds = ([f"{n // 12:04d}-{n % 12 + 1:02d}-01" for n in sorted(edges)] for edges in (starts - ends, ends - starts))
+    return reduce(operator.or_, ((time >= low) & (time < high) for low, high in zip(*bounds, strict=True)), F.lit(False))
+
+
 def monthly_windows_of(time: Column) -> Column:
     """The first days of the monthly windows that hold a time: two if it is a month's first midnight, else one."""
     month = month_of(time)

@@ -137,7 +137,11 @@ def plan_sync(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataF
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], rank: Rank) -> DataFrame:
-    """Keep each key's highest-ranking row. Every task reduces its own rows first, so a hot key does no harm."""
-    version = F.col("version")
-    newest = packed(rows, key, "version").groupBy(*key).agg(F.max_by(version, rank(version)).alias("version"))
-    return newest.select(*key, "version.*").select(*rows.columns)
+    """Keep each key's highest-ranking row, where rows of equal key and rank are copies.
+
+    Every task reduces its own rows first, so a hot key does no harm. Taken column by column, with a numeric rank,
+    that needs no sort.
+    """
+    names = value_names(rows, key)
+    ranked = rows.withColumn("_rank", rank(F.struct(*names)))
+    return ranked.groupBy(*key).agg(*(F.max_by(name, "_rank").alias(name) for name in names)).select(*rows.columns)

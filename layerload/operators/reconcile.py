@@ -4,18 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from layerload.functions.rows import count_differences, differing_columns
+from layerload.functions.rows import changed_columns, count_differences
 from layerload.functions.times import month_of
 from layerload.functions.values import exact_total
-from layerload.operators.merge import SYNC_WHOLE_ROWS, align, resolve, value_names
-
-
-def _changed_columns(table: DataFrame, key: Sequence[str]) -> Column:
-    old, new = F.col("old"), F.col("new")
-    return F.when(old != new, differing_columns(old, new, value_names(table, key))).otherwise(F.array())
+from layerload.operators.merge import align, value_names
 
 
 def differences(source: DataFrame, stage: DataFrame, key: Sequence[str], amount: str) -> DataFrame:
@@ -25,20 +20,13 @@ def differences(source: DataFrame, stage: DataFrame, key: Sequence[str], amount:
     """
     old, new = F.col("old"), F.col("new")
     status = F.when(old.isNull(), "missing_in_stage").when(new.isNull(), "deleted_at_source").otherwise("changed")
-    changed = _changed_columns(stage, key)
+    changed = changed_columns(old, new, value_names(stage, key))
     zero = F.lit(0).cast(stage.schema[amount].dataType)
     gap = F.coalesce(new[amount], zero) - F.coalesce(old[amount], zero)
     unequal = align(stage, source, key).where(~old.eqNullSafe(new))
     return unequal.select(*key, status.alias("status"), changed.alias("changed_columns"), gap.alias("amount_gap"))
 
 
-def version_changes(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows that differ between two versions of a table: their last values, ``action`` and ``changed_columns``."""
-    old, new = F.col("old"), F.col("new")
-    changes = resolve(before, after, key, SYNC_WHOLE_ROWS, changes_only=True).withColumn("last", F.coalesce(new, old))
-    return changes.select(*key, "last.*", "action", _changed_columns(before, key).alias("changed_columns"))
-
-
 def daily_control_totals(source: DataFrame, stage: DataFrame, time: str, amount: str, day: str = "day") -> DataFrame:
     """Row counts and exact sums of both sides per calendar day, and whether they are ``balanced``.
 

@@ -27,11 +27,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _broadcast_limit(frame)
 
 
-def broadcast_if_few(keys: DataFrame, counted_rows: int) -> DataFrame:
-    """Broadcast integer keys whose exact number, which the optimizer does not know, keeps them within the limit."""
+def most_broadcast_keys(keys: DataFrame) -> int:
+    """How many rows of integer keys stay within the broadcast limit; none if their width is unknown."""
     fixed_width = all(stored in INTEGER_TYPES for _, stored in keys.dtypes)
-    size = counted_rows * 8 * (len(keys.columns) + 1)
-    return F.broadcast(keys) if fixed_width and size <= _broadcast_limit(keys) else keys
+    return max(_broadcast_limit(keys), 0) // (8 * (len(keys.columns) + 1)) if fixed_width else 0
+
+
+def bucket_count(month: DataFrame) -> int:
+    """Key buckets for a table with such months: one per GB, at least one per core, and no more than Spark allows."""
+    spark = month.sparkSession
+    wanted = max(estimated_bytes(month) >> 30, spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
 
 def measured(frame: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ loads. A group is published together with the list of its loads, so a restart ap
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from itertools import batched
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from layerload.functions.times import TimeWindow, month_starts, monthly_windows_of
 from layerload.model import BATCH, FACT, LANDING_PAYMENT
 from layerload.operators.constraints import require_key
-from layerload.operators.joins import possible_matches
+from layerload.operators.history import possible_matches
 from layerload.operators.load_sequence import (
     UPSERT_VERSIONS,
     batch_versions,
@@ -28,7 +28,7 @@ from layerload.operators.load_sequence import (
     repeated_arrivals,
 )
 from layerload.operators.merge import UPSERT_WHOLE_ROWS
-from layerload.plans.deliveries import Delivery, inspect_deliveries
+from layerload.plans.deliveries import Delivery, in_layout, inspect_deliveries
 from layerload.plans.table_merges import merge_into, merge_tables
 from layerload.plans.table_writes import replace_table
 from layerload.session import materialize, temporary_folder
@@ -109,10 +109,12 @@ def replay_extracts(
     return apply_loads(warehouse, job, order, arrivals_of, loads_per_pass)
 
 
-def stage_deliveries(warehouse: Warehouse, records: DataFrame, job: str = "deliveries") -> list[Delivery]:
+def stage_deliveries(
+    warehouse: Warehouse, records: DataFrame, sent: Mapping[int, int] | None = None, job: str = "deliveries"
+) -> list[Delivery]:
     """Take raw deliveries through the checks, landing and both merges. A rejected one is reported and skipped."""
     waiting = records.where(~F.col("delivery_no").isin([int(number) for number in warehouse.mark(job, [])]))
-    deliveries = inspect_deliveries(warehouse, LANDING_PAYMENT, waiting)
+    deliveries = inspect_deliveries(warehouse, LANDING_PAYMENT, waiting, sent)
     for delivery in deliveries:
         delivery.report(LANDING_PAYMENT)
     sound = {delivery.number: delivery.segment for delivery in deliveries if delivery.accepted}
@@ -126,7 +128,7 @@ def stage_deliveries(warehouse: Warehouse, records: DataFrame, job: str = "deliv
         return gathered_arrivals(reduce(DataFrame.union, parts), spec.key, spec.value_names)
 
     if sound:
-        warehouse.publish(LANDING_PAYMENT, [sound[max(sound)]])
+        warehouse.publish(LANDING_PAYMENT, in_layout(warehouse, LANDING_PAYMENT, sound[max(sound)]))
         apply_loads(warehouse, job, list(sound), arrivals_of)
     return deliveries
 

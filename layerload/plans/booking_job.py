@@ -28,11 +28,15 @@ UNREADABLE = "bookings_with_unreadable_dates"
 
 @dataclass(frozen=True)
 class BookingFiles:
-    """Where the three headed CSV inputs are. Each may be a file or a folder of part files."""
+    """Where the three headed CSV inputs are. Each may be a file or a folder of part files.
+
+    Set ``split_files`` for very large single files; see ``read_fields``.
+    """
 
     bookings: str
     clients: str
     hotels: str
+    split_files: bool = False
 
 
 class BookingJob:
@@ -42,8 +46,8 @@ class BookingJob:
         self.extracts = extracts
         self.rules = rules
 
-    def _read(self, path: str, expected: TableSpec) -> DataFrame:
-        return read_inferred(self.extracts.spark, path, expected.types, self.rules.missing)
+    def _read(self, path: str, expected: TableSpec, split_files: bool = False) -> DataFrame:
+        return read_inferred(self.extracts.spark, path, expected.types, self.rules.missing, split_files=split_files)
 
     def transform(self, inputs: BookingFiles, strict: bool = False) -> Extract:
         """Write the enriched records as the new processed extract, and those with unreadable dates beside it.
@@ -53,7 +57,7 @@ class BookingJob:
         """
         spark = self.extracts.spark
         given = ((inputs.bookings, BOOKING), (inputs.clients, CLIENT), (inputs.hotels, HOTEL))
-        frames = concurrently(spark, *(partial(self._read, path, expected) for path, expected in given))
+        frames = concurrently(spark, *(partial(self._read, *each, inputs.split_files) for each in given))
         records, counted = booking_records(BookingInputs(*frames), self.rules), Observation()
         observed = records.observe(counted, F.count_if(~F.col("readable")).alias("unreadable"))
         folder = self.extracts.new_folder(PROCESSED)

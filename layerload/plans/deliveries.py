@@ -1,12 +1,15 @@
 """Landing raw CSV deliveries: all or nothing, or with a quarantine.
 
 ``records`` has ``delivery_no`` and ``csv_text``, whether it comes from files or from an archive table. However many
-deliveries are waiting, they are parsed in one job and checked in a second. Accepting one only publishes its folder.
+deliveries are waiting, they are parsed in one job and checked in a second. Accepting one only publishes its folder,
+unless the table is stored by month or in buckets.
 """
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from layerload.functions.values import exact_total
 from layerload.operators.records import first_valid_records, refused_records, validate_records
-from layerload.plans.table_writes import known_keys, refuse_violations
+from layerload.plans.table_writes import arranged_for, refuse_violations, write_in_layout
 from layerload.schema import ColumnSpec, TableSpec
 from layerload.sources import files
 from layerload.sources.csv_records import read_records
@@ -34,6 +37,7 @@ class Delivery:
     invalid_records: int
     repeated_keys: int
     amount_total: Decimal
+    miscounted_records: int = 0
     known_keys: int = 0
 
     @property
@@ -41,6 +45,7 @@ class Delivery:
         counts = {
             "invalid records": self.invalid_records,
             "repeated keys": self.repeated_keys,
+            "records more or fewer than were sent": self.miscounted_records,
             "keys already stored": self.known_keys,
         }
         return {fault: count for fault, count in counts.items() if count}
@@ -70,9 +75,16 @@ def _total_of(amount: str | None) -> Column:
 
 
 def inspect_deliveries(
-    warehouse: Warehouse, table: str, records: DataFrame, amount: str | None = None
+    warehouse: Warehouse,
+    table: str,
+    records: DataFrame,
+    sent: Mapping[int, int] | None = None,
+    amount: str | None = None,
 ) -> list[Delivery]:
-    """Convert and check every delivery for a table, in ascending order. ``amount`` names a column to total."""
+    """Convert and check every delivery for a table, in ascending order.
+
+    ``sent`` says how many records each delivery should have, where that is known. ``amount`` names a column to total.
+    """
     spec, folder = warehouse.spec(table), warehouse.new_folder(table)
     validated = validate_records(records.select("delivery_no", "csv_text"), spec).drop("csv_text")
     validated.write.partitionBy("delivery_no").parquet(folder)
@@ -87,45 +99,84 @@ def inspect_deliveries(
     per_delivery = per_key.groupBy("delivery_no").agg(
         F.sum("records"), F.sum("invalid"), F.count_if(repeated), exact_total(F.col("amount"))
     )
+    sent = sent or {}
+    found = dict.fromkeys(sent, (0, 0, 0, Decimal(0))) | {row[0]: row[1:] for row in per_delivery.collect()}
     return [
-        Delivery(number, Segment(f"{folder}/delivery_no={number}"), *findings)
-        for number, *findings in sorted(per_delivery.collect())
+        Delivery(number, Segment(f"{folder}/delivery_no={number}"), read, *findings, abs(sent.get(number, read) - read))
+        for number, (read, *findings) in sorted(found.items())
     ]
 
 
+def in_layout(warehouse: Warehouse, table: str, accepted: Segment) -> list[Segment]:
+    """An accepted delivery's rows as the table stores them: in its months and buckets, if it has any."""
+    spec = warehouse.spec(table)
+    if not (spec.monthly_by or spec.buckets):
+        return [accepted]
+    rows = arranged_for(warehouse.read_segments([accepted], spec), spec)
+    return write_in_layout(rows, warehouse.new_folder(table), spec)
+
+
 def _row_count(warehouse: Warehouse, table: str) -> int:
     return warehouse.read(table).count() if warehouse.segments(table) else 0
 
 
-def land_deliveries(warehouse: Warehouse, table: str, records: DataFrame) -> list[Receipt]:
+def land_deliveries(
+    warehouse: Warehouse, table: str, records: DataFrame, sent: Mapping[int, int] | None = None
+) -> list[Receipt]:
     """Let each sound delivery in turn replace the table.
 
     One bad record or repeated key rejects a whole delivery, and the table then keeps its rows.
     """
     rows, receipts = _row_count(warehouse, table), []
-    for delivery in inspect_deliveries(warehouse, table, records):
+    for delivery in inspect_deliveries(warehouse, table, records, sent):
         delivery.report(table)
         if delivery.accepted:
-            warehouse.publish(table, [delivery.segment])
+            warehouse.publish(table, in_layout(warehouse, table, delivery.segment))
             rows = delivery.records
         receipts.append(Receipt(delivery, rows))
     return receipts
 
 
+def _shared_keys(warehouse: Warehouse, table: str, deliveries: Sequence[Delivery]) -> Counter:
+    """How many keys each sound delivery shares with each earlier one, or with the table as ``None``, in one pass."""
+    spec, folders = warehouse.spec(table), [delivery.segment.folder for delivery in deliveries if delivery.accepted]
+    if not spec.key or len(folders) + bool(warehouse.segments(table)) < 2:
+        return Counter()
+    reader = warehouse.spark.read.schema(f"{spec.ddl}, delivery_no int").option("basePath", folders[0].rpartition("/")[0])
+    keys = reader.parquet(*folders).unionByName(warehouse.read(table), allowMissingColumns=True)
+    holders = keys.groupBy(*spec.key).agg(F.sort_array(F.collect_list(F.struct("delivery_no"))).alias("holders"))
+    clashes = (
+        holders.where(F.size("holders") > 1)
+        .groupBy(F.col("holders.delivery_no").alias("numbers"))
+        .count()
+        .select("*", F.posexplode("numbers").alias("place", "later"))
+        .withColumn("earlier", F.explode(F.slice("numbers", 1, F.col("place"))))
+        .groupBy("earlier", "later")
+        .sum("count")
+    )
+    return Counter({(earlier, later): count for earlier, later, count in clashes.collect()})
+
+
 def append_deliveries(
-    warehouse: Warehouse, table: str, records: DataFrame, amount: str | None = None
+    warehouse: Warehouse,
+    table: str,
+    records: DataFrame,
+    sent: Mapping[int, int] | None = None,
+    amount: str | None = None,
 ) -> list[Receipt]:
     """Add each sound delivery in turn to the table, unless the table has one of its keys already."""
-    rows, total, receipts = 0, Decimal(0), []
+    rows, total, receipts, stored = 0, Decimal(0), [], [None]
     if warehouse.segments(table):
         rows, total = warehouse.read(table).agg(F.count("*"), _total_of(amount)).collect()[0]
-    for delivery in inspect_deliveries(warehouse, table, records, amount):
-        if delivery.accepted:
-            delivery = replace(delivery, known_keys=known_keys(warehouse, table, [delivery.segment]))
+    deliveries = inspect_deliveries(warehouse, table, records, sent, amount)
+    shared = _shared_keys(warehouse, table, deliveries)
+    for inspected in deliveries:
+        delivery = replace(inspected, known_keys=sum(shared[earlier, inspected.number] for earlier in stored))
         delivery.report(table)
         if delivery.accepted:
-            warehouse.publish(table, [*warehouse.segments(table), delivery.segment])
+            warehouse.publish(table, warehouse.segments(table) + in_layout(warehouse, table, delivery.segment))
             rows, total = rows + delivery.records, total + delivery.amount_total
+            stored.append(delivery.number)
         receipts.append(Receipt(delivery, rows, total))
     return receipts
 

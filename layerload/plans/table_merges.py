@@ -9,14 +9,20 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from layerload.functions.rows import differing_columns
-from layerload.functions.times import month_of
+from layerload.functions.rows import changed_columns, differing_columns
 from layerload.operators.constraints import require_key
-from layerload.operators.joins import possible_matches
+from layerload.operators.history import MONTH, month_name, possible_matches, without_keys
 from layerload.operators.merge import DELETE, INSERT, UPDATE, MergeRule, packed, resolve
-from layerload.operators.sizing import broadcast_if_few
-from layerload.plans.table_writes import as_declared, missing_values, refuse_violations, write_segments
-from layerload.schema import ColumnSpec
+from layerload.operators.sizing import fits_broadcast
+from layerload.plans.table_writes import (
+    arranged_for,
+    as_declared,
+    missing_values,
+    recreate_table,
+    refuse_violations,
+    write_segments,
+)
+from layerload.schema import ColumnSpec, TableSpec
 from layerload.session import materialize, temporary_folder
 from layerload.sources.warehouse import Segment, Warehouse
 
@@ -45,34 +51,50 @@ def action_counts() -> dict[str, Column]:
 
 
 def merge_into(
-    warehouse: Warehouse, table: str, source: DataFrame, rule: MergeRule, check_source: bool = True, audit: bool = False
+    warehouse: Warehouse,
+    table: str,
+    source: DataFrame,
+    rule: MergeRule,
+    check_source: bool = True,
+    audit: bool = False,
+    change_log: str | None = None,
 ) -> Merged:
     """Merge ``source`` into a table by the table's key.
 
     A source with null or repeated keys is refused before anything is written; turn ``check_source`` off only if
     that is ruled out already. With ``audit``, the whole table is written with each row's ``action`` and
-    ``changed_columns`` beside it, for ``read_audited``.
+    ``changed_columns`` beside it, for ``read_audited``. A table stored by month can instead put just its changed rows,
+    with those two columns, into the table ``change_log``.
     """
     spec, stored = warehouse.spec(table), warehouse.segments(table)
     if not spec.key:
         raise ValueError(f"{table} has no key to merge by")
+    if change_log and (audit or not spec.monthly_by):
+        raise ValueError("a change log is for a table stored by month, and takes the place of an audit")
     if rule.reads is None:
         source = as_declared(source, spec)
     if check_source:
         require_key(source, spec.key, f"the source for {table}")
-    if stored and all(segment.month for segment in stored) and not audit:
-        return _rewrite_changed_months(warehouse, table, source, rule)
-    return _rewrite_table(warehouse, table, source, rule, audit)
-
-
-def merge_tables(warehouse: Warehouse, table: str, source_table: str, rule: MergeRule) -> Merged:
+    if not change_log:
+        if audit or not stored or not spec.monthly_by:
+            return _rewrite_table(warehouse, table, source, rule, audit, arranged=_in_buckets(stored))
+        # Adopted files must be rewritten into months anyway, and a small source can be merged in on the way.
+        if not any(segment.month for segment in stored) and fits_broadcast(source):
+            return _rewrite_table(warehouse, table, source, rule, audit, arranged=not spec.buckets)
+    with temporary_folder(warehouse.spark) as scratch, warehouse.atomically():
+        return _rewrite_changed_months(warehouse, table, source, rule, change_log, scratch)
+
+
+def merge_tables(
+    warehouse: Warehouse, table: str, source_table: str, rule: MergeRule, change_log: str | None = None
+) -> Merged:
     """Merge one warehouse table into another. Keys that the warehouse wrote itself are not checked again."""
     segments = warehouse.segments(source_table)
-    if not segments and rule.delete is None:
+    if not segments and rule.delete is None and not change_log:
         return Merged()
     own_files = all(segment.folder.startswith(f"{warehouse.root}/") for segment in segments)
     trusted = own_files and warehouse.spec(source_table).key == warehouse.spec(table).key
-    return merge_into(warehouse, table, warehouse.read(source_table), rule, check_source=not trusted)
+    return merge_into(warehouse, table, warehouse.read(source_table), rule, not trusted, change_log=change_log)
 
 
 def read_audited(warehouse: Warehouse, table: str) -> DataFrame:
@@ -84,7 +106,9 @@ def _in_buckets(segments: Sequence[Segment]) -> bool:
     return bool(segments) and all(segment.bucketed for segment in segments)
 
 
-def _rewrite_table(warehouse: Warehouse, table: str, source: DataFrame, rule: MergeRule, audit: bool) -> Merged:
+def _rewrite_table(
+    warehouse: Warehouse, table: str, source: DataFrame, rule: MergeRule, audit: bool, arranged: bool
+) -> Merged:
     """One join and one write for the whole table."""
     spec, in_buckets = warehouse.spec(table), _in_buckets(warehouse.segments(table))
     decided = resolve(warehouse.read(table), source, spec.key, rule, in_buckets=in_buckets)
@@ -101,50 +125,70 @@ def _rewrite_table(warehouse: Warehouse, table: str, source: DataFrame, rule: Me
         action_counts() | checks | {"rows": F.count_if(kept)},
         keep=kept,
         extra=[column.name for column in _AUDIT_COLUMNS if audit],
-        in_buckets=in_buckets,
+        arranged=arranged,
     )
     refuse_violations(table, {name: seen[name] for name in checks})
     warehouse.publish(table, segments if seen["rows"] else [])
     return Merged(seen["inserted"], seen["updated"], seen["deleted"])
 
 
-def _rewrite_changed_months(warehouse: Warehouse, table: str, source: DataFrame, rule: MergeRule) -> Merged:
-    """Find the changed rows first, then rewrite only the months that hold their old versions.
+def _rows_at_stake(warehouse: Warehouse, table: str, source: DataFrame, rule: MergeRule, scratch: str) -> DataFrame:
+    """The stored rows that the merge's join has to see: those that it may match or delete."""
+    spec, stored = warehouse.spec(table), warehouse.read(table)
+    if _in_buckets(warehouse.segments(table)):
+        return stored
+    if rule.delete is None:
+        return possible_matches(stored, source, spec, scratch)
+    deletable = rule.delete(F.struct(*spec.value_names))
+    others = stored.where(~deletable.eqNullSafe(True))
+    return stored.where(deletable).unionByName(possible_matches(others, source, spec, scratch))
+
+
+def _rewrite_changed_months(
+    warehouse: Warehouse, table: str, source: DataFrame, rule: MergeRule, change_log: str | None, scratch: str
+) -> Merged:
+    """Find the changed rows first, then rewrite only the months that hold their old versions, and any adopted files.
 
     A month that merely gains rows gets another folder. Keys are matched across all months, because a corrected
     date can have moved a row from any of them.
     """
-    spec, segments, stored = warehouse.spec(table), warehouse.segments(table), warehouse.read(table)
-    candidates = stored if rule.delete else possible_matches(stored, source, spec)
-    months = {side: F.collect_set(month_of(F.col(side)[spec.monthly_by]).cast("string")) for side in ("old", "result")}
-    observation = Observation()
-    decided = resolve(candidates, source, spec.key, rule, changes_only=True).observe(
-        observation, *(metric.alias(name) for name, metric in (action_counts() | months).items())
+    spec, segments = warehouse.spec(table), warehouse.segments(table)
+    old, result, observation = F.col("old"), F.col("result"), Observation()
+    old_month, new_month = month_name(old[spec.monthly_by]), month_name(result[spec.monthly_by])
+    metrics = action_counts() | {"losing": F.collect_set(old_month), "gaining": F.collect_set(new_month)}
+    at_stake = _rows_at_stake(warehouse, table, source, rule, f"{scratch}/matches")
+    decided = resolve(at_stake, source, spec.key, rule, changes_only=True)
+    described = decided.observe(observation, *(metric.alias(name) for name, metric in metrics.items())).select(
+        *spec.key,
+        F.coalesce(result, old).alias("last"),
+        "action",
+        changed_columns(old, result, spec.value_names).alias("changed_columns"),
+        old_month.alias(MONTH),
     )
-    with temporary_folder(warehouse.spark) as scratch:
-        changes = materialize(decided.select(*spec.key, "result", "action"), f"{scratch}/changes")
-        seen = observation.get
-        merged = Merged(seen["inserted"], seen["updated"], seen["deleted"])
-        if merged == Merged():
-            return merged
-        folders = Counter(segment.month for segment in segments)
-        outdated = {*seen["old"], *(month for month in seen["result"] if folders[month] >= _MAX_FOLDERS_PER_MONTH)}
-        replaced = [segment for segment in segments if segment.month in outdated]
-        in_buckets = _in_buckets(replaced)
-        rows = _with_changes(warehouse.read_segments(replaced, spec), changes, list(spec.key), merged, in_buckets)
-        folder = warehouse.new_folder(table)
-        written, missing = write_segments(rows, folder, spec, missing_values(spec), in_buckets=in_buckets)
+    changes, seen = materialize(described, f"{scratch}/changes"), observation.get
+    merged = Merged(seen["inserted"], seen["updated"], seen["deleted"])
+    if change_log:
+        recreate_table(warehouse, change_log, changes.select(*spec.key, "last.*", "action", "changed_columns"))
+    if merged == Merged():
+        return merged
+
+    folders = Counter(segment.month for segment in segments)
+    outdated = {None, *seen["losing"], *(month for month in seen["gaining"] if folders[month] >= _MAX_FOLDERS_PER_MONTH)}
+    replaced = [segment for segment in segments if segment.month in outdated]
+    rows = _with_changes(warehouse.read_segments(replaced, spec), changes, spec, merged)
+    arranged = _in_buckets(replaced) or not spec.buckets
+    written, missing = write_segments(rows, warehouse.new_folder(table), spec, missing_values(spec), arranged=arranged)
     refuse_violations(table, missing)
     warehouse.publish(table, [segment for segment in segments if segment.month not in outdated] + written)
     return merged
 
 
-def _with_changes(rows: DataFrame, changes: DataFrame, key: list[str], merged: Merged, in_buckets: bool) -> DataFrame:
-    action = F.col("action")
-    if in_buckets:
+def _with_changes(rows: DataFrame, changes: DataFrame, spec: TableSpec, merged: Merged) -> DataFrame:
+    action, key = F.col("action"), list(spec.key)
+    if spec.buckets:
         # One join keeps each bucket in one task, and so in one file per month.
         paired = packed(rows, key, "old").join(changes, key, "full").where(~action.eqNullSafe(DELETE))
-        return paired.select(*key, F.coalesce("result", "old").alias("row")).select(*key, "row.*")
-    outdated_keys = broadcast_if_few(changes.where(action != INSERT).select(*key), merged.updated + merged.deleted)
-    new_rows = changes.where(action != DELETE).select(*key, "result.*")
-    return rows.join(outdated_keys, key, "left_anti").unionByName(new_rows)
+        return paired.select(*key, F.coalesce("last", "old").alias("row")).select(*key, "row.*")
+    unmoved, shuffled = without_keys(rows, changes.where(action != INSERT), merged.updated + merged.deleted, spec)
+    new_rows = changes.where(action != DELETE).select(*key, "last.*")
+    return unmoved.unionByName(arranged_for(shuffled.unionByName(new_rows), spec))

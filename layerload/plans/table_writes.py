@@ -16,7 +16,7 @@ from layerload.errors import ConstraintError, LayerloadError
 from layerload.functions.conversion import MISSING
 from layerload.functions.times import month_of
 from layerload.operators.constraints import FAULTS, conform, require_key
-from layerload.operators.joins import possible_matches
+from layerload.operators.history import month_name
 from layerload.schema import TableSpec, quoted
 from layerload.sources import files
 from layerload.sources.buckets import write_buckets
@@ -31,6 +31,16 @@ class Written:
     rows: int
 
 
+def arranged_for(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """Partition rows as a table's files are, so that the number of files does not grow with the number of tasks."""
+    if spec.buckets:
+        return rows.repartition(spec.buckets, *spec.key)
+    if not spec.monthly_by:
+        return rows
+    with_month = rows.withColumn(MONTH_COLUMN, month_of(F.col(spec.monthly_by)))
+    return with_month.hint("rebalance", MONTH_COLUMN).drop(MONTH_COLUMN)
+
+
 def write_segments(
     rows: DataFrame,
     folder: str,
@@ -38,22 +48,21 @@ def write_segments(
     metrics: Mapping[str, Column],
     keep: Column | None = None,
     extra: Sequence[str] = (),
-    in_buckets: bool = False,
+    arranged: bool = False,
 ) -> tuple[list[Segment], dict]:
     """Write the declared and ``extra`` columns of the rows that meet ``keep``, in the table's layout.
 
-    ``in_buckets`` says that the rows are partitioned like the table's buckets already. ``metrics`` are aggregates
-    over all of ``rows``. They are gathered in the final stage, where a task counts once however often it is retried.
+    ``arranged`` says that the rows are to stay in their partitions. ``metrics`` are aggregates over all of ``rows``.
+    They are gathered in the final stage, where a task counts once however often it is retried.
     """
-    if spec.buckets and not in_buckets:
-        rows = rows.repartition(spec.buckets, *spec.key)
-    observation = Observation()
+    observation, rows = Observation(), rows if arranged else arranged_for(rows, spec)
     observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     stored = (observed if keep is None else observed.where(keep)).select(*map(quoted, spec.names), *extra)
-    return _write_in_layout(stored, folder, spec), observation.get
+    return write_in_layout(stored, folder, spec), observation.get
 
 
-def _write_in_layout(rows: DataFrame, folder: str, spec: TableSpec) -> list[Segment]:
+def write_in_layout(rows: DataFrame, folder: str, spec: TableSpec) -> list[Segment]:
+    """Write rows, unchecked and from the partitions that they are in, into a table's months and buckets."""
     spark, bucketed, writer = rows.sparkSession, bool(spec.buckets), rows.write
     if spec.monthly_by:
         writer = rows.withColumn(MONTH_COLUMN, month_of(F.col(spec.monthly_by))).write.partitionBy(MONTH_COLUMN)
@@ -139,7 +148,7 @@ def recreate_table(warehouse: Warehouse, table: str, frame: DataFrame) -> Writte
         return replace_table(warehouse, table, frame)
 
 
-def known_keys(warehouse: Warehouse, table: str, segments: Sequence[Segment]) -> int:
+def _known_keys(warehouse: Warehouse, table: str, segments: Sequence[Segment]) -> int:
     """How many of the keys in unpublished ``segments`` the table has already."""
     spec = warehouse.spec(table)
     if not (spec.key and segments and warehouse.segments(table)):
@@ -150,7 +159,7 @@ def known_keys(warehouse: Warehouse, table: str, segments: Sequence[Segment]) ->
 def append_rows(warehouse: Warehouse, table: str, frame: DataFrame) -> Written:
     """Add rows, matching columns by name, without rewriting the stored ones. No key may be in the table already."""
     written = _write_checked(warehouse, table, frame, convert=True, check_key=True)
-    refuse_violations(table, {"key: already stored": known_keys(warehouse, table, written.segments)})
+    refuse_violations(table, {"key: already stored": _known_keys(warehouse, table, written.segments)})
     warehouse.publish(table, warehouse.segments(table) + written.segments)
     return written
 
@@ -170,14 +179,14 @@ def insert_new(warehouse: Warehouse, table: str, source: DataFrame) -> Written:
 def append_unseen(warehouse: Warehouse, table: str, rows: DataFrame) -> Written:
     """Add one copy of each row that a table stored by month lacks, where rows with equal keys are copies.
 
-    A copy lies in the same month as its original, so only the months of ``rows`` are searched.
+    A copy lies in the same month as its original, so only the keys of the months of ``rows`` are searched.
     """
     spec = warehouse.spec(table)
     unseen = rows.select(*spec.names).distinct()
     if warehouse.segments(table):
-        months = rows.select(month_of(F.col(spec.monthly_by)).cast("string")).distinct().collect()
+        months = rows.select(month_name(F.col(spec.monthly_by))).distinct().collect()
         stored = warehouse.read(table, {month for (month,) in months})
-        unseen = unseen.join(possible_matches(stored, rows, spec), list(spec.key), "left_anti")
+        unseen = unseen.join(stored, list(spec.key), "left_anti")
     return _append_new_keys(warehouse, table, unseen, check_key=False)
 
 
@@ -207,4 +216,8 @@ def compact_table(warehouse: Warehouse, table: str) -> Written:
         rows = rows.hint("rebalance")
     elif not spec.buckets:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return replace_table(warehouse, table, rows, check_key=False)
+    checks, folder = missing_values(spec), warehouse.new_folder(table)
+    segments, seen = write_segments(rows, folder, spec, {"rows": F.count("*")} | checks, arranged=not spec.buckets)
+    refuse_violations(table, {rule: seen[rule] for rule in checks})
+    warehouse.publish(table, segments if seen["rows"] else [])
+    return Written(warehouse.segments(table), seen["rows"])

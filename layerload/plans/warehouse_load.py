@@ -1,7 +1,7 @@
-"""The regular load: source tables through CSV extracts and landing into stage.
+"""The regular load: any list of source tables through CSV extracts and landing into stage.
 
-    actor   -> extract -> landing.actor   -> stage.actor                          (replaced)
-    payment -> extract -> landing.payment -> stage.payment_tmp -> stage.payment   (one window, merged)
+    dimension -> extract -> landing.<name> -> stage.<name>                       (replaced)
+    fact      -> extract -> landing.<name> -> stage.<name>_tmp -> stage.<name>   (synced, then upserted)
 
 Each merge repairs one more column every time it runs, so a step must not run twice by accident. A step's output
 is published together with its receipt, and a restarted run skips the steps that have one.
@@ -10,20 +10,23 @@ is published together with its receipt, and a restarted run skips the steps that
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
-from functools import reduce
+import time
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from functools import partial, reduce
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerload.errors import LayerloadError
+from layerload.errors import ConstraintError, LayerloadError
 from layerload.functions.times import TimeWindow
-from layerload.model import BATCH, DIMENSION, FACT, LANDING_ACTOR, LANDING_PAYMENT, WAREHOUSE_TABLES
-from layerload.operators.merge import SYNC, SYNC_WHOLE_ROWS, UPSERT, resolve
+from layerload.model import ACTOR, MONTHLY_PAYMENT
+from layerload.operators.merge import SYNC, SYNC_WHOLE_ROWS, UPSERT, MergeRule, resolve
 from layerload.plans.table_merges import Merged, action_counts, merge_tables
 from layerload.plans.table_writes import load_table, refresh_table
-from layerload.schema import TableSpec
+from layerload.schema import TableSpec, quoted
+from layerload.sources import files
 from layerload.sources.csv_files import read_fields
 from layerload.sources.extracts import Extract, ExtractArea, extract_name
 from layerload.sources.parquet_folder import Source
@@ -31,27 +34,56 @@ from layerload.sources.warehouse import Segment, Warehouse
 
 logger = logging.getLogger(__name__)
 
-ALL_STEPS = (
-    "provision",
-    "export_actor",
-    "export_payment",
-    "land_actor",
-    "land_payment",
-    "refresh_dimension",
-    "sync_batch",
-    "upsert_fact",
-)
-DIMENSION_STEPS = ("provision", "export_actor", "land_actor", "refresh_dimension")
-FACT_STEPS = ("provision", "export_payment", "land_payment", "sync_batch", "upsert_fact")
-
-_MERGE_STEPS = {BATCH: "sync_batch", FACT: "upsert_fact"}
-
-# The table that a step fills, and the step that reads it next.
-_HANDOVERS = {
-    "land_actor": (LANDING_ACTOR, "refresh_dimension"),
-    "land_payment": (LANDING_PAYMENT, "sync_batch"),
-    "sync_batch": (BATCH, "upsert_fact"),
-}
+RETRY_WAIT_SECONDS = 300.0
+
+
+@dataclass(frozen=True)
+class SourceTable:
+    """A table to load. ``spec`` declares its stage table, with key and layout.
+
+    Only rows that meet ``condition`` and lie in ``window``, a time column and its range, are exported. With
+    ``log_changes``, what a run changes in a fact is kept in ``stage.<name>_changes``.
+    """
+
+    name: str
+    spec: TableSpec
+    kind: Literal["dimension", "fact"]
+    condition: Column | str | None = None
+    window: tuple[str, TimeWindow] | None = None
+    log_changes: bool = False
+
+    def __post_init__(self):
+        if self.kind not in ("dimension", "fact") or not self.spec.key:
+            raise ValueError(f"{self.name} must be a dimension or a fact, and have a key")
+
+    @property
+    def landing(self) -> str:
+        return f"landing.{self.name}"
+
+    @property
+    def batch(self) -> str:
+        return f"stage.{self.name}_tmp"
+
+    @property
+    def stage(self) -> str:
+        return f"stage.{self.name}"
+
+    @property
+    def specs(self) -> dict[str, TableSpec]:
+        """Its warehouse tables. Landing and batch are replaced by every run, so they are not stored by month."""
+        passing = [self.landing, self.batch] if self.kind == "fact" else [self.landing]
+        return dict.fromkeys(passing, replace(self.spec, monthly_by=None)) | {self.stage: self.spec}
+
+    def rows(self, source: Source) -> DataFrame:
+        rows = source.rows_in(self.name, *self.window) if self.window else source.table(self.name)
+        return (rows if self.condition is None else rows.where(self.condition)).select(*map(quoted, self.spec.names))
+
+
+ACTORS = SourceTable("actor", ACTOR, "dimension")
+
+
+def payments_of(window: TimeWindow, spec: TableSpec = MONTHLY_PAYMENT) -> SourceTable:
+    return SourceTable("payment", spec, "fact", window=("payment_date", window))
 
 
 @dataclass(frozen=True)
@@ -67,97 +99,117 @@ class Outcome:
             raise self.error
 
 
+class _Step(NamedTuple):
+    perform: Callable[[], dict]
+    reads: str | None = None
+    fills: str | None = None
+    merges: bool = False
+
+
 class WarehouseLoad:
-    """One load of ``warehouse`` from ``source``, with the payments of ``window``.
+    """One load of ``tables`` from ``source`` into ``warehouse``, whose progress is kept under ``run_id``.
 
-    ``run`` performs steps in order and keeps track of them under ``run_id``, which defaults to the window; give a
-    new one to load a window again on purpose. Every step is also a method that can be called alone.
+    ``steps`` lists the work in order: ``provision``, every ``export_<name>``, every ``land_<name>``, and then each
+    dimension's ``refresh_<name>`` or each fact's ``sync_<name>`` and ``upsert_<name>``. A failed step is tried again
+    after ``retry_wait`` seconds. ``database`` and ``schema`` go into the names of the extracts.
     """
 
     def __init__(
         self,
         source: Source,
         warehouse: Warehouse,
-        window: TimeWindow,
-        run_id: str | None = None,
+        tables: Sequence[SourceTable],
+        run_id: str,
+        retry_wait: float = RETRY_WAIT_SECONDS,
         database: str = "rentals",
         schema: str = "public",
-        specs: Mapping[str, TableSpec] = WAREHOUSE_TABLES,
     ):
         self.source = source
         self.warehouse = warehouse
-        self.window = window
         self.extracts = ExtractArea.of(warehouse)
-        self._mark = f"run {run_id or window}"
-        self._specs = specs
-        self._actor_extract = extract_name(database, schema, "actor")
-        self._payment_extract = extract_name(database, schema, "payment")
-
-    def provision(self) -> dict:
-        return {"created": self.warehouse.provision(self._specs)}
-
-    def export_actor(self) -> dict:
-        return self._export(self._actor_extract, self.source.table("actor"), LANDING_ACTOR)
-
-    def export_payment(self) -> dict:
-        in_window = self.source.rows_in("payment", "payment_date", self.window)
-        return self._export(self._payment_extract, in_window, LANDING_PAYMENT)
-
-    def _export(self, name: str, rows: DataFrame, table: str) -> dict:
-        return asdict(self.extracts.export(name, rows.select(*self._specs[table].names)))
-
-    def land_actor(self) -> dict:
-        return self._land(self._extract("export_actor", self._actor_extract), LANDING_ACTOR)
-
-    def land_payment(self) -> dict:
-        return self._land(self._extract("export_payment", self._payment_extract), LANDING_PAYMENT)
-
-    def _extract(self, step: str, name: str) -> Extract:
-        """The extract that this run exported, even if a later one has replaced it; failing that, the current one."""
-        receipt = self._progress()["receipts"].get(step)
-        return Extract(**receipt) if receipt else self.extracts.current(name)
-
-    def _land(self, extract: Extract, table: str) -> dict:
-        spec = self.warehouse.spec(table)
-        fields = read_fields(self.warehouse.spark, extract.folder, spec.names, multiline=spec.has_text)
+        self._mark = f"run {run_id}"
+        self._retry_wait = retry_wait
+        self._extract_name = partial(extract_name, database, schema)
+        self._refusals: dict[tuple, ConstraintError] = {}
+        self._specs = {name: spec for table in tables for name, spec in table.specs.items()}
+        if len(self._specs) < sum(len(table.specs) for table in tables):
+            raise ValueError("two of the listed tables would share a table of the warehouse")
+
+        self._steps = {"provision": _Step(lambda: {"created": warehouse.provision(self._specs)})}
+        self._steps |= {f"export_{each.name}": _Step(partial(self._export, each)) for each in tables}
+        self._steps |= {f"land_{each.name}": _Step(partial(self._land, each), fills=each.landing) for each in tables}
+        for table in tables:
+            self._steps |= self._staging_steps(table)
+        self.steps = list(self._steps)
+
+    def _staging_steps(self, table: SourceTable) -> dict[str, _Step]:
+        def refresh() -> dict:
+            return {"rows": refresh_table(self.warehouse, table.stage, table.landing).rows}
+
+        def merge(target: str, source: str, rule: MergeRule, log: str | None = None) -> _Step:
+            return _Step(lambda: merge_tables(self.warehouse, target, source, rule, log).counts, source, target, True)
+
+        if table.kind == "dimension":
+            return {f"refresh_{table.name}": _Step(refresh, table.landing, table.stage)}
+        log = f"{table.stage}_changes" if table.log_changes else None
+        return {
+            f"sync_{table.name}": merge(table.batch, table.landing, SYNC),
+            f"upsert_{table.name}": merge(table.stage, table.batch, UPSERT, log),
+        }
+
+    def _export(self, table: SourceTable) -> dict:
+        return asdict(self.extracts.export(self._extract_name(table.name), table.rows(self.source)))
+
+    def _land(self, table: SourceTable) -> dict:
+        """Land the extract that this run exported, even if a later one has replaced it; failing that, the current one.
+
+        Files that were refused and have not changed since are refused again without being parsed.
+        """
+        receipt = self._progress()["receipts"].get(f"export_{table.name}")
+        extract = Extract(**receipt) if receipt else self.extracts.current(self._extract_name(table.name))
+        spark, spec = self.warehouse.spark, self.warehouse.spec(table.landing)
+        if self._refusals and (refusal := self._refusals.get(files.listing(spark, extract.folder))):
+            raise refusal
+        fields = read_fields(spark, extract.folder, spec.names, multiline=spec.has_text)
         with self.warehouse.atomically():
-            rows = load_table(self.warehouse, table, fields).rows
+            try:
+                rows = load_table(self.warehouse, table.landing, fields).rows
+            except ConstraintError as refusal:
+                self._refusals[files.listing(spark, extract.folder)] = refusal
+                raise
             if rows != extract.records:
                 raise LayerloadError(f"{extract.folder} was written with {extract.records} records but now has {rows}")
         return {"rows": rows}
 
-    def refresh_dimension(self) -> dict:
-        return {"rows": refresh_table(self.warehouse, DIMENSION, LANDING_ACTOR).rows}
-
-    def sync_batch(self) -> dict:
-        return merge_tables(self.warehouse, BATCH, LANDING_PAYMENT, SYNC).counts
-
-    def upsert_fact(self) -> dict:
-        return merge_tables(self.warehouse, FACT, BATCH, UPSERT).counts
+    def _segments(self, table: str) -> list[dict]:
+        return [asdict(segment) for segment in self.warehouse.segments(table)] if table in self.warehouse.tables else []
 
     def _progress(self) -> dict:
-        return self.warehouse.mark(self._mark, {"start_version": self.warehouse.version, "receipts": {}, "handed": {}})
+        """The finished steps' ``receipts``, what replaced tables ``began`` with, and rows ``handed`` to a later step."""
+        began = {step.fills: self._segments(step.fills) for step in self._steps.values() if step.fills and not step.merges}
+        progress = self.warehouse.mark(self._mark, {"began": {}, "receipts": {}, "handed": {}})
+        return progress | {"began": began | progress["began"]}
 
-    def _perform(self, step: str) -> None:
+    def _perform(self, name: str) -> None:
         self.warehouse.refresh()
-        progress = self._progress()
-        if step in progress["receipts"]:
+        step, progress = self._steps[name], self._progress()
+        if name in progress["receipts"]:
             return
         with self.warehouse.atomically():
             # While this run was stopped, another job may have put its own rows into the table that the step reads.
-            for table, segments in progress["handed"].pop(step, {}).items():
-                self.warehouse.publish(table, (Segment(**segment) for segment in segments))
-            progress["receipts"][step] = getattr(self, step)()
-            if step in _HANDOVERS:
-                table, reader = _HANDOVERS[step]
-                progress["handed"][reader] = {table: [asdict(s) for s in self.warehouse.segments(table)]}
+            if step.reads in progress["handed"]:
+                self.warehouse.publish(step.reads, (Segment(**each) for each in progress["handed"].pop(step.reads)))
+            progress["receipts"][name] = step.perform()
+            if step.fills and any(later.reads == step.fills for later in self._steps.values()):
+                progress["handed"][step.fills] = self._segments(step.fills)
             self.warehouse.set_mark(self._mark, progress)
-        logger.info("%s finished: %s", step, progress["receipts"][step])
+        logger.info("%s finished: %s", name, progress["receipts"][name])
 
-    def run(self, steps: Sequence[str] = ALL_STEPS, retries: int = 1) -> Outcome:
-        """Perform the ``steps`` that are not finished yet. A step that keeps failing stops the later ones."""
-        if not set(steps) <= set(ALL_STEPS):
-            raise ValueError(f"steps must be among {ALL_STEPS}, not {steps}")
+    def run(self, steps: Sequence[str] | None = None, retries: int = 1) -> Outcome:
+        """Perform those of ``steps``, by default all, that are not finished. One that keeps failing stops the rest."""
+        steps = self.steps if steps is None else steps
+        if not set(steps) <= set(self.steps):
+            raise ValueError(f"steps must be among {self.steps}, not {steps}")
         for step in steps:
             for retries_left in range(retries, -1, -1):
                 try:
@@ -167,30 +219,31 @@ class WarehouseLoad:
                     logger.warning("%s failed with %s retries left: %s", step, retries_left, error)
                     if not retries_left:
                         return Outcome(self._progress()["receipts"], step, error)
+                    time.sleep(self._retry_wait)
         return Outcome(self._progress()["receipts"])
 
     def report(self) -> DataFrame:
         """Per table: its ``row_count`` now, and the keys inserted, updated and deleted since this run began."""
         progress = self._progress()
-        start = self.warehouse.at(progress["start_version"])
-        tables = [table for table in self._specs if table in self.warehouse.tables]
-        return reduce(DataFrame.union, (self._report_line(table, start, progress["receipts"]) for table in tables))
+        filling = [name for name, step in self._steps.items() if step.fills in self.warehouse.tables]
+        return reduce(DataFrame.union, (self._report_line(name, progress) for name in filling))
 
-    def _report_line(self, table: str, start: Warehouse, receipts: Mapping[str, dict]) -> DataFrame:
+    def _report_line(self, step: str, progress: dict) -> DataFrame:
         """Only a table that was replaced is compared row by row; a merge has counted its changes already."""
-        rows = self.warehouse.read(table)
-        began_with = start.segments(table) if table in start.tables else []
-        row_count = F.count("*")
-        if table in _MERGE_STEPS or began_with == self.warehouse.segments(table):
-            counted = receipts.get(_MERGE_STEPS.get(table), Merged().counts)
-            changes = {name: F.lit(count) for name, count in counted.items()}
+        table = self._steps[step].fills
+        spec, rows, row_count = self.warehouse.spec(table), self.warehouse.read(table), F.count("*")
+        began_with = [Segment(**segment) for segment in progress["began"].get(table, [])]
+        if self._steps[step].merges:
+            changes = progress["receipts"].get(step, Merged().counts)
+        elif began_with == self.warehouse.segments(table):
+            changes = Merged().counts
         elif not began_with:
-            changes = {"inserted": row_count, "updated": F.lit(0), "deleted": F.lit(0)}
+            changes = Merged().counts | {"inserted": row_count}
         else:
-            rows = resolve(start.read(table), rows, self.warehouse.spec(table).key, SYNC_WHOLE_ROWS)
+            rows = resolve(self.warehouse.read_segments(began_with, spec), rows, spec.key, SYNC_WHOLE_ROWS)
             row_count, changes = F.count("result"), action_counts()
         return rows.agg(
             F.lit(table).alias("table_name"),
             row_count.alias("row_count"),
-            *(change.cast("bigint").alias(name) for name, change in changes.items()),
+            *(F.lit(change).cast("bigint").alias(name) for name, change in changes.items()),
         )

@@ -1,6 +1,7 @@
 """What the queries in ``databases`` return, in DuckDB SQL."""
 
-from layerload.queries.sql_parts import IN_MAY
+from layerload.queries.bookings_sql import BOOKING_TABLE
+from layerload.queries.sql_parts import IN_MARCH, IN_MAY, PAYMENT_LIST
 
 ALL_PAYMENTS = "SELECT * FROM payment"
 
@@ -9,3 +10,18 @@ SELECT payment_id AS payment_no, customer_id AS payer_id, amount AS paid, paymen
 FROM payment WHERE {IN_MAY}"""
 
 WHOLE_FACT = "SELECT * FROM stage_payment"
+
+
+def _field(name: str) -> str:
+    needs_quotes = f"""{name} = '' OR regexp_matches({name}, '[,"\\r\\n]')"""
+    return f"""CASE WHEN {needs_quotes} THEN '"' || replace({name}, '"', '""') || '"' ELSE {name} END"""
+
+
+DUMPED_RECORDS = f"""
+SELECT 'payment' AS table_name, concat_ws(',', {PAYMENT_LIST}) AS csv_text FROM payment WHERE {IN_MARCH}
+UNION ALL
+SELECT 'booking_client', concat(client_id, ',', age, ',', {_field("name")}, ',', {_field("type")}) FROM booking_client"""
+
+BOOKINGS_IN_BOTH_DATABASES = f"""
+WITH stored AS ({BOOKING_TABLE})
+SELECT 'source' AS stored_in, * FROM stored UNION ALL SELECT 'warehouse', * FROM stored WHERE client_id > 5"""

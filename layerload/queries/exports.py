@@ -24,7 +24,7 @@ from layerload.queries.workspace import (
 )
 from layerload.schema import TableSpec
 from layerload.session import small_frame
-from layerload.sources.csv_records import read_records
+from layerload.sources.csv_records import read_exported_records
 from layerload.sources.extracts import Extract, extract_name
 from layerload.sources.sql import preview, query_warehouse, run_query
 
@@ -40,13 +40,14 @@ def _name(table_name: str) -> str:
 
 def _written_records(spark: SparkSession, extract: Extract, spec: TableSpec) -> DataFrame:
     """An extract's records as they stand in its files, each with the id in its first field."""
-    records = read_records(spark, extract.folder, multiline=spec.has_text)
+    records = read_exported_records(spark, extract.folder)
     return records.select(F.substring_index("csv_text", ",", 1).cast("bigint").alias(spec.names[0]), "csv_text")
 
 
 def export_actor_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all actors, and return the records as written."""
-    extract = scratch_extracts(spark).export(_name("actor"), table(spark, data_dir, "actor"))
+    actors = table(spark, data_dir, "actor")
+    extract = scratch_extracts(spark).export(_name("actor"), actors, record_bytes=ACTOR.record_bytes)
     return _written_records(spark, extract, ACTOR)
 
 

@@ -18,16 +18,16 @@ from layerload.sources.csv_records import read_deliveries, write_deliveries
 _FAULT_COLUMNS = ("record_id", "column_name", "delivery_no", "fault")
 
 
-def _from_files(spark: SparkSession, data_dir: str, archive: str, spec: TableSpec) -> DataFrame:
-    """Restore an archive's deliveries as the headed files that they came as, and read those."""
+def _from_files(spark: SparkSession, data_dir: str, archive: str, spec: TableSpec) -> tuple[DataFrame, dict[int, int]]:
+    """Restore an archive's deliveries as the headed files that they came as: their records, and how many each has."""
     folder = f"{scratch_folder(spark)}/deliveries"
-    write_deliveries(table(spark, data_dir, archive), folder, spec.names)
-    return read_deliveries(spark, folder, spec)
+    sent = write_deliveries(table(spark, data_dir, archive), folder, spec.names)
+    return read_deliveries(spark, folder, spec), sent
 
 
 def _landed(spark: SparkSession, data_dir: str, archive: str, target: str, spec: TableSpec) -> DataFrame:
     warehouse = empty_warehouse(spark, {target: spec})
-    land_deliveries(warehouse, target, _from_files(spark, data_dir, archive, spec))
+    land_deliveries(warehouse, target, *_from_files(spark, data_dir, archive, spec))
     return warehouse.read(target)
 
 
@@ -64,7 +64,7 @@ def landing_load_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_payment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the payment deliveries to one keyed table, and report its totals after each attempt."""
     warehouse = empty_warehouse(spark, {LANDING_PAYMENT: PAYMENT})
-    records = _from_files(spark, data_dir, "payment_csv", PAYMENT)
+    records, sent = _from_files(spark, data_dir, "payment_csv", PAYMENT)
     lines = [
         {
             "delivery_no": receipt.delivery.number,
@@ -72,7 +72,7 @@ def append_payment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
             "total_rows": receipt.table_rows,
             "amount_total": receipt.table_amount,
         }
-        for receipt in append_deliveries(warehouse, LANDING_PAYMENT, records, "amount")
+        for receipt in append_deliveries(warehouse, LANDING_PAYMENT, records, sent, "amount")
     ]
     return small_frame(spark, lines, "delivery_no int, accepted boolean, total_rows bigint, amount_total decimal(20,2)")
 
@@ -80,7 +80,7 @@ def append_payment_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_deliveries_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take every sound payment delivery through landing and both merges, and return the fact."""
     warehouse = scratch_warehouse(spark, data_dir)
-    stage_deliveries(warehouse, _from_files(spark, data_dir, "payment_csv", PAYMENT))
+    stage_deliveries(warehouse, *_from_files(spark, data_dir, "payment_csv", PAYMENT))
     return warehouse.read(FACT)
 
 

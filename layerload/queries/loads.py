@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -11,28 +13,32 @@ from pyspark.sql import functions as F
 from layerload.errors import ConstraintError
 from layerload.functions.times import TimeWindow
 from layerload.functions.values import exact_total
-from layerload.model import BATCH, DIMENSION, FACT, LANDING_ACTOR, LANDING_PAYMENT, PAYMENT, warehouse_tables
+from layerload.model import BATCH, DIMENSION, FACT, LANDING_ACTOR, LANDING_PAYMENT, WAREHOUSE_TABLES, warehouse_tables
 from layerload.operators.merge import SYNC, UPSERT
-from layerload.operators.reconcile import version_changes
-from layerload.operators.sizing import estimated_bytes
+from layerload.operators.sizing import bucket_count
 from layerload.plans import backlog
 from layerload.plans.inventory import describe_tables, row_counts
 from layerload.plans.table_merges import merge_tables
 from layerload.plans.table_writes import compact_table, refresh_table, replace_table, truncate_table
-from layerload.plans.warehouse_load import DIMENSION_STEPS, FACT_STEPS, WarehouseLoad
-from layerload.queries.workspace import MARCH, ONE_OFF_TABLES, STAGE_SNAPSHOTS, payments_in, scratch_warehouse, table
+from layerload.plans.warehouse_load import ACTORS, SourceTable, WarehouseLoad, payments_of
+from layerload.queries.workspace import MARCH, STAGE_SNAPSHOTS, payments_in, scratch_warehouse, table
 from layerload.sources.parquet_folder import ParquetFolder
 from layerload.sources.warehouse import Warehouse
 
 
 def _stage_only(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
-    return scratch_warehouse(spark, data_dir, specs={name: ONE_OFF_TABLES[name] for name in tables})
+    return scratch_warehouse(spark, data_dir, specs={name: WAREHOUSE_TABLES[name] for name in tables})
+
+
+def _load(data_dir: str, warehouse: Warehouse, *tables: SourceTable) -> WarehouseLoad:
+    """A load that retries at once, since its caller is waiting for the result."""
+    return WarehouseLoad(ParquetFolder(warehouse.spark, data_dir), warehouse, tables, "first", retry_wait=0)
 
 
 def provision_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete a warehouse that has only its dimension and fact, and list every column of the five tables."""
     warehouse = _stage_only(spark, data_dir, DIMENSION, FACT)
-    warehouse.provision(warehouse_tables())
+    warehouse.provision(WAREHOUSE_TABLES)
     return describe_tables(warehouse)
 
 
@@ -46,15 +52,14 @@ def refresh_actor_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def actor_source_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all actors through a CSV extract and landing, and return the dimension, unchanged if they are refused."""
     warehouse = _stage_only(spark, data_dir, DIMENSION)
-    outcome = WarehouseLoad(ParquetFolder(spark, data_dir), warehouse, MARCH).run(DIMENSION_STEPS)
-    outcome.raise_for_failure(tolerate=(ConstraintError,))
+    _load(data_dir, warehouse, ACTORS).run().raise_for_failure(tolerate=(ConstraintError,))
     return warehouse.read(DIMENSION)
 
 
 def payment_source_to_stage(spark: SparkSession, data_dir: str, window: TimeWindow = MARCH) -> DataFrame:
     """Take one window of payments through a CSV extract, landing and both merges, and return the fact."""
     warehouse = _stage_only(spark, data_dir, BATCH, FACT)
-    WarehouseLoad(ParquetFolder(spark, data_dir), warehouse, window).run(FACT_STEPS).raise_for_failure()
+    _load(data_dir, warehouse, payments_of(window)).run().raise_for_failure()
     return warehouse.read(FACT)
 
 
@@ -63,28 +68,26 @@ def payment_load_in_buckets(
 ) -> DataFrame:
     """Arrange batch and fact in key buckets once, then load a window without shuffling the history.
 
-    Returns the fact. Without a number of ``buckets``, there is one per 128 MB of it, and at least one per core.
+    Returns the fact. Without a number of ``buckets``, they are sized by the batch table, which holds one month.
     """
-    by_size = estimated_bytes(table(spark, data_dir, "stage_payment")) // (128 << 20)
-    specs = warehouse_tables(buckets=buckets or max(by_size, spark.sparkContext.defaultParallelism))
+    specs = warehouse_tables(buckets=buckets or bucket_count(table(spark, data_dir, "stage_payment_tmp")))
     warehouse = scratch_warehouse(spark, data_dir, specs=specs)
     for name in (BATCH, FACT):
         compact_table(warehouse, name)
-    WarehouseLoad(ParquetFolder(spark, data_dir), warehouse, window, specs=specs).run(FACT_STEPS).raise_for_failure()
+    _load(data_dir, warehouse, payments_of(window, specs[FACT])).run().raise_for_failure()
     return warehouse.read(FACT)
 
 
 def trace_payment_load(spark: SparkSession, data_dir: str, window: TimeWindow = MARCH) -> DataFrame:
-    """Load a window, then compare the fact with its version from before: every row that the load added or changed."""
+    """Load a window, and return the merge's own log of every fact row that it added or changed."""
     warehouse = _stage_only(spark, data_dir, BATCH, FACT)
-    version_before = warehouse.version
-    WarehouseLoad(ParquetFolder(spark, data_dir), warehouse, window).run(FACT_STEPS).raise_for_failure()
-    return version_changes(warehouse.at(version_before).read(FACT), warehouse.read(FACT), PAYMENT.key)
+    _load(data_dir, warehouse, replace(payments_of(window), log_changes=True)).run().raise_for_failure()
+    return warehouse.read(f"{FACT}_changes")
 
 
 def run_warehouse(spark: SparkSession, data_dir: str, window: TimeWindow = MARCH) -> DataFrame:
     """Run the whole load and report what changed in each table. Refused data stops it with stage untouched."""
-    load = WarehouseLoad(ParquetFolder(spark, data_dir), _stage_only(spark, data_dir, *STAGE_SNAPSHOTS), window)
+    load = _load(data_dir, _stage_only(spark, data_dir, *STAGE_SNAPSHOTS), ACTORS, payments_of(window))
     load.run().raise_for_failure(tolerate=(ConstraintError,))
     return load.report()
 
@@ -98,14 +101,16 @@ def resume_payment_load(spark: SparkSession, data_dir: str, window: TimeWindow =
     root = _stage_only(spark, data_dir, BATCH, FACT).root
 
     def restarted() -> WarehouseLoad:
-        return WarehouseLoad(ParquetFolder(spark, data_dir), Warehouse(spark, root), window)
+        return _load(data_dir, Warehouse(spark, root), payments_of(window))
 
-    restarted().run(FACT_STEPS[:-1]).raise_for_failure()
+    first = restarted()
+    first.run(first.steps[:-1]).raise_for_failure()
     second = restarted()
-    with second.warehouse.rehearsal():
-        second.run(FACT_STEPS).raise_for_failure()
-    restarted().run(FACT_STEPS).raise_for_failure()
-    restarted().run(FACT_STEPS).raise_for_failure()
+    with suppress(InterruptedError), second.warehouse.atomically():
+        second.run().raise_for_failure()
+        raise InterruptedError
+    restarted().run().raise_for_failure()
+    restarted().run().raise_for_failure()
 
     warehouse = Warehouse(spark, root)
     batch = warehouse.read(BATCH).select(F.lit("payment_tmp").alias("table_name"), "*")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerload.functions.times import TimeWindow
-from layerload.model import ACTOR, BATCH, DIMENSION, FACT, MONTHLY_PAYMENT, PAYMENT
+from layerload.model import ACTOR, BATCH, DIMENSION, FACT, PAYMENT, warehouse_tables
 from layerload.operators.merge import (
     DELETE_ONLY,
     INSERT,
@@ -24,6 +24,9 @@ from layerload.plans.table_merges import merge_into, merge_tables, read_audited
 from layerload.queries.workspace import MARCH, payments_in, scratch_warehouse, table
 from layerload.sources.warehouse import MONTH_COLUMN
 
+# A merge with the whole source joins and rewrites all of the fact in any layout, so months would only add a shuffle.
+_FLAT_TABLES = warehouse_tables(monthly=False)
+
 
 def _merged(spark: SparkSession, data_dir: str, target: str, source: DataFrame, rule: MergeRule) -> DataFrame:
     warehouse = scratch_warehouse(spark, data_dir)
@@ -32,7 +35,7 @@ def _merged(spark: SparkSession, data_dir: str, target: str, source: DataFrame,
 
 
 def _audited(spark: SparkSession, data_dir: str, target: str, source: DataFrame, rule: MergeRule) -> DataFrame:
-    warehouse = scratch_warehouse(spark, data_dir)
+    warehouse = scratch_warehouse(spark, data_dir, specs=_FLAT_TABLES)
     merge_into(warehouse, target, source, rule, audit=True)
     return read_audited(warehouse, target)
 
@@ -61,7 +64,7 @@ def upsert_payment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_payment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month and fold the batch into it, rewriting only the months that change."""
-    warehouse = scratch_warehouse(spark, data_dir, specs={BATCH: PAYMENT, FACT: MONTHLY_PAYMENT})
+    warehouse = scratch_warehouse(spark, data_dir)
     table_writes.replace_table(warehouse, FACT, warehouse.read(FACT), check_key=False)
     merge_tables(warehouse, FACT, BATCH, UPSERT)
     return warehouse.read_with_month(FACT).withColumnRenamed(MONTH_COLUMN, "payment_month")
@@ -96,7 +99,9 @@ def merge_update_changed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_delete_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the fact rows whose key has left the source, which the regular load never does."""
-    return _merged(spark, data_dir, FACT, table(spark, data_dir, "payment"), DELETE_ONLY)
+    warehouse = scratch_warehouse(spark, data_dir, specs=_FLAT_TABLES)
+    merge_into(warehouse, FACT, table(spark, data_dir, "payment"), DELETE_ONLY)
+    return warehouse.read(FACT)
 
 
 def merge_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from layerload.functions.times import TimeWindow
-from layerload.model import BATCH, DIMENSION, FACT, warehouse_tables
+from layerload.model import BATCH, DIMENSION, FACT, WAREHOUSE_TABLES
 from layerload.operators.bookings import BookingInputs
 from layerload.schema import TableSpec
 from layerload.session import scratch_folder
@@ -15,21 +15,19 @@ from layerload.sources.extracts import ExtractArea
 from layerload.sources.parquet_folder import ParquetFolder
 from layerload.sources.warehouse import Warehouse
 
+FEBRUARY = TimeWindow.month(2007, 2)
 MARCH = TimeWindow.month(2007, 3)
 MAY = TimeWindow.month(2007, 5)
 
 # Which table of the folder each stage table starts as.
 STAGE_SNAPSHOTS = {DIMENSION: "stage_actor", BATCH: "stage_payment_tmp", FACT: "stage_payment"}
 
-# The first merge rewrites an adopted table in any layout, so storing it by month pays only from the second.
-ONE_OFF_TABLES = warehouse_tables(monthly=False)
-
 
 def scratch_warehouse(
     spark: SparkSession,
     data_dir: str,
     starts_as: Mapping[str, str] = STAGE_SNAPSHOTS,
-    specs: Mapping[str, TableSpec] = ONE_OFF_TABLES,
+    specs: Mapping[str, TableSpec] = WAREHOUSE_TABLES,
 ) -> Warehouse:
     """A new warehouse with the tables of ``specs``. Those in ``starts_as`` adopt the folder's files in place."""
     source = ParquetFolder(spark, data_dir)

@@ -6,6 +6,7 @@ Parquet enforces none of these, so the loads check them against a ``TableSpec``.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql.types import StructType
@@ -14,6 +15,9 @@ INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
+# A decimal of 38 digits with its sign, point and separator. Every other number and time is shorter.
+_LONGEST_NUMBER = 42
+
 
 def quoted(name: str) -> str:
     """Quote a column name so that dots and spaces in it are taken literally."""
@@ -92,6 +96,13 @@ class TableSpec:
     def has_text(self) -> bool:
         return any(column.is_text for column in self.columns)
 
+    @property
+    def record_bytes(self) -> int:
+        """The most bytes that a row can take as a CSV record. All text must have a declared length."""
+        if any(column.declared_type == "string" for column in self.columns):
+            raise ValueError("a record with text of any length has no largest size")
+        return sum(3 + 4 * column.max_length if column.is_text else _LONGEST_NUMBER for column in self.columns)
+
     @property
     def types(self) -> dict[str, str]:
         """The stored type of every column, by name."""
@@ -115,9 +126,10 @@ class TableSpec:
         return replace(self, buckets=buckets)
 
     @classmethod
-    def of(cls, schema: StructType) -> TableSpec:
-        """Declare a table with a DataFrame's own columns and no constraints."""
-        return cls(tuple(ColumnSpec(field.name, field.dataType.simpleString()) for field in schema))
+    def of(cls, schema: StructType, key: Sequence[str] = ()) -> TableSpec:
+        """Declare a table with a DataFrame's own columns and no constraints but a ``key``."""
+        columns = (ColumnSpec(field.name, field.dataType.simpleString(), field.name in key) for field in schema)
+        return cls(tuple(columns), tuple(key))
 
     def to_dict(self) -> dict:
         return asdict(self)

@@ -17,13 +17,11 @@ from layerload.operators.constraints import conform_or_fail
 from layerload.operators.inference import MISSING_MARKERS, with_inferred_types
 from layerload.operators.records import split_fields
 from layerload.schema import TableSpec, quoted
-from layerload.sources import files
 from layerload.sources.csv_records import read_records
 
-# Spark reads a file whose fields may span lines in a single task. Exports therefore come in parts of bounded length,
-# and a larger file from elsewhere takes the slower but splittable route.
-_RECORDS_PER_FILE = 1_000_000
-MAX_UNSPLIT_BYTES = 1 << 30
+# Spark reads a file whose fields may span lines in a single task. Exports therefore come in parts of bounded length.
+_PART_BYTES = 64 << 20
+USUAL_RECORD_BYTES = 64
 
 _DIALECT = {
     "header": True,
@@ -41,13 +39,22 @@ _READING = {
 }
 
 
-def write_csv(frame: DataFrame, folder: str, partition_by: Sequence[str] = (), fixed_fraction: bool = False) -> int:
-    """Write part files, each with a header, to a new folder and return the number of records written."""
+def write_csv(
+    frame: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    fixed_fraction: bool = False,
+    record_bytes: int = USUAL_RECORD_BYTES,
+) -> int:
+    """Write part files, each with a header, to a new folder and return the number of records written.
+
+    No part exceeds 64 MB as long as no record exceeds ``record_bytes``.
+    """
     times = [name for name, stored in frame.dtypes if stored == "timestamp_ntz"]
     as_text = frame.withColumns({name: time_text(F.col(quoted(name)), fixed_fraction) for name in times})
     written = Observation()
     writer = as_text.observe(written, F.count("*").alias("records")).write.options(**_DIALECT, lineSep="\n")
-    writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).partitionBy(*partition_by).csv(folder)
+    writer.option("maxRecordsPerFile", max(_PART_BYTES // record_bytes, 1)).partitionBy(*partition_by).csv(folder)
     return written.get["records"]
 
 
@@ -60,19 +67,18 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_fields(
-    spark: SparkSession,
-    path: str,
-    names: Sequence[str],
-    multiline: bool = True,
-    max_unsplit_bytes: int = MAX_UNSPLIT_BYTES,
+    spark: SparkSession, path: str, names: Sequence[str], multiline: bool = True, split_files: bool = False
 ) -> DataFrame:
     """Read well-formed files as text columns, bound to ``names`` by position.
 
+    Spark's parser suits files that come in parts, as exports do: it takes each ``multiline`` file in one task, skips
+    blank lines and tolerates stray quotes. With ``split_files``, many tasks share each file and quoting is strict.
+
     A record with the wrong number of fields fails the job. To list or set aside faulty records instead, start from
     ``read_records``.
     """
-    if multiline and files.has_file_above(spark, path, max_unsplit_bytes):
-        split = split_fields(read_records(spark, path, multiline=True), names)
+    if split_files:
+        split = split_fields(read_records(spark, path, multiline), names)
         malformed = F.raise_error(F.concat_ws(" ", F.lit("malformed CSV record:"), "csv_text"))
         return split.where(F.when(F.col("well_formed"), True).otherwise(malformed)).drop("csv_text", "well_formed")
     schema = ", ".join(f"{quoted(name)} string" for name in names)
@@ -90,6 +96,8 @@ def read_inferred(
     expected: Mapping[str, str] | None = None,
     markers: Collection[str] = MISSING_MARKERS,
     multiline: bool = True,
+    split_files: bool = False,
 ) -> DataFrame:
     """Read files with names from their header and types from their values; see ``with_inferred_types``."""
-    return with_inferred_types(read_fields(spark, path, read_header(spark, path), multiline), expected, markers)
+    fields = read_fields(spark, path, read_header(spark, path), multiline, split_files)
+    return with_inferred_types(fields, expected, markers)

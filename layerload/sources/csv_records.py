@@ -1,7 +1,7 @@
 """CSV files as raw records: the text of each record exactly as it stands, without headers and line ends.
 
-This is the way in for files that nobody vouches for. Any file is read by many tasks at once, however large it is
-and whether or not its quoted fields span lines. Blank lines between records are skipped.
+This is the way in for files that nobody vouches for. Any file is read by many tasks at once, however large it is and
+whether or not its quoted fields span lines. A blank line outside quotes is a record too, and no size changes the result.
 """
 
 from __future__ import annotations
@@ -9,98 +9,115 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerload.functions.csv_text import has_line_break, is_well_formed, quote
 from layerload.schema import TableSpec
+from layerload.session import materialize
 
-MAX_RECORD_BYTES = 64 << 20
 _BLANK = r"\A[\x00-\x20]*+\z"
+_RECORD_AND_END = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
-def read_records(
-    spark: SparkSession, path: str, multiline: bool, max_record_bytes: int = MAX_RECORD_BYTES
-) -> DataFrame:
+def read_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     """Read headed files into ``csv_text``, plus a column for every ``name=value`` level of folders.
 
-    ``multiline`` is needed if a valid record can hold a line break, that is, if the table has text columns.
+    ``multiline`` is needed if a valid record can hold a line break, that is, if the table has text columns. A file
+    with a stray or unclosed quote is then read line by line, so that the fault shows in the line that has it.
     """
     if multiline:
-        return _joined_lines(spark.read.text(path, lineSep="\n"), max_record_bytes)
-    # No line holds a CR or LF. With these as separator and quote, the reader drops each header and splits nothing.
-    return spark.read.csv(path, schema="csv_text string", header=True, sep="\r", quote="\n", escape="\n")
+        return _joined_lines(spark.read.text(path, lineSep="\n"))
+    # No line holds a CR or LF. With these as separator and quote, the reader splits nothing, but drops each header
+    # and the blank lines.
+    filled = spark.read.csv(path, schema="csv_text string", header=True, sep="\r", quote="\n", escape="\n")
+    return filled.union(spark.read.text(path).where((F.col("value") < "!") & F.col("value").rlike(_BLANK)))
 
 
-def _joined_lines(text: DataFrame, max_record_bytes: int) -> DataFrame:
+def read_exported_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``csv_text`` of an export whose parts are bounded in bytes. Each is split in its task, with no shuffle."""
+    parts = spark.read.text(folder, wholetext=True)
+    records = parts.select(F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD_AND_END))).alias("place", "csv_text"))
+    return records.where("place > 0").select("csv_text")
+
+
+def _without_cr(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _joined_lines(text: DataFrame) -> DataFrame:
     """Put records that span lines together again, without reading any file from its start.
 
     A line with an odd number of quotes either opens such a record or closes it, in strict alternation. The number
-    of odd lines before a line therefore says whether it is part of one, and of which. That number is a prefix sum:
-    over the blocks of the file, and then within the line's own block.
+    of odd lines before a line therefore says whether it is part of one, and of which. Only the blocks of a file that
+    hold part of such a record are shuffled.
     """
-    folders = [name for name in text.columns if name != "value"]
-    line = F.col("value")
-    lines = text.select(
-        *folders,
-        line,
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("_metadata.file_block_length").alias("block_bytes"),
-        ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))) % 2).alias("odd"),
-    )
-
-    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("odd"), F.max("block_bytes").alias("bytes"))
-    blocks = blocks.withColumn("entry", F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd"))
-    # After a stray quote, the rest of a file can look like one record. Such a run is never gathered in one task:
-    # its lines come out singly with null text, which every check treats as malformed.
-    enclosed_bytes = F.sum(F.when((F.col("entry") % 2 == 1) & (F.col("odd") == 0), F.col("bytes")).otherwise(0))
-    runaway = (enclosed_bytes.over(Window.partitionBy("file", "entry")) > max_record_bytes) & (F.col("odd") == 0)
-    blocks = blocks.select("file", "block", "entry", runaway.alias("runaway"))
-
-    in_block = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    placed = (
-        lines.withColumn("line_no", F.monotonically_increasing_id())
-        .repartition("file", "block")
-        .join(blocks, ["file", "block"])
-        .withColumns(
-            {
-                "odd_before": F.col("entry") + F.sum("odd").over(in_block) - F.col("odd"),
-                "position": F.row_number().over(in_block),
-            }
+    folders, line = [name for name in text.columns if name != "value"], F.col("value")
+    # Stored once, because a second scan might cut the files into other blocks.
+    lines = materialize(
+        text.select(
+            *folders,
+            line,
+            F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))) % 2).alias("odd"),
         )
-        .where((F.col("block") > 0) | (F.col("position") > 1))
     )
+    is_header = (F.col("block") == 0) & (F.col("line_no") == F.col("first_line"))
+    placed = lines.join(materialize(_blocks(lines)), ["file", "block"]).withColumn("header", is_header)
 
-    stands_alone = (F.col("odd_before") % 2 == 0) & (F.col("odd") == 0)
-    single = placed.where(stands_alone | F.col("runaway")).select(*folders, F.when(stands_alone, line).alias("text"))
-    # The first line of each runaway block stays with the group, so that the group is known to be incomplete.
-    pieces = placed.where(~stands_alone & (~F.col("runaway") | (F.col("position") == 1)))
+    in_block = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    counted = placed.where("spanned").withColumn("before", F.col("entry") + F.sum("odd").over(in_block) - F.col("odd"))
+    stands_alone = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))["value"]
-    whole = F.when(~F.bool_or("runaway"), F.array_join(in_order, "\n"))
     joined = (
-        pieces.groupBy("file", F.shiftright("odd_before", 1).alias("record"))
-        .agg(whole.alias("text"), *(F.first(name).alias(name) for name in folders))
-        .select(*folders, "text")
+        counted.where(~stands_alone)
+        .groupBy(*folders, "file", F.shiftright("before", 1))
+        .agg(F.array_join(in_order, "\n").alias("value"), F.bool_or("header").alias("header"))
+    )
+    plain, single, multiple = (
+        records.where(~F.col("header")).select(_without_cr(line).alias("csv_text"), *folders)
+        for records in (placed.where("NOT spanned"), counted.where(stands_alone), joined)
     )
+    return plain.union(single).union(multiple)
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Per block: its ``first_line``, the odd lines before its ``entry``, and whether it is ``spanned`` by records.
 
-    record = F.col("text")
-    without_cr = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    records = single.union(joined).where(record.isNull() | ~record.rlike(_BLANK))
-    return records.select(without_cr.alias("csv_text"), *folders)
+    No block is, unless the file's odd lines pair up and each can open or close a quoted field as its turn demands. So
+    the lines after a stray quote are never gathered.
+    """
+    line, mark = F.col("value"), F.lit('"')
+    roles = F.array(is_well_formed(F.concat(line, mark)), is_well_formed(F.concat(mark, _without_cr(line))))
+    odd_lines = F.sort_array(F.collect_list(F.when(F.col("odd") == 1, F.struct("line_no", roles.alias("can")))))
+
+    def fits_after(entry: int) -> Column:
+        return F.size(F.filter(odd_lines, lambda odd, turn: ~odd["can"][(entry + turn) % 2])) == 0
+
+    blocks = lines.groupBy("file", "block").agg(
+        F.min("line_no").alias("first_line"), F.sum("odd").alias("odd"), F.array(*map(fits_after, (0, 1))).alias("fits")
+    )
+    file, inside = Window.partitionBy("file"), (F.col("entry") % 2).cast("int")
+    sound = F.bool_and(F.col("fits")[inside]).over(file) & (F.sum("odd").over(file) % 2 == 0)
+    spanned = sound & (F.col("odd") + inside > 0)
+    entered = blocks.withColumn("entry", F.sum("odd").over(file.orderBy("block")) - F.col("odd"))
+    return entered.select("file", "block", "first_line", "entry", spanned.alias("spanned"))
 
 
 def write_deliveries(
     records: DataFrame, folder: str, header: Sequence[str], records_per_file: int = 1_000_000
-) -> None:
-    """Restore archived records as headed CSV files, in one ``delivery_no=N`` folder per delivery.
+) -> dict[int, int]:
+    """Restore archived records as headed CSV files, one ``delivery_no=N`` folder per delivery, and count them.
 
-    Records are written as they are, however faulty. Only one that would vanish or fall apart in a file, being
-    blank or holding a bare line break, is quoted, so that it is still a faulty record when read back.
+    A record that is not well formed could fall apart in a file, or fuse with its neighbours. It is quoted as a whole,
+    so that it is still one faulty record when read back.
     """
     text = F.col("csv_text")
-    unframed = text.rlike(_BLANK) | (has_line_break(text) & ~is_well_formed(text))
-    parts = max(1, math.ceil(records.count() / records_per_file))
+    unframed = (text.contains('"') | has_line_break(text)) & ~is_well_formed(text)
+    counts = dict(records.groupBy("delivery_no").count().collect())
+    parts = math.ceil(max(counts.values(), default=1) / records_per_file)
     lines = records.select(
         "delivery_no",
         F.pmod(F.xxhash64("record_id"), F.lit(parts)).alias("part"),
@@ -116,6 +133,7 @@ def write_deliveries(
         .write.partitionBy("delivery_no", "part")
         .text(folder)
     )
+    return counts
 
 
 def read_deliveries(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
@@ -125,7 +143,7 @@ def read_deliveries(spark: SparkSession, folder: str, spec: TableSpec) -> DataFr
     """
     records = read_records(spark, folder, multiline=spec.has_text)
     if "delivery_no" not in records.columns:
-        if records.inputFiles():
+        if not records.isEmpty():
             raise ValueError(f"the files of {folder} must lie in folders named delivery_no=N")
         records = records.withColumn("delivery_no", F.lit(None))
     return records.select(F.col("delivery_no").cast("int"), "csv_text")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerload.errors import UnknownTableError
 from layerload.sources import files
-from layerload.sources.csv_files import write_csv
+from layerload.sources.csv_files import USUAL_RECORD_BYTES, write_csv
 from layerload.sources.ledger import Ledger, new_folder_name, unused_under
 from layerload.sources.warehouse import Warehouse
 
@@ -60,10 +60,29 @@ class ExtractArea:
         ledger.add(ledger.latest_version() + 1, asdict(extract))
         return extract
 
-    def export(self, name: str, frame: DataFrame, fixed_fraction: bool = False) -> Extract:
+    def export(
+        self, name: str, frame: DataFrame, fixed_fraction: bool = False, record_bytes: int = USUAL_RECORD_BYTES
+    ) -> Extract:
         """Write a frame as the new export of ``name``."""
         folder = self.new_folder(name)
-        return self.publish(name, Extract(folder, write_csv(frame, folder, fixed_fraction=fixed_fraction)))
+        records = write_csv(frame, folder, fixed_fraction=fixed_fraction, record_bytes=record_bytes)
+        return self.publish(name, Extract(folder, records))
+
+    def hand_over(self, name: str, frame: DataFrame) -> Extract:
+        """Write a frame to ``root/latest/<name>.csv``, where any CSV reader finds it and no earlier one.
+
+        The files are complete before the folders swap places, and the earlier ones become a superseded export. Unlike
+        ``export``, the swap disturbs whoever is reading, and costs a copy on an object store.
+        """
+        draft, retired, folder = self.new_folder(name), self.new_folder(name), f"{self.root}/latest/{name}.csv"
+        records = write_csv(frame, draft)
+        files.move(self.spark, folder, retired)
+        try:
+            files.move(self.spark, draft, folder)
+        except Exception:
+            files.move(self.spark, retired, folder)
+            raise
+        return Extract(folder, records)
 
     def _current(self, name: str) -> Extract | None:
         ledger = Ledger(self.spark, self._home(name))

@@ -67,10 +67,17 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def has_file_above(spark: SparkSession, location: str, size: int) -> bool:
-    """Whether any file at or below a location is larger than ``size`` bytes. No file is opened."""
-    file_system, path = hadoop_path(spark, location)
-    if file_system.exists(path) and file_system.getContentSummary(path).getLength() <= size:
-        return False
-    lengths = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location).select("length")
-    return not lengths.where(f"length > {size}").isEmpty()
+def listing(spark: SparkSession, folder: str) -> tuple[tuple[str, int, int], ...]:
+    """The path, size and time of change of everything in a folder."""
+    found = _matching(spark, folder, "*")
+    return tuple((status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in found)
+
+
+def move(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder, if it exists, a name that is not taken."""
+    (file_system, old), (_, new) = hadoop_path(spark, location), hadoop_path(spark, target)
+    if not file_system.exists(old):
+        return
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"{location} could not be renamed to {target}")

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerload.errors import UnknownTableError
-from layerload.functions.times import month_of
-from layerload.schema import TableSpec
+from layerload.functions.times import in_months
+from layerload.schema import ColumnSpec, TableSpec
 from layerload.session import empty_frame
 from layerload.sources import files
 from layerload.sources.buckets import read_buckets
@@ -46,33 +46,18 @@ class Warehouse:
     its own changes. A DataFrame read from it keeps showing the same rows whatever is published later.
     """
 
-    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
         self._ledger = Ledger(spark, self.root)
         self._holding = False
-        self._load(self._ledger.latest_version() if version is None else version)
-
-    def _load(self, version: int) -> None:
-        self.version = version
-        self._state = self._ledger.read(version) if version else {"tables": {}, "marks": {}}
+        self.refresh()
 
     def refresh(self) -> None:
         """Catch up with what has been published. Inside an all-or-nothing block, nothing changes."""
         if not self._holding:
-            self._load(self._ledger.latest_version())
-
-    def at(self, version: int) -> Warehouse:
-        """A handle for reading the tables as they stood at an earlier ``version``."""
-        return Warehouse(self.spark, self.root, version)
-
-    def restore(self, version: int) -> None:
-        """Undo everything after ``version``: tables and jobs' progress become as they were. No rows are copied.
-
-        A stream's checkpoint is not wound back, so it does not read the undone batches again.
-        """
-        with self.atomically():
-            self._state = self.at(version)._state
+            self.version = self._ledger.latest_version()
+            self._state = self._ledger.read(self.version) if self.version else {"tables": {}, "marks": {}}
 
     @contextmanager
     def atomically(self) -> Iterator[None]:
@@ -90,16 +75,6 @@ class Warehouse:
         finally:
             self._holding = not outermost
 
-    @contextmanager
-    def rehearsal(self) -> Iterator[None]:
-        """Do the block's work, files included, but publish none of it."""
-        before, was_holding = copy.deepcopy(self._state), self._holding
-        self._holding = True
-        try:
-            yield
-        finally:
-            self._state, self._holding = before, was_holding
-
     @property
     def tables(self) -> list[str]:
         return list(self._state["tables"])
@@ -153,7 +128,7 @@ class Warehouse:
         rows = self.read_segments([segment for segment in segments if segment.month in (None, *months)], spec)
         if all(segment.month for segment in segments):
             return rows
-        return rows.where(month_of(F.col(spec.monthly_by)).cast("string").isin(*months))
+        return rows.where(in_months(F.col(spec.monthly_by), months))
 
     def read_segments(self, segments: Collection[Segment], spec: TableSpec) -> DataFrame:
         """The rows of some folders, published or not."""
@@ -201,17 +176,11 @@ class Warehouse:
         with self.atomically():
             self._state["marks"][name] = copy.deepcopy(value)
 
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """Folders that none of the last ``keep_versions`` versions reads: superseded rows and failed writes.
+    def unused_folders(self) -> list[str]:
+        """Folders that no table reads: superseded rows and failed writes.
 
         The warehouse never deletes, as it cannot know who is still reading. Hand this list to the storage's
-        retention job while no load is running.
+        retention job while no load is running or waiting to be restarted.
         """
-        first = max(1, self.version - keep_versions + 1)
-        handles = [self, *(self.at(version) for version in range(first, self.version))]
-        used = {segment.folder for handle in handles for table in handle.tables for segment in handle.segments(table)}
-        return [
-            folder
-            for table in self.tables
-            for folder in unused_under(self.spark, self._table_folder(table), used)
-        ]
+        used = {segment.folder for table in self.tables for segment in self.segments(table)}
+        return [folder for table in self.tables for folder in unused_under(self.spark, self._table_folder(table), used)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from layerload.model import ACTOR, DIMENSION
-from layerload.plans.deliveries import inspect_deliveries
+from layerload.plans.deliveries import in_layout, inspect_deliveries
 from layerload.schema import TableSpec
 from layerload.sources.warehouse import Warehouse
 from layerload.streaming.runner import apply_once_per_batch
@@ -34,7 +34,7 @@ def refresh_from_dumps(
             if not dump.accepted:
                 status["rejected"][str(dump.number)] = dump.faults
             elif status["shown"] is None or dump.number > status["shown"]:
-                warehouse.publish(table, [dump.segment])
+                warehouse.publish(table, in_layout(warehouse, table, dump.segment))
                 status["shown"] = dump.number
         warehouse.set_mark(f"dumps {table}", status)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql.streaming import StreamingQuery
 
 from layerload.operators.bookings import BookingInputs
@@ -14,23 +16,29 @@ from layerload.streaming.dimension import refresh_from_dumps
 JOBS = ("payments", "payment_records", "payment_versions", "daily_totals", "receipts", "actors", "bookings")
 
 
-def start_job(job: str, source: ParquetFolder, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Start or resume one of ``JOBS``. A warehouse has one writer at a time, so give each running job its own."""
+def start_job(
+    job: str, source: ParquetFolder, warehouse: Warehouse, every: str | None = None, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Start or resume one of ``JOBS``. A warehouse has one writer at a time, so give each running job its own.
+
+    ``files_per_batch`` cuts a backlog into several micro-batches. Actor dumps must arrive whole, so it is ignored there.
+    """
+    arriving = partial(source.stream, max_files_per_batch=files_per_batch)
     match job:
         case "payments":
-            return payments.upsert_extracts(source.stream("payment_extract"), warehouse, every=every)
+            return payments.upsert_extracts(arriving("payment_extract"), warehouse, every=every)
         case "payment_records":
-            return payments.upsert_csv_records(source.stream("payment_csv"), warehouse, every=every)
+            return payments.upsert_csv_records(arriving("payment_csv"), warehouse, every=every)
         case "payment_versions":
-            return payments.pass_on_new_versions(source.stream("payment_extract"), warehouse, every=every)
+            return payments.pass_on_new_versions(arriving("payment_extract"), warehouse, every=every)
         case "daily_totals":
-            return payments.maintain_daily_totals(source.stream("payment_extract"), warehouse, every=every)
+            return payments.maintain_daily_totals(arriving("payment_extract"), warehouse, every=every)
         case "receipts":
-            rows, log = source.stream("payment_extract"), source.table("extract_run")
+            rows, log = arriving("payment_extract"), source.table("extract_run")
             return payments.maintain_receipts(rows, log, warehouse, every=every)
         case "actors":
             return refresh_from_dumps(source.stream("actor_csv"), warehouse, every=every)
         case "bookings":
-            inputs = BookingInputs(source.stream("booking"), source.table("booking_client"), source.table("hotel"))
+            inputs = BookingInputs(arriving("booking"), source.table("booking_client"), source.table("hotel"))
             return ingest_bookings(inputs, warehouse, every=every)
     raise ValueError(f"a streaming job is one of {JOBS}, not {job!r}")

@@ -10,6 +10,7 @@ order or grouping in which rows arrive.
 from __future__ import annotations
 
 from dataclasses import replace
+from decimal import Decimal
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from layerload.functions.rows import Rank, newer_row
-from layerload.functions.times import month_of
+from layerload.functions.times import in_months
 from layerload.functions.values import exact_total
 from layerload.model import FACT, MONTHLY_PAYMENT, PAYMENT, PAYMENT_EXTRACT, RAW_RECORDS
 from layerload.operators.merge import MergeRule, newest_per_key
@@ -70,13 +71,16 @@ def _by_extract(row: Column) -> Column:
 
 def _by_delivery(row: Column) -> Column:
     """The latest delivery wins, and within it the first record."""
-    return F.struct(row["delivery_no"].alias("delivery"), F.bitwise_not(row["record_id"]).alias("earliness"))
+    return row["delivery_no"] * F.lit(Decimal(2**64)) - row["record_id"]
 
 
 def _keep_newest(warehouse: Warehouse, table: str, rows: DataFrame, rank: Rank) -> None:
+    """Reduce the batch once. A merge into stored rows reads it more than once and goes by its size, so it is stored."""
     spec = warehouse.spec(table)
     newest = newest_per_key(rows.select(*spec.names), spec.key, rank)
-    merge_into(warehouse, table, newest, MergeRule(newer_row(rank)), check_source=False)
+    with temporary_folder(warehouse.spark) as scratch:
+        source = materialize(newest, f"{scratch}/newest") if warehouse.segments(table) else newest
+        merge_into(warehouse, table, source, MergeRule(newer_row(rank)), check_source=False)
 
 
 def upsert_extracts(
@@ -126,7 +130,7 @@ def maintain_daily_totals(extract_rows: DataFrame, warehouse: Warehouse, every:
         day = F.col("payment_date").cast("date").alias("payment_day")
         days = warehouse.read(COUNTED_PAYMENTS, changed).groupBy(day)
         fresh = days.agg(F.count("*").alias("payments"), exact_total(F.col("amount")).alias("amount_total"))
-        kept = warehouse.read(DAILY_TOTALS).where(~month_of(F.col("payment_day")).cast("string").isin(changed))
+        kept = warehouse.read(DAILY_TOTALS).where(~in_months(F.col("payment_day"), changed))
         replace_table(warehouse, DAILY_TOTALS, kept.union(fresh), check_key=False)
 
     return apply_once_per_batch(extract_rows, warehouse, DAILY_TOTALS, apply, every)

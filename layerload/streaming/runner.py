@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from layerload.errors import LayerloadError
+from layerload.sources import files
 from layerload.sources.warehouse import Warehouse
 
 
@@ -16,21 +18,22 @@ def apply_once_per_batch(
 ) -> StreamingQuery:
     """Call ``apply`` for each micro-batch, publishing its changes together with the batch's number.
 
-    After a stop, Spark presents the last batch again; if it was published already, it is skipped. With ``every``,
-    such as ``"5 minutes"``, the query keeps running. Without, it takes what has arrived and ends.
+    After a stop, Spark presents the last batch again; if it was published already, it is skipped. A query that has
+    lost its checkpoint has a new id and counts from 0 again, so it is refused. With ``every``, such as
+    ``"5 minutes"``, the query keeps running. Without, it takes what has arrived and ends.
     """
-    mark = f"stream {job}"
+    mark, checkpoint = f"stream {job}", f"{warehouse.root}/_streams/{job}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         warehouse.refresh()
-        published = warehouse.mark(mark, -1)
-        if batch_id < published:
-            raise LayerloadError(f"{job} is at batch {published} but was given {batch_id}; its checkpoint is lost")
-        if batch_id > published:
+        query_id = json.loads(files.read_text(warehouse.spark, f"{checkpoint}/metadata"))["id"]
+        published = warehouse.mark(mark, {"query": query_id, "batch": -1})
+        if published["query"] != query_id or batch_id < published["batch"]:
+            raise LayerloadError(f"{job} has published batch {published['batch']}, but its checkpoint is lost")
+        if batch_id > published["batch"]:
             with warehouse.atomically():
                 apply(batch)
-                warehouse.set_mark(mark, batch_id)
+                warehouse.set_mark(mark, {"query": query_id, "batch": batch_id})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{job}").start()
+    return stream.writeStream.foreachBatch(handle).trigger(**trigger).option("checkpointLocation", checkpoint).start()

@@ -9,14 +9,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from layerload.errors import ConstraintError, UnknownTableError
-from layerload.model import ACTOR, LANDING_ACTOR, LANDING_PAYMENT, PAYMENT
-from layerload.plans.deliveries import load_file
+from layerload.model import ACTOR, LANDING_ACTOR, LANDING_PAYMENT, PAYMENT, RAW_RECORDS
+from layerload.plans.deliveries import inspect_deliveries, land_deliveries, load_file
 from layerload.plans.transfers import export_by_month, export_where, round_trip
+from layerload.queries.sql_parts import VALIDATED_ACTORS
+from layerload.queries.workspace import table
 from layerload.schema import ColumnSpec, TableSpec
 from layerload.sources.csv_files import read_declared, read_fields, read_inferred
-from layerload.sources.csv_records import read_records
+from layerload.sources.csv_records import read_deliveries, read_records, write_deliveries
 from tests.awkward_tables import TEXTS
-from tests.helpers import at, frame, ordered, payment, rows_of, settings
+from tests.helpers import at, frame, ordered, payment, rows_of, run_sql, settings
 
 TWO_TEXTS = TableSpec((ColumnSpec("a", "string"), ColumnSpec("b", "string")))
 ACTOR_HEADER = "actor_id,first_name,last_name,last_update\n"
@@ -83,19 +85,26 @@ def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, csv_fi
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
         assert spark.read.text(path).rdd.getNumPartitions() > 30
         assert sorted(text for (text,) in read_records(spark, path, multiline=True).collect()) == sorted(records)
-        assert rows_of(read_fields(spark, path, ["a", "b"], max_unsplit_bytes=1000)) == ordered(rows)
+        assert rows_of(read_fields(spark, path, ["a", "b"], split_files=True)) == ordered(rows)
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_a_file(spark, csv_file):
-    # The unclosed quote is made up for the test.
-    path = csv_file('a,b\n1,ok\n2,"unclosed\n' + "3,more\n" * 3000)
+# The stray and unclosed quotes are made up for the test.
+@pytest.mark.parametrize(("first", "last"), [('2,"unclosed', "4,end"), ('2,5" nail', '4,3" nail'), ('2,"a', '4,"b')])
+def test_stray_quotes_show_in_their_own_lines_and_gather_nothing(spark, csv_file, first, last):
+    lines = ["1,ok", first, *["3,more"] * 1000, last]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
-        texts = [text for (text,) in read_records(spark, path, multiline=True, max_record_bytes=5000).collect()]
-    assert set(texts) == {"1,ok", None}
+        assert rows_of(read_records(spark, csv_file("\n".join(["a,b", *lines])), multiline=True)) == list(zip(lines))
+
+
+def test_a_valid_record_survives_however_many_blocks_it_spans(spark, csv_file):
+    records = ["1,ok", '2,"' + "long\n\n" * 3000 + '"', "3,ok"]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
+        path = csv_file("\n".join(['a,"two-line\nheader"', *records]))
+        assert rows_of(read_records(spark, path, multiline=True)) == list(zip(records))
 
 
 def test_a_single_file_lands_whatever_its_header_says(warehouse, csv_file):
-    path = csv_file('id,x,y,z\r\n1,Ann,"O""Neil\r\nJr.",2013-05-26 14:47:57.62\r\n\r\n2,"", b ,')
+    path = csv_file('id,x,y,z\r\n1,Ann,"O""Neil\r\nJr.",2013-05-26 14:47:57.62\r\n2,"", b ,')
     assert load_file(warehouse, LANDING_ACTOR, path).table_rows == 2
     expected = [(1, "Ann", 'O"Neil\r\nJr.', at("2013-05-26 14:47:57.62")), (2, "", " b ", None)]
     assert rows_of(warehouse.read(LANDING_ACTOR)) == expected
@@ -106,7 +115,7 @@ def test_a_single_file_lands_whatever_its_header_says(warehouse, csv_file):
 
 
 # The damaged records are made up for the test.
-@pytest.mark.parametrize("record", ['2,a"b,c,', "2,a,b", "2,,b,", "1,a,b,", ACTOR_HEADER])
+@pytest.mark.parametrize("record", ['2,a"b,c,', "2,a,b", "2,,b,", "1,a,b,", ACTOR_HEADER.strip(), "", "  ", "2,a,b,\r\r"])
 def test_one_bad_record_rejects_a_file(warehouse, csv_file, record):
     version = warehouse.version
     with pytest.raises(ConstraintError):
@@ -114,6 +123,36 @@ def test_one_bad_record_rejects_a_file(warehouse, csv_file, record):
     assert warehouse.version == version
 
 
+@pytest.mark.parametrize("blank", ["", "   ", "\t", "\r"])
+def test_a_blank_record_rejects_a_file_without_text_too(warehouse, csv_file, blank):
+    with pytest.raises(ConstraintError) as refusal:
+        load_file(warehouse, LANDING_PAYMENT, csv_file(f"header\n1,1,1,1,1,2007-03-01\n{blank}\n2,1,1,1,1,2007-03-01\n"))
+    assert refusal.value.violations == {"invalid records": 1}
+
+
+def test_two_faulty_archived_records_never_fuse_into_a_valid_one(spark, warehouse, tmp_path):
+    # The damaged records are made up for the test.
+    archive = frame(spark, [(1, 1, "7,Good,Row,"), (2, 2, '1,"Ann,Lee,'), (3, 2, '2,Bob",Ray,')], RAW_RECORDS)
+    sent = write_deliveries(archive, folder := str(tmp_path / "deliveries"), ACTOR.names)
+    receipts = land_deliveries(warehouse, LANDING_ACTOR, read_deliveries(spark, folder, ACTOR), sent)
+    assert [receipt.delivery.faults for receipt in receipts] == [{}, {"invalid records": 2}]
+    assert rows_of(warehouse.read(LANDING_ACTOR)) == [(7, "Good", "Row", None)]
+
+
+def test_a_delivery_is_refused_unless_all_its_records_are_read(spark, warehouse):
+    records = frame(spark, [(1, 1, "7,Good,Row,")], RAW_RECORDS)
+    deliveries = inspect_deliveries(warehouse, LANDING_ACTOR, records, sent={1: 3, 2: 5})
+    assert [(delivery.accepted, delivery.miscounted_records) for delivery in deliveries] == [(False, 2), (False, 5)]
+
+
+def test_restored_deliveries_have_the_counts_of_their_archive(spark, warehouse, larger_sample_dir, tmp_path):
+    write_deliveries(table(spark, larger_sample_dir, "actor_csv"), folder := str(tmp_path / "deliveries"), ACTOR.names)
+    deliveries = inspect_deliveries(warehouse, LANDING_ACTOR, read_deliveries(spark, folder, ACTOR))
+    counts = "SELECT delivery_no, count(*), count_if(NOT valid) FROM validated GROUP BY 1 ORDER BY 1"
+    _, expected = run_sql(f"WITH {VALIDATED_ACTORS} {counts}", larger_sample_dir)
+    assert [(delivery.number, delivery.records, delivery.invalid_records) for delivery in deliveries] == expected
+
+
 @pytest.mark.parametrize("record", ["1,a,b", "1,a,b,,", "1,a,b,2020", "x,a,b,"])
 def test_a_declared_read_fails_on_a_bad_record(spark, csv_file, record):
     with pytest.raises(Exception, match="invalid row|FAILED_READ_FILE"):

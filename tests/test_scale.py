@@ -1,22 +1,25 @@
 """The properties of plans that decide whether they hold up on very large tables."""
 
 import re
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from layerload.model import BATCH, FACT, PAYMENT, warehouse_tables
-from layerload.operators.joins import lookup_join, possible_matches
-from layerload.operators.merge import UPSERT, merge
-from layerload.operators.sizing import across_cores, estimated_bytes
-from layerload.plans.table_merges import merge_tables
-from layerload.plans.table_writes import compact_table
-from layerload.queries import audits, bookings, estimates, landing, merges, merges_sql
-from layerload.queries.workspace import scratch_warehouse, table
-from layerload.session import SHARED_FOLDER, scratch_folder, temporary_folder
-from tests.helpers import assert_matches_sql, plan_of, settings
+from layerload.model import BATCH, FACT, MONTHLY_PAYMENT, PAYMENT, warehouse_tables
+from layerload.operators.joins import lookup_join
+from layerload.operators.merge import UPSERT, UPSERT_WHOLE_ROWS, merge, newest_per_key, sync_window
+from layerload.operators.sizing import across_cores, bucket_count, estimated_bytes
+from layerload.plans.table_merges import merge_into, merge_tables
+from layerload.plans.table_writes import compact_table, replace_table
+from layerload.queries import audits, bookings, estimates, exports, landing, merges, merges_sql
+from layerload.queries.workspace import MARCH, scratch_warehouse, table
+from layerload.schema import ColumnSpec
+from layerload.session import SHARED_FOLDER, materialize, scratch_folder, temporary_folder
+from tests.helpers import assert_matches_sql, plan_of, rows_of, settings
 
 READ_ONLY_QUERIES = [
     *(audits.find_actor_namesakes, audits.find_double_payments, audits.diff_source_and_stage),
@@ -63,11 +66,62 @@ def test_a_small_batch_is_merged_without_shuffling_the_fact(spark, larger_sample
         assert_matches_sql(result, merges_sql.UPSERTED_FACT, larger_sample_dir)
 
 
-def test_a_large_batch_costs_one_join_and_limits_the_history_by_key_range(spark, sample_dir, no_broadcast):
-    fact, batch = table(spark, sample_dir, "stage_payment"), table(spark, sample_dir, "stage_payment_tmp")
-    used = operators(merge(fact, batch, PAYMENT.key, UPSERT))
-    assert (used["SortMergeJoin"], used["Exchange"], used["Scan"]) == (1, 2, 2)
-    assert re.search(r"PushedFilters: .*LessThanOrEqual\(payment_id", plan_of(possible_matches(fact, batch, PAYMENT)))
+@contextmanager
+def shuffle_meter(spark):
+    """Gives a list that, after the block, holds the bytes that each of its stages shuffled."""
+    context, tracker, group, sizes = spark.sparkContext, spark.sparkContext.statusTracker(), uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    attempts = map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    sizes += [attempt.shuffleWriteBytes() for attempt in attempts]
+
+
+@pytest.mark.parametrize("adopted", [True, False])
+@pytest.mark.parametrize("rule", [UPSERT_WHOLE_ROWS, sync_window(MARCH, "payment_date")], ids=["upsert", "window"])
+def test_a_large_batch_shuffles_only_the_keys_of_other_months(spark, bare_warehouse, tmp_path, rule, adopted):
+    spec = MONTHLY_PAYMENT.without_columns(*PAYMENT.value_names[:-1]).with_columns(ColumnSpec("note", "string"))
+
+    def rows(ids, month, version):
+        time = F.add_months(F.lit("2005-04-15"), month.cast("int")).cast("timestamp_ntz")
+        note = F.concat(*(F.sha2(F.concat_ws(" ", "id", F.lit(version), F.lit(part)), 512) for part in range(8)))
+        return ids.select(F.col("id").alias("payment_id"), time.alias("payment_date"), note.alias("note"))
+
+    history = materialize(rows(spark.range(12_000), F.col("id") / 500, "old"), str(tmp_path / "history"))
+    # March, some new rows, and from each earlier month one row whose date has moved into March.
+    batch = materialize(rows(spark.range(12_100).where("id >= 11500 OR id % 500 = 0"), F.lit(23), "new"))
+    bare_warehouse.provision({FACT: spec}, existing={FACT: str(tmp_path / "history")})
+    if not adopted:
+        compact_table(bare_warehouse, FACT)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}), shuffle_meter(spark) as shuffled:
+        assert merge_into(bare_warehouse, FACT, batch, rule).counts == {"inserted": 100, "updated": 523, "deleted": 0}
+    assert 0 < sum(shuffled) < estimated_bytes(history) / 3
+    expected = history.join(batch, "payment_id", "left_anti").union(batch).withColumn("month", F.trunc("payment_date", "MM"))
+    assert rows_of(bare_warehouse.read_with_month(FACT)) == rows_of(expected)
+
+
+def test_the_files_of_a_month_do_not_grow_with_the_tasks(spark, warehouse, sample_dir):
+    replace_table(warehouse, FACT, table(spark, sample_dir, "payment").repartition(16, "payment_id").distinct())
+    assert set(Counter(Path(name).parent for name in warehouse.read(FACT).inputFiles()).values()) == {1}
+
+
+def test_the_newest_rows_are_found_without_a_sort(spark, sample_dir):
+    used = operators(newest_per_key(table(spark, sample_dir, "payment_extract"), PAYMENT.key, lambda row: row.extract_id))
+    assert (used["HashAggregate"], used["Sort"]) == (2, 0)
+
+
+def test_an_export_is_read_back_in_one_scan_without_a_shuffle(spark, sample_dir, no_broadcast):
+    used = operators(exports.export_actor_csv(spark, sample_dir))
+    assert (used["Scan"], used["Exchange"]) == (1, 0)
+
+
+def test_the_number_of_buckets_is_valid_for_any_month(spark):
+    assert [bucket_count(spark.range(size // 8)) for size in (4 << 40, 1 << 60)] == [4096, 100_000]
 
 
 def test_tables_in_buckets_merge_without_a_shuffle(spark, sample_dir, no_broadcast):
@@ -125,9 +179,13 @@ def test_only_small_inputs_are_shuffled_for_parallelism(spark):
     assert not operators(across_cores(spark.range(10)))["Exchange"]
 
 
-def test_scratch_space_lies_in_the_shared_folder_and_only_that_space_is_removed(spark):
+def test_scratch_space_lies_in_the_shared_folder_and_only_that_space_is_removed(spark, tmp_path):
+    on_cluster = spark.newSession()
+    on_cluster.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    on_cluster.conf.set(SHARED_FOLDER, str(tmp_path))
+    assert scratch_folder(on_cluster).startswith(str(tmp_path))
     lasting = scratch_folder(spark)
-    assert lasting.startswith(spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir())
+    assert spark.sparkContext.getCheckpointDir() is None or spark.conf.get(SHARED_FOLDER, None)
     with temporary_folder(spark) as passing:
         assert Path(passing.removeprefix("file:")).is_dir()
     assert not Path(passing.removeprefix("file:")).exists()

@@ -14,10 +14,11 @@ from layerload.queries import bookings_sql, landing_sql, streams_sql
 from layerload.queries.workspace import booking_inputs, empty_warehouse, scratch_warehouse, table
 from layerload.sources.ledger import Ledger
 from layerload.sources.parquet_folder import ParquetFolder
-from layerload.sources.warehouse import Warehouse
+from layerload.sources.warehouse import Segment, Warehouse
 from layerload.streaming import payments
 from layerload.streaming.bookings import UNREADABLE_RECORDS, ingest_bookings
 from layerload.streaming.dimension import dump_status, refresh_from_dumps
+from layerload.streaming.jobs import start_job
 from tests.awkward_tables import ROWS
 from tests.helpers import assert_matches_sql, ordered, payment, rows_of, run_sql, write_parquet
 
@@ -87,9 +88,9 @@ def test_csv_records(awkward_dir, run_with_stops):
 def test_new_versions_are_only_ever_appended(awkward_dir, run_with_stops):
     warehouse = run_with_stops("payment_extract", payments.pass_on_new_versions)
     assert_matches_sql(warehouse.read(payments.VERSIONS), streams_sql.DISTINCT_VERSIONS, awkward_dir)
-    after_first_batch = warehouse.at(2).segments(payments.VERSIONS)
+    after_first_batch = Ledger(warehouse.spark, warehouse.root).read(2)["tables"][payments.VERSIONS]["segments"]
     assert after_first_batch
-    assert set(after_first_batch) < set(warehouse.segments(payments.VERSIONS))
+    assert {Segment(**segment) for segment in after_first_batch} < set(warehouse.segments(payments.VERSIONS))
 
 
 def test_daily_totals(awkward_dir, run_with_stops):
@@ -120,11 +121,17 @@ def test_a_running_stream_takes_files_one_by_one_as_they_arrive(spark, bare_ware
     assert len(bare_warehouse.segments(payments.VERSIONS)) == 3
 
 
-def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_rows(bare_warehouse, deliver):
-    bare_warehouse.set_mark(f"stream {payments.VERSIONS}", 5)
-    stream = deliver("payment_extract", [(1, *payment(1))])
+@pytest.mark.parametrize("batches", [1, 2])
+def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_rows(spark, bare_warehouse, deliver, tmp_path, batches):
+    for payment_id in range(batches):
+        deliver("payment_extract", [(1, *payment(payment_id))])
+    source, mark = ParquetFolder(spark, str(tmp_path)), f"stream {payments.VERSIONS}"
+    start_job("payment_versions", source, bare_warehouse, files_per_batch=1).awaitTermination()
+    assert bare_warehouse.mark(mark)["batch"] == batches - 1
+    without_checkpoint = empty_warehouse(spark)
+    without_checkpoint.set_mark(mark, bare_warehouse.mark(mark))
     with pytest.raises(StreamingQueryException, match="checkpoint is lost"):
-        payments.pass_on_new_versions(stream, bare_warehouse).awaitTermination()
+        start_job("payment_versions", source, without_checkpoint).awaitTermination()
 
 
 def test_receipts(spark, awkward_dir, run_with_stops):

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerload.errors import ConstraintError
-from layerload.model import ACTOR, BATCH, DIMENSION, FACT, MONTHLY_PAYMENT, PAYMENT
+from layerload.model import ACTOR, BATCH, DIMENSION, FACT, MONTHLY_PAYMENT, PAYMENT, RAW_RECORDS
 from layerload.operators.merge import SYNC, UPSERT, UPSERT_WHOLE_ROWS
 from layerload.plans import table_merges
+from layerload.plans.deliveries import append_deliveries
 from layerload.plans.table_merges import merge_into, merge_tables
 from layerload.plans.table_writes import (
     append_above_last_key,
@@ -114,6 +115,18 @@ def test_appends_leave_stored_files_alone(any_layout, payments):
     assert rows_of(any_layout.read(FACT)) == [payment(1), payment(5), payment(9)]
 
 
+def test_appended_deliveries_take_the_layout_and_clash_only_with_accepted_keys(spark, any_layout, payments):
+    replace_table(any_layout, FACT, payments(payment(1)))
+    keys = {1: [1, 2], 2: [2, 3, 4], 3: [1, 3, 4, 5], 4: [5]}
+    records = [(0, number, f"{key},1,1,1,1.00,2007-0{key}-15 12:00:00") for number in keys for key in keys[number]]
+    receipts = append_deliveries(any_layout, FACT, frame(spark, records, RAW_RECORDS))
+    assert [(receipt.delivery.known_keys, receipt.table_rows) for receipt in receipts] == [(1, 1), (0, 4), (3, 4), (0, 5)]
+    spec, segments = any_layout.spec(FACT), any_layout.segments(FACT)
+    months = {f"2007-0{month}-01" if spec.monthly_by else None for month in (2, 3, 4, 5)}
+    assert {(segment.month, segment.bucketed) for segment in segments} == {(m, bool(spec.buckets)) for m in months}
+    assert [row[0] for row in rows_of(any_layout.read(FACT))] == [1, 2, 3, 4, 5]
+
+
 def test_unseen_rows_are_also_looked_for_in_adopted_files(bare_warehouse, payments, tmp_path):
     stored = [payment(1), payment(2, time="2007-01-01")]
     write_parquet(tmp_path / "history.parquet", stored, PAYMENT)

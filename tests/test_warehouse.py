@@ -56,13 +56,6 @@ def test_a_failed_block_leaves_no_trace(warehouse):
     assert ids(warehouse, FACT) == ids(reopened(warehouse), FACT) == [1]
 
 
-def test_a_rehearsal_publishes_nothing(warehouse):
-    with warehouse.rehearsal():
-        store(warehouse, FACT, 1)
-        assert ids(warehouse, FACT) == [1]
-    assert ids(warehouse, FACT) == ids(reopened(warehouse), FACT) == []
-
-
 def test_a_writer_that_is_out_of_date_is_refused(warehouse):
     other = reopened(warehouse)
     store(warehouse, FACT, 1)
@@ -72,13 +65,11 @@ def test_a_writer_that_is_out_of_date_is_refused(warehouse):
     assert ids(other, FACT) == [1]
 
 
-def test_earlier_versions_can_be_read_and_restored(warehouse):
+def test_a_reader_is_not_disturbed_by_later_changes(warehouse):
     store(warehouse, FACT, 1)
-    version, read_before = warehouse.version, warehouse.read(FACT)
+    reader, read_before = reopened(warehouse), warehouse.read(FACT)
     store(warehouse, FACT, 2)
-    assert rows_of(read_before) == rows_of(warehouse.at(version).read(FACT)) == [payment(1)]
-    warehouse.restore(version)
-    assert ids(reopened(warehouse), FACT) == [1]
+    assert rows_of(read_before) == rows_of(reader.read(FACT)) == [payment(1)]
 
 
 def test_adopted_files_stay_as_they_are(spark, bare_warehouse, tmp_path):
@@ -100,7 +91,6 @@ def test_only_superseded_folders_are_listed_as_unused(spark, bare_warehouse):
     added_to_march = bare_warehouse.segments(FACT)[-1].folder.rpartition("/")[0]
     merge_into(bare_warehouse, FACT, frame(spark, [payment(2, amount="9.00")], PAYMENT), UPSERT)
     assert sorted(bare_warehouse.unused_folders()) == sorted([old_march.folder, added_to_march])
-    assert bare_warehouse.unused_folders(keep_versions=2) == []
     assert Path(old_march.folder.removeprefix("file:")).exists()
 
 
