@@ -37,3 +37,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     while not _is_star_forest(edges):
         edges = store(_large_star(_small_star(edges)).distinct())
     return edges
+
+
+def with_component(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the root of each row's ``node``, which is the node itself if it has no smaller one."""
+    return rows.join(components.toDF(node, name), node, "left").withColumn(name, F.coalesce(name, node))

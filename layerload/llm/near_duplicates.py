@@ -3,8 +3,8 @@
 1. Each text gets a BagMinHash signature, cut into bands. Equal multisets go on as one *bag*.
 2. In each bucket of bags with an equal band, every member is compared exactly with one pivot, the member that collides
    most overall. That is linear in the bucket's size, and usually links all of it.
-3. Where a bucket's other members still fall into several classes, they may hold further links. An exact prefix filter
-   finds all of them, without pairing documents that merely share a passage or are in one class already.
+3. Where a bucket's other members still fall into several classes, they may hold further links. ``set_links`` finds
+   them exactly, without pairing documents that merely share a passage or are in one class already.
 
 No bucket is capped, and none is gathered in one task.
 """
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerload.llm.bag_minhash import Bags, band_keys, shingle_bags, signatures
-from layerload.llm.components import connected_components
+from layerload.llm.components import connected_components, with_component
 from layerload.llm.frames import Store, lookup_side, per_key, scratch_tables, spare_name
+from layerload.llm.set_links import links_across_classes, verified
 from layerload.llm.tasks import bounds_of, ship_package, text_chunks
 from layerload.session import materialize
 
@@ -60,7 +61,7 @@ class NearDuplicates:
             signed = store(rows.mapInArrow(self._sign, "doc_id long, bag long, size long, bands array<long>"))
             alike = [F.first(name).alias(name) for name in ("size", "bands")]
             bags = store(signed.dropna().groupBy("bag").agg(F.min("doc_id").alias("doc_id"), *alike))
-            labelled = _labelled(bags.select("bag", "doc_id"), self._components(rows, bags, store))
+            labelled = with_component(bags.select("bag", "doc_id"), self._components(rows, bags, store), "bag", "label")
             firsts = per_key(labelled, "label", F.min("doc_id").alias("class_id"))
             classes = labelled.join(firsts, "label").select("bag", "class_id")
             alone = signed.where("bag IS NULL OR doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
@@ -109,54 +110,15 @@ class NearDuplicates:
 
         pivots = per_key(members, "bucket", F.max(F.struct("collisions", "bag", "size")).alias("pivot"))
         spokes = store(members.join(pivots, "bucket").where("bag != pivot.bag").select("bucket", "bag", "size", "pivot"))
-        similar_size = F.least("size", "pivot.size") >= (self.threshold - _SLACK) * F.greatest("size", "pivot.size")
+        threshold = self.threshold - _SLACK
+        similar_size = F.least("size", "pivot.size") >= threshold * F.greatest("size", "pivot.size")
         pairs = spokes.where(similar_size).select("bag", F.col("pivot.bag").alias("other"))
-        components = connected_components(self._verified(pairs, contents), store)
+        components = connected_components(verified(pairs, contents, threshold), store)
 
-        labelled = _labelled(spokes.select("bucket", "bag"), components)
+        labelled = with_component(spokes.select("bucket", "bag"), components, "bag", "label")
         divided = per_key(labelled, "bucket", (F.min("label") < F.max("label")).alias("divided")).where("divided")
         unsettled = store(labelled.join(divided, "bucket").select("bag", "label").distinct())
         if unsettled.isEmpty():
             return components
-        links = store(self._verified(self._pairs_across_classes(contents.join(unsettled, "bag"), store), contents))
+        links = store(links_across_classes(contents.join(unsettled, "bag"), threshold, store))
         return components if links.isEmpty() else connected_components(components.union(links), store)
-
-    def _verified(self, pairs: DataFrame, contents: DataFrame) -> DataFrame:
-        """Those pairs of ``bag`` and ``other`` whose multisets are similar enough."""
-        both = pairs.distinct().join(contents, "bag").join(contents.toDF("other", "other_tokens"), "other")
-        overlap, total = F.size(F.array_intersect("tokens", "other_tokens")), F.size("tokens") + F.size("other_tokens")
-        return both.where(overlap * (1 + self.threshold) >= (self.threshold - _SLACK) * total).select("bag", "other")
-
-    def _pairs_across_classes(self, bags: DataFrame, store: Store) -> DataFrame:
-        """A superset of the similar pairs among bags with different labels.
-
-        Order the tokens from rare to common. Two bags overlap by no more than what each has left from the first token
-        they share. That bounds the size of any partner first met at a token, the bag's ``reach`` there. A shared
-        passage comes late in the order, where the reach is too short for any partner.
-        """
-        threshold = self.threshold - _SLACK
-        entries = bags.select("bag", "label", F.size("tokens").alias("size"), "tokens")
-        entries = entries.withColumn("token", F.explode("tokens")).drop("tokens")
-        spread = per_key(entries, "token", F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("mixed"))
-        left = F.row_number().over(Window.partitionBy("bag").orderBy(F.desc("holders"), "token"))
-        prefixes = store(
-            entries.join(spread.where("mixed"), "token")
-            .select("token", "bag", "label", "size", (left * (1 + 1 / threshold) - F.col("size")).alias("reach"))
-            .where(F.col("reach") >= threshold * F.col("size"))
-        )
-        smaller = prefixes.where("reach >= size").toDF("token", "other", "other_label", "other_size", "other_reach")
-        # Each bag first meets one row per class, so that the members of a large class never meet each other.
-        classes = store(
-            smaller.groupBy("token", "other_label").agg(
-                F.min("other_size").alias("least_size"), F.max("other_reach").alias("most_reach")
-            )
-        )
-        met = prefixes.join(classes, "token").where("label != other_label AND size <= most_reach AND least_size <= reach")
-        pairs = met.join(smaller, ["token", "other_label"])
-        return pairs.where("other_size <= least(size, reach) AND size <= other_reach").select("bag", "other")
-
-
-def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add the ``label`` that all bags of one component share."""
-    joined = rows.join(components.toDF("bag", "label"), "bag", "left")
-    return joined.withColumn("label", F.coalesce("label", "bag"))

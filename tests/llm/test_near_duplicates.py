@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from layerload.llm import set_links
 from layerload.llm.bag_minhash import shingle_bags, signatures
 from layerload.llm.components import connected_components
 from layerload.llm.frames import scratch_tables
@@ -89,15 +90,18 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, no_broadcast):
     assert dict(rows_of(NearDuplicates().classes(documents(spark, rows)))) == expected
 
 
-def test_the_prefix_filter_keeps_every_link_and_few_other_pairs(spark):
+@pytest.mark.parametrize("pairs_per_holder", [0, 8, 1000], ids=["tiles", "both", "pairs"])
+def test_pairs_and_tiles_join_the_classes_that_all_links_would(spark, monkeypatch, pairs_per_holder):
+    monkeypatch.setattr(set_links, "_PAIRS_PER_HOLDER", pairs_per_holder)
+    monkeypatch.setattr(set_links, "_BLOCK_TOKENS", 16_000)
     texts = tangled_texts()
-    bags, numbers = shingle_bags(pa.array(texts), 5), np.arange(len(texts))
+    bags, numbers, links = shingle_bags(pa.array(texts), 5), range(len(texts)), links_by_hand(enumerate(texts))
+    labels = components_by_hand(numbers, links[:40])
     tokens = pa.ListArray.from_arrays(bounds_of(bags.sizes), bags.tokens())
-    table = spark.createDataFrame(pa.table({"bag": numbers, "label": numbers, "tokens": tokens}))
+    table = spark.createDataFrame(pa.table({"bag": numbers, "label": [labels[n] for n in numbers], "tokens": tokens}))
     with scratch_tables(spark) as store:
-        pairs = {tuple(sorted(pair)) for pair in NearDuplicates()._pairs_across_classes(table, store).distinct().collect()}
-    links = set(links_by_hand(enumerate(texts)))
-    assert links <= pairs and len(pairs) < 2 * len(links)
+        found = set_links.links_across_classes(table, 0.8 - 1e-12, store).collect()
+    assert components_by_hand(numbers, links[:40] + found) == components_by_hand(numbers, links)
 
 
 def test_odd_rows(spark):
