@@ -32,8 +32,11 @@ _SEGMENT_GRAMS = 32
 _EM_STEPS, _EM_TOLERANCE = 50, 1e-3
 _CHUNK_BYTES = 1 << 18
 
-# The share of each language's distribution that is the mean of all, so that an unseen n-gram favours none.
-_SMOOTHING = 0.02
+# The share of each language's distribution that is the same for all, so that an unseen n-gram favours none.
+_SMOOTHING = 0.03
+
+# An unknown language is taken to use all buckets alike, and to have this prior.
+_UNKNOWN_PRIOR = 0.01
 
 # Lower-case letters and all bytes of other scripts stand for themselves, the rest of ASCII for a space.
 _FOLDED = bytes(byte if byte >= 0x80 or chr(byte).islower() else 0x20 for byte in range(256))
@@ -117,15 +120,16 @@ class LanguageModel:
         learned = np.flatnonzero(counts.any(axis=1))
         totals = counts[learned].sum(axis=1)
         own = counts[learned] / totals[:, None]
-        smoothed = (1 - _SMOOTHING) * own + _SMOOTHING * own.sum(axis=0) / max(len(own), 1) + 1e-12
-        return cls([names[number] for number in learned], np.log(smoothed).astype(np.float32), np.log(totals / totals.sum()))
+        common = (own.sum(axis=0) + 0.5**_BUCKET_BITS) / (len(own) + 1)
+        smoothed = np.log((1 - _SMOOTHING) * own + _SMOOTHING * common).astype(np.float32)
+        return cls([names[number] for number in learned], smoothed, np.log(totals / totals.sum()))
 
     def identify(self, docs: DataFrame, *, text: str = "text", name: str = "language", penalty: float = 20.0) -> DataFrame:
         """Add the struct ``name``, in place of any column so named, from the whole text alone and without a shuffle.
 
         Its ``mixture`` lists the admitted languages by falling proportion, ``lang`` is the first of them, and ``score``
-        is its proportion times its probability against the languages that were left out. A further language costs
-        ``penalty`` nats, half the logarithm of the number of segments (BIC), and the logarithm of its prior.
+        is its proportion times the mixture's probability against the languages left out and an unknown one. A further
+        language costs ``penalty`` nats, half the logarithm of the number of segments (BIC), and that of its prior.
 
         A text that is null or has no letter, and every text if nothing was learned, gets "und", score 0 and no
         mixture. Ties go to the language that sorts first. Equal texts get equal results, and no rows give no rows.
@@ -163,6 +167,8 @@ class LanguageModel:
         starts = np.repeat(bounds[:-1], segments) + ranges(0, segments) * _SEGMENT_GRAMS
         # Overlapping n-grams count every byte n times.
         logs = np.array([np.add.reduceat(own.take(grams), starts) for own in self.log_likelihoods], np.float64) / _ORDER
+        uniform = np.diff(bounds) * np.log(0.5**_BUCKET_BITS) / _ORDER
+        unknown = np.log(_UNKNOWN_PRIOR) + uniform - np.add.reduceat(logs.max(axis=0), firsts)
         logs -= logs.max(axis=0)
         likelihoods, alone = np.exp(logs), np.add.reduceat(logs, firsts, axis=1) + self.log_priors[:, None]
 
@@ -181,6 +187,5 @@ class LanguageModel:
             if not len(growing):
                 break
 
-        leader = alone[proportions.argmax(axis=0), everyone]
-        left_out = np.logaddexp.reduce(np.where(proportions > 0, -np.inf, alone), axis=0)
-        return proportions, np.minimum(proportions.max(axis=0) * np.exp(leader - np.logaddexp(leader, left_out)), 1.0)
+        left_out = np.logaddexp.reduce([unknown, *np.where(proportions > 0, -np.inf, alone)], axis=0)
+        return proportions, np.minimum(proportions.max(axis=0) * np.exp(best - np.logaddexp(best, left_out)), 1.0)

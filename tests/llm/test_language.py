@@ -52,7 +52,7 @@ def test_odd_rows(spark, model):
     assert model.languages == list(LETTERS)
     for text, found in zip(ODD_TEXTS, identified(spark, model, ODD_TEXTS), strict=True):
         if any(map(str.isalpha, text or "")):
-            assert found.lang in LETTERS and 0 < found.score <= 1
+            assert found.lang in LETTERS and 0 <= found.score <= 1
         else:
             assert tuple(found) == (UNDETERMINED, 0.0, [])
     assert identified(spark, model, ["kale", "стол", "kale", None, "kale"])[::2] == identified(spark, model, ["kale"]) * 3
@@ -61,13 +61,13 @@ def test_odd_rows(spark, model):
 
 def test_filtering_leaves_the_kept_rows_as_they_are(spark, model):
     kept = [(None, prose(random.Random(4), 30, LETTERS["cc"]))] * 2
-    docs = with_clashes(documents(spark, [*kept, (1, None), (2, "1 + 2"), (3, "文")]))
-    assert rows_of(model.keep_identified(docs, 0.9)) == rows_of(with_clashes(documents(spark, kept)))
+    docs = with_clashes(documents(spark, [*kept, (1, None), (2, "1 + 2"), (3, "名前は何ですか"), (4, "qwxz vjjy hgfp")]))
+    assert rows_of(model.keep_identified(docs, 0.1)) == rows_of(with_clashes(documents(spark, kept)))
 
 
 def test_ties_go_to_the_first_language_and_an_empty_model_determines_nothing(spark):
     twins = LanguageModel.train(documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")]))
-    assert [(found.lang, found.score) for found in identified(spark, twins, ["same"])] == [("yy", pytest.approx(0.5))]
+    assert [(found.lang, found.score) for found in identified(spark, twins, ["same"])] == [("yy", pytest.approx(0.5, abs=0.01))]
     assert identified(spark, LanguageModel.train(documents(spark, [])), ["text"])[0].lang == UNDETERMINED
 
 
