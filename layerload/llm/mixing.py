@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerload.llm.frames import Store, lookup_side, scratch_tables, spare_name, unit_hash, words_of
+from layerload.llm.frames import Store, scratch_tables, spare_name, unit_hash, words_of
 from layerload.session import materialize
 
 
@@ -67,11 +67,11 @@ class SourceMixer:
         """The rows with all their columns, each as often as the plan says."""
         unit, copies = spare_name(docs, "unit"), spare_name(docs, "copies")
         taken = self._decisions(docs).where("copies > 0").select("unit", "copies").distinct()
-        joined = docs.withColumn(unit, self._unit()).join(lookup_side(materialize(taken).toDF(unit, copies)), unit)
+        joined = docs.withColumn(unit, self._unit()).join(materialize(taken).toDF(unit, copies), unit)
         return joined.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(unit, copies)
 
     def _unit(self) -> Column:
-        return F.xxhash64(self.doc_id, self.source, self.text)
+        return F.xxhash64(self.doc_id, self.source, F.isnull(self.source), self.text)
 
     def _decisions(self, docs: DataFrame) -> DataFrame:
         sizes = materialize(
