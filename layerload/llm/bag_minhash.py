@@ -107,7 +107,8 @@ def _early_levels(bags: Bags, elements: np.ndarray, horizons: np.ndarray) -> lis
         found.append((owners[levels], seeds[levels], times[levels]))
 
         # The range's first point falls in one half; the other half, having no memory, starts waiting from there.
-        elements, low, high, times, bits = elements[wider], low[wider], high[wider], times[wider], _draw(seeds[wider], [1])
+        elements, low, high, times = elements[wider], low[wider], high[wider], times[wider]
+        bits = _draw(seeds[wider], [1])
         middle, in_lower = (low + high) >> 1, (bits & 1).astype(bool)
         later = times + _waiting_time(bits) / (high - middle)
         times = np.concatenate([np.where(in_lower, times, later), np.where(in_lower, later, times)])

@@ -96,7 +96,7 @@ def estimate_proportions(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihoods`` is languages by n-gram buckets, and ``log_priors`` each language's share of the training text."""
+    """``log_likelihoods`` is languages by n-gram buckets, and ``log_priors`` each language's share of the text."""
 
     languages: list[str]
     log_likelihoods: np.ndarray
@@ -124,7 +124,9 @@ class LanguageModel:
         smoothed = np.log((1 - _SMOOTHING) * own + _SMOOTHING * common).astype(np.float32)
         return cls([names[number] for number in learned], smoothed, np.log(totals / totals.sum()))
 
-    def identify(self, docs: DataFrame, *, text: str = "text", name: str = "language", penalty: float = 20.0) -> DataFrame:
+    def identify(
+        self, docs: DataFrame, *, text: str = "text", name: str = "language", penalty: float = 20.0
+    ) -> DataFrame:
         """Add the struct ``name``, in place of any column so named, from the whole text alone and without a shuffle.
 
         Its ``mixture`` lists the admitted languages by falling proportion, ``lang`` is the first of them, and ``score``
@@ -139,7 +141,8 @@ class LanguageModel:
 
         @F.arrow_udf(_RESULT)
         def infer(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([model.value._infer(chunk, penalty) for _, chunk in text_chunks(texts, _CHUNK_BYTES)])
+            chunks = text_chunks(texts, _CHUNK_BYTES)
+            return pa.concat_arrays([model.value._infer(chunk, penalty) for _, chunk in chunks])
 
         return docs.withColumn(name, infer(text))
 

@@ -61,8 +61,8 @@ TEMPLATES = (
     Template(
         "ISC",
         "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
     Template("MPL-2.0", "MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     Template("Unlicense", "Unlicense", "This is free and unencumbered software released into the public domain."),

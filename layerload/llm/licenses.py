@@ -1,10 +1,10 @@
 """Finding licence notices anywhere in a text, by MinHash over overlapping windows. Built-in functions only.
 
 Templates are cut into passages of 8 word shingles, and texts into windows of 16 that start every 8, so that a copy of
-a passage always lies wholly in one window. If a text holds a given share of a template in one piece, it holds that share
-of one of its passages, which puts a floor under the Jaccard similarity of that passage and its window. Each passage gets
-as many bands as it takes to collide at that floor with the wanted probability. Every template that a collision
-retrieves is then verified by its exact shingle containment in the whole text.
+a passage always lies wholly in one window. If a text holds a given share of a template in one piece, it holds that
+share of one of its passages, which puts a floor under the Jaccard similarity of that passage and its window. Each
+passage gets as many bands as it takes to collide at that floor with the wanted probability. Every template that a
+collision retrieves is then verified by its exact shingle containment in the whole text.
 """
 
 from __future__ import annotations
@@ -73,8 +73,8 @@ def _with_minima(stretches: DataFrame, bands: Column) -> DataFrame:
 class LicenseScanner:
     """Reports the templates of which a text holds at least ``containment`` of the three-word shingles.
 
-    Such a notice, if it stands in one piece, is overlooked with at most ``miss_probability``. Nothing is reported without
-    exact verification.
+    Such a notice, if it stands in one piece, is overlooked with at most ``miss_probability``. Nothing is reported
+    without exact verification.
     """
 
     templates: Sequence[Template] = TEMPLATES
@@ -112,7 +112,8 @@ class LicenseScanner:
 
     def _retrieve(self, rows: DataFrame, templates: DataFrame) -> DataFrame:
         """Each ``row`` and ``template`` that collide in some band, with ``near_word``."""
-        settings = [band_settings(size + 1, self.containment, self.miss_probability) for size in range(PASSAGE_SHINGLES)]
+        sizes = range(1, PASSAGE_SHINGLES + 1)
+        settings = [band_settings(size, self.containment, self.miss_probability) for size in sizes]
         band_rows, bands = (F.element_at(F.lit(list(column)), F.col("size")) for column in zip(*settings, strict=True))
         passages = templates.select("template", _stretches(PASSAGE_SHINGLES))
         index = _with_minima(passages.withColumn("size", F.size(F.array_distinct("stretch"))), bands)

@@ -156,4 +156,5 @@ class SourceMixer:
             emptied = F.struct(gainer.withField("mass", mass).alias("open"), state["won"].alias("won"))
             return F.when(mass >= gainer["size"], filled).otherwise(emptied)
 
-        return F.when(draw * (most - least) < held["mass"] - least, towards(held, rival)).otherwise(towards(rival, held))
+        held_gains = draw * (most - least) < held["mass"] - least
+        return F.when(held_gains, towards(held, rival)).otherwise(towards(rival, held))

@@ -109,7 +109,7 @@ class NearDuplicates:
         contents = store(spelt.dropDuplicates(["bag"]))
 
         pivots = per_key(members, "bucket", F.max(F.struct("collisions", "bag", "size")).alias("pivot"))
-        spokes = store(members.join(pivots, "bucket").where("bag != pivot.bag").select("bucket", "bag", "size", "pivot"))
+        spokes = store(members.select("bucket", "bag", "size").join(pivots, "bucket").where("bag != pivot.bag"))
         threshold = self.threshold - _SLACK
         similar_size = F.least("size", "pivot.size") >= threshold * F.greatest("size", "pivot.size")
         pairs = spokes.where(similar_size).select("bag", F.col("pivot.bag").alias("other"))

@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, through a k-means tree whose search width is calibrated.
 
 The tree is fitted on a bounded sample and every vector is stored with its leaf. For a search, neighbouring leaves are
-laid end to end and cut into cells of equal size, so a crowded leaf spreads over many cells. Each query goes to the cells
-of the leaves that it visits, and each task compares one cell with one bounded block of queries. Neither the vectors
-nor the queries are broadcast or collected.
+laid end to end and cut into cells of equal size, so a crowded leaf spreads over many cells. Each query goes to the
+cells of the leaves that it visits, and each task compares one cell with one bounded block of queries. Neither the
+vectors nor the queries are broadcast or collected.
 """
 
 from __future__ import annotations
@@ -86,8 +86,8 @@ def _closest(queries: pa.Table, rows: pa.Table | pa.RecordBatch, tiles: list[tup
     last = min(k, len(points)) - 1
     limits = np.partition(rough, last, axis=1)[:, last] + 1e-12 * (norms.max() + np.square(sought).sum(axis=1))
 
-    found = []
-    for query_id, query, shortlisted in zip(query_ids, sought, (rough <= limits[:, None]) & (rough < np.inf), strict=True):
+    close, found = (rough <= limits[:, None]) & (rough < np.inf), []
+    for query_id, query, shortlisted in zip(query_ids, sought, close, strict=True):
         shortlist = np.flatnonzero(shortlisted)
         distances = np.sqrt(np.square(points[shortlist] - query).sum(axis=1))
         best = np.lexsort((ids[shortlist], distances))[:k]
@@ -189,8 +189,8 @@ class TreeIndex:
         return _ranked(self._rows.mapInArrow(scan, _FOUND), k)
 
     def _cells(self) -> DataFrame:
-        starts = bounds_of(self._leaf_rows).tolist()
-        spans = [{"leaf": leaf, "first": starts[leaf], "rows": rows} for leaf, rows in enumerate(self._leaf_rows.tolist())]
+        starts, sizes = bounds_of(self._leaf_rows).tolist(), self._leaf_rows.tolist()
+        spans = [{"leaf": leaf, "first": starts[leaf], "rows": rows} for leaf, rows in enumerate(sizes)]
         layout = F.broadcast(small_frame(self._spark, spans, "leaf int, first long, rows long"))
         cell = F.floor((F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("rows"))) / self.settings.cell_rows)
         return self._rows.join(layout, "leaf").select(cell.alias("cell"), "leaf", "vec_id", "vector")

@@ -41,9 +41,9 @@ class MixturePacker:
     Every token is packed exactly once, and only the last sequence can be short. The result depends on the rows and
     the seed alone.
 
-    A null or empty text is the end id alone, and a text of any length is cut across as many sequences as it needs. Null
-    is a source, and a key, like any other. Rows with equal ``keys`` are each packed, one after the other. An empty table
-    gives no rows, and other columns are ignored.
+    A null or empty text is the end id alone, and a text of any length is cut across as many sequences as it needs.
+    Null is a source, and a key, like any other. Rows with equal ``keys`` are each packed, one after the other. An
+    empty table gives no rows, and other columns are ignored.
     """
 
     encoder: DocumentEncoder
@@ -55,8 +55,8 @@ class MixturePacker:
     text: str = "text"
 
     def pieces(self, docs: DataFrame) -> DataFrame:
-        """One row per piece of a document: the struct ``key``, ``source``, ``doc_tokens``, its ``start`` in the document,
-        ``length``, ``sequence_id``, its ``offset`` there, and ``ids`` as little-endian uint32.
+        """One row per piece of a document: the struct ``key``, ``source``, ``doc_tokens``, its ``start`` in the
+        document, ``length``, ``sequence_id``, its ``offset`` there, and ``ids`` as little-endian uint32.
         """
         spark, encoded = docs.sparkSession, self._encoded(docs)
         schedule = self._schedule(encoded)
@@ -68,7 +68,8 @@ class MixturePacker:
         turns = F.broadcast(small_frame(spark, queues, "name string, turn int, stripes int"))
         striped = encoded.join(turns, F.col("source").eqNullSafe(F.col("name")))
         striped = striped.withColumn("stripe", F.floor(F.col("place") * F.col("stripes")))
-        queued = with_total_before(striped, "position", F.col("doc_tokens"), ["turn"], "stripe", ["place", "key", "ids"])
+        order = ["place", "key", "ids"]
+        queued = with_total_before(striped, "position", F.col("doc_tokens"), ["turn"], "stripe", order)
         queued = queued.select("key", "source", "doc_tokens", "turn", "position", "ids")
         return queued.mapInArrow(partial(self._cut, schedule), _keyed(queued, _PIECE))
 
@@ -79,8 +80,8 @@ class MixturePacker:
         pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
         grouped = self.pieces(docs).groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces)
         joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
-        padded = F.rpad(joined, 4 * self.window, F.lit(pad_id.to_bytes(4, "little")))
-        return grouped.select("sequence_id", "n_tokens", padded.alias("ids"), F.col("pieces.offset").alias("piece_starts"))
+        padded = F.rpad(joined, 4 * self.window, F.lit(pad_id.to_bytes(4, "little"))).alias("ids")
+        return grouped.select("sequence_id", "n_tokens", padded, F.col("pieces.offset").alias("piece_starts"))
 
     @property
     def _stored_type(self) -> np.dtype:

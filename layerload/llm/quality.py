@@ -140,4 +140,6 @@ class QualityFilter:
 
         worst = F.array_max(F.array(*(breach(name, rule) for name, rule in self.rules.items())))
         failed = (words < self.min_words) | (100 * repeated > self.max_repeat_percent * words)
-        return statistics.withColumns({"base_failed": failed, "severity": worst["severity"], "worst_rule": worst["rule"]})
+        return statistics.withColumns(
+            {"base_failed": failed, "severity": worst["severity"], "worst_rule": worst["rule"]}
+        )

@@ -34,7 +34,9 @@ def piece_digests(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     doc_id, *other_keys = (F.col("key")[name].alias(name) for name in pieces.schema["key"].dataType.names)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select(doc_id, "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", *other_keys)
+    return pieces.select(
+        doc_id, "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source", *other_keys
+    )
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
-    """Each document's shard and slot, the shard it would have with one more, and the size and checksum of its record."""
+    """Each document's shard and slot, its shard if there were one more, and its record's size and checksum."""
     grown = with_shard(documents(spark, data_dir).select("doc_id", "text"), shards + 1, name="grown_shard")
     content = F.coalesce("text", F.lit("")).cast("binary")
     return assign_shards(grown, shards).select(

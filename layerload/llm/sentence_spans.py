@@ -86,8 +86,10 @@ class SpanDeduplicator:
 
         @F.arrow_udf(f"text string, sentences int, cuts {_CUTS}")
         def rewrite(texts: pa.Array, hashes: pa.Array) -> pa.Array:
-            rows = zip(texts, hashes, strict=True)
-            cleaned = [self._without(text.as_py(), known.values.to_numpy()) if text.is_valid else None for text, known in rows]
+            cleaned = [
+                self._without(text.as_py(), known.values.to_numpy()) if text.is_valid else None
+                for text, known in zip(texts, hashes, strict=True)
+            ]
             return pa.array(cleaned, _REWRITTEN)
 
         # Marked as nondeterministic, the function is not copied into later filters and so runs once.

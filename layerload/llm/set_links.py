@@ -2,7 +2,8 @@
 
 A set is a ``bag`` id with its ``tokens``. A prefix filter first rules out nearly all partners, such as those that only
 share a passage. Where few candidates remain they are verified pair by pair. Where many sets are all nearly similar
-enough, no filter can tell them apart; they are compared in tiles of bounded size, which give out only a spanning forest.
+enough, no filter can tell them apart; they are compared in tiles of bounded size, which give out only a spanning
+forest.
 """
 
 from __future__ import annotations

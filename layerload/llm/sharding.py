@@ -32,7 +32,7 @@ def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def with_shard(rows: DataFrame, shards: int, *, key: str = "doc_id", name: str = "shard") -> DataFrame:
-    """Add each row's shard, from 0, without a shuffle. Keys count by their text, so widening their type moves nothing."""
+    """Add each row's shard, from 0, without a shuffle. Keys count by their text, so a wider type moves nothing."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
     ship_package(rows.sparkSession)

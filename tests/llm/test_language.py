@@ -18,7 +18,9 @@ LETTERS = {"aa": "aeiklm", "bb": "aeostr", "cc": "абвгде"}
 def model(spark):
     chance = random.Random(1)
     rows = [(None, prose(chance, 2000, letters), lang) for lang, letters in LETTERS.items() for _ in range(10)]
-    return LanguageModel.train(with_clashes(documents(spark, [*rows, (1, None, "dd"), (2, "123", "ee"), (3, "x", None)])))
+    return LanguageModel.train(
+        with_clashes(documents(spark, [*rows, (1, None, "dd"), (2, "123", "ee"), (3, "x", None)]))
+    )
 
 
 def identified(spark, model, texts) -> list:
@@ -38,9 +40,13 @@ def test_expectation_maximisation_finds_the_most_likely_proportions():
 
 def test_mixtures_are_recovered_and_no_language_is_added_without_need(spark, model):
     chance = random.Random(3)
-    mixes = [{"aa": 300}, {"bb": 5}, {"bb": 300, "aa": 100}, {"cc": 300, "aa": 300, "bb": 90}, {"bb": 70_000, "aa": 30_000}]
+    mixes = [
+        {"aa": 300}, {"bb": 5}, {"bb": 300, "aa": 100}, {"cc": 300, "aa": 300, "bb": 90}, {"bb": 70_000, "aa": 30_000}
+    ]
     parts = [{lang: prose(chance, count, LETTERS[lang]) for lang, count in mix.items()} for mix in mixes]
-    for own, found in zip(parts, identified(spark, model, [" ".join(reversed(p.values())) for p in parts]), strict=True):
+    for own, found in zip(
+        parts, identified(spark, model, [" ".join(reversed(p.values())) for p in parts]), strict=True
+    ):
         sizes = {lang: len(text.encode()) for lang, text in own.items()}
         assert [share.lang for share in found.mixture] == list(own) and found.lang == next(iter(own))
         for share in found.mixture:
@@ -55,7 +61,9 @@ def test_odd_rows(spark, model):
             assert found.lang in LETTERS and 0 <= found.score <= 1
         else:
             assert tuple(found) == (UNDETERMINED, 0.0, [])
-    assert identified(spark, model, ["kale", "стол", "kale", None, "kale"])[::2] == identified(spark, model, ["kale"]) * 3
+    assert identified(
+        spark, model, ["kale", "стол", "kale", None, "kale"]
+    )[::2] == identified(spark, model, ["kale"]) * 3
     assert identified(spark, model, []) == []
 
 
@@ -67,7 +75,9 @@ def test_filtering_leaves_the_kept_rows_as_they_are(spark, model):
 
 def test_ties_go_to_the_first_language_and_an_empty_model_determines_nothing(spark):
     twins = LanguageModel.train(documents(spark, [(1, "same text", "zz"), (2, "same text", "yy")]))
-    assert [(found.lang, found.score) for found in identified(spark, twins, ["same"])] == [("yy", pytest.approx(0.5, abs=0.01))]
+    assert [
+        (found.lang, found.score) for found in identified(spark, twins, ["same"])
+    ] == [("yy", pytest.approx(0.5, abs=0.01))]
     assert identified(spark, LanguageModel.train(documents(spark, [])), ["text"])[0].lang == UNDETERMINED
 
 

@@ -56,7 +56,9 @@ def tangled_texts() -> list[str]:
     base, passage = prose(chance, 150), prose(chance, 100)
     chain = itertools.accumulate(range(25), lambda text, _: edited(chance, text, 2), initial=prose(chance, 120))
     sharing = [f"{passage} {prose(chance, chance.randint(8, 60))}" for _ in range(80)]
-    return [*(edited(chance, base, n % 6) for n in range(120)), *chain, *sharing, *(prose(chance, 80) for _ in range(20))]
+    return [
+        *(edited(chance, base, n % 6) for n in range(120)), *chain, *sharing, *(prose(chance, 80) for _ in range(20))
+    ]
 
 
 @pytest.mark.parametrize(
@@ -107,10 +109,14 @@ def test_pairs_and_tiles_join_the_classes_that_all_links_would(spark, monkeypatc
 def test_odd_rows(spark):
     chance = random.Random(4)
     own, long = words(chance, 104), prose(chance, 100_000)
-    alone = [*enumerate(ODD_TEXTS), (20, None), (21, ""), (None, "a"), (None, "a"), (22, " ".join(own[:83] + ["x"] * 9))]
+    alone = [
+        *enumerate(ODD_TEXTS), (20, None), (21, ""), (None, "a"), (None, "a"), (22, " ".join(own[:83] + ["x"] * 9))
+    ]
     alone += [(23, "la " * 50), (24, "la " * 100)]
     leaders = [(30, " ".join(own)), (32, "Two words"), (34, long), (36, "came twice")]
-    followers = {(31, " ".join(own[20:])): 30, (33, "two\nWORDS "): 32, (35, edited(chance, long, 99)): 34, leaders[-1]: 36}
+    followers = {
+        (31, " ".join(own[20:])): 30, (33, "two\nWORDS "): 32, (35, edited(chance, long, 99)): 34, leaders[-1]: 36
+    }
     docs = with_clashes(documents(spark, [*alone, *leaders, *followers]))
     expected = [(n, n) for n, _ in alone + leaders] + [(n, leader) for (n, _), leader in followers.items()]
     assert rows_of(NearDuplicates().classes(docs)) == ordered(expected)
@@ -121,4 +127,6 @@ def test_odd_rows(spark):
 def test_the_job_finds_the_classes_of_the_sample(spark, larger_sample_dir, sample_documents):
     texts = {doc_id: document["text"] for doc_id, document in sample_documents.items()}
     expected = components_by_hand(texts, links_by_hand(texts.items()))
-    assert rows_of(group_near_duplicates(spark, larger_sample_dir)) == sorted((n, c, n == c) for n, c in expected.items())
+    assert rows_of(
+        group_near_duplicates(spark, larger_sample_dir)
+    ) == sorted((n, c, n == c) for n, c in expected.items())

@@ -69,7 +69,9 @@ def test_visiting_every_leaf_is_exact_with_ties_and_a_vector_that_fills_many_cel
 def test_odd_rows(spark):
     usable = {1: [1.0, 0.0], 2: [0.0, 2.0], -3: [1.0, 0.0], 4: [5.0, 5.0]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
-    table = embeddings(spark, [*usable.items(), *enumerate(unusable, 10), (None, [1.0, 1.0]), (4, [5.0, 5.0]), (4, [6.0, 0.0])])
+    table = embeddings(
+        spark, [*usable.items(), *enumerate(unusable, 10), (None, [1.0, 1.0]), (4, [5.0, 5.0]), (4, [6.0, 0.0])]
+    )
     index = TreeIndex(table, IndexSettings(leaf_points=1))
     assert index.calibrate(10, 1.0).recall == 1.0
     assert_same_rows(index.search(table, 10, visits=1).collect(), nearest_by_hand(usable, usable, 10))
@@ -83,8 +85,12 @@ def test_an_index_without_candidates_finds_nothing(spark, rows):
 
 
 def test_the_job_reaches_its_recall_with_exact_scores(spark, larger_sample_dir):
-    vectors = {row["vec_id"]: row["embedding"] for row in pq.read_table(f"{larger_sample_dir}/embeddings.parquet").to_pylist()}
+    vectors = {
+        row["vec_id"]: row["embedding"] for row in pq.read_table(f"{larger_sample_dir}/embeddings.parquet").to_pylist()
+    }
     found = find_nearest_vectors(spark, larger_sample_dir).collect()
     truth = nearest_by_hand(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0], 10)
     assert len(found) == len(truth) and recall(found, truth) >= 0.9
-    assert all(row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in found)
+    assert all(
+        row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), 1e-12) for row in found
+    )

@@ -60,7 +60,9 @@ def tokens_by_source(pieces) -> dict[int, Counter]:
 def test_any_stretch_of_a_queue_gets_the_turns_of_the_sequential_loop(seed):
     chance = random.Random(seed)
     sizes = [chance.choice([1, 3, 50, 700, 2000]) for _ in range(chance.randint(1, 7))]
-    sources = [(str(n), size, size if seed % 3 == 0 else chance.choice([0.001, 1, 2, 50])) for n, size in enumerate(sizes)]
+    sources = [
+        (str(n), size, size if seed % 3 == 0 else chance.choice([0.001, 1, 2, 50])) for n, size in enumerate(sizes)
+    ]
     schedule = DeficitRoundRobin(sources, chance.choice([1, 4, 64]))
     for turn, expected in enumerate(turns_by_hand(schedule)):
         total = schedule.queues[turn].tokens
@@ -107,7 +109,9 @@ def test_odd_rows_are_packed_whole_and_the_last_sequence_is_padded(spark):
     sequences = packer.sequences(docs, pad_id=7).orderBy("sequence_id").collect()
     padding = as_bytes([7] * (512 - sequences[-1].n_tokens))
     assert b"".join(sequence.ids for sequence in sequences) == b"".join(piece.ids for piece in pieces) + padding
-    assert list(itertools.chain(*(sequence.piece_starts for sequence in sequences))) == [piece.offset for piece in pieces]
+    assert list(
+        itertools.chain(*(sequence.piece_starts for sequence in sequences))
+    ) == [piece.offset for piece in pieces]
     assert packer.sequences(documents(spark, [])).collect() == []
 
 
@@ -117,7 +121,9 @@ def test_the_job_packs_every_token_in_the_mix_of_the_corpus(spark, larger_sample
     assert assert_gapless(pieces, lambda piece: piece.doc_id, "start") == {n: len(own) for n, own in ids.items()}
     for piece in pieces:
         own = ids[piece.doc_id]
-        assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(as_bytes(own[piece.start :][: piece.length])))
+        assert (piece.doc_tokens, piece.ids_crc32) == (
+            len(own), zlib.crc32(as_bytes(own[piece.start :][: piece.length]))
+        )
     assert_full_sequences(pieces, 2048)
     windows = tokens_by_source(pieces)
     totals = sum(windows.values(), Counter())

@@ -38,7 +38,9 @@ def test_planted_cases_go_stage_by_stage(spark, tmp_path):
     assert ids["language_id"] == Counter([*texts, 0, 60, 61, 70, 71, 72, None])
     assert ids["near_dedup"] == Counter([*texts, 70, 71, 72, None])
     left = texts | {70: passage, 71: own, None: unnumbered}
-    assert {row.doc_id: (row.text, row.n_chars) for row in after["substring_dedup"]} == {n: (t, len(t)) for n, t in left.items()}
+    assert {
+        row.doc_id: (row.text, row.n_chars) for row in after["substring_dedup"]
+    } == {n: (t, len(t)) for n, t in left.items()}
     assert set(after["mixing"]) <= set(after["substring_dedup"]) and max(ids["mixing"].values()) == 3
 
     tokens = {doc_id: ids_of(text) for doc_id, text in left.items()}

@@ -30,7 +30,9 @@ def counts_by_hand(text: str | None) -> tuple:
 
 
 def labels(spark, rows):
-    table = pa.Table.from_pylist([{"doc_id": n, "quality": q} for n, q in rows], pa.schema({"doc_id": "i8", "quality": "i4"}))
+    table = pa.Table.from_pylist(
+        [{"doc_id": n, "quality": q} for n, q in rows], pa.schema({"doc_id": "i8", "quality": "i4"})
+    )
     return spark.createDataFrame(table)
 
 
@@ -66,7 +68,9 @@ def test_no_stratum_exceeds_the_risk_even_when_a_tighter_cutoff_would_pay(spark)
 @pytest.mark.parametrize("pool_sparse", [True, False])
 def test_each_stratum_gets_the_cutoff_that_its_labels_support(spark, pool_sparse):
     chance, rows, verdicts = random.Random(3), [], []
-    for lang, count, symbols in (("prose", 150, 0), ("code", 150, 30), ("rare", 60, 0), (None, 60, 0), ("unlabelled", 5, 0)):
+    for lang, count, symbols in (
+        ("prose", 150, 0), ("code", 150, 30), ("rare", 60, 0), (None, 60, 0), ("unlabelled", 5, 0)
+    ):
         for number in range(count):
             junk = number % 10 == 0
             rows.append((len(rows), prose(chance, 60) + "#" * (symbols + 30 * junk), lang))
@@ -95,5 +99,7 @@ def test_the_job_separates_the_labelled_documents(spark, larger_sample_dir, samp
     found = {doc_id: tuple(row[name] for name in COUNTS) for doc_id, row in result.items()}
     assert found == {doc_id: counts_by_hand(document["text"]) for doc_id, document in sample_documents.items()}
     known = pq.read_table(f"{larger_sample_dir}/labels.parquet").to_pylist()
-    outcomes = Counter((row["quality"], result[row["doc_id"]].kept) for row in known if not result[row["doc_id"]].base_failed)
+    outcomes = Counter(
+        (row["quality"], result[row["doc_id"]].kept) for row in known if not result[row["doc_id"]].base_failed
+    )
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]

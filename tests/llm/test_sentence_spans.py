@@ -82,7 +82,9 @@ def test_odd_rows(spark):
     result = SpanDeduplicator().deduplicate(docs)
     assert result.columns == [*docs.columns, "removed_sentences", "removed_spans"]
     assert rows_of(result.select("doc_id", "text")) == ordered([*untouched, (60, ""), (60, "Other.")])
-    assert rows_of(SpanDeduplicator().clean(docs)) == rows_of(with_clashes(documents(spark, [*untouched, (60, "Other.")])))
+    assert rows_of(SpanDeduplicator().clean(docs)) == rows_of(
+        with_clashes(documents(spark, [*untouched, (60, "Other.")]))
+    )
     assert cleaned(spark, []) == {}
 
 

@@ -52,7 +52,9 @@ def test_written_shards_keep_their_order_when_one_is_appended(spark, tmp_path, n
 
 
 def test_odd_rows(spark):
-    docs = with_clashes(documents(spark, [*enumerate(ODD_TEXTS), *[(None, "a"), (3, "b")] * 20, (99, "long " * 500_000)]))
+    docs = with_clashes(
+        documents(spark, [*enumerate(ODD_TEXTS), *[(None, "a"), (3, "b")] * 20, (99, "long " * 500_000)])
+    )
     assigned = assign_shards(docs, 3)
     assert assigned.columns == docs.columns
     assert rows_of(assigned.drop("shard", "slot")) == rows_of(docs.drop("shard", "slot"))

@@ -84,7 +84,9 @@ def test_any_range_of_a_file_can_be_read_and_a_truncated_file_is_refused():
 def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path):
     chance, folder = random.Random(2), str(tmp_path / "token files")
     phrase = prose(chance, 40) + " "
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (-(2**63), "b"), (7, "a"), (7, "a"), (30, phrase * 20_000), (30, "~")]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "no id"), (-(2**63), "b"), (7, "a"), (7, "a"), (30, phrase * 20_000), (30, "~")
+    ]
     encoder = DocumentEncoder(spark, tokenizer_file(BYTE_LEVEL), 2)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_token_files(with_clashes(documents(spark, rows)), folder, encoder, file_tokens=1000)
@@ -93,7 +95,9 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path):
 
     ids = [ids_by_library(BYTE_LEVEL, text, 2) for _, text in ordered(rows)]
     starts = itertools.accumulate(map(len, ids), initial=0)
-    expected = [(doc_id, start, as_bytes(own)) for (doc_id, _), start, own in zip(ordered(rows), starts, ids, strict=False)]
+    expected = [
+        (doc_id, start, as_bytes(own)) for (doc_id, _), start, own in zip(ordered(rows), starts, ids, strict=False)
+    ]
     assert rows_of(read_token_files(spark, folder)) == expected
     files = list_token_files(spark, folder).collect()
     assert max(file.part for file in files) > 1 and max(file.number for file in files) > 0
