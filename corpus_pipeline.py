@@ -25,11 +25,13 @@ MIN_LANGUAGE_SCORE = 0.4
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the documents in which none of them leads.
 
-    Null texts and texts without a letter go; a null label alone is no reason. If no document has a label there is nothing
-    to learn from, and every text with a letter stays.
+    Null texts and texts without a letter go; a null label alone is no reason. If no document has a label there is
+    nothing to learn from, and every text with a letter stays.
     """
     model = LanguageModel.train(docs)
-    return model.keep_identified(docs, MIN_LANGUAGE_SCORE) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return model.keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
