@@ -56,7 +56,8 @@ def in_months(time: Column, months: Iterable[str]) -> Column:
     starts = {12 * day.year + day.month - 1 for day in map(date.fromisoformat, months)}
     ends = {number + 1 for number in starts}
     bounds = ([f"{n // 12:04d}-{n % 12 + 1:02d}-01" for n in sorted(edges)] for edges in (starts - ends, ends - starts))
-    return reduce(operator.or_, ((time >= low) & (time < high) for low, high in zip(*bounds, strict=True)), F.lit(False))
+    stretches = ((time >= low) & (time < high) for low, high in zip(*bounds, strict=True))
+    return reduce(operator.or_, stretches, F.lit(False))
 
 
 def monthly_windows_of(time: Column) -> Column:

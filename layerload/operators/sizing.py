@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from layerload.schema import INTEGER_TYPES
 from layerload.session import materialize

@@ -142,8 +142,9 @@ def _shared_keys(warehouse: Warehouse, table: str, deliveries: Sequence[Delivery
     spec, folders = warehouse.spec(table), [delivery.segment.folder for delivery in deliveries if delivery.accepted]
     if not spec.key or len(folders) + bool(warehouse.segments(table)) < 2:
         return Counter()
-    reader = warehouse.spark.read.schema(f"{spec.ddl}, delivery_no int").option("basePath", folders[0].rpartition("/")[0])
-    keys = reader.parquet(*folders).unionByName(warehouse.read(table), allowMissingColumns=True)
+    reader = warehouse.spark.read.schema(f"{spec.ddl}, delivery_no int")
+    delivered = reader.option("basePath", folders[0].rpartition("/")[0]).parquet(*folders)
+    keys = delivered.unionByName(warehouse.read(table), allowMissingColumns=True)
     holders = keys.groupBy(*spec.key).agg(F.sort_array(F.collect_list(F.struct("delivery_no"))).alias("holders"))
     clashes = (
         holders.where(F.size("holders") > 1)

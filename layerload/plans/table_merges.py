@@ -173,7 +173,9 @@ def _rewrite_changed_months(
         return merged
 
     folders = Counter(segment.month for segment in segments)
-    outdated = {None, *seen["losing"], *(month for month in seen["gaining"] if folders[month] >= _MAX_FOLDERS_PER_MONTH)}
+    outdated = {
+        None, *seen["losing"], *(month for month in seen["gaining"] if folders[month] >= _MAX_FOLDERS_PER_MONTH)
+    }
     replaced = [segment for segment in segments if segment.month in outdated]
     rows = _with_changes(warehouse.read_segments(replaced, spec), changes, spec, merged)
     arranged = _in_buckets(replaced) or not spec.buckets

@@ -185,10 +185,10 @@ class WarehouseLoad:
         return [asdict(segment) for segment in self.warehouse.segments(table)] if table in self.warehouse.tables else []
 
     def _progress(self) -> dict:
-        """The finished steps' ``receipts``, what replaced tables ``began`` with, and rows ``handed`` to a later step."""
-        began = {step.fills: self._segments(step.fills) for step in self._steps.values() if step.fills and not step.merges}
+        """The finished steps' ``receipts``, what replaced tables ``began`` with, and rows ``handed`` on."""
+        replaced = [step.fills for step in self._steps.values() if step.fills and not step.merges]
         progress = self.warehouse.mark(self._mark, {"began": {}, "receipts": {}, "handed": {}})
-        return progress | {"began": began | progress["began"]}
+        return progress | {"began": {table: self._segments(table) for table in replaced} | progress["began"]}
 
     def _perform(self, name: str) -> None:
         self.warehouse.refresh()

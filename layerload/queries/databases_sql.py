@@ -20,7 +20,8 @@ def _field(name: str) -> str:
 DUMPED_RECORDS = f"""
 SELECT 'payment' AS table_name, concat_ws(',', {PAYMENT_LIST}) AS csv_text FROM payment WHERE {IN_MARCH}
 UNION ALL
-SELECT 'booking_client', concat(client_id, ',', age, ',', {_field("name")}, ',', {_field("type")}) FROM booking_client"""
+SELECT 'booking_client', concat(client_id, ',', age, ',', {_field("name")}, ',', {_field("type")})
+FROM booking_client"""
 
 BOOKINGS_IN_BOTH_DATABASES = f"""
 WITH stored AS ({BOOKING_TABLE})

@@ -1,7 +1,8 @@
 """CSV files as raw records: the text of each record exactly as it stands, without headers and line ends.
 
 This is the way in for files that nobody vouches for. Any file is read by many tasks at once, however large it is and
-whether or not its quoted fields span lines. A blank line outside quotes is a record too, and no size changes the result.
+whether or not its quoted fields span lines. A blank line outside quotes is a record too, and no size changes the
+result.
 """
 
 from __future__ import annotations
@@ -37,7 +38,9 @@ def read_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
 def read_exported_records(spark: SparkSession, folder: str) -> DataFrame:
     """The ``csv_text`` of an export whose parts are bounded in bytes. Each is split in its task, with no shuffle."""
     parts = spark.read.text(folder, wholetext=True)
-    records = parts.select(F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD_AND_END))).alias("place", "csv_text"))
+    records = parts.select(
+        F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD_AND_END))).alias("place", "csv_text")
+    )
     return records.where("place > 0").select("csv_text")
 
 

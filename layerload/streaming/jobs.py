@@ -21,7 +21,8 @@ def start_job(
 ) -> StreamingQuery:
     """Start or resume one of ``JOBS``. A warehouse has one writer at a time, so give each running job its own.
 
-    ``files_per_batch`` cuts a backlog into several micro-batches. Actor dumps must arrive whole, so it is ignored there.
+    ``files_per_batch`` cuts a backlog into several micro-batches. Actor dumps must arrive whole, so it is ignored
+    there.
     """
     arriving = partial(source.stream, max_files_per_batch=files_per_batch)
     match job:

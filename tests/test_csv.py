@@ -115,7 +115,9 @@ def test_a_single_file_lands_whatever_its_header_says(warehouse, csv_file):
 
 
 # The damaged records are made up for the test.
-@pytest.mark.parametrize("record", ['2,a"b,c,', "2,a,b", "2,,b,", "1,a,b,", ACTOR_HEADER.strip(), "", "  ", "2,a,b,\r\r"])
+@pytest.mark.parametrize(
+    "record", ['2,a"b,c,', "2,a,b", "2,,b,", "1,a,b,", ACTOR_HEADER.strip(), "", "  ", "2,a,b,\r\r"]
+)
 def test_one_bad_record_rejects_a_file(warehouse, csv_file, record):
     version = warehouse.version
     with pytest.raises(ConstraintError):
@@ -126,7 +128,9 @@ def test_one_bad_record_rejects_a_file(warehouse, csv_file, record):
 @pytest.mark.parametrize("blank", ["", "   ", "\t", "\r"])
 def test_a_blank_record_rejects_a_file_without_text_too(warehouse, csv_file, blank):
     with pytest.raises(ConstraintError) as refusal:
-        load_file(warehouse, LANDING_PAYMENT, csv_file(f"header\n1,1,1,1,1,2007-03-01\n{blank}\n2,1,1,1,1,2007-03-01\n"))
+        load_file(
+            warehouse, LANDING_PAYMENT, csv_file(f"header\n1,1,1,1,1,2007-03-01\n{blank}\n2,1,1,1,1,2007-03-01\n")
+        )
     assert refusal.value.violations == {"invalid records": 1}
 
 

@@ -101,7 +101,9 @@ def test_a_large_batch_shuffles_only_the_keys_of_other_months(spark, bare_wareho
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}), shuffle_meter(spark) as shuffled:
         assert merge_into(bare_warehouse, FACT, batch, rule).counts == {"inserted": 100, "updated": 523, "deleted": 0}
     assert 0 < sum(shuffled) < estimated_bytes(history) / 3
-    expected = history.join(batch, "payment_id", "left_anti").union(batch).withColumn("month", F.trunc("payment_date", "MM"))
+    expected = history.join(batch, "payment_id", "left_anti").union(batch).withColumn(
+        "month", F.trunc("payment_date", "MM")
+    )
     assert rows_of(bare_warehouse.read_with_month(FACT)) == rows_of(expected)
 
 
@@ -111,7 +113,9 @@ def test_the_files_of_a_month_do_not_grow_with_the_tasks(spark, warehouse, sampl
 
 
 def test_the_newest_rows_are_found_without_a_sort(spark, sample_dir):
-    used = operators(newest_per_key(table(spark, sample_dir, "payment_extract"), PAYMENT.key, lambda row: row.extract_id))
+    used = operators(
+        newest_per_key(table(spark, sample_dir, "payment_extract"), PAYMENT.key, lambda row: row.extract_id)
+    )
     assert (used["HashAggregate"], used["Sort"]) == (2, 0)
 
 

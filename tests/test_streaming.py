@@ -122,7 +122,9 @@ def test_a_running_stream_takes_files_one_by_one_as_they_arrive(spark, bare_ware
 
 
 @pytest.mark.parametrize("batches", [1, 2])
-def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_rows(spark, bare_warehouse, deliver, tmp_path, batches):
+def test_a_stream_without_its_checkpoint_stops_instead_of_skipping_rows(
+    spark, bare_warehouse, deliver, tmp_path, batches
+):
     for payment_id in range(batches):
         deliver("payment_extract", [(1, *payment(payment_id))])
     source, mark = ParquetFolder(spark, str(tmp_path)), f"stream {payments.VERSIONS}"

@@ -120,7 +120,9 @@ def test_appended_deliveries_take_the_layout_and_clash_only_with_accepted_keys(s
     keys = {1: [1, 2], 2: [2, 3, 4], 3: [1, 3, 4, 5], 4: [5]}
     records = [(0, number, f"{key},1,1,1,1.00,2007-0{key}-15 12:00:00") for number in keys for key in keys[number]]
     receipts = append_deliveries(any_layout, FACT, frame(spark, records, RAW_RECORDS))
-    assert [(receipt.delivery.known_keys, receipt.table_rows) for receipt in receipts] == [(1, 1), (0, 4), (3, 4), (0, 5)]
+    assert [
+        (receipt.delivery.known_keys, receipt.table_rows) for receipt in receipts
+    ] == [(1, 1), (0, 4), (3, 4), (0, 5)]
     spec, segments = any_layout.spec(FACT), any_layout.segments(FACT)
     months = {f"2007-0{month}-01" if spec.monthly_by else None for month in (2, 3, 4, 5)}
     assert {(segment.month, segment.bucketed) for segment in segments} == {(m, bool(spec.buckets)) for m in months}
