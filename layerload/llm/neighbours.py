@@ -109,7 +109,11 @@ class TreeIndex:
     """
 
     def __init__(
-        self, vectors: DataFrame, settings: IndexSettings | None = None, vec_id: str = "vec_id", vector: str = "embedding"
+        self,
+        vectors: DataFrame,
+        settings: IndexSettings | None = None,
+        vec_id: str = "vec_id",
+        vector: str = "embedding",
     ):
         self.settings = settings = settings or IndexSettings()
         self._spark, self._columns = vectors.sparkSession, (vec_id, vector)

@@ -16,6 +16,7 @@ from layerload.llm.sentence_spans import SpanDeduplicator
 from layerload.llm.sharding import assign_shards, with_shard
 from layerload.llm.token_files import read_token_files, write_token_files
 from layerload.llm.tokenizing import DocumentEncoder, tokenizer_file
+from layerload.operators.sizing import across_cores
 from layerload.session import scratch_folder
 from layerload.sources.parquet_folder import ParquetFolder
 
@@ -23,7 +24,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ParquetFolder(spark, data_dir).table("documents")
+    return across_cores(ParquetFolder(spark, data_dir).table("documents"))
 
 
 def packing_encoder(spark: SparkSession, tokenizer_dir: str | None = None) -> DocumentEncoder:

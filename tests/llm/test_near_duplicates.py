@@ -63,7 +63,12 @@ def tangled_texts() -> list[str]:
 
 @pytest.mark.parametrize(
     ("one", "other"),
-    [("a b c", "b c d"), ("a", "a a a"), ("a " * 5 + "b " * 11, "a " * 7 + "b " * 9 + "c"), ("a " * 3000, "a " * 2100 + "b")],
+    [
+        ("a b c", "b c d"),
+        ("a", "a a a"),
+        ("a " * 5 + "b " * 11, "a " * 7 + "b " * 9 + "c"),
+        ("a " * 3000, "a " * 2100 + "b"),
+    ],
 )
 def test_signatures_agree_as_often_as_the_multisets_overlap(one, other):
     components, truth = 8192, similarity(bag_of(one, 1), bag_of(other, 1))
