@@ -1,6 +1,6 @@
 """Turning whole texts into token ids inside tasks.
 
-Most of a corpus is the same few hundred thousand words. For tokenizers that never look across the space before a
+Most of a corpus is the same few hundred thousand words. For tokenizers that never look across the edges of a
 word, texts are cut there and each distinct piece is encoded once per worker. The ids are those of the whole text.
 """
 
@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +22,13 @@ from tokenizers import Tokenizer
 from layerload.llm.tasks import binary_runs, bounds_of, ranges, ship_package, text_chunks, joined_bytes
 
 _CHUNK_BYTES = 4 << 20
-_REMEMBERED_PIECES = 600_000
-_PIECES_PER_CALL = 256
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 1_000_000, 24
+_PIECES_PER_CALL = 24
 
 # Bytes that begin a character which is certainly not white space; Unicode's spaces begin with C2, E1, E2 or E3.
 _BEGINS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_IS_MARK = np.array([byte in b'!"#$%&()*+,-./:;=?' for byte in range(256)])
 
 # The steps of a tokenizer file that are known to treat the two sides of such a cut independently.
 _LOCAL_NORMALIZERS = (
@@ -51,14 +56,25 @@ def _works_word_by_word(definition: dict) -> bool:
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first, *later = splitter.get("pretokenizers") or [splitter]
+    added = definition["added_tokens"]
     return (
         all(step in _LOCAL_NORMALIZERS for step in normalizers)
         and any(known.items() <= first.items() for known in _WORD_SPLITTERS)
         and all(step["type"] == "ByteLevel" for step in later)
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(_cuts(np.frombuffer(f"{token['content']}x".encode(), np.uint8)).any() for token in added)
     )
 
 
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Marks each space before a word, and each common punctuation mark after a letter."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces, marks = np.flatnonzero(data[:-1] == 0x20), np.flatnonzero((data[1:] > 0x20) & (data[1:] < 0x40)) + 1
+    is_cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
+    is_cut[marks] = _IS_MARK[data[marks]] & _IS_LETTER[data[marks - 1]]
+    return is_cut
+
+
 class _Encoder:
     """A worker's tokenizer, with the ids of a bounded number of pieces that it has met."""
 
@@ -66,40 +82,36 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_as_text
         self._by_word = _works_word_by_word(json.loads(definition))
-        self._pieces = pa.array([], pa.binary())
-        self._ids, self._lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text in them."""
         data, text_bounds = joined_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[spaces] = _BEGINS_WORD[data[spaces + 1]]
+        is_cut = _cuts(data) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, binary_runs(data, cuts)]).dictionary_encode()
-        ids, lengths = self._extended_by(numbered.dictionary[known:])
-        bounds, pieces = bounds_of(lengths), numbered.indices.to_numpy()[known:]
-
-        # Frequent pieces turn up early, so the first ones met are the ones worth keeping.
-        kept = min(len(lengths), _REMEMBERED_PIECES, np.searchsorted(bounds, 8 * _REMEMBERED_PIECES) - 1)
-        self._pieces, self._ids, self._lengths = numbered.dictionary[:kept], ids[: bounds[kept]], lengths[:kept]
-
-        piece_lengths = lengths[pieces]
-        return ids[ranges(bounds[pieces], piece_lengths)], bounds_of(piece_lengths)[np.searchsorted(cuts, text_bounds)]
-
-    def _extended_by(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [self._ids], [self._lengths]
-        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        for first in range(0, len(texts), _PIECES_PER_CALL):
-            some = texts[first : first + _PIECES_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(lengths)
+        numbered = binary_runs(data, cuts).dictionary_encode()
+        encoded = self._ids_of(numbered.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+
+        ids, lengths = np.frombuffer(b"".join(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64) // 4
+        pieces = numbered.indices.to_numpy()
+        starts, lengths = bounds_of(lengths)[pieces], lengths[pieces]
+        return ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        found = list(map(self._known.get, pieces))
+        for places in batched([place for place, ids in enumerate(found) if ids is None], _PIECES_PER_CALL):
+            new = [pieces[place] for place in places]
+            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids, owners, start = array("I", encoding.ids).tobytes(), encoding.word_ids, 0
+            # Frequent pieces turn up early, so the first ones met are the ones worth keeping.
+            has_room = len(self._known) < _REMEMBERED_PIECES
+            for number, (place, piece) in enumerate(zip(places, new, strict=True)):
+                end = 4 * bisect_right(owners, number)
+                found[place], start = ids[start:end], end
+                if has_room and len(piece) <= _LONGEST_REMEMBERED:
+                    self._known[piece] = found[place]
+        return found
 
 
 _worker_encoder = lru_cache(maxsize=1)(_Encoder)
