@@ -106,7 +106,7 @@ class QualityFilter:
     text: str = "text"
     label: str = "quality"
 
-    def judge(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    def assess(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """One row per row of ``docs``: ``doc_id``, ``stratum``, its statistics, ``base_failed``, ``severity``,
         ``worst_rule``, the stratum's ``cutoff`` and ``guarantee``, and ``kept``.
 
@@ -117,10 +117,10 @@ class QualityFilter:
         rows, and other columns are ignored.
         """
         scored = materialize(self._scored(docs))
-        verdicts = labels.groupBy(F.col(self.doc_id).alias("doc_id")).agg(F.max(F.col(self.label) == 1).alias("clean"))
+        known = labels.groupBy(F.col(self.doc_id).alias("doc_id")).agg(F.max(F.col(self.label) == 1).alias("clean"))
         holdout = (
             scored.where(~F.col("base_failed"))
-            .join(verdicts.dropna(), "doc_id")
+            .join(known.dropna(), "doc_id")
             .groupBy("doc_id", "stratum", "clean")
             .agg(F.max("severity").alias("severity"))
         )

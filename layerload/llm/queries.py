@@ -76,11 +76,11 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     )
 
 
-def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's statistics and verdict, at cutoffs certified per language on the table ``labels``."""
-    verdicts = QualityFilter().judge(documents(spark, data_dir), ParquetFolder(spark, data_dir).table("labels"))
+def assess_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics and whether it is kept, at cutoffs certified per language on the table ``labels``."""
+    assessed = QualityFilter().assess(documents(spark, data_dir), ParquetFolder(spark, data_dir).table("labels"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "severity", "worst_rule", "cutoff", "guarantee")
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "severity", "worst_rule", "cutoff", "guarantee")
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerload.llm.quality import QualityFilter, text_statistics
-from layerload.llm.queries import judge_quality
+from layerload.llm.queries import assess_quality
 from layerload.llm.risk_control import binomial_cdf, certified_cutoffs
 from tests.helpers import ordered, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words, words_in
@@ -67,19 +67,19 @@ def test_no_stratum_exceeds_the_risk_even_when_a_tighter_cutoff_would_pay(spark)
 
 @pytest.mark.parametrize("pool_sparse", [True, False])
 def test_each_stratum_gets_the_cutoff_that_its_labels_support(spark, pool_sparse):
-    chance, rows, verdicts = random.Random(3), [], []
+    chance, rows, given = random.Random(3), [], []
     for lang, count, symbols in (
         ("prose", 150, 0), ("code", 150, 30), ("rare", 60, 0), (None, 60, 0), ("unlabelled", 5, 0)
     ):
         for number in range(count):
             junk = number % 10 == 0
             rows.append((len(rows), prose(chance, 60) + "#" * (symbols + 30 * junk), lang))
-            verdicts.append((rows[-1][0], None if lang == "unlabelled" else int(not junk)))
-    result = QualityFilter(pool_sparse=pool_sparse).judge(documents(spark, rows), labels(spark, verdicts)).collect()
+            given.append((rows[-1][0], None if lang == "unlabelled" else int(not junk)))
+    result = QualityFilter(pool_sparse=pool_sparse).assess(documents(spark, rows), labels(spark, given)).collect()
     sparse = "pool" if pool_sparse else None
     expected = {"prose": "stratum", "code": "stratum", "rare": sparse, None: sparse, "unlabelled": None}
     assert {row.stratum: row.guarantee for row in result} == expected
-    assert all(row.kept == (row.guarantee is None or verdicts[row.doc_id][1] == 1) for row in result)
+    assert all(row.kept == (row.guarantee is None or given[row.doc_id][1] == 1) for row in result)
 
 
 def test_odd_rows(spark):
@@ -88,14 +88,14 @@ def test_odd_rows(spark):
     passing = [(None, prose(chance, 50)), *[(50, f"{half} {prose(chance, 50)} {half}")] * 2]
     failing = [*enumerate(ODD_TEXTS), (51, prose(chance, 49)), (52, f"{half} {prose(chance, 49)} {half}")]
     odd_labels = labels(spark, [(None, 1), (50, 0), (50, 1), (50, None), (404, 1)])
-    result = QualityFilter().judge(with_clashes(documents(spark, passing + failing)), odd_labels)
+    result = QualityFilter().assess(with_clashes(documents(spark, passing + failing)), odd_labels)
     expected = [(n, False, True) for n, _ in passing] + [(n, True, False) for n, _ in failing]
     assert rows_of(result.select("doc_id", "base_failed", "kept")) == ordered(expected)
-    assert QualityFilter().judge(documents(spark, []), labels(spark, [])).collect() == []
+    assert QualityFilter().assess(documents(spark, []), labels(spark, [])).collect() == []
 
 
 def test_the_job_separates_the_labelled_documents(spark, larger_sample_dir, sample_documents):
-    result = {row.doc_id: row for row in judge_quality(spark, larger_sample_dir).collect()}
+    result = {row.doc_id: row for row in assess_quality(spark, larger_sample_dir).collect()}
     found = {doc_id: tuple(row[name] for name in COUNTS) for doc_id, row in result.items()}
     assert found == {doc_id: counts_by_hand(document["text"]) for doc_id, document in sample_documents.items()}
     known = pq.read_table(f"{larger_sample_dir}/labels.parquet").to_pylist()
