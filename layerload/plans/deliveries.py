@@ -184,7 +184,8 @@ def append_deliveries(
 
 def load_file(warehouse: Warehouse, table: str, path: str, append: bool = False) -> Receipt:
     """Load one headed CSV file, or folder of parts, as a single delivery. A rejection raises ``ConstraintError``."""
-    records = read_records(warehouse.spark, path, multiline=warehouse.spec(table).has_text)
+    spec = warehouse.spec(table)
+    records = read_records(warehouse.spark, path, spec.has_text, spec.most_lines)
     load = append_deliveries if append else land_deliveries
     receipts = load(warehouse, table, records.withColumn("delivery_no", F.lit(1)))
     if not receipts:

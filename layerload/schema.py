@@ -96,10 +96,16 @@ class TableSpec:
     def has_text(self) -> bool:
         return any(column.is_text for column in self.columns)
 
+    @property
+    def most_lines(self) -> int | None:
+        """The most lines that a valid CSV record can have; None if some text has no declared length."""
+        lengths = [column.max_length for column in self.columns if column.is_text]
+        return None if None in lengths else 1 + sum(lengths)
+
     @property
     def record_bytes(self) -> int:
         """The most bytes that a row can take as a CSV record. All text must have a declared length."""
-        if any(column.declared_type == "string" for column in self.columns):
+        if self.most_lines is None:
             raise ValueError("a record with text of any length has no largest size")
         return sum(3 + 4 * column.max_length if column.is_text else _LONGEST_NUMBER for column in self.columns)
 

@@ -21,14 +21,15 @@ _BLANK = r"\A[\x00-\x20]*+\z"
 _RECORD_AND_END = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 
 
-def read_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+def read_records(spark: SparkSession, path: str, multiline: bool, most_lines: int | None = None) -> DataFrame:
     """Read headed files into ``csv_text``, plus a column for every ``name=value`` level of folders.
 
     ``multiline`` is needed if a valid record can hold a line break, that is, if the table has text columns. A file
-    with a stray or unclosed quote is then read line by line, so that the fault shows in the line that has it.
+    with a stray or unclosed quote is then read line by line, so that the fault shows in the line that has it. So is one
+    in which two stray quotes happen to pair up around a whole block, if no valid record has more than ``most_lines``.
     """
     if multiline:
-        return _joined_lines(spark.read.text(path, lineSep="\n"))
+        return _joined_lines(spark.read.text(path, lineSep="\n"), most_lines)
     # No line holds a CR or LF. With these as separator and quote, the reader splits nothing, but drops each header
     # and the blank lines.
     filled = spark.read.csv(path, schema="csv_text string", header=True, sep="\r", quote="\n", escape="\n")
@@ -48,7 +49,7 @@ def _without_cr(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _joined_lines(text: DataFrame) -> DataFrame:
+def _joined_lines(text: DataFrame, most_lines: int | None) -> DataFrame:
     """Put records that span lines together again, without reading any file from its start.
 
     A line with an odd number of quotes either opens such a record or closes it, in strict alternation. The number
@@ -68,7 +69,7 @@ def _joined_lines(text: DataFrame) -> DataFrame:
         )
     )
     is_header = (F.col("block") == 0) & (F.col("line_no") == F.col("first_line"))
-    placed = lines.join(materialize(_blocks(lines)), ["file", "block"]).withColumn("header", is_header)
+    placed = lines.join(materialize(_blocks(lines, most_lines)), ["file", "block"]).withColumn("header", is_header)
 
     in_block = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     counted = placed.where("spanned").withColumn("before", F.col("entry") + F.sum("odd").over(in_block) - F.col("odd"))
@@ -86,7 +87,7 @@ def _joined_lines(text: DataFrame) -> DataFrame:
     return plain.union(single).union(multiple)
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
+def _blocks(lines: DataFrame, most_lines: int | None) -> DataFrame:
     """Per block: its ``first_line``, the odd lines before its ``entry``, and whether it is ``spanned`` by records.
 
     No block is, unless the file's odd lines pair up and each can open or close a quoted field as its turn demands. So
@@ -99,9 +100,9 @@ def _blocks(lines: DataFrame) -> DataFrame:
     def fits_after(entry: int) -> Column:
         return F.size(F.filter(odd_lines, lambda odd, turn: ~odd["can"][(entry + turn) % 2])) == 0
 
-    blocks = lines.groupBy("file", "block").agg(
-        F.min("line_no").alias("first_line"), F.sum("odd").alias("odd"), F.array(*map(fits_after, (0, 1))).alias("fits")
-    )
+    can_be_enclosed = F.lit(True) if most_lines is None else (F.sum("odd") > 0) | (F.count("*") <= most_lines)
+    fits = F.array(fits_after(0), fits_after(1) & can_be_enclosed).alias("fits")
+    blocks = lines.groupBy("file", "block").agg(F.min("line_no").alias("first_line"), F.sum("odd").alias("odd"), fits)
     file, inside = Window.partitionBy("file"), (F.col("entry") % 2).cast("int")
     sound = F.bool_and(F.col("fits")[inside]).over(file) & (F.sum("odd").over(file) % 2 == 0)
     spanned = sound & (F.col("odd") + inside > 0)
@@ -144,7 +145,7 @@ def read_deliveries(spark: SparkSession, folder: str, spec: TableSpec) -> DataFr
 
     A delivery without any record does not appear, so it cannot empty a table.
     """
-    records = read_records(spark, folder, multiline=spec.has_text)
+    records = read_records(spark, folder, spec.has_text, spec.most_lines)
     if "delivery_no" not in records.columns:
         if not records.isEmpty():
             raise ValueError(f"the files of {folder} must lie in folders named delivery_no=N")

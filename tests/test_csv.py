@@ -96,6 +96,13 @@ def test_stray_quotes_show_in_their_own_lines_and_gather_nothing(spark, csv_file
         assert rows_of(read_records(spark, csv_file("\n".join(["a,b", *lines])), multiline=True)) == list(zip(lines))
 
 
+def test_stray_quotes_that_pair_up_gather_nothing_that_the_declared_lengths_rule_out(spark, csv_file):
+    lines = ['1,"Ann,Lee,', *["2,Cy,Fox,"] * 1000, '3,Bob",Ray,']
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
+        records = read_records(spark, csv_file(ACTOR_HEADER + "\n".join(lines)), True, ACTOR.most_lines)
+    assert rows_of(records) == list(zip(lines))
+
+
 def test_a_valid_record_survives_however_many_blocks_it_spans(spark, csv_file):
     records = ["1,ok", '2,"' + "long\n\n" * 3000 + '"', "3,ok"]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
