@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 
 from layerload.llm.tasks import binary_runs, bounds_of, ranges, ship_package, text_chunks, joined_bytes
 
-_CHUNK_BYTES = 4 << 20
-_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 1_000_000, 24
+_CHUNK_BYTES = 2 << 20
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 500_000, 24
 _PIECES_PER_CALL = 24
 
 # Bytes that begin a character which is certainly not white space; Unicode's spaces begin with C2, E1, E2 or E3.
