@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from layerload.llm.tasks import binary_runs, bounds_of, ranges, ship_package, text_chunks, joined_bytes
 
 _CHUNK_BYTES = 2 << 20
-_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 500_000, 24
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 300_000, 24
 _PIECES_PER_CALL = 24
 
 # Bytes that begin a character which is certainly not white space; Unicode's spaces begin with C2, E1, E2 or E3.
@@ -141,3 +141,6 @@ class DocumentEncoder:
             ids, bounds = encoder.encode(texts)
             rows = batch.drop_columns([text]).slice(first, len(texts))
             yield rows, np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+        # A worker outlives its task, and would hold on to the freed memory through all later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
