@@ -40,6 +40,9 @@ _DOCUMENT_ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u
 _MANIFEST = "part int, number int, file string, n_documents long, n_tokens long, n_bytes long"
 _TOKENS_PER_READ = 1 << 20
 
+# Rows that share an id are divided among tasks by this much of their text, which keeps the range bounds small.
+_RANGE_KEY_CHARS = 64
+
 
 class TokenFileWriter:
     """Streams documents into one file. Only the indexes and exception lists wait in memory."""
@@ -152,7 +155,8 @@ def write_token_files(
             yield pa.record_batch(place | sizes)
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranged = rows.repartitionByRange("doc_id", F.substring("text", 1, _RANGE_KEY_CHARS))
+    ordered = ranged.sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/_manifest/files")
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from layerload.llm.tasks import binary_runs, bounds_of, ranges, ship_package, text_chunks, joined_bytes
+from layerload.llm.tasks import binary_runs, bounds_of, joined_bytes, ranges, ship_package, text_chunks
 
 _CHUNK_BYTES = 2 << 20
 _REMEMBERED_PIECES, _LONGEST_REMEMBERED = 300_000, 24

@@ -103,6 +103,17 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path):
     assert max(file.part for file in files) > 1 and max(file.number for file in files) > 0
 
 
+def test_the_texts_of_one_id_are_written_by_many_tasks_and_stay_in_order(spark, tmp_path):
+    chance = random.Random(3)
+    texts = sorted(prose(chance, 20) for _ in range(400))
+    encoder = DocumentEncoder(spark, tokenizer_file(BYTE_LEVEL), 2)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_files(documents(spark, [(7, text) for text in texts]), str(tmp_path), encoder)
+    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
+    assert [row.ids for row in stored] == [as_bytes(ids_by_library(BYTE_LEVEL, text, 2)) for text in texts]
+    assert max(file.n_documents for file in list_token_files(spark, str(tmp_path)).collect()) < len(texts) / 4
+
+
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), DocumentEncoder(spark, tokenizer_file(BYTE_LEVEL), 2))
     assert read_token_files(spark, str(tmp_path)).collect() == list(tmp_path.glob("*.pfor")) == []
