@@ -81,8 +81,9 @@ class SpanDeduplicator:
 
     def _rewritten(self, docs: DataFrame) -> tuple[DataFrame, str]:
         ship_package(docs.sparkSession)
-        key, seen, result = (spare_name(docs, name) for name in ("holder", "seen", "rewritten"))
-        repeats = self._repeats(docs).toDF(key, seen)
+        key, variant, seen, result = (spare_name(docs, name) for name in ("holder", "variant", "seen", "rewritten"))
+        keyed = docs.withColumns({key: F.col(self.doc_id).cast("long"), variant: F.hash(self.text)})
+        repeats = self._repeats(keyed.select(key, variant, self.text).toDF("doc_id", "variant", "text").dropna())
 
         @F.arrow_udf(f"text string, sentences int, cuts {_CUTS}")
         def rewrite(texts: pa.Array, hashes: pa.Array) -> pa.Array:
@@ -94,32 +95,37 @@ class SpanDeduplicator:
 
         # Marked as nondeterministic, the function is not copied into later filters and so runs once.
         outcome = rewrite.asNondeterministic()(F.when(F.col(seen).isNotNull(), F.col(self.text)), seen)
-        joined = docs.join(repeats, F.col(self.doc_id) == F.col(key), "left").withColumn(result, outcome)
-        return joined.withColumn(self.text, F.coalesce(F.col(result)["text"], self.text)).drop(key, seen), result
-
-    def _repeats(self, docs: DataFrame) -> DataFrame:
-        """For each document with any repeat, the hashes of those of its spans that an earlier document holds."""
-        rows = docs.select(F.col(self.doc_id).cast("long").alias("doc_id"), F.col(self.text).alias("text")).dropna()
-        with scratch_tables(docs.sparkSession) as store:
-            spans = store(rows.mapInArrow(self._list_spans, "doc_id long, span long"))
+        joined = keyed.join(repeats.toDF(key, variant, seen), [key, variant], "left").withColumn(result, outcome)
+        cleaned = joined.withColumn(self.text, F.coalesce(F.col(result)["text"], self.text))
+        return cleaned.drop(key, variant, seen), result
+
+    def _repeats(self, rows: DataFrame) -> DataFrame:
+        """For each document with any repeat, the hashes of those of its spans that an earlier document holds.
+
+        ``variant`` keeps different texts of one id apart, so that a list stays as short as its text however many rows
+        share the id. Two texts that share a variant by chance only get a longer list than they need.
+        """
+        with scratch_tables(rows.sparkSession) as store:
+            spans = store(rows.mapInArrow(self._list_spans, "doc_id long, variant int, span long"))
             hashed = spans.where(F.col("span").isNotNull())
             holders = per_key(hashed, "span", F.min("doc_id").alias("first"), F.count("*").alias("holders"))
-            later = hashed.join(holders.where("holders > 1"), "span").where("doc_id > first").select("doc_id", "span")
+            later = hashed.join(holders.where("holders > 1"), "span").where("doc_id > first").select(*spans.columns)
             repeats = later.union(spans.where(F.col("span").isNull()))
-            return materialize(repeats.groupBy("doc_id").agg(F.collect_set("span").alias("seen")))
+            return materialize(repeats.groupBy("doc_id", "variant").agg(F.collect_set("span").alias("seen")))
 
     def _list_spans(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each distinct span of a document, and one with a null span if the document repeats itself."""
         for batch in batches:
+            keys = batch.drop_columns(["text"])
             for first, texts in text_chunks(batch["text"], _CHUNK_BYTES):
                 hashes = [self._spans(split_sentences(text))[2] for text in texts.to_pylist()]
                 owners = np.repeat(first + np.arange(len(texts)), list(map(len, hashes)))
                 spans = np.concatenate([np.sort(own) for own in hashes])
                 again = np.zeros(len(spans), bool)
                 again[1:] = (spans[1:] == spans[:-1]) & (owners[1:] == owners[:-1])
-                yield pa.record_batch({"doc_id": batch["doc_id"].take(owners[~again]), "span": spans[~again]})
-                repeaters = batch["doc_id"].take(np.unique(owners[again]))
-                yield pa.record_batch({"doc_id": repeaters, "span": pa.nulls(len(repeaters), pa.int64())})
+                listed = np.concatenate([owners[~again], np.unique(owners[again])])
+                padding = pa.nulls(len(listed) - np.count_nonzero(~again), pa.int64())
+                yield keys.take(listed).append_column("span", pa.concat_arrays([pa.array(spans[~again]), padding]))
 
     def _spans(self, sentences: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first sentence, the end and the hash of each span, in order of position."""

@@ -4,8 +4,10 @@ import random
 
 import pytest
 
+from layerload.llm import sentence_spans
 from layerload.llm.queries import remove_repeated_passages
 from layerload.llm.sentence_spans import SpanDeduplicator, split_sentences
+from layerload.session import materialize
 from tests.helpers import ordered, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words
 
@@ -63,6 +65,22 @@ def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark, no
     assert cleaned(spark, rows) == {n: "\n".join(parts) for n, parts in enumerate(own)} | dict(rows[1:2])
 
 
+def test_the_repeats_of_a_frequent_id_are_listed_text_by_text(spark, no_broadcast, monkeypatch):
+    chance, lists = random.Random(6), []
+
+    def watched(frame):
+        stored = materialize(frame)
+        lists.extend(row.seen for row in stored.collect())
+        return stored
+
+    monkeypatch.setattr(sentence_spans, "materialize", watched)
+    firsts = [(n, " ".join(words(chance, 45)) + ".") for n in range(50)]
+    docs = documents(spark, [*firsts, *((99, f"Own {n}. {passage}") for n, passage in firsts)])
+    result = SpanDeduplicator().deduplicate(docs).select("doc_id", "text")
+    assert rows_of(result) == ordered([*firsts, *((99, f"Own {n}.") for n, _ in firsts)])
+    assert list(map(len, lists)) == [1] * len(firsts)
+
+
 def test_stock_phrases_stay_and_line_breaks_survive_a_cut(spark):
     passage = " ".join(words(random.Random(3), 45)) + "."
     texts = [f"Yes. No. Yes. {passage}", f"Yes. No. Yes.\nA. {passage}\n\nB.", f"{passage} C.", f"D.\n{passage}"]
