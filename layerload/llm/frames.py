@@ -17,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Rows of one or two integers; a hash table of this many takes about 50 MB.
 MAX_BROADCAST_KEYS = 1_000_000
 
+_REPEATS_IN_PLACE = 16
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -61,9 +63,26 @@ def per_key(frame: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return frame.groupBy(complement.alias(key)).agg(*aggregates).withColumn(key, complement)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stripe_count(spark: SparkSession) -> int:
     """Into how many stripes to cut a large group so that they spread evenly over a shuffle."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 8 * _shuffle_partitions(spark)
+
+
+def repeated(frame: DataFrame, times: str, name: str) -> DataFrame:
+    """Each row as often as its positive ``times`` says, numbered from 0 in ``name``. The frame is read twice.
+
+    A row with many repeats is first dealt out in runs of their square root, so that no task makes them all.
+    """
+    count, run = F.col(times), F.ceil(F.sqrt(times))
+    few = frame.where(count <= _REPEATS_IN_PLACE).withColumn(name, F.explode(F.sequence(F.lit(0), count - 1)))
+    runs = frame.where(count > _REPEATS_IN_PLACE).withColumn(name, F.explode(F.sequence(F.lit(0), count - 1, run)))
+    # The runs are tiny until they are expanded; a stated number of partitions keeps Spark from merging them again.
+    dealt = runs.repartition(_shuffle_partitions(frame.sparkSession), name)
+    return few.union(dealt.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + run, count) - 1))))
 
 
 def with_total_before(

@@ -18,17 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerload.llm.frames import stripe_count, unit_hash, with_total_before
+from layerload.llm.frames import repeated, stripe_count, unit_hash, with_total_before
 from layerload.llm.round_robin import DeficitRoundRobin
-from layerload.llm.tasks import binary_runs, bounds_of, slices_of_about, joined_bytes
+from layerload.llm.tasks import binary_runs, bounds_of, joined_bytes, slices_of_about
 from layerload.llm.tokenizing import DocumentEncoder
-from layerload.session import scratch_folder, small_frame
+from layerload.session import materialize, scratch_folder, small_frame
 
 # The schedule, with one entry per source, goes to every task.
 MAX_SOURCES = 10_000
 
 _TOKENS_PER_CUT = 1 << 20
-_ENCODED = "source string, place double, doc_tokens long, ids binary"
+_ENCODED = "source string, content long, copies long, doc_tokens long, ids binary"
 _PIECE = "source string, doc_tokens long, start long, length long, sequence_id long, offset long, ids binary"
 
 
@@ -42,8 +42,11 @@ class MixturePacker:
     the seed alone.
 
     A null or empty text is the end id alone, and a text of any length is cut across as many sequences as it needs.
-    Null is a source, and a key, like any other. Rows with equal ``keys`` are each packed, one after the other. An
-    empty table gives no rows, and other columns are ignored.
+    Null is a source, and a key, like any other. An empty table gives no rows, and other columns are ignored.
+
+    Rows with equal ``keys`` are each packed, and those that are also equal in source and text follow each other. For
+    a corpus that repeats rows on purpose, name a field ``copy``: it is added to the key and numbers the key's rows
+    from 0. Equal rows are then encoded only once, and their copies go to unrelated places in the queue.
     """
 
     encoder: DocumentEncoder
@@ -53,6 +56,11 @@ class MixturePacker:
     keys: Sequence[str] = ("doc_id",)
     source: str = "source"
     text: str = "text"
+    copy: str | None = None
+
+    def __post_init__(self):
+        if self.copy in self.keys:
+            raise ValueError(f"{self.copy} is a key already; number the copies under another name")
 
     def pieces(self, docs: DataFrame) -> DataFrame:
         """One row per piece of a document: the struct ``key``, ``source``, ``doc_tokens``, its ``start`` in the
@@ -66,7 +74,9 @@ class MixturePacker:
             for turn, queue in enumerate(schedule.queues)
         ]
         turns = F.broadcast(small_frame(spark, queues, "name string, turn int, stripes int"))
-        striped = encoded.join(turns, F.col("source").eqNullSafe(F.col("name")))
+        rows = self._numbered_copies(encoded) if self.copy else encoded
+        placed = rows.withColumn("place", unit_hash(F.lit(self.seed), "key", "content"))
+        striped = placed.join(turns, F.col("source").eqNullSafe(F.col("name")))
         striped = striped.withColumn("stripe", F.floor(F.col("place") * F.col("stripes")))
         order = ["place", "key", "ids"]
         queued = with_total_before(striped, "position", F.col("doc_tokens"), ["turn"], "stripe", order)
@@ -96,15 +106,27 @@ class MixturePacker:
         rows = docs.select(
             F.struct(*self.keys).alias("key"),
             F.col(self.source).cast("string").alias("source"),
-            unit_hash(F.lit(self.seed), *self.keys).alias("place"),
             F.col(self.text).alias("text"),
         )
+        counted = rows.groupBy(*rows.columns).count() if self.copy else rows.withColumn("count", F.lit(1).cast("long"))
+        content = F.xxhash64("source", F.isnull("source"), "text", F.isnull("text")).alias("content")
+        rows = counted.select("key", "source", content, F.col("count").alias("copies"), "text")
         schema, folder = _keyed(rows, _ENCODED), f"{scratch_folder(docs.sparkSession)}/encoded"
         rows.mapInArrow(encode, schema).write.parquet(folder, compression="zstd")
         return docs.sparkSession.read.schema(schema).parquet(folder)
 
+    def _numbered_copies(self, encoded: DataFrame) -> DataFrame:
+        """Each distinct row as often as it came. Where different rows share a key, each counts on from the last."""
+        stripe = F.pmod("content", F.lit(stripe_count(encoded.sparkSession))).alias("stripe")
+        counts = encoded.select("key", "content", "copies", stripe)
+        earlier = with_total_before(counts, "earlier", F.col("copies"), ["key"], "stripe", ["content"])
+        continuing = materialize(earlier.where("earlier > 0").select("key", "content", "earlier"))
+        rows = repeated(encoded.join(continuing, ["key", "content"], "left"), "copies", "repeat")
+        return rows.withColumn("key", F.col("key").withField(self.copy, F.col("repeat") + F.zeroifnull("earlier")))
+
     def _schedule(self, encoded: DataFrame) -> DeficitRoundRobin:
-        totals = dict(encoded.groupBy("source").sum("doc_tokens").orderBy("source").take(MAX_SOURCES + 1))
+        tokens = encoded.groupBy("source").agg(F.sum(F.col("doc_tokens") * F.col("copies")))
+        totals = dict(tokens.orderBy("source").take(MAX_SOURCES + 1))
         if len(totals) > MAX_SOURCES:
             raise ValueError(f"more than {MAX_SOURCES} sources cannot share a window; mix by a coarser column")
         weights = totals if self.weights is None else self.weights

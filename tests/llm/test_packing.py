@@ -1,17 +1,18 @@
 """Packing in parallel gives the windows of one sequential round-robin, and holds every token exactly once."""
 
-import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from layerload.llm.frames import repeated
 from layerload.llm.packing import MixturePacker
 from layerload.llm.queries import pack_sequences, packing_encoder
 from layerload.llm.round_robin import DeficitRoundRobin
-from tests.helpers import rows_of
+from tests.helpers import rows_of, settings
 from tests.llm.corpus import ODD_TEXTS, as_bytes, documents, ids_by_library, prose, with_clashes
 
 
@@ -109,12 +110,47 @@ def test_odd_rows_are_packed_whole_and_the_last_sequence_is_padded(spark):
     sequences = packer.sequences(docs, pad_id=7).orderBy("sequence_id").collect()
     padding = as_bytes([7] * (512 - sequences[-1].n_tokens))
     assert b"".join(sequence.ids for sequence in sequences) == b"".join(piece.ids for piece in pieces) + padding
-    assert list(
-        itertools.chain(*(sequence.piece_starts for sequence in sequences))
-    ) == [piece.offset for piece in pieces]
+    assert [start for sequence in sequences for start in sequence.piece_starts] == [piece.offset for piece in pieces]
     assert packer.sequences(documents(spark, [])).collect() == []
 
 
+def test_copies_are_numbered_within_their_key_and_packed_apart(spark, no_broadcast):
+    chance = random.Random(3)
+    rows = [(n, prose(chance, 12), None, "a") for n in range(60)]
+    rows += [*rows[:1] * 40, (1, "same id"), (1, "same id", None, "b"), (2, None), (2, None), (2, "")]
+    rows += [(None, f"no id {n % 70}") for n in range(100)]
+    packer = MixturePacker(packing_encoder(spark), window=64, copy="copy")
+    pieces = packer.pieces(with_clashes(documents(spark, rows))).orderBy("sequence_id", "offset").collect()
+    assert pieces == packer.pieces(documents(spark, rows[::-1], 5)).orderBy("sequence_id", "offset").collect()
+    assert_full_sequences(pieces, 64)
+
+    found = defaultdict(bytes)
+    for piece in pieces:
+        found[piece.key.doc_id, piece.key.copy] += piece.ids
+    assert found.keys() == {(n, copy) for n, times in Counter(row[0] for row in rows).items() for copy in range(times)}
+    expected = Counter((doc_id, as_bytes(ids_of(text))) for doc_id, text, *_ in rows)
+    assert Counter((doc_id, ids) for (doc_id, _), ids in found.items()) == expected
+    with_copies = [piece.sequence_id for piece in pieces if piece.key.doc_id == 0]
+    assert max(with_copies) - min(with_copies) > 0.8 * pieces[-1].sequence_id
+    assert packer.pieces(documents(spark, [])).collect() == []
+
+
+def test_a_row_with_very_many_repeats_is_expanded_by_many_tasks(spark):
+    counts = [1, 16, 17, 25, 10_007]
+    rows = repeated(spark.range(1).select(F.explode(F.lit(counts)).alias("times")), "times", "number")
+    found = rows.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(times, number) for times in counts for number in range(times)]
+    assert max(Counter(row.task for row in found).values()) < len(found) / 4
+
+
+def test_the_texts_of_one_key_are_packed_by_many_tasks(spark):
+    docs = documents(spark, [(None, f"text number {n}") for n in range(2000)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        pieces = MixturePacker(packing_encoder(spark), window=2).pieces(docs)
+        tasks = dict(pieces.groupBy(F.spark_partition_id()).sum("length").collect())
+    assert max(tasks.values()) < sum(tasks.values()) / 3
+
+
 def test_the_job_packs_every_token_in_the_mix_of_the_corpus(spark, larger_sample_dir, sample_documents):
     pieces = pack_sequences(spark, larger_sample_dir).collect()
     ids = {doc_id: ids_of(document["text"]) for doc_id, document in sample_documents.items()}
