@@ -7,7 +7,7 @@ stage. Every stage accepts an empty table, and texts of any length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerload.llm.language import LanguageModel
@@ -60,9 +60,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Rows with one id are numbered by ``copy``, from 0, which also sends them to different parts of the training run.
     """
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("source", "text")) - 1
-    numbered = docs.select("doc_id", "source", "text").withColumn("copy", copy)
-    return piece_digests(MixturePacker(packing_encoder(spark), keys=("doc_id", "copy")).pieces(numbered))
+    return piece_digests(MixturePacker(packing_encoder(spark), copy="copy").pieces(docs))
 
 
 STAGES = [
