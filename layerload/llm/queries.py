@@ -65,7 +65,7 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     """Each document's shard and slot, its shard if there were one more, and its record's size and checksum."""
     grown = with_shard(documents(spark, data_dir).select("doc_id", "text"), shards + 1, name="grown_shard")
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return assign_shards(grown, shards).select(
+    return assign_shards(grown, shards, spread_by=["text"]).select(
         "doc_id",
         (F.octet_length(content).cast("long") + 8).alias("size"),
         F.crc32(content).alias("text_crc32"),

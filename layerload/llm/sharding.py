@@ -6,6 +6,8 @@ n + 1 shards moves one row in n + 1, and each of them into the new shard.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,24 +47,29 @@ def with_shard(rows: DataFrame, shards: int, *, key: str = "doc_id", name: str =
     return rows.withColumn(name, F.coalesce(shard_of(F.xxhash64(F.col(key).cast("string"))), F.lit(0)))
 
 
-def assign_shards(rows: DataFrame, shards: int, *, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, *, key: str = "doc_id", spread_by: Sequence[str] = (), seed: int = 0
+) -> DataFrame:
     """Add ``shard`` and ``slot``, the row's place in its shard, gapless from 0.
 
     Slots follow a seeded hash of the key, so each shard is shuffled, and rows that stay keep their order when shards
     are appended. Shards are numbered in stripes, never by one task.
 
     Every row is kept with all its columns; those named ``shard`` or ``slot`` are replaced. Null is a key like any
-    other. Rows with equal keys share a shard and take adjacent slots. An empty table gives no rows.
+    other. Rows with equal keys share a shard. They take adjacent slots unless they differ in the columns ``spread_by``,
+    which scatter a frequent key over all stripes of its shard. An empty table gives no rows.
     """
-    place, stripe = unit_hash(F.lit(seed), F.col(key).cast("string")), spare_name(rows, "stripe")
+    place, stripe = unit_hash(F.lit(seed), F.col(key).cast("string"), *spread_by), spare_name(rows, "stripe")
     sharded = with_shard(rows, shards, key=key)
     striped = sharded.withColumn(stripe, F.floor(place * stripe_count(rows.sparkSession)))
     return with_total_before(striped, "slot", F.lit(1), ["shard"], stripe, [place, key]).drop(stripe)
 
 
-def write_shards(rows: DataFrame, folder: str, shards: int, *, key: str = "doc_id", seed: int = 0) -> None:
+def write_shards(
+    rows: DataFrame, folder: str, shards: int, *, key: str = "doc_id", spread_by: Sequence[str] = (), seed: int = 0
+) -> None:
     """Write the rows with their slots as Parquet, one sub-folder per shard, in files of Spark's advisory size."""
-    assigned = assign_shards(rows, shards, key=key, seed=seed).hint("rebalance", "shard")
+    assigned = assign_shards(rows, shards, key=key, spread_by=spread_by, seed=seed).hint("rebalance", "shard")
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 

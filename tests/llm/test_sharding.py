@@ -1,14 +1,15 @@
 """Shards follow from keys alone, fill evenly, and give rows only to a shard that is appended."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from layerload.llm.queries import shard_documents
 from layerload.llm.sharding import assign_shards, jump_hash, rows_to_move, write_shards
-from tests.helpers import rows_of
+from tests.helpers import rows_of, settings
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
 
 KEYS = np.random.default_rng(1).integers(0, 1 << 64, 50_000, np.uint64)
@@ -66,6 +67,15 @@ def test_odd_rows(spark):
         assign_shards(docs, 0)
 
 
+def test_a_frequent_key_stays_in_one_shard_but_is_numbered_by_many_tasks(spark):
+    docs = documents(spark, [(None, f"text {n}") for n in range(2000)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = assign_shards(docs, 24, spread_by=["text"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len(rows) == 2000 and len({row.shard for row in rows}) == 1
+    assert_gapless(rows)
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 3
+
+
 def test_the_job_places_every_document(spark, larger_sample_dir, sample_documents):
     rows, content = shard_documents(spark, larger_sample_dir).collect(), {}
     for doc_id, document in sample_documents.items():
