@@ -16,13 +16,14 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from layerload.llm.tasks import binary_runs, bounds_of, joined_bytes, ranges, ship_package, text_chunks
 
 _CHUNK_BYTES = 2 << 20
-_REMEMBERED_PIECES, _LONGEST_REMEMBERED = 300_000, 24
+_REMEMBERED_PIECES, _LONGEST_REMEMBERED_BYTES = 1_000_000, 32
 _PIECES_PER_CALL = 24
 
 # Bytes that begin a character which is certainly not white space; Unicode's spaces begin with C2, E1, E2 or E3.
@@ -76,13 +77,16 @@ def _cuts(data: np.ndarray) -> np.ndarray:
 
 
 class _Encoder:
-    """A worker's tokenizer, with the ids of a bounded number of pieces that it has met."""
+    """A worker's tokenizer, with the ids of a bounded number of pieces that it has met.
+
+    These are kept in two Arrow arrays, which take a fraction of the memory of a dictionary.
+    """
 
     def __init__(self, definition: str, special_as_text: bool):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_as_text
         self._by_word = _works_word_by_word(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text in them."""
@@ -91,27 +95,39 @@ class _Encoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         numbered = binary_runs(data, cuts).dictionary_encode()
-        encoded = self._ids_of(numbered.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
-
-        ids, lengths = np.frombuffer(b"".join(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64) // 4
-        pieces = numbered.indices.to_numpy()
-        starts, lengths = bounds_of(lengths)[pieces], lengths[pieces]
-        return ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-
-    def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, pieces))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _PIECES_PER_CALL):
-            new = [pieces[place] for place in places]
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        ids, piece_bounds = joined_bytes(self._ids_of(numbered.dictionary).take(numbered.indices))
+        return ids.view(np.uint32), piece_bounds[np.searchsorted(cuts, text_bounds)] // 4
+
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of some distinct pieces, as bytes."""
+        places = pc.index_in(self._known_pieces, pieces)
+        known_at, known_ids = places.drop_null().to_numpy(), self._known_ids.filter(places.is_valid())
+        new_at = np.delete(np.arange(len(pieces)), known_at)
+        new_pieces = pieces.take(new_at)
+        new_ids = pa.array(self._tokenized(new_pieces), pa.binary())
+        self._remember(new_pieces, new_ids)
+        order = np.empty(len(pieces), np.int64)
+        order[np.concatenate([known_at, new_at])] = np.arange(len(pieces))
+        return pa.concat_arrays([known_ids, new_ids]).take(order)
+
+    def _tokenized(self, pieces: pa.Array) -> Iterator[bytes]:
+        for some in batched(pieces.cast(pa.string()).to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids, owners, start = array("I", encoding.ids).tobytes(), encoding.word_ids, 0
-            # Frequent pieces turn up early, so the first ones met are the ones worth keeping.
-            has_room = len(self._known) < _REMEMBERED_PIECES
-            for number, (place, piece) in enumerate(zip(places, new, strict=True)):
+            for number in range(len(some)):
                 end = 4 * bisect_right(owners, number)
-                found[place], start = ids[start:end], end
-                if has_room and len(piece) <= _LONGEST_REMEMBERED:
-                    self._known[piece] = found[place]
-        return found
+                yield ids[start:end]
+                start = end
+
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        """Frequent pieces turn up early, so the first ones met are the ones worth keeping."""
+        room = _REMEMBERED_PIECES - len(self._known_pieces)
+        kept = np.flatnonzero(pc.binary_length(pieces).to_numpy() <= _LONGEST_REMEMBERED_BYTES)[: max(room, 0)]
+        if len(kept):
+            self._known_pieces, self._known_ids = (
+                pa.concat_arrays([self._known_pieces, pieces.take(kept)]),
+                pa.concat_arrays([self._known_ids, ids.take(kept)]),
+            )
 
 
 _worker_encoder = lru_cache(maxsize=1)(_Encoder)
