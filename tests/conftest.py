@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
             # A zone with daylight saving, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(home / "catalog"),
+            # The recovery tests lose the only machine over and over.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC {for_database}",

@@ -5,10 +5,12 @@ from __future__ import annotations
 import io
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
@@ -136,3 +138,30 @@ def loaded_by_hand(batch: list[tuple], fact: list[tuple], loads: list[list[tuple
         batch = merged_by_hand(batch, landing, delete=True)
         fact = merged_by_hand(fact, batch, delete=False)
     return ordered(batch), ordered(fact)
+
+
+@contextmanager
+def losing_map_output(spark):
+    """Tell the scheduler that the machine is lost whenever a new shuffle has output, so that stages run again."""
+    context, over = spark.sparkContext._jsc.sc(), Event()
+    tracker, host = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId().host()
+
+    def shuffles() -> set[int]:
+        return set(map(int, tracker.shuffleStatuses().keys().mkString(" ").split()))
+
+    earlier, lost = shuffles(), set()
+
+    def lose() -> None:
+        while not over.wait(0.005):
+            if written := set(filter(tracker.getNumAvailableOutputs, shuffles() - earlier - lost)):
+                context.dagScheduler().workerRemoved("local", host, "lost on purpose")
+                lost.update(written)
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        try:
+            yield
+        finally:
+            over.set()
+        losing.result()
+    assert lost, "nothing was shuffled, so nothing was lost"
