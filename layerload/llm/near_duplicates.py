@@ -24,6 +24,7 @@ from layerload.llm.components import connected_components, with_component
 from layerload.llm.frames import Store, lookup_side, per_key, scratch_tables, spare_name
 from layerload.llm.set_links import links_across_classes, verified
 from layerload.llm.tasks import bounds_of, ship_package, text_chunks
+from layerload.schema import quoted
 from layerload.session import materialize
 
 # Small enough for the working arrays to stay in the processor's cache, also when the texts are tiny.
@@ -33,6 +34,10 @@ _CHUNK_BYTES, _CHUNK_ROWS = 1 << 19, 512
 _SLACK = 1e-12
 
 
+def _bag_ids(bags: Bags) -> pa.Array:
+    return pa.array(bags.digests(), mask=bags.sizes == 0)
+
+
 @dataclass(frozen=True)
 class NearDuplicates:
     """Links texts whose multisets of ``shingle_words`` lower-case words have a similarity of ``threshold`` or more.
@@ -55,6 +60,27 @@ class NearDuplicates:
 
     def classes(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and ``class_id``, the smallest id of its class. Other columns are ignored."""
+        return self._memberships(docs).select("doc_id", "class_id")
+
+    def keep_one(self, docs: DataFrame) -> DataFrame:
+        """One row of each class, with all its columns: that with the smallest id. Rows with a null id all stay.
+
+        If several rows of a class share that id, the same one stays on every run. A copy goes even if another text
+        under its id stays. Rows without words stay, once for each id and text.
+        """
+        key, members = spare_name(docs, "decided"), self._memberships(docs).where("doc_id IS NOT NULL")
+        leads = F.max(F.col("doc_id") == F.col("class_id")).alias("leads")
+        ids = members.groupBy(F.col("doc_id").alias(key)).agg(leads, F.count("*").alias("rows"))
+        unusual, same_id = materialize(ids.where("NOT leads OR rows > 1")), F.col(self.doc_id) == F.col(key)
+        kept, repeated = docs.join(lookup_side(unusual.select(key)), same_id, "left_anti"), unusual.where("leads")
+        if repeated.isEmpty():
+            return kept
+        repeated = lookup_side(repeated.select(key))
+        leading = members.where("doc_id = class_id").join(repeated.toDF("doc_id"), "doc_id", "left_semi")
+        return kept.union(self._one_per_class(docs.join(repeated, same_id, "left_semi"), leading))
+
+    def _memberships(self, docs: DataFrame) -> DataFrame:
+        """Per row: ``doc_id``, ``class_id`` and, if it can match at all, its ``bag`` and its component's ``label``."""
         ship_package(docs.sparkSession)
         rows = docs.select(F.col(self.doc_id).cast("long").alias("doc_id"), F.col(self.text).alias("text"))
         with scratch_tables(docs.sparkSession) as store:
@@ -63,21 +89,26 @@ class NearDuplicates:
             bags = store(signed.dropna().groupBy("bag").agg(F.min("doc_id").alias("doc_id"), *alike))
             labelled = with_component(bags.select("bag", "doc_id"), self._components(rows, bags, store), "bag", "label")
             firsts = per_key(labelled, "label", F.min("doc_id").alias("class_id"))
-            classes = labelled.join(firsts, "label").select("bag", "class_id")
+            classes = labelled.join(firsts, "label").select("bag", "label", "class_id")
             alone = signed.where("bag IS NULL OR doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"))
-            return materialize(signed.select("doc_id", "bag").dropna().join(classes, "bag").drop("bag").union(alone))
+            members = signed.select("doc_id", "bag").dropna().join(classes, "bag")
+            return materialize(members.unionByName(alone, allowMissingColumns=True))
 
-    def keep_one(self, docs: DataFrame) -> DataFrame:
-        """The rows, with all their columns, whose id is the smallest of a class or null. A repeated row stays once."""
-        key = spare_name(docs, "decided")
-        leads = F.max(F.col("doc_id") == F.col("class_id")).alias("leads")
-        ids = self.classes(docs).dropna().groupBy(F.col("doc_id").alias(key)).agg(leads, F.count("*").alias("rows"))
-        unusual, same_id = materialize(ids.where("NOT leads OR rows > 1")), F.col(self.doc_id) == F.col(key)
-        kept, repeated = docs.join(lookup_side(unusual.select(key)), same_id, "left_anti"), unusual.where("leads")
-        if repeated.isEmpty():
-            return kept
-        repeats = docs.join(lookup_side(repeated.select(key)), same_id, "left_semi")
-        return kept.union(repeats.dropDuplicates([self.doc_id, self.text]))
+    def _one_per_class(self, docs: DataFrame, leading: DataFrame) -> DataFrame:
+        """Where rows share an id, it cannot say which of them leads a class. Their bags are built again to tell."""
+        bag, place, leader = (spare_name(docs, name) for name in ("bag", "place", "leader"))
+
+        @F.arrow_udf("long")
+        def bag_of(texts: pa.Array) -> pa.Array:
+            chunks = text_chunks(texts, _CHUNK_BYTES)
+            return pa.concat_arrays([_bag_ids(shingle_bags(chunk, self.shingle_words)) for _, chunk in chunks])
+
+        whole_row = F.to_json(F.struct(*map(quoted, docs.columns)))
+        alike = Window.partitionBy(self.doc_id, F.coalesce(bag, F.xxhash64(self.text))).orderBy(whole_row)
+        numbered = docs.withColumn(bag, bag_of(self.text)).withColumn(place, F.row_number().over(alike))
+        leaders = leading.groupBy("doc_id", "label").agg(F.xxhash64("doc_id", F.min("bag")).alias(leader))
+        leads = F.xxhash64(F.col(self.doc_id).cast("long"), bag) == F.col(leader)
+        return numbered.where(F.col(place) == 1).join(leaders.select(leader), leads, "left_semi").drop(bag, place)
 
     def _bags_of(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Bags]]:
         for batch in batches:
@@ -89,8 +120,7 @@ class NearDuplicates:
         for ids, bags in self._bags_of(batches):
             keys = band_keys(signatures(bags, self.bands * self.band_rows), self.bands)
             bands = pa.ListArray.from_arrays(np.arange(len(ids) + 1) * self.bands, keys.ravel())
-            digests = pa.array(bags.digests(), mask=bags.sizes == 0)
-            yield pa.record_batch({"doc_id": ids, "bag": digests, "size": bags.sizes, "bands": bands})
+            yield pa.record_batch({"doc_id": ids, "bag": _bag_ids(bags), "size": bags.sizes, "bands": bands})
 
     def _spell_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, bags in self._bags_of(batches):

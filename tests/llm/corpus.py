@@ -18,7 +18,7 @@ COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "lang": pa.strin
 CLASHING = (
     *("before_stripe", "stripe", "shard", "slot", "unit", "copies", "size", "holder", "seen", "rewritten", "decided"),
     *("bag", "class_id", "language", "score", "key", "ids", "start", "row", "words", "kept", "quality", "rows", "name"),
-    *("variant", "content", "count", "copy", "earlier", "repeat", "place"),
+    *("variant", "content", "count", "copy", "earlier", "repeat", "place", "leader"),
 )
 
 ODD_TEXTS = [

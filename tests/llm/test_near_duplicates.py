@@ -129,6 +129,18 @@ def test_odd_rows(spark):
     assert NearDuplicates().keep_one(documents(spark, [])).collect() == []
 
 
+def test_one_row_of_a_class_stays_even_where_ids_repeat(spark):
+    chance = random.Random(5)
+    first, second, third = (prose(chance, 200) for _ in range(3))
+    staying = [(1, first), (2, second, "aa"), (2, None), (2, "")]
+    going = [(2, edited(chance, first, 1)), (2, second, "bb"), (2, None), (4, third), (4, third)]
+    rivals = [(3, third), (3, third.upper()), (3, edited(chance, third, 1))]
+    rows = [*staying, *going, *rivals]
+    *kept, winner = rows_of(NearDuplicates().keep_one(with_clashes(documents(spark, rows))))
+    assert kept == rows_of(with_clashes(documents(spark, staying))) and winner[:2] in rivals
+    assert rows_of(NearDuplicates().keep_one(with_clashes(documents(spark, rows[::-1], 5)))) == [*kept, winner]
+
+
 def test_the_job_finds_the_classes_of_the_sample(spark, larger_sample_dir, sample_documents):
     texts = {doc_id: document["text"] for doc_id, document in sample_documents.items()}
     expected = components_by_hand(texts, links_by_hand(texts.items()))
