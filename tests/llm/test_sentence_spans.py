@@ -58,6 +58,35 @@ def test_shortest_spans_find_what_all_runs_would(spark, rule):
         assert row.removed_sentences == original.count(".") - row.text.count(".")
 
 
+@pytest.mark.parametrize("stops", [(), (25,), (14, 21, 28, 36)])
+def test_a_passage_of_over_fifty_words_goes_from_inside_sentences(spark, stops):
+    passage = [word + "." * (at in stops) for at, word in enumerate(words(random.Random(7), 51))]
+    whole, shorter = " ".join(passage), " ".join(passage[1:])
+    texts = [f"A {whole} b.", f"C {whole} d.", f"E {shorter} f."]
+    assert cleaned(spark, enumerate(texts)) == {0: texts[0], 1: "C d.", 2: texts[2]}
+    assert cleaned(spark, [(0, f"A {whole} b {whole} c.")]) == {0: f"A {whole} b c."}
+
+
+@pytest.mark.parametrize("size", [1, 7, 51])
+def test_anchors_find_what_all_windows_would(spark, no_broadcast, size):
+    chance, rows, seen, kept = random.Random(8), [], set(), {}
+    stock = [*prose(chance, 3000).split(), *["la", "di", "da"] * 40, *chance.choices(["yes", "no"], k=200)]
+    for doc_id in range(150):
+        starts = chance.choices(range(len(stock)), k=doc_id % 5)
+        own = [word for at in starts for word in [*stock[at : at + chance.randint(30, 120)], *words(chance, at % 3)]]
+        removed = set()
+        for start in range(len(own) - size + 1):
+            window = tuple(own[start : start + size])
+            removed.update(range(start, start + size) if window in seen else ())
+            seen.add(window)
+        rows.append((doc_id, "".join(word + chance.choice([" ", " ", "  ", "\n"]) for word in own)))
+        kept[doc_id] = [word for at, word in enumerate(own) if at not in removed]
+    windows_only = SpanDeduplicator(min_words=1000, enough_words=1000, window_words=size)
+    result = windows_only.deduplicate(documents(spark, rows)).collect()
+    assert {row.doc_id: row.text.split() for row in result} == kept
+    assert all(without(rows[row.doc_id][1], row.removed_spans) == row.text for row in result)
+
+
 def test_a_passage_in_a_third_of_the_documents_stays_only_in_the_first(spark, no_broadcast):
     chance = random.Random(2)
     passage, own = prose(chance, 51), [(prose(chance, 30), prose(chance, 30)) for _ in range(90)]
