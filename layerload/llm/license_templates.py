@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence. Licences of one ``family`` read so much alike that only the best match is reported."""
+    """One wording of a licence. Licences of one ``family`` read so alike that a notice counts for its best match."""
 
     license: str
     family: str

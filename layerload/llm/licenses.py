@@ -4,7 +4,8 @@ Templates are cut into passages of 8 word shingles, and texts into windows of 16
 a passage always lies wholly in one window. If a text holds a given share of a template in one piece, it holds that
 share of one of its passages, which puts a floor under the Jaccard similarity of that passage and its window. Each
 passage gets as many bands as it takes to collide at that floor with the wanted probability. Every template that a
-collision retrieves is then verified by its exact shingle containment in the whole text.
+collision retrieves is then verified by its exact shingle containment in the whole text. Templates of one family
+compete only where they match the same words.
 """
 
 from __future__ import annotations
@@ -69,6 +70,22 @@ def _with_minima(stretches: DataFrame, bands: Column) -> DataFrame:
     return banded.withColumns(minima).drop(*places)
 
 
+def _with_share(hits: DataFrame, name: str, *group: str) -> DataFrame:
+    """Add the share of its template's ``size`` distinct shingles that each group of hits holds."""
+    together = Window.partitionBy(*group)
+    numbered = hits.withColumn(name, F.dense_rank().over(together.orderBy("shingle")))
+    return numbered.withColumn(name, F.max(name).over(together) / F.col("size"))
+
+
+def _with_notices(hits: DataFrame) -> DataFrame:
+    """Number each template's hits by ``notice``: they follow its order, with no gap longer than the template."""
+    in_order = Window.partitionBy("row", "template").orderBy("at")
+    onwards = F.col("last_offset") > F.lag("first_offset").over(in_order)
+    close = F.col("at") - F.lag("at").over(in_order) <= F.col("size")
+    marked = hits.withColumn("goes_on", onwards & close)
+    return marked.withColumn("notice", F.count_if(~F.col("goes_on")).over(in_order))
+
+
 @dataclass(frozen=True)
 class LicenseScanner:
     """Reports the templates of which a text holds at least ``containment`` of the three-word shingles.
@@ -89,11 +106,12 @@ class LicenseScanner:
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and ``matches``, sorted by ``license``, each with its ``containment`` and ``near_word``,
-        the start of the window that collided most.
+        the start of the window that collided most or, if that misses the notice, of the one in which it begins.
 
-        Within a family only the highest containment is reported, and all that tie for it. Null texts and those of
-        under three words have no matches. Texts of any length are scanned whole. Each row is judged by its own text,
-        even if its id is null or repeated. An empty table gives no rows, and other columns are ignored.
+        A notice is left out only where it overlaps a stronger one of its family, and each licence is listed once. Null
+        texts and those of under three words have no matches. Texts of any length are scanned whole. Each row is judged
+        by its own text, even if its id is null or repeated. An empty table gives no rows, and other columns are
+        ignored.
         """
         spark = docs.sparkSession
         rows = docs.select(F.col(self.doc_id).alias("doc_id"), F.col(self.text).alias("text"))
@@ -128,20 +146,30 @@ class LicenseScanner:
         return collisions.groupBy("row", "template", "at").count().groupBy("row", "template").agg(best)
 
     def _verify(self, suspects: DataFrame, candidates: DataFrame, templates: DataFrame) -> DataFrame:
-        held = F.array_distinct(F.expr(f"filter(shingles, shingle -> {_is_template_shingle(templates)})"))
-        wanted = templates.withColumn("wanted", F.array_distinct("shingles")).drop("shingles")
-        best_first = Window.partitionBy("row", "family").orderBy(F.desc("containment"))
+        size = F.size(F.array_distinct("shingles")).alias("size")
+        wanted = (
+            templates.select("template", "license", "family", size, F.posexplode("shingles").alias("offset", "shingle"))
+            .groupBy("template", "license", "family", "size", "shingle")
+            .agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+        )
+        held = _with_shingles(suspects).select("row", F.posexplode("shingles").alias("at", "shingle"))
+        hits = held.join(F.broadcast(wanted), "shingle").join(candidates, ["row", "template"]).repartition("row")
+        hits = _with_share(hits, "containment", "row", "template").where(F.col("containment") >= self.containment)
+        hits = _with_share(_with_notices(hits), "share", "row", "template", "notice")
+
+        family, same_words = Window.partitionBy("row", "family"), Window.partitionBy("row", "family", "at")
+        notice, at, share = Window.partitionBy("row", "template", "notice"), F.col("at"), F.col("share")
+        collided = F.when((at - F.col("near_word")).between(0, WINDOW_SHINGLES - 1), F.col("near_word"))
+        near_word = F.coalesce(F.min(collided), F.min(at - at % PASSAGE_SHINGLES))
         return (
-            _with_shingles(suspects)
-            .select("row", held.alias("held"))
-            .join(candidates, "row")
-            .join(F.broadcast(wanted), "template")
-            .withColumn("containment", F.size(F.array_intersect("wanted", "held")) / F.size("wanted"))
-            .where(F.col("containment") >= self.containment)
-            .withColumn("place", F.rank().over(best_first))
-            .where("place = 1")
+            hits.withColumn("leads", (share >= self.containment) & (share == F.max(share).over(same_words)))
+            .withColumn("stands", F.bool_and("leads").over(notice))
+            .withColumn("taken", F.bool_or("stands").over(same_words))
+            .withColumn("best", F.max("containment").over(family))
+            # A notice in distant pieces has no one place, so it competes by the whole text.
+            .where("stands OR (containment = best AND NOT taken)")
             .groupBy("row", "license")
-            .agg(F.max("containment").alias("containment"), F.min("near_word").alias("near_word"))
+            .agg(F.max("containment").alias("containment"), near_word.alias("near_word"))
             .groupBy("row")
             .agg(F.sort_array(F.collect_list(F.struct("license", "containment", "near_word"))).alias("matches"))
         )

@@ -56,6 +56,25 @@ def test_each_template_is_told_from_its_family():
     assert all(matches_by_hand(template.text) == [(template.license, 1.0)] for template in TEMPLATES)
 
 
+def test_separate_notices_of_one_family_are_all_reported(spark):
+    chance = random.Random(3)
+    gnu = {template.license: template.text for template in TEMPLATES if "redistribute it" in template.text}
+    non_commercial = "Creative Commons Attribution-NonCommercial 4.0 International Public License"
+    # The notices and the damage to them are made up for the test.
+    cases = [
+        ("Licensed under CC BY 4.0.", non_commercial, ["CC-BY-4.0", "CC-BY-NC-4.0"]),
+        ("Creative Commons Attribution 4.0 International License", non_commercial, ["CC-BY-4.0", "CC-BY-NC-4.0"]),
+        (gnu["GPL-2.0"], gnu["AGPL-3.0"].replace("the GNU", "a GNU"), ["AGPL-3.0", "GPL-2.0"]),
+        (gnu["GPL-2.0"], gnu["LGPL-3.0"], ["GPL-2.0", "LGPL-3.0"]),
+        (gnu["GPL-3.0"], gnu["GPL-3.0"], ["GPL-3.0"]),
+        (*gnu["GPL-3.0"].split(",", 1), ["GPL-3.0"]),
+    ]
+    texts = [f"{first} {gap} {second}" for gap in (prose(chance, 100), "") for first, second, _ in cases]
+    result = LicenseScanner().scan(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [[match.license for match in row.matches] for row in result] == [licenses for *_, licenses in cases] * 2
+    assert result[2].matches[0].near_word > 100 > result[2].matches[1].near_word
+
+
 def test_odd_rows(spark):
     reserved, dual = "All rights reserved", "Released under the MIT License. Licensed under CC BY-NC 4.0."
     long = f"{prose(random.Random(2), 200_000)} {reserved}"
