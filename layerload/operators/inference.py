@@ -5,7 +5,7 @@ Every value is examined, in one aggregation. Dates stay text, and missing values
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -55,15 +55,22 @@ def widened(stored_type: str) -> str:
     return "double" if stored_type.startswith(("decimal", "float", "double")) else "string"
 
 
-def with_inferred_types(
-    texts: DataFrame, expected: Mapping[str, str] | None = None, markers: Collection[str] = MISSING_MARKERS
-) -> DataFrame:
+def with_inferred_types[Stored](
+    texts: DataFrame,
+    expected: Mapping[str, str] | None = None,
+    markers: Collection[str] = MISSING_MARKERS,
+    store: Callable[[DataFrame], Stored] | None = None,
+) -> DataFrame | Stored:
     """Cast text columns to their inferred types, with null for the ``markers``.
 
     The text is evaluated once: it is stored as Parquet, and the types are gathered during that write.
 
     ``expected`` types settle what the values cannot. A column expected as ``string`` stays text even if it looks
     numeric, as a name like ``007`` does, and a column without any value takes its expected type.
+
+    A caller that writes the rows anyway passes that write as ``store``, and gets its result. If all columns have an
+    expected type, no copy of the text is made: the rows are written under those types while the true ones are
+    gathered. If the two differ, the text is read again for a second write, which must replace the first.
     """
     expected, observation = expected or {}, Observation()
     widths = {
@@ -72,11 +79,18 @@ def with_inferred_types(
         if expected.get(name) != "string"
     }
     measured = texts.withColumns(widths).observe(observation, F.count("*"), *(F.max(n).alias(n) for n in widths))
-    stored, widest = materialize(measured.drop(*widths)), observation.get
+    values = {name: null_if_missing(F.col(quoted(name)), "string", markers) for name in texts.columns}
+
+    def inferred(name: str) -> str:
+        width = observation.get.get(f"_width{texts.columns.index(name)}")
+        return expected.get(name, _WITHOUT_VALUES) if width is None else _WIDENING[width]
 
-    def typed(number: int, name: str) -> Column:
-        width = widest.get(f"_width{number}")
-        stored_type = expected.get(name, _WITHOUT_VALUES) if width is None else _WIDENING[width]
-        return null_if_missing(F.col(quoted(name)), "string", markers).try_cast(stored_type).alias(name)
+    def typed(frame: DataFrame) -> DataFrame:
+        return frame.select(*(value.try_cast(inferred(name)).alias(name) for name, value in values.items()))
 
-    return stored.select(*(typed(number, name) for number, name in enumerate(texts.columns)))
+    if store and all(name in expected for name in values):
+        as_expected = (parse_text(value, expected[name]).alias(name) for name, value in values.items())
+        stored = store(measured.select(*as_expected))
+        return stored if all(inferred(name) == expected[name] for name in values) else store(typed(texts))
+    rows = typed(materialize(measured.drop(*widths)))
+    return store(rows) if store else rows

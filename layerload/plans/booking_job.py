@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from layerload.errors import UnreadableDatesError
 from layerload.model import BOOKING, BOOKING_RECORD, BOOKING_RECORDS, CLIENT, HOTEL
 from layerload.operators.bookings import DEFAULT_RULES, BookingInputs, BookingRules, booking_records
-from layerload.plans.table_writes import recreate_table
+from layerload.plans.table_writes import Written, recreate_table
 from layerload.schema import TableSpec
 from layerload.session import concurrently
 from layerload.sources.csv_files import read_inferred, write_csv
@@ -46,8 +47,15 @@ class BookingJob:
         self.extracts = extracts
         self.rules = rules
 
-    def _read(self, path: str, expected: TableSpec, split_files: bool = False) -> DataFrame:
-        return read_inferred(self.extracts.spark, path, expected.types, self.rules.missing, split_files=split_files)
+    def _read(
+        self,
+        path: str,
+        expected: TableSpec,
+        split_files: bool = False,
+        store: Callable[[DataFrame], Written] | None = None,
+    ) -> DataFrame | Written:
+        spark = self.extracts.spark
+        return read_inferred(spark, path, expected.types, self.rules.missing, split_files=split_files, store=store)
 
     def transform(self, inputs: BookingFiles, strict: bool = False) -> Extract:
         """Write the enriched records as the new processed extract, and those with unreadable dates beside it.
@@ -79,10 +87,12 @@ class BookingJob:
 
     def load(self, target: Warehouse | Database, table: str = BOOKING_RECORDS) -> int:
         """Replace a table's schema and rows with the processed extract, all or nothing; returns the row count."""
-        records = self._read(self.extracts.current(PROCESSED).folder, BOOKING_RECORD)
+        folder = self.extracts.current(PROCESSED).folder
         if isinstance(target, Database):
-            return target.replace_table(table, records)
-        return recreate_table(target, table, records).rows
+            return target.replace_table(table, self._read(folder, BOOKING_RECORD))
+        # The types are inferred during the write, so nothing may be published until they are confirmed.
+        with target.atomically():
+            return self._read(folder, BOOKING_RECORD, store=partial(recreate_table, target, table)).rows
 
     def run(
         self, inputs: BookingFiles, target: Warehouse | Database, table: str = BOOKING_RECORDS, strict: bool = False

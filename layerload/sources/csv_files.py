@@ -7,7 +7,7 @@ own defaults differ on each of these points and would change values.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -90,14 +90,15 @@ def read_declared(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return conform_or_fail(read_fields(spark, path, spec.names, spec.has_text), spec)
 
 
-def read_inferred(
+def read_inferred[Stored](
     spark: SparkSession,
     path: str,
     expected: Mapping[str, str] | None = None,
     markers: Collection[str] = MISSING_MARKERS,
     multiline: bool = True,
     split_files: bool = False,
-) -> DataFrame:
+    store: Callable[[DataFrame], Stored] | None = None,
+) -> DataFrame | Stored:
     """Read files with names from their header and types from their values; see ``with_inferred_types``."""
     fields = read_fields(spark, path, read_header(spark, path), multiline, split_files)
-    return with_inferred_types(fields, expected, markers)
+    return with_inferred_types(fields, expected, markers, store)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -118,6 +119,20 @@ def plan_of(result) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def stages_run(spark):
+    """Gives a list that, after the block, holds the metrics of each of its stages."""
+    context, tracker, group, found = spark.sparkContext, spark.sparkContext.statusTracker(), uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield found
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    found += map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+
+
 def merged_by_hand(target: list[tuple], source: list[tuple], delete: bool) -> list[tuple]:
     """A one-column merge on rows whose first value is the key."""
     stored = {row[0]: row for row in target}

@@ -1,5 +1,7 @@
 """The booking job from files to table. All people and hotels are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from layerload.errors import UnreadableDatesError
@@ -7,7 +9,8 @@ from layerload.model import BOOKING_RECORD, BOOKING_RECORDS
 from layerload.operators.bookings import BookingRules
 from layerload.plans.booking_job import PROCESSED, UNREADABLE, BookingFiles, BookingJob
 from layerload.sources.csv_files import read_header, read_inferred
-from tests.helpers import rows_of
+from layerload.sources.extracts import Extract
+from tests.helpers import rows_of, stages_run
 
 BOOKINGS = """client_id,booking_date,room_type,hotel_id,booking_cost,currency
 1,01/02/2020,double,1,100,EUR
@@ -75,3 +78,52 @@ def test_further_columns_are_carried_along_and_unknown_ones_cannot_be_dropped(ex
     assert rows_of(table)[0][6:] == ("A", "x", "Leeds", "York", "H")
     with pytest.raises(ValueError, match="adress"):
         BookingJob(extracts, BookingRules(dropped=("adress",))).transform(inputs)
+
+
+def test_the_load_reads_each_record_once(spark, extracts, bare_warehouse, files):
+    job = BookingJob(extracts)
+    job.transform(files(BOOKINGS + "1,2021-01-01,twin,1,1,GBP\n" * 95))
+    with stages_run(spark) as stages:
+        assert job.load(bare_warehouse) == 100
+    assert 100 <= sum(stage.inputRecords() for stage in stages) < 110
+    assert not bare_warehouse.unused_folders()
+
+
+def publish_processed(extracts, *records: str) -> str:
+    folder = extracts.new_folder(PROCESSED)
+    local = Path(folder.removeprefix("file:"))
+    local.mkdir(parents=True)
+    (local / "part.csv").write_text("".join(f"{line}\n" for line in (",".join(BOOKING_RECORD.names), *records)))
+    return extracts.publish(PROCESSED, Extract(folder, len(records))).folder
+
+
+# The odd and damaged records below are made up for the tests.
+USUAL = "1,2020-01-02,double,1,80.5,GBP,30,007,agency,Grand"
+
+
+@pytest.mark.parametrize(
+    ("records", "other_types"),
+    [
+        ([], {}),
+        ([",,,,,,,,,", 'NA,NA,"",NA,NA,NA, NA ,NA,NA, NA '], {}),
+        ([USUAL, USUAL, ' +2 ,,"a\nb",007,-inf,,-0,,,', "9223372036854775807,,,,1e3,,,,,"], {}),
+        ([USUAL, "007,,,1,,,30.5,,,", "C2,,,1,,,,,,"], {"client_id": "string", "age": "double"}),
+        (["1,,,9223372036854775808,80,,,,,"], {"hotel_id": "double", "booking_cost": "bigint"}),
+    ],
+    ids=["empty", "missing", "odd and repeated", "wider", "overflow and narrower"],
+)
+def test_the_load_publishes_only_the_types_that_the_values_have(spark, extracts, bare_warehouse, records, other_types):
+    folder = publish_processed(extracts, *records)
+    assert BookingJob(extracts).load(bare_warehouse) == len(records)
+    table = bare_warehouse.read(BOOKING_RECORDS)
+    assert (dict(table.dtypes), bare_warehouse.version) == (BOOKING_RECORD.types | other_types, 1)
+    assert rows_of(table) == rows_of(read_inferred(spark, folder, BOOKING_RECORD.types, BookingRules().missing))
+
+
+def test_a_failed_load_keeps_the_last_table(extracts, bare_warehouse, files):
+    BookingJob(extracts).run(files(), bare_warehouse)
+    publish_processed(extracts, USUAL, "1,too,few")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):
+        BookingJob(extracts).load(bare_warehouse)
+    bare_warehouse.refresh()
+    assert rows_of(bare_warehouse.read(BOOKING_RECORDS)) == RECORDS
