payment_version_history: shuffle each row's values once

Symptom: The version history shuffled about four times the size of its input.
Evidence: On 1,892,489 rows, a whole-row distinct shuffled 51 MB to remove 1% of them. The window shuffled 68 MB more, because its lagged struct travelled beside the columns it repeats.
Fix: Let the window drop copies, which sort next to their original, and lag the columns themselves. Only hot keys, found by a sketch over the key column, are still made distinct first, so their copies never meet in one task.
Effect: at 1 GB of input CPU 281 -> 242 s, shuffle 1.25 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.37 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 918 -> 596 s, shuffle 7.56 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.22 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 287 -> 246 s, shuffle 1.24 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.37 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -1,8 +1,8 @@
 """What an archive of overlapping extracts reveals about its rows over time.
 
 ``rows`` holds a table's columns and ``extract_id``; a higher id is a newer export, and rows that agree in extract
-and key are copies. ``log`` has one row per export. Copies always collapse before a shuffle, so no key brings more
-rows together than there are extracts, and extracts are never joined to each other.
+and key are copies. ``log`` has one row per export. The copies of a hot key always collapse before a shuffle, so it
+brings no more rows together than there are extracts, and extracts are never joined to each other.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from layerload.functions.rows import differing_columns
 from layerload.functions.times import month_of, time_literal
 from layerload.operators.joins import lookup_join
+from layerload.operators.sketches import frequent_values
+
+_HOT_SHARE = 0.001
 
 
 def _value_names(rows: DataFrame, key: Sequence[str]) -> list[str]:
@@ -121,15 +124,26 @@ def repeated_window_changes(rows: DataFrame, log: DataFrame, key: Sequence[str])
     return pairs.join(counts, "extract_id", "left").fillna(0, list(kinds))
 
 
+def _without_hot_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Collapse the copies of the keys that could overload a task. One pass over the key alone finds them."""
+    key_hash = F.xxhash64(*key)
+    hot_keys = frequent_values({"rows": rows.select(key_hash)}, _HOT_SHARE).collect()
+    is_hot = key_hash.isin([hot.key_value for hot in hot_keys])
+    return rows.where(~is_hot).union(rows.where(is_hot).distinct()) if hot_keys else rows
+
+
 def version_history(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each key's successive versions, valid from ``from_extract_id`` until ``to_extract_id``, null for the last.
 
-    A version begins wherever a row differs from the key's row before. Absence from an extract means nothing.
+    A version begins wherever a row differs from the key's row before. Absence from an extract means nothing. A copy
+    sorts next to its original and so begins no version, which makes one shuffle by key enough.
     """
     names = _value_names(rows, key)
-    in_order = Window.partitionBy(*key).orderBy("extract_id")
-    values = F.struct(*names)
-    marked = rows.distinct().withColumn("begins", ~values.eqNullSafe(F.lag(values).over(in_order)))
+    in_order = Window.partitionBy(*key).orderBy("extract_id", *names)
+    # Column by column, because a lagged struct would go through the shuffle beside the columns that it repeats.
+    before = F.struct(*(F.lag(name).over(in_order).alias(name) for name in names))
+    begins = (F.row_number().over(in_order) == 1) | ~F.struct(*names).eqNullSafe(before)
+    marked = _without_hot_copies(rows, key).withColumn("begins", begins)
     return marked.where("begins").select(
         *key,
         F.row_number().over(in_order).alias("version_no"),
