booking_hotel_month_revenue: count clients within the join's shuffle

Symptom: The revenue report shuffled nearly every booking twice.
Evidence: On 1,616,000 bookings, the client join shuffled 38 MB of them. Counting distinct clients then shuffled 1,408,088 rows and 29 MB more, since few clients book twice in one hotel and month.
Fix: Work out the month before the join, mark each client's first booking per group in the join's own partitions and sort, and add up the marks. Only salted hot clients still need a distinct count. Nothing new is broadcast.
Effect: at 1 GB of input CPU 390 -> 347 s, shuffle 0.76 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 440 -> 274 MB; at 6 GB of input CPU 1086 -> 944 s, shuffle 4.52 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 646 -> 522 MB; with hot keys, at 1 GB of input CPU 376 -> 358 s, shuffle 0.72 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 373 -> 274 MB.

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerload.functions.times import month_of
 from layerload.functions.values import converted_amount, converted_currency, finite, has_rate
 from layerload.model import BOOKING_RECORD_EXPECTED
 from layerload.operators.bookings import DEFAULT_RULES, BookingInputs, BookingRules, weighted_bookings, with_nulls
 from layerload.operators.constraints import null_report
-from layerload.operators.joins import lookup_join
+from layerload.operators.joins import count_keys, lookup_join
 
 
 def _total_cost() -> Column:
@@ -19,11 +18,12 @@ def _total_cost() -> Column:
 
 def hotel_month_revenue(inputs: BookingInputs, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """Records, distinct clients and finite costs per hotel, month and currency. Currencies are never added up."""
-    records = weighted_bookings(inputs, ["client_id", "hotel_id", "booking_date", "booking_cost", "currency"], rules)
+    groups = ["hotel_id", "booking_month", "currency"]
+    records = weighted_bookings(inputs, [*groups, "client_id", "booking_cost"], rules, groups)
     costed = F.sum(F.when(finite(F.col("booking_cost")).isNotNull(), F.col("copies")))
-    return records.groupBy("hotel_id", month_of(F.col("booking_date")).alias("booking_month"), "currency").agg(
+    return records.groupBy(*groups).agg(
         F.sum("copies").alias("records"),
-        F.count_distinct("client_id").alias("distinct_clients"),
+        count_keys("client_id").alias("distinct_clients"),
         _total_cost().alias("total_cost"),
         (_total_cost() / costed).alias("average_cost"),
     )

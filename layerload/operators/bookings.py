@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from layerload.functions.dates import DEFAULT_FORMATS, parse_date
 from layerload.functions.evaluation import once
+from layerload.functions.times import month_of
 from layerload.functions.values import converted_amount, converted_currency, null_if_missing
-from layerload.operators.joins import lookup_join
+from layerload.operators.joins import FIRST_OF_KEY, lookup_join
 from layerload.operators.sizing import across_cores
 from layerload.schema import quoted
 
@@ -68,7 +69,7 @@ def _cleaned(inputs: BookingInputs, rules: BookingRules) -> DataFrame:
 def with_booking_day(bookings: DataFrame, rules: BookingRules = DEFAULT_RULES) -> DataFrame:
     """Add ``booking_day``, and ``readable``, which is false only for a date that is given but fits no format.
 
-    This is the costly part of the cleaning, so it comes after the joins, whose search for hot keys would repeat it.
+    This is the costly part of the cleaning, so keep it out of the joins' search for hot keys, which would repeat it.
     """
     parsed = bookings.withColumn("booking_day", once(parse_date(F.col("booking_date"), rules.date_formats)))
     return parsed.withColumn("readable", F.isnull("booking_date") | F.isnotnull("booking_day"))
@@ -107,10 +108,20 @@ def _with_day_as_date(bookings: DataFrame, rules: BookingRules) -> DataFrame:
     return with_booking_day(bookings, rules).withColumn("booking_date", F.col("booking_day")).drop("booking_day")
 
 
-def weighted_bookings(inputs: BookingInputs, columns: Sequence[str], rules: BookingRules = DEFAULT_RULES) -> DataFrame:
+def _with_plain_client_key(frame: DataFrame) -> DataFrame:
+    """Spell a null id as 0 with ``no_client``. Unlike a null-safe join, a join on these two can share its shuffle."""
+    return frame.withColumn("no_client", F.isnull("client_id")).fillna({"client_id": 0})
+
+
+def weighted_bookings(
+    inputs: BookingInputs, columns: Sequence[str], rules: BookingRules = DEFAULT_RULES, groups: Sequence[str] = ()
+) -> DataFrame:
     """Some ``columns`` of the readable booking records, with ``copies`` saying how many records a row stands for.
 
     Reports use this, so that an id listed a thousand times costs a multiplication rather than a thousand rows.
+
+    The columns may include ``booking_month``. If none is a client's or hotel's detail, some can be named as ``groups``,
+    whose different clients ``count_keys`` then counts without shuffling the bookings again.
     """
 
     def wanted(frame: DataFrame, *needed: str) -> list[str]:
@@ -119,12 +130,19 @@ def weighted_bookings(inputs: BookingInputs, columns: Sequence[str], rules: Book
     def counted(details: DataFrame, key: str, alias: str) -> DataFrame:
         return details.groupBy(*wanted(details, key)).agg(F.count("*").alias(alias))
 
-    bookings = _cleaned(inputs, rules)
-    paired = bookings.select(*wanted(bookings, "client_id", "hotel_id", "booking_date"))
-    paired = lookup_join(paired, counted(_client_details(inputs, rules), "client_id", "clients"), ["client_id"])
-    paired = lookup_join(paired, counted(_hotel_details(inputs, rules), "hotel_id", "hotels"), ["hotel_id"])
-    records = _with_day_as_date(paired, rules).where("readable")
-    return records.select(*columns, (F.col("clients") * F.col("hotels")).alias("copies"))
+    bookings = _with_plain_client_key(_cleaned(inputs, rules))
+    clients = _with_plain_client_key(counted(_client_details(inputs, rules), "client_id", "clients"))
+    hotels = counted(_hotel_details(inputs, rules), "hotel_id", "hotels")
+    readable = _with_day_as_date(bookings, rules).where("readable")
+    dated = readable.withColumn("booking_month", month_of(F.col("booking_date")))
+
+    client_key = ["client_id", "no_client"]
+    paired = dated.select(*wanted(dated, *client_key, "hotel_id"))
+    paired = lookup_join(paired, clients, client_key, nulls_match=False, keys_from=bookings, groups=groups)
+    paired = lookup_join(paired, hotels, ["hotel_id"], keys_from=bookings)
+    records = paired.withColumn("client_id", F.when(~F.col("no_client"), F.col("client_id")))
+    copies = (F.col("clients") * F.col("hotels")).alias("copies")
+    return records.select(*columns, copies, *([FIRST_OF_KEY] if groups else []))
 
 
 def _with_single_match(bookings: DataFrame, details: DataFrame, key: str, status: str) -> DataFrame:

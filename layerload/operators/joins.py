@@ -7,7 +7,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerload.operators.sizing import fits_broadcast
@@ -15,6 +15,8 @@ from layerload.operators.sketches import frequent_values
 from layerload.schema import quoted
 from layerload.session import concurrently
 
+FIRST_OF_KEY = "_first_of_key"
+
 _SALT = "_salt"
 _HEAVY_KEYS_PER_SIDE = 1000
 
@@ -29,6 +31,8 @@ def lookup_join(
     how: str = "inner",
     nulls_match: bool = True,
     suffixes: tuple[str, str] = ("_x", "_y"),
+    keys_from: DataFrame | None = None,
+    groups: Sequence[str] = (),
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` (``inner`` or ``left``), keeping the column order of both.
 
@@ -37,7 +41,11 @@ def lookup_join(
 
     A lookup within the broadcast limit is broadcast by Spark, so that ``rows`` are not shuffled. Beyond it, one
     extra pass over the key finds the keys that would overload a task. Their rows are spread over all shuffle
-    partitions, and only their partners on the other side are replicated.
+    partitions, and only their partners on the other side are replicated. If ``rows`` are costly to compute, give
+    their source as ``keys_from``, and that pass reads it instead.
+
+    Name the ``groups``, columns of ``rows``, to count keys per group with ``count_keys``. That needs a lookup with one
+    row per key, and shares the join's shuffle and sort if ``nulls_match`` is off.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup join is inner or left, not {how!r}")
@@ -50,11 +58,32 @@ def lookup_join(
     equal = Column.eqNullSafe if nulls_match else operator.eq
     conditions = [equal(F.col(f"l.{quoted(name)}"), F.col(f"r.{quoted(name)}")) for name in on]
     if not fits_broadcast(lookup):
-        rows, lookup = _salted(rows, lookup, on, spread_lookup=how == "inner")
+        rows, lookup = _salted(rows, lookup, on, keys_from, groups, spread_lookup=how == "inner")
         conditions.append(F.col(f"l.{_SALT}") == F.col(f"r.{_SALT}"))
+    elif groups:
+        rows = rows.withColumn(FIRST_OF_KEY, F.lit(None).cast("boolean"))
+    output += [F.col(FIRST_OF_KEY)] if groups else []
     return rows.alias("l").join(lookup.alias("r"), reduce(operator.and_, conditions), how).select(*output)
 
 
+def count_keys(key: str) -> Column:
+    """The exact number of different non-null keys in each of the ``groups`` of a ``lookup_join``.
+
+    Where the join had all rows of a key in one task, ``FIRST_OF_KEY`` is true for one of them per group, and those are
+    simply counted. For salted keys, or after a broadcast, it is null. Only these keys are shuffled to be told apart.
+    """
+    first, value = F.col(FIRST_OF_KEY), F.col(quoted(key))
+    return F.count(F.when(first, value)) + F.count_distinct(F.when(first.isNull(), value))
+
+
+def _with_first_of_key(rows: DataFrame, join_key: Sequence[str], groups: Sequence[str], is_salted: Column) -> DataFrame:
+    """Add ``FIRST_OF_KEY``, and leave the rows in the partitions and the order that the join needs."""
+    # A window holds all rows of a partition. Those of hot keys need no number, so each is a partition of its own.
+    apart = F.when(is_salted, F.monotonically_increasing_id())
+    number = F.row_number().over(Window.partitionBy(*map(quoted, [*join_key, *groups]), apart).orderBy(_SALT))
+    return rows.repartition(*map(quoted, join_key)).withColumn(FIRST_OF_KEY, F.when(~is_salted, number == 1))
+
+
 def _heavy_keys(row_keys: DataFrame, lookup_keys: DataFrame) -> dict[int, tuple[int, int]]:
     """The keys that weigh most on either side, with their rows on both; 1 where too few to be noticed.
 
@@ -68,14 +97,22 @@ def _heavy_keys(row_keys: DataFrame, lookup_keys: DataFrame) -> dict[int, tuple[
     return {key: (left.get(key, 1), right.get(key, 1)) for key in sorted(left | right)}
 
 
-def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_lookup: bool) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    keys_from: DataFrame | None,
+    groups: Sequence[str],
+    spread_lookup: bool,
+) -> tuple[DataFrame, DataFrame]:
     """Add a salt to both sides under which every matching pair of rows meets exactly once.
 
     A key is weighed by the pairs that it makes, since a modest share of both sides can still flood one task.
+    With ``groups``, the rows also get ``FIRST_OF_KEY``.
     """
     common_types = rows.select(*map(quoted, on)).union(lookup.select(*map(quoted, on))).dtypes
     key_hash = F.xxhash64(*(F.col(quoted(name)).cast(to) for name, to in common_types))
-    heavy = _heavy_keys(rows.select(key_hash), lookup.select(key_hash))
+    heavy = _heavy_keys((rows if keys_from is None else keys_from).select(key_hash), lookup.select(key_hash))
     all_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_pairs = sum(map(math.prod, heavy.values()))
     shares = {key: all_salts * math.prod(sides) // all_pairs for key, sides in heavy.items()}
@@ -93,4 +130,8 @@ def _salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_lookup
         last = F.when(key_hash.isin(replicated), salt_count - 1).otherwise(F.col(_SALT))
         return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
 
-    return with_salt(rows, by_rows, by_lookup), with_salt(lookup, by_lookup, by_rows)
+    rows = with_salt(rows, by_rows, by_lookup)
+    if groups:
+        # Without a hot key the salt is a constant, which Spark drops from the join.
+        rows = _with_first_of_key(rows, [*on, _SALT] if salts else on, groups, key_hash.isin(list(salts)))
+    return rows, with_salt(lookup, by_lookup, by_rows)
